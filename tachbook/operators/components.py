@@ -1,0 +1,71 @@
+"""Connected components, by the large-star and small-star steps of Kiveris et al. (SoCC 2014)."""
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tachbook.operators.skew import skew_join
+from tachbook.workspace import materialize
+
+
+def least_connected(links: DataFrame) -> DataFrame:
+    """For links ``(node, root)`` with ``root < node``, the least node that each ``node`` reaches.
+
+    The least node of a component gets no row. Chains shrink geometrically, the number of links
+    never grows, and every step is written out, so a lost executor repeats one step at most.
+    """
+    for step in cycle((_large_star, _small_star)):
+        links = materialize(_contract_batches(links.distinct()), "links")
+        if _only_stars(links):
+            return links
+        links = step(links)
+
+
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node to its root's least root."""
+    above = _least_roots(links).withColumnRenamed("node", "root")
+    joined = skew_join(links, above, ["root"], "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and its other roots, to its least root."""
+    joined = skew_join(links, _least_roots(links), ["node"])
+    node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return joined.select(node.alias("node"), F.col("least").alias("root"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a root has that one link and no other."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "name"))
+    degrees = ends.groupBy("name").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
+    return degrees.where((F.col("has_root") == 1) & (F.col("n") > 1)).isEmpty()
+
+
+def _contract_batches(links: DataFrame) -> DataFrame:
+    """A combiner: turn the links within each Arrow batch into stars, which saves whole steps."""
+
+    def contract(batches):
+        for batch in batches:
+            parent = {}
+
+            def find(node):
+                while (above := parent.get(node, node)) != node:
+                    parent[node] = parent.get(above, above)
+                    node = parent[node]
+                return node
+
+            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+                low, high = sorted(map(find, ends))
+                if low != high:
+                    parent[high] = low
+            nodes = list(parent)
+            yield batch.from_pydict({"node": nodes, "root": list(map(find, nodes))}, batch.schema)
+
+    links = links.select("node", "root")
+    return links.mapInArrow(contract, links.schema)

@@ -1,0 +1,48 @@
+"""Exact medians that never sort or hold a whole group in one task."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+_BANDS_PER_DOUBLING = 1024
+
+
+def with_middle(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Locate each key's lower median in ``(key, value, rows)`` counts with few values per key.
+
+    Adds ``middle``: the median's position among that value's rows, null for all other values.
+    """
+    ordered = Window.partitionBy(key).orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = F.shiftright(F.sum("rows").over(whole) + 1, 1)
+    return _locate(counts, wanted, ordered)
+
+
+def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the ``median`` (the lower of two) of a positive, finite column and its ``rows``.
+
+    Values are first counted in narrow bands, of which doubles allow only so many. Only the distinct
+    values of a key's middle band, less than 0.07% apart, are then put in order.
+    """
+    band = F.floor(F.log2(value) * _BANDS_PER_DOUBLING).alias("band")
+    counts = rows.groupBy(key, value).agg(F.count("*").alias("rows")).select("*", band)
+    bands = counts.groupBy(key, "band").agg(F.sum("rows").alias("rows"))
+    middle_bands = (
+        with_middle(bands, key, "band")
+        .withColumn("key_rows", F.sum("rows").over(Window.partitionBy(key)))
+        .where(F.col("middle").isNotNull())
+        .select(key, "band", "key_rows", F.col("middle").alias("wanted"))
+    )
+    inside = counts.join(middle_bands, [key, "band"])
+    return (
+        _locate(inside, F.col("wanted"), Window.partitionBy(key, "band").orderBy(value))
+        .where(F.col("middle").isNotNull())
+        .select(key, F.col(value).alias("median"), F.col("key_rows").alias("rows"))
+    )
+
+
+def _locate(counts: DataFrame, wanted: Column, ordered: WindowSpec) -> DataFrame:
+    so_far = F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    position = F.col("middle")
+    return counts.withColumn("middle", wanted - so_far + F.col("rows")).withColumn(
+        "middle", F.when(position.between(1, F.col("rows")), position)
+    )

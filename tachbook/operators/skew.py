@@ -1,0 +1,88 @@
+"""Joins and windows that stay parallel when one key holds much of the data.
+
+Aggregations need none of this, because Spark combines rows before it shuffles them. Where single
+rows must pass through a shuffle, the hot keys are found in a sample and only those are salted. The
+sample decides how work is spread, never what the result is.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS_SETTING = "spark.tachbook.skew.hotKeyRows"
+SMALL_INPUT_BYTES_SETTING = "spark.tachbook.skew.smallInputBytes"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_SMALL_INPUT_BYTES = 32 * 1024**2
+
+# A key outside the 1,000 largest holds at most a thousandth of the rows and is shuffled as usual.
+_MOST_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a frame that are too large for one task, known by their hashes."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+    ways: int
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
+
+    def salt(self) -> Column:
+        """0 for ordinary keys. Hot rows go by their input partition, which also parts exact copies
+        and is the same when a task is retried."""
+        return F.when(self.is_hot(), F.spark_partition_id() % self.ways).otherwise(0)
+
+    def every_salt(self) -> Column:
+        """Generator: each salt that a row with this key can have."""
+        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(), self.ways - 1).otherwise(0)))
+
+
+def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """Sample the key columns, unless the whole input is small enough for one task."""
+    conf = rows.sparkSession.conf
+    ways = int(conf.get("spark.sql.shuffle.partitions"))
+    small = int(conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    if _estimated_bytes(rows) < small:
+        return HotKeys(columns, (), ways)
+    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    largest = (
+        rows.select(*columns)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*columns).alias("hash"))
+        .count()
+        .where(F.col("count") >= hot_rows * fraction)
+        .orderBy(F.desc("count"))
+        .take(_MOST_HOT_KEYS)
+    )
+    return HotKeys(columns, [row["hash"] for row in largest], ways)
+
+
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot or null, to a ``lookup`` with few rows per key.
+
+    Adaptive execution cannot split a join whose other side comes straight out of an aggregation,
+    which is the usual case here. ``how`` is inner, left, left_semi or left_anti.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would keep the copies made of the lookup")
+    hot = find_hot_keys(rows, on)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    salted = rows.withColumn("_salt", hot.salt())
+    copies = lookup.withColumn("_salt", hot.every_salt())
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
