@@ -46,39 +46,49 @@ def _logged_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> Data
     )
 
 
+def _with_empty_months(logged: DataFrame) -> DataFrame:
+    """Add the months without flights that lie between an aircraft's first and last."""
+    month, step = F.col("month_start"), F.col("step")
+    following = F.lead(month).over(Window.partitionBy("aircraft_id").orderBy(month))
+    totals = ("flight_count", "hours", "log_hours")
+    return (
+        logged.withColumn("empty", F.zeroifnull(F.months_between(following, month).cast("int") - 1))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "empty")))
+        .withColumn("month_start", F.add_months(month, step))
+        .withColumns({name: F.when(step == 0, F.col(name)).otherwise(0) for name in totals})
+    )
+
+
 def _with_own_expectation(logged: DataFrame) -> DataFrame:
-    """Every month from an aircraft's first to its last, with what its other months predict."""
+    """Each month with the flights ``expected`` from the aircraft's other months, which had
+    ``evidence`` flights, and with its mean log duration (``length``) beside the usual one.
+
+    Medians and clipping keep one faulty month from making the sound ones look wrong.
+    """
     season = fit_season(logged)
-    month, flights = F.col("month_start"), F.col("flight_count")
-    following = F.lead(month).over(Window.partitionBy("aircraft_id").orderBy(month))
+    month, flights, exposure = F.col("month_start"), F.col("flight_count"), F.col("exposure")
     own = Window.partitionBy("aircraft_id")
 
-    def in_other_months(value: Column) -> Column:
+    def elsewhere(value: Column) -> Column:
         return F.sum(value).over(own) - value
 
-    def or_zero_in_gap(name: str) -> Column:
-        return F.when(F.col("gap") == 0, F.col(name)).otherwise(0)
-
-    exposure = F.col("exposure")
+    typical = exposure * F.median(flights / exposure).over(own)
+    leeway = 3 * F.sqrt(1 + typical + (_USUAL_COUNT_DRIFT * typical) ** 2)
     return (
-        logged.withColumn("until", F.coalesce(F.add_months(following, -1), month))
+        _with_empty_months(logged)
         .join(fit_habits(logged, season).select("aircraft_id", "swing", "centre"), "aircraft_id")
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.months_between("until", month).cast("int"))))
-        .withColumn("month_start", F.add_months(month, F.col("gap")))
-        .withColumns({name: or_zero_in_gap(name) for name in ("flight_count", "hours", "log_hours")})
         .withColumn("exposure", month_days(month) * seasonal_factor(season, month))
-        .select(
-            "aircraft_id",
-            "model",
-            month,
-            flights,
-            "hours",
-            (exposure * F.try_divide(in_other_months(flights), in_other_months(exposure))).alias("expected"),
-            F.try_divide("log_hours", flights).alias("length"),
-            F.try_divide(in_other_months(F.col("log_hours")), in_other_months(flights)).alias("usual_length"),
-            in_other_months(flights).alias("evidence"),
+        .withColumn("length", F.try_divide("log_hours", flights))
+        .withColumn("clipped", F.least(F.greatest(flights, typical - leeway), typical + leeway))
+        .withColumns(
+            {
+                "expected": exposure * F.try_divide(elsewhere(F.col("clipped")), elsewhere(exposure)),
+                "evidence": elsewhere(flights),
+                "usual_length": F.median("length").over(own),
+            }
         )
         .where(F.col("evidence") > 0)
+        .drop("log_hours", "last_flown_on", "empty", "step", "swing", "centre", "exposure", "clipped")
     )
 
 

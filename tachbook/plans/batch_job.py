@@ -3,6 +3,7 @@
 import logging
 from dataclasses import astuple, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +67,11 @@ class _Counted:
         self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
 
     def count(self) -> int:
-        # Spark drops a branch that turns out not to matter, and its metrics with it.
-        metrics = self._observation.get
-        return metrics["rows"] if metrics else self._source.count()
+        try:
+            return self._observation.get["rows"]
+        except (KeyError, Py4JJavaError):
+            # Spark drops a branch that turns out to have nothing to join, and its metrics with it.
+            return self._source.count()
 
 
 def run_status_job(spark: SparkSession, job: StatusJob, preview: bool = False) -> RunReport:

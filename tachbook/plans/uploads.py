@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tachbook.operators import uploads
 from tachbook.schemas import FLIGHTS
@@ -13,6 +14,9 @@ from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table
 from tachbook.workspace import run_folder
 
+ACCEPTED_RECORDS = StructType(list(FLIGHTS)).add("file_name", "string").add("line_no", "long")
+QUARANTINED_LINES = "file_name string, line_no bigint, line string, reason string"
+
 
 def flight_csv_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[date] | None = None
@@ -44,11 +48,9 @@ def flight_line_quarantine(
     out_dir = out_dir or run_folder(spark, "checked-lines")
     lines = uploads.judge_lines(read_table(spark, data_dir, "flight_files"))
     is_good = F.col("reason").isNull()
-    good = lines.where(is_good).select("file_name", "line_no", *FLIGHTS.names)
-    bad = lines.where(~is_good).select("file_name", "line_no", "line", "reason")
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", bad.schema)
-    quarantine.replace(bad)
-    StoredTable(spark, f"{out_dir}/accepted", good.schema).replace(good)
+    quarantine = StoredTable(spark, f"{out_dir}/quarantine", QUARANTINED_LINES)
+    quarantine.replace(lines.where(~is_good))
+    StoredTable(spark, f"{out_dir}/accepted", ACCEPTED_RECORDS).replace(lines.where(is_good))
     return quarantine.read()
 
 

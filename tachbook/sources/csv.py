@@ -3,6 +3,10 @@
 Both ways are permissive. A file's header is skipped unread, as are blank lines. Fields bind by
 position and are not trimmed. Missing, empty and unparsable fields become null and extra fields are
 dropped, so no record is ever rejected.
+
+In an upload the header is line 1, and a blank line is empty or all spaces. Files go through Spark's
+reader, which can split them. It takes the first line that is not blank as the header, also counts a
+line of tabs as blank, and ends a line at a lone CR.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

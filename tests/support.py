@@ -111,3 +111,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> lis
     rows = expected.fetchall()
     assert_rows(result, rows)
     return rows
+
+
+def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
+    """Rows in the schema of an input table."""
+    schema = to_arrow_schema(INPUT_TABLES[table])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), INPUT_TABLES[table])
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark settled on after running ``result``."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,0 +1,87 @@
+"""The general operators against brute force, on inputs with one key that holds a third of the rows."""
+
+import random
+import statistics
+from collections import defaultdict
+from itertools import combinations, product
+
+import pytest
+from pyspark.sql import functions as F
+
+from tachbook.operators.components import least_connected
+from tachbook.operators.medians import lower_medians
+from tachbook.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, skew_join
+from tachbook.operators.uploads import overlaps
+from tachbook.plans.reconciliation import orphan_key_matches
+from tests.awkward import START
+from tests.support import AS_IF_LARGE, add_rows, assert_matches_sql, assert_rows, frame, settings, sql_of
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(spark, how):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END").alias("key")
+    rows = spark.range(0, 300, numPartitions=5).select(key)
+    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d"), (-1, "e")], "key long, note string")
+    expected = rows.join(lookup, "key", how).collect()
+    with settings(spark, AS_IF_LARGE):
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 2
+        assert_rows(skew_join(rows, lookup, ["key"], how), expected)
+
+
+def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark):
+    rows = spark.range(0, 90_000, numPartitions=32).select(F.expr("if(id % 3 = 0, -1, id)").alias("key"))
+    with settings(spark, AS_IF_LARGE | {HOT_KEY_ROWS_SETTING: "5000", "spark.sql.shuffle.partitions": "32"}):
+        joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 9_000
+
+
+def test_joins_that_keep_the_lookup_side_are_refused(spark):
+    with pytest.raises(ValueError):
+        skew_join(spark.range(1), spark.range(1), ["id"], "full")
+
+
+def test_medians_are_exact(spark):
+    rng = random.Random(0)
+    groups = {
+        "wide": [rng.lognormvariate(0, 5) for _ in range(1000)],
+        "one band": [2 + rng.random() / 1e6 for _ in range(501)],
+        "copies": [1.0] * 300 + [2.0] * 300,
+        "single": [5e-324],
+        "pair": [1.7e308, 1.0],
+    }
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    expected = [(key, statistics.median_low(values), len(values)) for key, values in groups.items()]
+    assert_rows(lower_medians(rows, "k", "v"), expected)
+
+
+def test_components_are_found_when_no_batch_sees_a_whole_one(spark):
+    rng = random.Random(0)
+    names = rng.sample(range(600), 600)
+    pairs = list(zip(names[:199], names[1:200]))
+    pairs += [(names[200], spoke) for spoke in names[201:400]]
+    pairs += [tuple(rng.sample(names[400:], 2)) for _ in range(120)]
+    reached = defaultdict(set)
+    for pair in pairs:
+        united = set(pair).union(*(reached[node] for node in pair))
+        reached.update(dict.fromkeys(united, united))
+    links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs * 2], "node int, root int")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = least_connected(links)
+    assert_rows(found, [(node, min(group)) for node, group in reached.items() if node != min(group)])
+
+
+def test_a_file_sent_many_times_is_paired_across_blocks(spark):
+    names = [f"copy-{number:02d}" for number in range(25)]
+    uploads = frame(spark, "flight_files", [(name, START, "header\nF1,A,,1\nF2,A,,1") for name in names])
+    expected = [(a, b, 2, 2, 2, "same") for a, b in combinations(names, 2)]
+    assert_rows(overlaps(uploads, files_per_block=4), expected)
+
+
+def test_no_id_within_one_edit_is_missed_in_a_dense_register(spark, tmp_path):
+    ids = ["".join(letters) for length in range(1, 6) for letters in product("AB1", repeat=length)]
+    random.Random(0).shuffle(ids)
+    add_rows(tmp_path, "aircraft", [(name, None, None) for name in ids[:120] + [f"{ids[0]}-"]])
+    add_rows(tmp_path, "flights", [("F", name.lower(), None, None) for name in ids])
+    assert assert_matches_sql(orphan_key_matches(spark, str(tmp_path)), sql_of("orphan_key_matches"), tmp_path)
