@@ -65,10 +65,9 @@ def daily_hours(usable: DataFrame) -> DataFrame:
 
 
 def monthly_hours(usable: DataFrame) -> DataFrame:
-    """``flight_count``, ``hours`` and the first and last day flown, per aircraft and month."""
+    """``flight_count``, ``hours`` and ``last_flown_on``, per aircraft and month."""
     return usable.groupBy("aircraft_id", month_start(F.col("flown_on")).alias("month_start")).agg(
         F.count("*").alias("flight_count"),
         F.sum("hours").alias("hours"),
-        F.min("flown_on").alias("first_flown_on"),
         F.max("flown_on").alias("last_flown_on"),
     )

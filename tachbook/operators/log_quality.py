@@ -14,8 +14,8 @@ from tachbook.functions.hours import (
     rounded,
 )
 from tachbook.operators.fleet import dated_flights, register
-from tachbook.operators.medians import lower_medians
-from tachbook.operators.skew import find_hot_keys, skew_join
+from tachbook.operators.medians import with_group_median
+from tachbook.operators.skew import find_hot_keys
 from tachbook.schemas import FLIGHTS
 
 
@@ -74,17 +74,13 @@ def impossible_days(flights: DataFrame, limit_hours: float = HOURS_PER_DAY) -> D
 
 def outlying_durations(flights: DataFrame, factor: float = 4.0, min_flights: int = 10) -> DataFrame:
     """Flights over ``factor`` times longer or shorter than their aircraft's exact median."""
-    hours, median = F.col("flight_duration_hours"), F.col("median_hours")
+    hours, median = F.col("flight_duration_hours"), F.col("median")
     timed = flights.where(F.col("aircraft_id").isNotNull() & is_positive(hours))
-    medians = (
-        lower_medians(timed, "aircraft_id", "flight_duration_hours")
-        .where(F.col("rows") >= min_flights)
-        .select("aircraft_id", F.col("median").alias("median_hours"))
-    )
     direction = F.when(hours > median * factor, "long").when(hours < median / factor, "short")
     return (
-        skew_join(timed, medians, ["aircraft_id"])
-        .select(*FLIGHTS.names, median, direction.alias("direction"))
+        with_group_median(timed, "aircraft_id", "flight_duration_hours")
+        .where(F.col("rows") >= min_flights)
+        .select(*FLIGHTS.names, median.alias("median_hours"), direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
 

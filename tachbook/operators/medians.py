@@ -1,8 +1,10 @@
-"""Exact medians that never sort or hold a whole group in one task."""
+"""Exact medians that never sort or hold a hot key's rows in one task."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tachbook.operators.skew import find_hot_keys
+
 _BANDS_PER_DOUBLING = 1024
 
 
@@ -40,6 +42,29 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+def with_group_median(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Every row with the ``median`` and the number of ``rows`` of its non-null key.
+
+    Ordinary keys take one shuffle and a window. Hot keys are never shuffled: their medians come from
+    ``lower_medians`` and are broadcast, which is safe as ``find_hot_keys`` names 1,000 at most.
+    """
+    hot = find_hot_keys(rows, [key])
+    group = Window.partitionBy(key)
+    ordered = group.orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_middle = F.col("place") == F.shiftright(F.col("rows") + 1, 1)
+    ordinary = (
+        rows.where(~hot.is_hot())
+        .withColumns({"place": F.row_number().over(ordered), "rows": F.count("*").over(whole)})
+        .withColumn("median", F.max(F.when(is_middle, F.col(value))).over(group))
+        .drop("place")
+    )
+    if not hot:
+        return ordinary
+    hot_rows = rows.where(hot.is_hot())
+    return ordinary.unionByName(hot_rows.join(F.broadcast(lower_medians(hot_rows, key, value)), key))
+
+
 def _locate(counts: DataFrame, wanted: Column, ordered: WindowSpec) -> DataFrame:
     so_far = F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     position = F.col("middle")

@@ -153,23 +153,40 @@ def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
-    """Exact control figures for each column of a table, from one scan."""
+    """Exact control figures for each column of a table, from one scan that counts every value."""
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
-    def figures(field: StructField) -> Column:
-        values = table[field.name]
-        text = values if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
-        numeric = isinstance(field.dataType, NumericType)
-        number = (values if numeric else F.lit(None)).cast("double")
+    def cell(position: int, name: str) -> Column:
+        text, number = (F.lit(None), table[name]) if name in numeric else (table[name], F.lit(None))
         return F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(values.isNull()).alias("null_count"),
-            F.count_distinct(values).alias("distinct_count"),
+            F.lit(position).alias("position"),
+            text.cast("string").alias("text"),
+            number.cast("double").alias("number"),
+        )
+
+    counts = (
+        table.select(F.inline(F.array(*(cell(*column) for column in enumerate(table.columns)))))
+        .groupBy("position", "text", "number")
+        .agg(F.count("*").alias("rows"))
+    )
+    # The columns of an empty table are reported too.
+    positions = table.sparkSession.range(len(table.columns), numPartitions=1).toDF("position")
+    text, number, name = F.col("text"), F.col("number"), F.col("column_name")
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
+
+    return (
+        counts.unionByName(positions, allowMissingColumns=True)
+        .withColumn("column_name", F.get(F.lit(table.columns), F.col("position").cast("int")))
+        .groupBy(F.lit(table_name).alias("table_name"), name)
+        .agg(
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
+            rows_where(text.isNull() & number.isNull()).alias("null_count"),
+            (F.count(text) + F.count(number)).alias("distinct_count"),
             F.max(F.length(text)).alias("max_length"),
-            F.when(F.lit(numeric), F.count_if(~is_finite(number))).alias("non_finite_count"),
+            F.when(name.isin(numeric), rows_where(~is_finite(number))).alias("non_finite_count"),
             F.min(finite(number)).alias("min_value"),
             F.max(finite(number)).alias("max_value"),
         )
-
-    return table.agg(F.array(*map(figures, table.schema)).alias("columns")).select(F.inline("columns"))
+    )

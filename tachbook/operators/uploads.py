@@ -32,7 +32,7 @@ def judge_lines(uploads: DataFrame) -> DataFrame:
         upload_lines(uploads)
         .where("is_record")
         .select("file_name", "line_no", "line", "fields", *bound_fields(FLIGHTS))
-        .withColumn("reason", reason)
+        .withColumn("reason", evaluated_once(reason))
         .drop("fields")
     )
 

@@ -12,7 +12,7 @@ from tachbook.schemas import FLIGHTS, STATUS
 from tachbook.sinks.publish import conform, publish
 from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_table, read_tables
-from tachbook.workspace import cached, run_folder
+from tachbook.workspace import cached, materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,7 @@ def validated_aircraft_status(
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     out_dir = out_dir or run_folder(spark, "validated-status")
-    rejected = log_quality.judge_flights(flights).where(F.col("reason").isNotNull())
-    StoredTable(spark, f"{out_dir}/quarantine", REJECTED_FLIGHTS).replace(rejected)
-    return log_quality.validated_status(aircraft, log_quality.judge_flights(flights))
+    judged = materialize(log_quality.judge_flights(flights), "judged-flights")
+    quarantine = StoredTable(spark, f"{out_dir}/quarantine", REJECTED_FLIGHTS)
+    quarantine.replace(judged.where(F.col("reason").isNotNull()))
+    return log_quality.validated_status(aircraft, judged)
