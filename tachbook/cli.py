@@ -19,6 +19,7 @@ from tachbook.session import build_session
 from tachbook.sinks.messages import MessageSink
 from tachbook.sources.events import read_archive, stream_deliveries, stream_event_lines
 from tachbook.streaming.notifier import start_notifier
+from tachbook.workspace import scratch_space
 
 
 def _update_status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -30,7 +31,7 @@ def _update_status(spark: SparkSession, args: argparse.Namespace) -> None:
         args.dataset,
         args.table,
         marker_root=args.marker_root,
-        provider=args.provider,
+        connector=args.connector,
         options=dict(args.option),
     )
     print(json.dumps(asdict(run_status_job(spark, job, args.preview))))
@@ -55,11 +56,12 @@ def _job_options(args: argparse.Namespace) -> dict:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = JOBS[args.job](spark, args.data_dir, **_job_options(args))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    with scratch_space(spark):
+        result = JOBS[args.job](spark, args.data_dir, **_job_options(args))
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(truncate=False)
 
 
 def _add_notifier_arguments(command: argparse.ArgumentParser, source: str) -> None:
@@ -78,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("aircraft_path", "flights_path", "staging_root", "catalog", "dataset", "table"):
         update.add_argument(name)
     update.add_argument("--marker-root", help="where the marker goes; default: the staging root")
-    update.add_argument("--provider", help="table format for a plugged-in catalog")
+    update.add_argument("--connector", help="Spark data source that writes to an outside warehouse")
     update.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
     update.add_argument("--preview", action="store_true", help="print some rows of every stage")
     update.set_defaults(action=_update_status)

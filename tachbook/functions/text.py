@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A(?: *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+|NaN|-?Inf)\z"
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD_AND_COMMA = r'("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
 
 
 def is_missing(text: Column) -> Column:
@@ -30,14 +30,11 @@ def to_whole_number(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, still in their quotes. Most lines need only a plain split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The fields of a CSV line, without the quotes around them. Most lines need only a plain split."""
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 2)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:
-    """A CSV field without its quotes; null if it is empty."""
-    length = F.length(field)
-    quoted = field.startswith('"') & field.endswith('"') & (length > 1)
-    inside = F.replace(field.substr(F.lit(2), length - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(quoted, inside).otherwise(field)
+    """A field from ``split_fields`` with its doubled quotes undone; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

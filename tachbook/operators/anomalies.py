@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachbook.functions.dates import month_start
+from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.hours import is_positive, rounded
 from tachbook.operators.fleet import dated_flights, register
 from tachbook.operators.habits import (
@@ -127,6 +128,8 @@ def score_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> DataFr
         chance = _LOG_LENGTH_VARIANCE * (F.try_divide(F.lit(1), count) + 1 / evidence)
         return shift / F.sqrt(chance + _USUAL_LENGTH_DRIFT**2)
 
+    count_departure = _agreed(count_deviation(expected), count_deviation(expected * peer_ratio))
+    length_departure = _agreed(length_deviation(stretch), length_deviation(stretch - peer_stretch))
     in_count, in_length = F.col("in_count"), F.col("in_length")
     hint = F.when(
         F.abs(in_count) >= F.abs(in_length),
@@ -134,12 +137,8 @@ def score_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> DataFr
     ).otherwise(F.when(in_length < 0, "hours_too_low").otherwise("hours_too_high"))
     return (
         skew_join(months, per_model, ["model", "month_start"], "left")
-        .withColumns(
-            {
-                "in_count": _agreed(count_deviation(expected), count_deviation(expected * peer_ratio)),
-                "in_length": _agreed(length_deviation(stretch), length_deviation(stretch - peer_stretch)),
-            }
-        )
+        .withColumn("in_count", evaluated_once(count_departure))
+        .withColumn("in_length", evaluated_once(length_departure))
         .select(
             "aircraft_id",
             "month_start",

@@ -1,13 +1,14 @@
 """Applying uploaded flights and corrections to the stored log and to the hours it adds up to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tachbook.functions.hours import finite, is_finite, or_zero, rounded
+from tachbook.functions.hours import add_hours, finite, is_finite, or_zero, rounded
 from tachbook.operators.skew import skew_join
 from tachbook.schemas import FLIGHTS
-from tachbook.sources.csv import bound_fields, upload_lines, upload_records
+from tachbook.sources.csv import upload_records
+from tachbook.workspace import materialize
 
 # A merged log remembers where each uploaded row came from; these are null for its original rows.
 MERGED_LOG = (
@@ -30,10 +31,15 @@ def complete_records(uploads: DataFrame) -> DataFrame:
 
 
 def latest_per_flight(records: DataFrame) -> DataFrame:
-    """Each flight's record from the latest upload, then the greatest file name, then the last line."""
-    values = F.struct(*(name for name in MERGED_LOG.names if name != "flight_id"))
-    latest = F.max_by(values, F.struct("uploaded_at", "source_file", "line_no"))
-    return records.groupBy("flight_id").agg(latest.alias("latest")).select("flight_id", "latest.*")
+    """Each flight's record from the latest upload, then the greatest file name, then the last line.
+
+    Spark picks each task's own winners before the shuffle, so a flight sent very often is no burden.
+    """
+    latest_first = Window.partitionBy("flight_id").orderBy(
+        F.desc("uploaded_at"), F.desc("source_file"), F.desc("line_no")
+    )
+    ranked = records.withColumn("place", F.row_number().over(latest_first))
+    return ranked.where(F.col("place") == 1).drop("place")
 
 
 def upsert_flights(log: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -46,8 +52,9 @@ def upsert_flights(log: DataFrame, uploads: DataFrame) -> DataFrame:
     if "source_file" in log.columns:
         records = records.unionByName(log.where(F.col("source_file").isNotNull()))
         log = log.where(F.col("source_file").isNull())
-    kept = skew_join(log, records.select("flight_id").distinct(), ["flight_id"], "left_anti")
-    return kept.unionByName(latest_per_flight(records), allowMissingColumns=True)
+    winners = materialize(latest_per_flight(records), "winning-records")
+    kept = skew_join(log, winners.select("flight_id"), ["flight_id"], "left_anti")
+    return kept.unionByName(winners, allowMissingColumns=True)
 
 
 def restate_hours(flights: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -89,13 +96,26 @@ def restate_hours(flights: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def hours_per_file(uploads: DataFrame) -> DataFrame:
-    """``hours`` per file and aircraft. Every file, even an empty one, also has exactly one row with
-    a null ``aircraft_id``, because its first line counts towards that row."""
-    aircraft_id = F.when(F.col("is_record"), F.col("aircraft_id")).alias("aircraft_id")
-    return (
-        upload_lines(uploads)
-        .select("file_name", "is_record", *bound_fields(FLIGHTS))
-        .groupBy("file_name", aircraft_id)
-        .agg(F.sum(F.when(F.col("is_record"), F.col("flight_duration_hours"))).alias("hours"))
+def opening_status(aircraft: DataFrame) -> DataFrame:
+    """The status before any upload: every snapshot row that has an id, with no file applied."""
+    return aircraft.where(F.col("aircraft_id").isNotNull()).select(
+        "aircraft_id",
+        "model",
+        F.col("initial_total_flight_hours").alias("updated_total_flight_hours"),
+        F.lit(0).cast("bigint").alias("files_applied"),
+    )
+
+
+def credit_uploads(status: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``status`` with the hours in ``uploads`` added, and the files that name each aircraft counted."""
+    flown = (
+        upload_records(uploads, FLIGHTS)
+        .groupBy("aircraft_id")
+        .agg(F.sum("flight_duration_hours").alias("hours"), F.count_distinct("file_name").alias("files"))
+    )
+    return skew_join(status, flown, ["aircraft_id"], "left").select(
+        "aircraft_id",
+        "model",
+        add_hours(F.col("updated_total_flight_hours"), F.col("hours")).alias("updated_total_flight_hours"),
+        (F.col("files_applied") + F.zeroifnull("files")).alias("files_applied"),
     )

@@ -15,7 +15,7 @@ from tachbook.functions.hours import (
 )
 from tachbook.operators.fleet import dated_flights, register
 from tachbook.operators.medians import with_group_median
-from tachbook.operators.skew import find_hot_keys
+from tachbook.operators.skew import find_hot_keys, possible_repeats
 from tachbook.schemas import FLIGHTS
 
 
@@ -31,17 +31,10 @@ def repair_dates(flights: DataFrame) -> DataFrame:
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
-    """Flight ids on several rows: how many versions they have and the hours counted too often.
-
-    The log is shuffled once, to find the rows that have company; only those are looked at further.
-    """
-    flights = flights.where(F.col("flight_id").isNotNull())
-    hot = find_hot_keys(flights, ["flight_id"])
+    """Flight ids on several rows: how many versions they have and the hours counted too often."""
     hours = finite(F.col("flight_duration_hours"))
     return (
-        flights.withColumn("salt", hot.salt())
-        .withColumn("company", F.count("*").over(Window.partitionBy("flight_id", "salt")))
-        .where((F.col("company") > 1) | hot.is_hot())
+        possible_repeats(flights.where(F.col("flight_id").isNotNull()), "flight_id")
         .groupBy(*FLIGHTS.names)
         .agg(F.count("*").alias("rows"))
         .groupBy("flight_id")
@@ -144,13 +137,28 @@ def judge_flights(flights: DataFrame) -> DataFrame:
     return judged.where(~undecided).union(mark_repeats(judged.where(undecided), "flight_id"))
 
 
-def validated_status(aircraft: DataFrame, judged: DataFrame) -> DataFrame:
-    """One status row per registered aircraft, from the result of ``judge_flights``."""
+def tally_verdicts(judged: DataFrame) -> DataFrame:
+    """Shrink the result of ``judge_flights`` to what the status and the quarantine need.
+
+    An aircraft's counted flights become one row with their number (``copies``) and ``hours``. Every
+    other row keeps its values and its ``reason``, with ``copies`` for how often it occurs.
+    """
+    rejected = F.col("reason").isNotNull()
+    details = (F.when(rejected, F.col(name)).alias(name) for name in FLIGHTS.names if name != "aircraft_id")
+    return (
+        judged.withColumn("hours", F.col("flight_duration_hours"))
+        .groupBy("aircraft_id", "reason", *details)
+        .agg(F.count("*").alias("copies"), F.sum("hours").alias("hours"))
+    )
+
+
+def validated_status(aircraft: DataFrame, tally: DataFrame) -> DataFrame:
+    """One status row per registered aircraft, from the result of ``tally_verdicts``."""
     counted = F.col("reason").isNull()
-    totals = judged.groupBy("aircraft_id").agg(
-        F.count_if(counted).alias("counted_flights"),
-        F.count_if(~counted).alias("rejected_rows"),
-        F.sum(F.when(counted, F.col("flight_duration_hours"))).alias("hours"),
+    totals = tally.groupBy("aircraft_id").agg(
+        F.sum(F.when(counted, F.col("copies"))).alias("counted_flights"),
+        F.sum(F.when(~counted, F.col("copies"))).alias("rejected_rows"),
+        F.sum(F.when(counted, F.col("hours"))).alias("hours"),
     )
     return (
         register(aircraft)

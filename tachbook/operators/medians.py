@@ -46,7 +46,7 @@ def with_group_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Every row with the ``median`` and the number of ``rows`` of its non-null key.
 
     Ordinary keys take one shuffle and a window. Hot keys are never shuffled: their medians come from
-    ``lower_medians`` and are broadcast, which is safe as ``find_hot_keys`` names 1,000 at most.
+    ``lower_medians`` and are broadcast, one row for each of at most ``MOST_HOT_KEYS``.
     """
     hot = find_hot_keys(rows, [key])
     group = Window.partitionBy(key)

@@ -8,7 +8,7 @@ sample decides how work is spread, never what the result is.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.tachbook.skew.hotKeyRows"
@@ -16,9 +16,16 @@ SMALL_INPUT_BYTES_SETTING = "spark.tachbook.skew.smallInputBytes"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024**2
 
-# A key outside the 1,000 largest holds at most a thousandth of the rows and is shuffled as usual.
-_MOST_HOT_KEYS = 1000
+# A key outside the 10,000 largest holds at most 0.01% of the rows and is shuffled as usual.
+MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Parsing stored text takes about this many times longer than reading it.
+_PARSE_COST = 32
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session asks for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -36,8 +43,11 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
     def salt(self) -> Column:
-        """0 for ordinary keys. Hot rows go by their input partition, which also parts exact copies
-        and is the same when a task is retried."""
+        """0 for ordinary keys, and one of ``ways`` values for hot ones.
+
+        Hot rows go by their input partition, which also parts exact copies and is the same when a
+        task is retried.
+        """
         return F.when(self.is_hot(), F.spark_partition_id() % self.ways).otherwise(0)
 
     def every_salt(self) -> Column:
@@ -47,12 +57,9 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Sample the key columns, unless the whole input is small enough for one task."""
-    conf = rows.sparkSession.conf
-    ways = int(conf.get("spark.sql.shuffle.partitions"))
-    small = int(conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    if _estimated_bytes(rows) < small:
-        return HotKeys(columns, (), ways)
-    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if _estimated_bytes(rows) < _small_input_bytes(rows):
+        return HotKeys(columns, (), shuffle_width(rows))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     largest = (
         rows.select(*columns)
@@ -61,22 +68,21 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(MOST_HOT_KEYS)
     )
-    return HotKeys(columns, [row["hash"] for row in largest], ways)
+    return HotKeys(columns, [row["hash"] for row in largest], shuffle_width(rows))
 
 
-def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot or null, to a ``lookup`` with few rows per key.
 
     Adaptive execution cannot split a join whose other side comes straight out of an aggregation,
-    which is the usual case here. ``how`` is inner, left, left_semi or left_anti.
+    which is the usual case here. A lookup under Spark's broadcast threshold needs no salt, since
+    ``rows`` are then not shuffled at all. ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies made of the lookup")
-    hot = find_hot_keys(rows, on)
+    hot = None if _will_be_broadcast(lookup) else find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
     salted = rows.withColumn("_salt", hot.salt())
@@ -84,5 +90,48 @@ def skew_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is on another row too, found in one shuffle.
+
+    Repeats are rare, so this leaves little for the steps that follow. The rows of hot keys are all
+    kept unexamined, so a key that is on one row only may be among the result.
+    """
+    hot = find_hot_keys(rows, [key])
+    return (
+        rows.withColumn("_salt", hot.salt())
+        .withColumn("_copies", F.count("*").over(Window.partitionBy(key, "_salt")))
+        .where((F.col("_copies") > 1) | hot.is_hot())
+        .select(*rows.columns)
+    )
+
+
+def is_worth_spreading(text: DataFrame) -> bool:
+    """Whether stored text should be dealt out over the cores before it is parsed.
+
+    A small table, like the few files of a micro-batch, has too few splits to occupy them and costs
+    little to shuffle. In a large one no single split, and so no single row, can hold up the rest.
+    """
+    if text.isStreaming:
+        return True
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    lowest, highest = _small_input_bytes(text) / _PARSE_COST, cores * DEFAULT_SMALL_INPUT_BYTES
+    return lowest <= _estimated_bytes(text) <= highest
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out over all cores by ``keys``."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _small_input_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(lookup) <= threshold
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which PySpark has no accessor for."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,5 +1,7 @@
 """Checks on uploaded flight files: damaged lines, control totals, lateness and overlaps."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,34 +9,40 @@ from tachbook.functions.dates import iso_date
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.hours import finite, rounded_sum
 from tachbook.functions.objects import path_segment
-from tachbook.functions.text import field_value
 from tachbook.operators.components import least_connected
 from tachbook.operators.medians import with_middle
-from tachbook.operators.skew import skew_join
+from tachbook.operators.skew import possible_repeats, shuffle_width, skew_join
 from tachbook.schemas import FLIGHTS
-from tachbook.sources.csv import bound_fields, upload_lines, upload_records
+from tachbook.sources.csv import parse_lines, upload_lines, upload_records
 from tachbook.workspace import materialize
 
 _HEADER = r"(?i)\A" + ",".join(FLIGHTS.names) + r"\z"
+_PLAINLY_GOOD_LINE = r'\A[^,"]++,[^,"]++,[^,"]*+,\d++\.?\d*+\z'
 _FILES_PER_BLOCK = 256
 
 
-def judge_lines(uploads: DataFrame) -> DataFrame:
-    """Every record with its ``line`` and the ``reason`` why it breaks the schema, null if none."""
-    duration_text = field_value(F.get("fields", FLIGHTS.names.index("flight_duration_hours")))
+def _judged(lines: DataFrame) -> DataFrame:
+    """Parsed records with the ``reason`` why each breaks the flight schema, null if it does not."""
+    duration_text = F.get("fields", FLIGHTS.names.index("flight_duration_hours"))
     reason = (
         F.when(F.size("fields") != len(FLIGHTS), "field_count")
         .when(F.col("flight_id").isNull(), "missing_flight_id")
         .when(F.col("aircraft_id").isNull(), "missing_aircraft_id")
-        .when(duration_text.isNotNull() & F.col("flight_duration_hours").isNull(), "bad_number")
-    )
-    return (
-        upload_lines(uploads)
-        .where("is_record")
-        .select("file_name", "line_no", "line", "fields", *bound_fields(FLIGHTS))
-        .withColumn("reason", evaluated_once(reason))
-        .drop("fields")
+        .when((duration_text != "") & F.col("flight_duration_hours").isNull(), "bad_number")
     )
+    return parse_lines(lines.where("is_record"), FLIGHTS).withColumn("reason", reason)
+
+
+def good_records(uploads: DataFrame) -> DataFrame:
+    """The records that meet the flight schema, with their ``file_name`` and ``line_no``."""
+    judged = _judged(upload_lines(uploads))
+    return judged.where(F.col("reason").isNull()).select(*FLIGHTS.names, "file_name", "line_no")
+
+
+def bad_lines(uploads: DataFrame) -> DataFrame:
+    """All other records, verbatim, with the ``reason``. Only lines that look unusual are parsed."""
+    judged = _judged(upload_lines(uploads).where(~F.col("line").rlike(_PLAINLY_GOOD_LINE)))
+    return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def manifest(uploads: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def manifest(uploads: DataFrame) -> DataFrame:
     header = F.regexp_replace("line", '\\A\ufeff|"', "")
     is_record, hours = F.col("is_record"), F.col("flight_duration_hours")
     return (
-        lines.select("*", *bound_fields(FLIGHTS))
+        parse_lines(lines, FLIGHTS)
         .groupBy("file_name", "size_bytes")
         .agg(
             F.bool_or((F.col("line_no") == 1) & header.rlike(_HEADER)).alias("header_ok"),
@@ -82,12 +90,24 @@ def feed_lateness(uploads: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
-def _carried_flights(uploads: DataFrame) -> DataFrame:
-    """The distinct flights, with a duration, of each file. Written out, to parse the files once."""
-    records = upload_records(uploads, FLIGHTS).where(
-        F.col("flight_id").isNotNull() & F.col("flight_duration_hours").isNotNull()
+def _carried_flights(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flights, with a duration, that files may share, and each file's number of ``flights``.
+
+    The files are parsed once and their records shuffled once; all later steps see only the flight
+    ids that occur more than once. Those come as distinct pairs of ``file_name`` and ``flight_id``.
+    """
+    timed = upload_records(uploads, FLIGHTS).dropna(subset="flight_id")
+    timed = timed.where(F.col("flight_duration_hours").isNotNull())
+    records = materialize(timed.select("file_name", "flight_id"), "uploaded-flights")
+    repeats = possible_repeats(records, "flight_id").groupBy("file_name", "flight_id").count()
+    repeats = materialize(repeats, "repeated-flights")
+    sizes = (
+        records.select("file_name", F.lit(1).alias("flights"))
+        .union(repeats.select("file_name", 1 - F.col("count")))
+        .groupBy("file_name")
+        .agg(F.sum("flights").alias("flights"))
     )
-    return materialize(records.select("file_name", "flight_id").distinct(), "carried-flights")
+    return repeats.drop("count"), sizes
 
 
 def overlaps(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOCK) -> DataFrame:
@@ -98,7 +118,7 @@ def overlaps(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOCK) -> Dat
     costs no more than the rows it adds to the result. Large sets are cut into blocks to spread
     them over tasks. Where the result itself would be too large, use ``resend_groups``.
     """
-    carried = _carried_flights(uploads)
+    carried, sizes = _carried_flights(uploads)
     stand_ins = (
         carried.groupBy("flight_id")
         .agg(
@@ -111,7 +131,6 @@ def overlaps(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOCK) -> Dat
         .agg(F.min("flight_id").alias("flight_id"), F.count("*").alias("weight"))
         .select("flight_id", "weight", F.ceil(F.col("files") / files_per_block).alias("blocks"))
     )
-    sizes = carried.groupBy("file_name").agg(F.count("*").alias("flights"))
     members = skew_join(carried, stand_ins, ["flight_id"]).join(sizes, "file_name")
     members = materialize(members, "shared-flights")
     lesser = members.select(
@@ -127,16 +146,15 @@ def overlaps(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOCK) -> Dat
         F.col("flights").alias("flights_b"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
     )
-    # The join's input is small next to its output, so its width must not be left to the input size.
-    width = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared, a, b = F.col("shared_flights"), F.col("flights_a"), F.col("flights_b")
     relation = (
         F.when(shared == F.greatest(a, b), "same")
         .when(shared == F.least(a, b), "contained")
         .otherwise("partial")
     )
+    # The join's input is small next to its output, so its width must not be left to the input size.
     return (
-        lesser.repartition(width, "flight_id", "block")
+        lesser.repartition(shuffle_width(lesser), "flight_id", "block")
         .join(greater, ["flight_id", "block"])
         .where(F.col("file_a") < F.col("file_b"))
         .groupBy("file_a", "file_b", a, b)
@@ -151,19 +169,27 @@ def resend_groups(uploads: DataFrame) -> DataFrame:
     A flight links its files to the least of them only, so the links grow with the records and not
     with the pairs of files. That least file is also where the flight is counted.
     """
-    carried = _carried_flights(uploads).withColumnRenamed("file_name", "node")
-    homes = carried.groupBy("flight_id").agg(F.min("node").alias("root"), F.count("*").alias("files"))
-    links = skew_join(carried, homes.where(F.col("files") > 1), ["flight_id"])
-    roots = least_connected(links.where(F.col("root") < F.col("node")).select("node", "root"))
-    own_flights = homes.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("flights"))
+    carried, sizes = _carried_flights(uploads)
+    homes = carried.groupBy("flight_id").agg(F.min("file_name").alias("root"))
+    links = materialize(
+        skew_join(carried, homes, ["flight_id"])
+        .where(F.col("root") < F.col("file_name"))
+        .groupBy(F.col("file_name").alias("node"), "root")
+        .agg(F.count("*").alias("counted_in_root")),
+        "file-links",
+    )
+    facts = (
+        uploads.select("file_name"),
+        sizes,
+        links.select(F.col("node").alias("file_name"), (-F.col("counted_in_root")).alias("flights")),
+        least_connected(links).withColumnRenamed("node", "file_name"),
+    )
     files = materialize(
-        uploads.select(F.col("file_name").alias("node"))
-        .join(roots, "node", "left")
-        .join(own_flights, "node", "left")
-        .select(
-            F.col("node").alias("file_name"),
-            F.coalesce("root", "node").alias("group_name"),
-            F.coalesce("flights", F.lit(0)).alias("flights"),
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("file_name")
+        .agg(
+            F.coalesce(F.min("root"), "file_name").alias("group_name"),
+            F.zeroifnull(F.sum("flights")).alias("flights"),
         ),
         "file-groups",
     )

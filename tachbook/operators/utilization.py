@@ -140,19 +140,27 @@ def idle_spells(
     last_day: date = YEAR_END,
     min_days: int = 14,
 ) -> DataFrame:
-    """Runs of at least ``min_days`` days in the period on which a registered aircraft did not fly."""
-    flying_days = usable_flights(flights, first_day, last_day).select("aircraft_id", "flown_on")
+    """Runs of at least ``min_days`` days in the period on which a registered aircraft did not fly.
+
+    No such run fits between two flights in a slot of ``min_days + 1`` days, so only each slot's first
+    and last flying day are shuffled.
+    """
+    slot = F.floor(F.unix_date("flown_on") / (min_days + 1))
+    flying = (
+        usable_flights(flights, first_day, last_day)
+        .groupBy("aircraft_id", slot.alias("slot"))
+        .agg(F.min("flown_on").alias("first_flown_on"), F.max("flown_on").alias("last_flown_on"))
+    )
     fleet = registered_ids(aircraft)
     # A flying day just past the period closes each aircraft's last spell, even if it never flew.
-    closing = fleet.withColumn("flown_on", F.lit(last_day + timedelta(days=1)))
-    previous = F.lag("flown_on").over(Window.partitionBy("aircraft_id").orderBy("flown_on"))
+    closing = fleet.withColumn("first_flown_on", F.lit(last_day + timedelta(days=1)))
+    previous = F.lag("last_flown_on").over(Window.partitionBy("aircraft_id").orderBy("first_flown_on"))
     return (
-        flying_days.distinct()
-        .union(closing)
+        flying.unionByName(closing, allowMissingColumns=True)
         .select(
             "aircraft_id",
             F.coalesce(previous + 1, F.lit(first_day)).alias("first_day"),
-            (F.col("flown_on") - 1).alias("last_day"),
+            (F.col("first_flown_on") - 1).alias("last_day"),
         )
         .withColumn("idle_days", F.datediff("last_day", "first_day") + 1)
         .withColumn("ongoing", F.col("last_day") == last_day)

@@ -1,7 +1,8 @@
 """The batch job: from two CSV inputs to a published, marked and announced status table."""
 
 import logging
-from dataclasses import astuple, dataclass, field
+import posixpath
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from tachbook.operators.notifications import FLEET_ROUTE, Route
 from tachbook.operators.status import preview_run, update_status
 from tachbook.schemas import AIRCRAFT, FLIGHTS, STATUS
 from tachbook.sinks.messages import MessageSink
-from tachbook.sinks.publish import CatalogTable, publish
+from tachbook.sinks.publish import CatalogTable, marker_name, publish, table_folder
 from tachbook.sources.csv import read_csv
 from tachbook.sources.events import stream_event_lines
 from tachbook.sources.listing import FolderWatch
@@ -25,7 +26,7 @@ class StatusJob:
     """Where a run reads and publishes.
 
     ``staging_root`` takes the table's files and, unless ``marker_root`` is given, the completion
-    marker. ``provider`` and ``options`` are for the connector of a plugged-in catalog.
+    marker. For ``connector`` and ``options`` see ``CatalogTable``.
     """
 
     aircraft_path: str
@@ -35,16 +36,17 @@ class StatusJob:
     dataset: str
     table: str
     marker_root: str | None = None
-    provider: str | None = None
+    connector: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if not all(astuple(self)[:6]):
+        paths = (self.aircraft_path, self.flights_path, self.staging_root)
+        if not all((*paths, self.catalog, self.dataset, self.table)):
             raise ValueError("Both inputs, the staging root, catalog, dataset and table are required")
 
     def target(self, spark: SparkSession) -> CatalogTable:
         names = (self.catalog, self.dataset, self.table)
-        return CatalogTable(spark, self.staging_root, *names, STATUS, self.provider, self.options)
+        return CatalogTable(spark, self.staging_root, *names, STATUS, self.connector, self.options)
 
 
 @dataclass(frozen=True)
@@ -103,10 +105,11 @@ def publish_and_announce(
     ``<notifier_dir>/inbox``. Returns the messages that this call added to
     ``<notifier_dir>/messages``: one, unless the marker could not be written.
     """
-    watch = FolderWatch(spark, job.marker_root or job.staging_root, route.bucket)
+    outputs = (table_folder(job.dataset, job.table), posixpath.dirname(marker_name(job.table)))
+    watch = FolderWatch(spark, job.marker_root or job.staging_root, outputs, route)
     run_status_job(spark, job)
     inbox, sink = f"{notifier_dir}/inbox", MessageSink(spark, f"{notifier_dir}/messages")
     watch.raise_events(inbox)
-    earlier = sink.last_batch()
+    earlier = sink.read()
     start_notifier(stream_event_lines(spark, inbox), sink.path, route).query.awaitTermination()
-    return sink.read_since(earlier)
+    return sink.read().exceptAll(earlier)

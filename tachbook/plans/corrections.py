@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tachbook.functions.hours import add_hours
 from tachbook.operators import corrections
-from tachbook.operators.skew import skew_join
 from tachbook.plans.status import STATUS_TABLE
 from tachbook.schemas import FLIGHTS, STATUS
 from tachbook.sinks.publish import write_marker
 from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_tables
-from tachbook.workspace import run_folder
+from tachbook.workspace import run_folder, scratch_space
 
 MERGED_STATUS = StructType(list(STATUS)).add("files_applied", "long")
-APPLIED_FILES = "file_name string, aircraft_id string, hours double"
+APPLIED_FILES = "file_name string, uploaded_at timestamp_ntz"
 
 
 def flight_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,7 +23,8 @@ def flight_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     flights, uploads = read_tables(spark, data_dir, "flights", "flight_files")
     log = StoredTable(spark, out_dir or run_folder(spark, "flight-log"), corrections.MERGED_LOG)
-    log.replace(corrections.upsert_flights(log.read() if log.exists() else flights, uploads))
+    with scratch_space(spark):
+        log.replace(corrections.upsert_flights(log.read() if log.exists() else flights, uploads))
     return log.read().select(*FLIGHTS.names, "source_file")
 
 
@@ -37,42 +36,29 @@ def status_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_uploads(aircraft: DataFrame, uploads: DataFrame, out_dir: str) -> DataFrame:
     """Add the hours of the files not applied yet to the stored status, then write its marker.
 
-    New files are first entered, as hours per aircraft, in ``<out_dir>/applied_files``. The status
-    then takes in all entries after the last one it holds. A run that stops between the two writes
-    is therefore completed by the next, and no file counts twice.
+    A run lists its files in ``<out_dir>/applied_files`` and then writes the status under the same
+    run number. A list counts only once that status exists, so the files of a run that stopped in
+    between are still new to the next, and no file counts twice.
     """
     spark = aircraft.sparkSession
     ledger = StoredTable(spark, f"{out_dir}/applied_files", APPLIED_FILES)
     status = StoredTable(spark, f"{out_dir}/{STATUS_TABLE}", MERGED_STATUS)
     run = ledger.last_batch() + 1
-
-    applied = ledger.read().where(F.col("aircraft_id").isNull())
-    ledger.append(corrections.hours_per_file(uploads.join(applied, "file_name", "left_anti")), run)
-
-    pending = (
-        ledger.read_since(status.last_batch())
-        .groupBy("aircraft_id")
-        .agg(F.sum("hours").alias("hours"), F.count("*").alias("files"))
-    )
-    current = status.read() if status.exists() else _opening_status(aircraft)
-    merged = skew_join(current, pending, ["aircraft_id"], "left").withColumns(
-        {
-            "updated_total_flight_hours": add_hours(F.col("updated_total_flight_hours"), F.col("hours")),
-            "files_applied": F.col("files_applied") + F.zeroifnull("files"),
-        }
-    )
-    status.replace(merged, run)
+    if status.exists():
+        ledger.append(uploads.join(ledger.read_batches(status.batches()), "file_name", "left_anti"), run)
+        before, new_uploads = status.read(), _listed(uploads, ledger.read_batches([run]))
+    else:
+        ledger.append(uploads, run)
+        before, new_uploads = corrections.opening_status(aircraft), uploads
+    status.replace(corrections.credit_uploads(before, new_uploads), run)
     write_marker(spark, out_dir, status.name)
     return status.read()
 
 
-def _opening_status(aircraft: DataFrame) -> DataFrame:
-    return aircraft.where(F.col("aircraft_id").isNotNull()).select(
-        "aircraft_id",
-        "model",
-        F.col("initial_total_flight_hours").alias("updated_total_flight_hours"),
-        F.lit(0).cast("bigint").alias("files_applied"),
-    )
+def _listed(uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """The uploads that ``files`` names. The bound on time lets the scan skip older contents."""
+    recent = uploads.where(F.col("uploaded_at") >= files.agg(F.min("uploaded_at")).scalar())
+    return recent.join(files, "file_name", "left_semi")
 
 
 def status_incremental_merge(

@@ -10,8 +10,7 @@ from tachbook.operators import deliveries, notifications, runs
 from tachbook.operators.notifications import FLEET_ROUTE, Route
 from tachbook.sinks.messages import MessageSink, in_hex
 from tachbook.sinks.tables import StoredTable
-from tachbook.sources.events import read_events
-from tachbook.sources.tables import read_table
+from tachbook.sources.events import read_deliveries, read_events
 from tachbook.workspace import run_folder
 
 REPLAY_SPLIT = datetime(2024, 6, 1)
@@ -55,7 +54,7 @@ def notification_replay(
 
 def event_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the unusable deliveries to the dead-letter table, each once, for repair and replay."""
-    faulty = notifications.dead_letters(read_table(spark, data_dir, "event_deliveries"))
+    faulty = notifications.dead_letters(read_deliveries(spark, data_dir))
     table = StoredTable(spark, out_dir or run_folder(spark, "dead-letters"), faulty.schema)
     table.append(faulty.join(table.read(), "delivery_id", "left_anti"))
     return table.read()
@@ -73,7 +72,7 @@ def missed_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, unreadable bodies, redeliveries and delay of event delivery, per day."""
-    return deliveries.daily_health(read_table(spark, data_dir, "event_deliveries"))
+    return deliveries.daily_health(read_deliveries(spark, data_dir))
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

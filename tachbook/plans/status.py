@@ -17,7 +17,7 @@ from tachbook.workspace import cached, materialize, run_folder
 log = logging.getLogger(__name__)
 
 STATUS_TABLE = "aircraft_status_updated"
-REJECTED_FLIGHTS = StructType(list(FLIGHTS)).add("reason", "string")
+REJECTED_FLIGHTS = StructType(list(FLIGHTS)).add("reason", "string").add("copies", "long")
 
 
 def recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +74,12 @@ def validated_aircraft_status(
 ) -> DataFrame:
     """A status with one row per aircraft, each flight counted once and implausible ones left out.
 
-    The rows that are not counted replace ``<out_dir>/quarantine``, each with its reason.
+    The rows that are not counted replace ``<out_dir>/quarantine``, each with its ``reason`` and
+    the number of its ``copies`` that were left out.
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     out_dir = out_dir or run_folder(spark, "validated-status")
-    judged = materialize(log_quality.judge_flights(flights), "judged-flights")
+    tally = materialize(log_quality.tally_verdicts(log_quality.judge_flights(flights)), "verdicts")
     quarantine = StoredTable(spark, f"{out_dir}/quarantine", REJECTED_FLIGHTS)
-    quarantine.replace(judged.where(F.col("reason").isNotNull()))
-    return log_quality.validated_status(aircraft, judged)
+    quarantine.replace(tally.where(F.col("reason").isNotNull()))
+    return log_quality.validated_status(aircraft, tally)

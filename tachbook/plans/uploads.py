@@ -34,7 +34,8 @@ def flight_csv_load(
     )
     out_dir = out_dir or run_folder(spark, "landed-flights")
     table = PartitionedTable(spark, out_dir, records.schema, by="upload_day")
-    table.replace_partitions(records)
+    # Rebalancing gathers a quiet day into one file and spreads a busy one over many writers.
+    table.replace_partitions(records.hint("rebalance", "upload_day"), days or ())
     return table.read()
 
 
@@ -46,11 +47,10 @@ def flight_line_quarantine(
     Replaces ``<out_dir>/accepted`` and ``<out_dir>/quarantine``, and returns the latter.
     """
     out_dir = out_dir or run_folder(spark, "checked-lines")
-    lines = uploads.judge_lines(read_table(spark, data_dir, "flight_files"))
-    is_good = F.col("reason").isNull()
+    files = read_table(spark, data_dir, "flight_files")
     quarantine = StoredTable(spark, f"{out_dir}/quarantine", QUARANTINED_LINES)
-    quarantine.replace(lines.where(~is_good))
-    StoredTable(spark, f"{out_dir}/accepted", ACCEPTED_RECORDS).replace(lines.where(is_good))
+    quarantine.replace(uploads.bad_lines(files))
+    StoredTable(spark, f"{out_dir}/accepted", ACCEPTED_RECORDS).replace(uploads.good_records(files))
     return quarantine.read()
 
 

@@ -1,26 +1,49 @@
-"""The table that completion messages are appended to."""
+"""The folder that completion messages are appended to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tachbook.sinks.tables import NO_BATCH, StoredTable
+from tachbook import storage
+from tachbook.sinks.tables import StoredTable
 
 _MESSAGES = "delivery_id bigint, id string, event_time timestamp_ntz, table_name string, value binary"
 
 
-class MessageSink(StoredTable):
-    """Payload bytes as ``value``, with the event's ``id`` so that a subscriber can drop repeats."""
+class MessageSink:
+    """Payload bytes as ``value``, with the event's ``id`` so that a subscriber can drop repeats.
+
+    The notifier writes ``<path>/live`` through Spark's file sink, which stores each batch exactly
+    once and which a subscriber can read as a stream. A file sink admits no other writer, so replays
+    are appended to ``<path>/replayed``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         if not path:
             raise ValueError("A message sink needs a path")
-        super().__init__(spark, path, _MESSAGES)
-
-    def append(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
-        """Add notifications. Those replayed from the archive have no ``delivery_id``."""
-        if "delivery_id" not in rows.columns:
-            rows = rows.withColumn("delivery_id", F.lit(None).cast("bigint"))
-        super().append(rows, batch)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.live_path = f"{self.path}/live"
+        self._replayed = StoredTable(spark, f"{self.path}/replayed", _MESSAGES)
+
+    def append(self, notifications: DataFrame) -> None:
+        """Add a batch of notifications, all or none."""
+        self._replayed.append(self._stored_columns(notifications))
+
+    def stream_writer(self, notifications: DataFrame) -> DataStreamWriter:
+        return self._stored_columns(notifications).writeStream.format("parquet").option("path", self.live_path)
+
+    def read(self) -> DataFrame:
+        """The messages stored so far; later ones do not change the returned frame."""
+        replayed = self._replayed.read()
+        if not storage.exists(self.spark, self.live_path):
+            return replayed
+        return replayed.union(self.spark.read.schema(_MESSAGES).parquet(self.live_path))
+
+    def _stored_columns(self, notifications: DataFrame) -> DataFrame:
+        if "delivery_id" not in notifications.columns:
+            notifications = notifications.withColumn("delivery_id", F.lit(None).cast("bigint"))
+        return notifications.select(*self._replayed.schema.names)
 
 
 def in_hex(messages: DataFrame, *columns: str) -> DataFrame:

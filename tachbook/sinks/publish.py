@@ -1,6 +1,10 @@
 """Publishing a result: check its schema, replace the table, then write the completion marker."""
 
+import json
 import logging
+import posixpath
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -28,11 +32,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(_checked, schema))
 
 
-def _checked(field: StructField) -> Column:
-    if field.nullable:
-        return F.col(field.name)
-    refusal = F.raise_error(f"Required column {field.name} is null")
-    return F.coalesce(field.name, refusal).alias(field.name)
+def _checked(column: StructField) -> Column:
+    if column.nullable:
+        return F.col(column.name)
+    refusal = F.raise_error(f"Required column {column.name} is null")
+    return F.coalesce(column.name, refusal).alias(column.name)
 
 
 def _path_segment(name: str) -> str:
@@ -45,55 +49,75 @@ def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def table_folder(dataset: str, name: str) -> str:
+    """Where a published table's files lie in a staging root. No marker can have such a name."""
+    return f"tables/{_path_segment(dataset)}/{_path_segment(name)}"
+
+
+def marker_name(table_name: str) -> str:
+    return MARKER_NAME.format(table=_path_segment(table_name))
+
+
+@dataclass(frozen=True)
 class CatalogTable:
     """The table ``catalog.dataset.name``, replaced by way of a complete copy under ``root``.
 
-    In Spark's own catalog the table is pointed at the new copy, which readers see in one step. A
-    plugged-in catalog loads the copy with its own replace, using ``provider`` and ``options``.
+    The target is not touched until that copy is written and checked. Then one of three things happens:
+
+    - With a ``connector``, that Spark data source overwrites the table, given ``options``.
+    - In Spark's own catalog the table is pointed at the new copy, which readers see in one step.
+    - A plugged-in catalog loads the copy with its own atomic replace, given ``options``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        catalog: str,
-        dataset: str,
-        name: str,
-        schema: StructType,
-        provider: str | None = None,
-        options: dict[str, str] | None = None,
-    ):
-        self.spark = spark
-        self.name = _path_segment(name)
-        self.schema = schema
-        self.identifier = _quoted(catalog, dataset, name)
-        self._dataset = _quoted(catalog, dataset)
-        self._dataset_folder = f"{root.rstrip('/')}/tables/{_path_segment(dataset)}"
-        self._copies = StoredTable(spark, f"{self._dataset_folder}/{name}", schema)
-        self._in_place = catalog == SESSION_CATALOG and provider is None
-        self._provider = provider
-        self._options = options or {}
+    spark: SparkSession
+    root: str
+    catalog: str
+    dataset: str
+    name: str
+    schema: StructType
+    connector: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def identifier(self) -> str:
+        names = (self.catalog, self.dataset, self.name)
+        return ".".join(names) if self.connector else _quoted(*names)
 
     def read(self) -> DataFrame:
+        if self.connector:
+            return self.spark.read.load(format=self.connector, **self._connector_options())
         return self.spark.table(self.identifier)
 
     def replace(self, rows: DataFrame) -> None:
-        self._copies.replace(rows)
-        if self._in_place:
-            self._point_at(*self._copies.folders())
-            return
-        writer = self._copies.read().writeTo(self.identifier).options(**self._options)
-        (writer.using(self._provider) if self._provider else writer).createOrReplace()
-
-    def _point_at(self, folder: str) -> None:
+        folder = f"{self.root.rstrip('/')}/{table_folder(self.dataset, self.name)}"
+        copies = StoredTable(self.spark, folder, self.schema)
+        copies.replace(rows)
+        if self.connector:
+            copies.read().write.save(format=self.connector, mode="overwrite", **self._connector_options())
+        elif self.catalog == SESSION_CATALOG:
+            self._point_at(*copies.folders(), dataset_folder=posixpath.dirname(folder))
+        else:
+            copies.read().writeTo(self.identifier).options(**self.options).createOrReplace()
+
+    def _connector_options(self) -> dict[str, str]:
+        return {"table": self.identifier, **self.options}
+
+    def _point_at(self, folder: str, dataset_folder: str) -> None:
         if self.spark.catalog.tableExists(self.identifier):
-            conform(self.read(), self.schema)
+            self._check_existing()
             self._locate(f"ALTER TABLE {self.identifier} SET", folder)
             self.spark.catalog.refreshTable(self.identifier)
         else:
-            columns = self.schema.toDDL()
-            self._locate(f"CREATE DATABASE IF NOT EXISTS {self._dataset}", self._dataset_folder)
-            self._locate(f"CREATE TABLE {self.identifier} ({columns}) USING parquet", folder)
+            dataset = _quoted(self.catalog, self.dataset)
+            self._locate(f"CREATE DATABASE IF NOT EXISTS {dataset}", dataset_folder)
+            self._locate(f"CREATE TABLE {self.identifier} ({self.schema.toDDL()}) USING parquet", folder)
+
+    def _check_existing(self) -> None:
+        """Refuse a table that could not read the new copy."""
+        conform(self.read(), self.schema)
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
+        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
+            raise ValueError(f"{self.identifier} is not an unpartitioned Parquet table")
 
     def _locate(self, statement: str, folder: str) -> None:
         self.spark.sql(f"{statement} LOCATION :uri", {"uri": storage.qualified(self.spark, folder)})
@@ -104,7 +128,7 @@ def write_marker(spark: SparkSession, marker_root: str, table_name: str) -> str
 
     The table is already published by then, so a failure is only logged and gives None.
     """
-    path = f"{marker_root.rstrip('/')}/{MARKER_NAME.format(table=_path_segment(table_name))}"
+    path = f"{marker_root.rstrip('/')}/{marker_name(table_name)}"
     try:
         storage.touch(spark, path)
     except (Py4JError, PySparkException):

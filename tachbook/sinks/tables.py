@@ -1,13 +1,19 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
 Spark's overwrite mode clears the target before it writes, so a failure loses the table. Here each
-write goes to a new folder and counts only once an empty file of the same name exists in
-``_commits``. That needs no atomic rename, so it also holds on object stores. Nothing is deleted:
-``superseded`` names the folders that a retention job may clear. A table has one writer at a time.
+write is an ordinary Parquet write to a new folder, and counts only once an empty flag of the same
+name exists in ``_commits``::
+
+    <table>/commit=0000000000_full_-1_<token>/part-*.parquet
+    <table>/_commits/0000000000_full_-1_<token>
+
+That needs no atomic rename, so it also holds on object stores. Nothing is deleted: ``superseded``
+names the folders that a retention job may clear. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +24,7 @@ from tachbook import storage
 from tachbook.operators.skew import skew_join
 
 NO_BATCH = -1
+_FULL, _PART = "full", "part"
 
 
 class Commit(NamedTuple):
@@ -42,7 +49,7 @@ class StoredTable:
     """A table that is replaced whole or appended to.
 
     A write may carry the number of the batch it belongs to, and is skipped if the table already
-    holds that batch.
+    holds that batch or a later one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -51,62 +58,65 @@ class StoredTable:
         self.name = self.path.rsplit("/", 1)[-1]
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def commits(self) -> list[Commit]:
-        return sorted(map(Commit.parse, storage.child_names(self.spark, f"{self.path}/_commits")))
-
-    def exists(self) -> bool:
-        return bool(self.commits())
-
-    def last_batch(self) -> int:
-        return max((commit.batch for commit in self.commits()), default=NO_BATCH)
-
     def replace(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
-        self._commit(rows, "full", batch)
+        self._store(rows, _FULL, batch)
 
     def append(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
-        self._commit(rows, "part", batch)
+        self._store(rows, _PART, batch)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
         return self._scan(self.schema, self.folders())
 
-    def read_since(self, batch: int) -> DataFrame:
-        """The rows written under a batch number above ``batch``."""
-        later = [self._folder(commit) for commit in self.commits() if commit.batch > batch]
-        return self._scan(self.schema, later)
+    def read_batches(self, batches: Collection[int]) -> DataFrame:
+        """The rows that were written under the given batch numbers."""
+        wanted = [commit for commit in self._commits() if commit.batch in batches]
+        return self._scan(self.schema, map(self._folder, wanted))
 
     def read_last_write(self) -> DataFrame:
-        return self._scan(self.schema, [self._folder(commit) for commit in self.commits()[-1:]])
+        return self._scan(self.schema, map(self._folder, self._commits()[-1:]))
+
+    def exists(self) -> bool:
+        return bool(self._commits())
+
+    def batches(self) -> set[int]:
+        return {commit.batch for commit in self._commits()} - {NO_BATCH}
+
+    def last_batch(self) -> int:
+        return max(self.batches(), default=NO_BATCH)
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
-        return [self._folder(commit) for commit in self._current()]
+        commits = self._commits()
+        return [self._folder(commit) for commit in commits[_last_full(commits) :]]
 
     def superseded(self) -> list[str]:
         """The folders of writes that a later replacement has made obsolete."""
-        commits = self.commits()
+        commits = self._commits()
         return [self._folder(commit) for commit in commits[: _last_full(commits)]]
 
-    def _current(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[_last_full(commits) :]
+    def _commits(self) -> list[Commit]:
+        return sorted(map(Commit.parse, storage.child_names(self.spark, f"{self.path}/_commits")))
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, kind: str, batch: int) -> None:
-        commits = self.commits()
-        if batch != NO_BATCH and any(commit.batch >= batch for commit in commits):
+    def _store(self, rows: DataFrame, kind: str, batch: int, placeholders: Iterable[str] = ()) -> None:
+        earlier = self._commits()
+        if batch != NO_BATCH and any(commit.batch >= batch for commit in earlier):
             return
-        commit = Commit(commits[-1].sequence + 1 if commits else 0, kind, batch, uuid.uuid4().hex)
+        commit = Commit(earlier[-1].sequence + 1 if earlier else 0, kind, batch, uuid.uuid4().hex)
         self._write(rows, commit)
+        for name in placeholders:
+            storage.touch(self.spark, f"{self._folder(commit)}/{name}")
         storage.touch(self.spark, f"{self.path}/_commits/{commit.name}")
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
@@ -114,13 +124,18 @@ class StoredTable:
 
 
 class PartitionedTable(StoredTable):
-    """A table divided by one column. ``append`` replaces the partitions that it has rows for."""
+    """A table divided by a date column, where a write replaces the partitions that it has rows for.
+
+    Rows are not shuffled: each task writes one file for each date that it holds.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by: str):
         super().__init__(spark, path, schema)
         self.by = by
 
-    replace_partitions = StoredTable.append
+    def replace_partitions(self, rows: DataFrame, also: Iterable[date] = ()) -> None:
+        """Replace the partitions in ``rows``, and ``also`` those named, even if that empties them."""
+        self._store(rows, _PART, NO_BATCH, (f"{self.by}={day}/_replaced" for day in also))
 
     def folders(self) -> list[str]:
         newest = {
@@ -132,9 +147,7 @@ class PartitionedTable(StoredTable):
         return list(newest.values())
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        # Rebalancing merges small partitions and splits large ones over many writers.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.by)
-        balanced.write.partitionBy(self.by).parquet(self._folder(commit))
+        rows.select(*self.schema.names).write.partitionBy(self.by).parquet(self._folder(commit))
 
 
 class KeyedTable(StoredTable):
@@ -161,7 +174,7 @@ class KeyedTable(StoredTable):
     def merge(self, changes: DataFrame, batch: int = NO_BATCH) -> None:
         """Insert or update one row per key; delete the key if its ``removed`` column is true."""
         self.append(changes, batch)
-        if len(self._current()) > self.max_changes:
+        if len(self.folders()) > self.max_changes:
             latest = self._latest()
             # A removed version must be remembered, or an older one could take its place.
             self.replace(latest if self.version else latest.where(~F.col("removed")))
@@ -172,10 +185,11 @@ class KeyedTable(StoredTable):
 
     def _latest(self, within: DataFrame | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add("removed", "boolean").add("sequence", "long")
-        rows = self._scan(stored, self.folders())
+        folders = self.folders()
+        rows = self._scan(stored, folders)
         if within is not None:
             rows = skew_join(rows, within, within.columns, "left_semi")
-        if len(self.commits()) <= 1:
+        if len(folders) <= 1:
             return rows
         order = F.struct(self.version, "sequence") if self.version else F.col("sequence")
         values = F.struct(*(name for name in stored.names if name not in self.keys))
@@ -189,4 +203,4 @@ class KeyedTable(StoredTable):
 
 
 def _last_full(commits: list[Commit]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0)
+    return max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)

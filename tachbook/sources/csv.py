@@ -15,18 +15,12 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.text import field_value, split_fields, to_number
+from tachbook.operators.skew import is_worth_spreading, spread
 from tachbook.sources.tables import file_stream
 
-_DIALECT = {"header": True, "escape": '"'}
-
-
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+LINES_PER_BLOCK = 5000
 
-
-def _typed(text: Column, field: StructField) -> Column:
-    value = to_number(text) if field.dataType == DoubleType() else text.try_cast(field.dataType)
-    return value.alias(field.name)
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -47,25 +41,49 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType, **options: st
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """Replace each upload's ``content`` by its lines; an empty upload has one empty line.
 
-    Adds ``line_no`` (from 1), ``line`` (without its end), ``is_record`` and the raw ``fields``.
+    Adds ``line_no`` (from 1), ``line`` (without its end) and ``is_record``. Where a bulk upload
+    could hold up the others, blocks of lines are first dealt out over all cores.
     """
     others = [name for name in uploads.columns if name != "content"]
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    return uploads.select(*others, F.posexplode(lines).alias("position", "line")).select(
+    blocks = uploads.select(*others, F.lit(1).alias("first_line"), lines.alias("lines"))
+    if is_worth_spreading(uploads):
+        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
+        blocks = (
+            uploads.select(*others, evaluated_once(lines).alias("lines"))
+            .withColumn("first_line", F.explode(starts))
+            .withColumn("lines", F.slice("lines", "first_line", LINES_PER_BLOCK))
+            .transform(spread, "file_name", "first_line")
+        )
+    line_no = (F.col("first_line") + F.col("position")).cast("bigint")
+    return blocks.select(*others, "first_line", F.posexplode_outer("lines").alias("position", "line")).select(
         *others,
-        (F.col("position") + 1).cast("bigint").alias("line_no"),
+        line_no.alias("line_no"),
         "line",
-        ((F.col("position") > 0) & (F.ltrim("line") != "")).alias("is_record"),
-        evaluated_once(split_fields(F.col("line"))).alias("fields"),
+        ((line_no > 1) & (F.ltrim("line") != "")).alias("is_record"),
     )
 
 
-def bound_fields(schema: StructType) -> list[Column]:
-    """The columns of ``schema``, taken by position from the ``fields`` of ``upload_lines``."""
-    return [_typed(field_value(F.get("fields", at)), field) for at, field in enumerate(schema)]
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add each ``line``'s ``fields`` and, bound to them by position, the columns of ``schema``."""
+    record = F.struct(*(_typed(field_value(F.get("fields", at)), field) for at, field in enumerate(schema)))
+    return (
+        lines.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
+        .withColumn("record", evaluated_once(record))
+        .select(*lines.columns, "fields", "record.*")
+    )
 
 
 def upload_records(uploads: DataFrame, schema: StructType) -> DataFrame:
     """The records of all uploads, with the file, upload time and line that each came from."""
-    lines = upload_lines(uploads).where("is_record")
-    return lines.select("file_name", "uploaded_at", "line_no", *bound_fields(schema))
+    records = parse_lines(upload_lines(uploads).where("is_record"), schema)
+    return records.select("file_name", "uploaded_at", "line_no", *schema.names)
+
+
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    value = to_number(text) if field.dataType == DoubleType() else text.try_cast(field.dataType)
+    return value.alias(field.name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.text import to_whole_number
 from tachbook.functions.times import from_epoch_millis, rfc3339_to_utc
+from tachbook.operators.skew import is_worth_spreading, spread
 from tachbook.schemas import DELIVERIES
 from tachbook.sources.tables import file_stream, read_table, stream_table
 
@@ -47,6 +48,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return flatten_events(archive) if "data" in archive.columns else archive
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The stored deliveries, arranged so that all cores can take part in decoding them."""
+    stored = read_table(spark, data_dir, "event_deliveries")
+    deliveries = stream_table(spark, data_dir, "event_deliveries") if streaming else stored
+    return spread(deliveries, "delivery_id") if is_worth_spreading(stored) else deliveries
+
+
 def stream_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files laid out like ``event_deliveries``, as they arrive in a folder."""
     return file_stream(spark).schema(DELIVERIES).parquet(path)

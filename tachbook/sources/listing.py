@@ -1,42 +1,47 @@
 """Storage events for file systems that raise none of their own, such as HDFS or a local disk."""
 
-import json
-import uuid
-from datetime import datetime, timezone
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tachbook import storage
-from tachbook.functions.objects import FINALIZED
+from tachbook.operators.notifications import Route
+
+_LISTING = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
 class FolderWatch:
-    """Notices the files that a run writes below ``root``, which stands for a bucket.
+    """Notices the files that are written to some ``folders`` of ``root``, which stands for a bucket.
 
-    Only names and times are listed, as Spark itself does for every table it reads.
+    Only names, sizes and times are listed, as Spark itself does for every table that it reads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bucket: str):
+    def __init__(self, spark: SparkSession, root: str, folders: Sequence[str], route: Route):
         self._spark = spark
         self._root = root
-        self._bucket = bucket
-        self._seen = set(storage.walk(spark, root))
+        self._folders = folders
+        self._route = route
+        self._seen = self._look()
 
     def raise_events(self, inbox: str) -> None:
         """Add a JSON line to ``inbox`` for each file created or rewritten since the last look."""
-        present = set(storage.walk(self._spark, self._root))
-        bodies = [(self._event(file),) for file in sorted(present - self._seen)]
-        self._spark.createDataFrame(bodies, "body string").write.mode("append").text(inbox)
+        present = self._look()
+        written = pa.Table.from_pylist([file._asdict() for file in present - self._seen], _LISTING)
+        event = F.struct(
+            F.uuid().alias("id"),
+            F.lit(self._route.event_type).alias("type"),
+            F.timestamp_millis("modified_ms").alias("time"),
+            F.struct(
+                F.lit(self._route.bucket).alias("bucket"),
+                "name",
+                F.col("modified_ms").cast("string").alias("generation"),
+                F.col("size_bytes").cast("string").alias("size"),
+            ).alias("data"),
+        )
+        self._spark.createDataFrame(written).select(F.to_json(event)).write.mode("append").text(inbox)
         self._seen = present
 
-    def _event(self, file: storage.StoredFile) -> str:
-        written_at = datetime.fromtimestamp(file.modified_ms / 1000, timezone.utc)
-        data = {
-            "bucket": self._bucket,
-            "name": file.name,
-            "generation": str(file.modified_ms),
-            "size": str(file.size_bytes),
-        }
-        return json.dumps(
-            {"id": uuid.uuid4().hex, "type": FINALIZED, "time": written_at.isoformat(), "data": data}
-        )
+    def _look(self) -> set[storage.StoredFile]:
+        return {file for folder in self._folders for file in storage.walk(self._spark, self._root, folder)}

@@ -20,6 +20,11 @@ def _resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def _entries(spark: SparkSession, folder: str):
+    file_system, location = _resolve(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else ()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI."""
     return _resolve(spark, path)[1].toString()
@@ -31,29 +36,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
-    """Every file below ``folder``, named relative to it.
+def walk(spark: SparkSession, root: str, folder: str) -> Iterator[StoredFile]:
+    """Every file below one ``folder`` of ``root``, named relative to ``root``.
 
     Spark's own file sources hide empty files and names with a leading underscore, which is what a
     completion marker is.
     """
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return
-    prefix = location.toString().rstrip("/") + "/"
-    entries = file_system.listFiles(location, True)
-    while entries.hasNext():
-        entry = entries.next()
-        name = entry.getPath().toString().removeprefix(prefix)
-        yield StoredFile(name, entry.getLen(), entry.getModificationTime())
+    for entry in _entries(spark, f"{root}/{folder}"):
+        name = f"{folder}/{entry.getPath().getName()}"
+        if entry.isDirectory():
+            yield from walk(spark, root, name)
+        else:
+            yield StoredFile(name, entry.getLen(), entry.getModificationTime())
 
 
 @contextmanager

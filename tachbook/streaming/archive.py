@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachbook.sources.events import decode_deliveries
-from tachbook.sources.tables import stream_table
+from tachbook.sources.events import decode_deliveries, read_deliveries
 from tachbook.streaming.runner import StreamJob, launch
 from tachbook.workspace import run_folder
 
@@ -39,5 +38,5 @@ def start_archive(deliveries: DataFrame, out_dir: str, every: str | None = None)
 
 def event_archive_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the deliveries into the archive and return it."""
-    deliveries = stream_table(spark, data_dir, "event_deliveries")
+    deliveries = read_deliveries(spark, data_dir, streaming=True)
     return start_archive(deliveries, out_dir or run_folder(spark, "event-archive")).result()

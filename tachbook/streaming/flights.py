@@ -6,14 +6,14 @@ from pyspark.sql.types import StructType
 
 from tachbook.functions.hours import add_hours, is_plausible, or_zero, rounded
 from tachbook.operators.fleet import register
-from tachbook.operators.skew import skew_join
+from tachbook.operators.skew import shuffle_width, skew_join
 from tachbook.operators.status import sum_recent_hours
 from tachbook.schemas import FLIGHTS
 from tachbook.sinks.tables import KeyedTable, StoredTable
 from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table, stream_table
 from tachbook.streaming.runner import StreamJob, first_seen, maintain
-from tachbook.workspace import cached, run_folder, scratch_copy
+from tachbook.workspace import cached, materialize, run_folder
 
 KEYLESS_RECORDS = StructType(list(FLIGHTS)).add("file_name", "string").add("copies", "long")
 
@@ -70,15 +70,13 @@ def start_running_status(
         sums = new_flights.groupBy("aircraft_id").agg(
             F.count("*").alias("flights"), F.sum("flight_duration_hours").alias("hours")
         )
-        with scratch_copy(spark, sums) as flown:
-            touched = skew_join(status.read(flown.select("aircraft_id")), flown, ["aircraft_id"])
-            changes = touched.withColumns(
-                {
-                    "flights_seen": F.col("flights_seen") + F.col("flights"),
-                    "updated_total_flight_hours": add_hours(total, F.col("hours")),
-                }
-            )
-            status.merge(changes, batch)
+        flown = materialize(sums, "flown")
+        touched = skew_join(status.read(flown.select("aircraft_id")), flown, ["aircraft_id"])
+        credited = {
+            "flights_seen": F.col("flights_seen") + F.col("flights"),
+            "updated_total_flight_hours": add_hours(total, F.col("hours")),
+        }
+        status.merge(touched.withColumns(credited), batch)
 
     job = maintain(flights.select("aircraft_id", "flight_duration_hours"), status, credit, every)
     return StreamJob(job.query, lambda: status.read().drop("snapshot_row"))
@@ -104,19 +102,18 @@ def start_milestone_alerts(
     def alert(changed: DataFrame, batch: int) -> None:
         announced = alerts.read().groupBy("aircraft_id").agg(F.max("milestone_hours").alias("announced"))
         initial = F.col("initial_hours")
-        with scratch_copy(spark, changed) as totals:
-            reached = (
-                totals.join(register(aircraft).where(initial.isNotNull()), "aircraft_id")
-                .join(announced, "aircraft_id", "left")
-                .select(
-                    "aircraft_id",
-                    "model",
-                    (steps_in(F.greatest(initial, or_zero(F.col("announced")))) + 1).alias("first"),
-                    steps_in(initial + F.col("recent_flight_hours")).alias("last"),
-                )
+        reached = (
+            materialize(changed, "totals")
+            .join(register(aircraft).where(initial.isNotNull()), "aircraft_id")
+            .join(announced, "aircraft_id", "left")
+            .select(
+                "aircraft_id",
+                "model",
+                (steps_in(F.greatest(initial, or_zero(F.col("announced")))) + 1).alias("first"),
+                steps_in(initial + F.col("recent_flight_hours")).alias("last"),
             )
-            milestone = F.col("step") * step_hours
-            alerts.append(_each_step(reached).withColumn("milestone_hours", milestone), batch)
+        )
+        alerts.append(_each_step(reached).withColumn("milestone_hours", F.col("step") * step_hours), batch)
 
     counted = F.col("aircraft_id").isNotNull() & is_plausible(F.col("flight_duration_hours"))
     return maintain(sum_recent_hours(flights.where(counted)), alerts, alert, every)
@@ -126,11 +123,10 @@ def _each_step(ranges: DataFrame) -> DataFrame:
     """A row per ``step`` from ``first`` to ``last``. A pooled id can pass millions of milestones in
     one batch, so its range is cut into pieces that are spread before they are expanded."""
     first, last, piece = F.col("first"), F.col("last"), F.col("piece")
-    width = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         ranges.where(first <= last)
         .withColumn("piece", F.explode(F.sequence(first, last, F.lit(_MILESTONES_PER_ROW))))
-        .repartition(width, "aircraft_id", piece)
+        .repartition(shuffle_width(ranges), "aircraft_id", piece)
         .withColumn("step", F.explode(F.sequence(piece, F.least(last, piece + _MILESTONES_PER_ROW - 1))))
     )
 

@@ -13,7 +13,7 @@ from tachbook.sinks.broker import ACK_TIMEOUT_SECONDS, BrokerClient, SpoolClient
 from tachbook.sinks.messages import MessageSink, in_hex
 from tachbook.sinks.tables import NO_BATCH, StoredTable
 from tachbook.sources.tables import stream_table
-from tachbook.streaming.runner import StreamJob, first_seen, maintain
+from tachbook.streaming.runner import StreamJob, first_seen, launch, maintain
 from tachbook.workspace import run_folder
 
 _ANNOUNCEMENTS = "id string, table_name string, message string"
@@ -30,7 +30,8 @@ def start_notifier(
 ) -> StreamJob:
     """Append one message per delivery of a marker event. There is no shuffle and no state."""
     sink = MessageSink(deliveries.sparkSession, sink_dir)
-    return maintain(delivered_notifications(deliveries, route, template), sink, sink.append, every)
+    writer = sink.stream_writer(delivered_notifications(deliveries, route, template))
+    return StreamJob(launch(sink.spark, writer, sink.path, every), sink.read)
 
 
 def start_single_notifier(

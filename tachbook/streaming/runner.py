@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tachbook.sinks.tables import StoredTable
+from tachbook.workspace import scratch_space
 
 # State that is never evicted has to live on disk, and a checkpoint should hold only its changes.
 _STATE_DEFAULTS = {
@@ -16,6 +17,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys costs one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,7 +53,7 @@ def maintain(
     """Call ``apply_batch`` for each micro-batch that ``table`` does not hold yet.
 
     Aggregations deliver the groups that the batch changed. The last thing that ``apply_batch`` does
-    must be to write ``table`` under the batch's number.
+    must be to write ``table`` under the batch's number. What it materializes is removed afterwards.
     """
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -61,7 +64,8 @@ def maintain(
             # The stream stopped between the table's commit and its own; only its state is missing.
             rows.write.format("noop").mode("append").save()
         else:
-            apply_batch(rows, batch)
+            with scratch_space(table.spark):
+                apply_batch(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return StreamJob(launch(table.spark, writer, table.path, every), table.read)

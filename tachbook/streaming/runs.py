@@ -13,7 +13,7 @@ from tachbook.operators.skew import skew_join
 from tachbook.sinks.tables import KeyedTable, StoredTable
 from tachbook.sources.events import stream_events
 from tachbook.streaming.runner import StreamJob, first_seen, maintain
-from tachbook.workspace import run_folder, scratch_copy
+from tachbook.workspace import materialize, run_folder
 
 _COUNTS = ("event_count", "upload_count", "marker_count")
 _SESSIONS = """
@@ -65,9 +65,9 @@ def start_run_sessions(
             F.count_if("is_upload").alias("upload_count"),
             F.count_if("is_marker").alias("marker_count"),
         )
-        with scratch_copy(spark, spans.drop("slot")) as new:
-            stored = sessions.read(new.select("table_name").distinct())
-            sessions.merge(_session_changes(stored, new, gap), batch)
+        new = materialize(spans.drop("slot"), "spans")
+        stored = sessions.read(new.select("table_name").distinct())
+        sessions.merge(_session_changes(stored, new, gap), batch)
 
     return maintain(first_seen(activity, activity.columns), sessions, extend, every)
 
@@ -127,10 +127,9 @@ def start_overdue_alerts(
         summary = new_steps.groupBy("upload_id", "table_name", "slot").agg(
             F.min(time).alias("first"), F.max(time).alias("last")
         )
-        with scratch_copy(spark, summary) as new:
-            timeline.append(_timeline_rows(new).withColumn("batch", F.lit(batch)), batch)
-            changes = _alert_changes(unanswered.read(), new, timeline.read(), batch, allowed)
-            unanswered.merge(changes, batch)
+        new = materialize(summary, "steps")
+        timeline.append(_timeline_rows(new).withColumn("batch", F.lit(batch)), batch)
+        unanswered.merge(_alert_changes(unanswered.read(), new, timeline.read(), batch, allowed), batch)
 
     job = maintain(steps, unanswered, review, every)
     return StreamJob(job.query, lambda: unanswered.read().where("overdue").select(*_UPLOAD))

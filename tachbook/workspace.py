@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tachbook import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every node can reach. Only a local session falls back to a temporary one."""
@@ -26,31 +29,35 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/tachbook/{label}-{uuid.uuid4().hex}"
+    return _unused_path(f"{shared_root(spark)}/tachbook", label)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into the shared folder and continue from the written copy.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    Outside a ``scratch_space`` the copy stays, because a lazy result may still need it.
     """
-    return _copy(frame.sparkSession, frame, run_folder(frame.sparkSession, label))
+    spark = frame.sparkSession
+    reader, parent = _scratch.get() or (spark, f"{shared_root(spark)}/tachbook")
+    folder = _unused_path(parent, label)
+    frame.write.parquet(folder)
+    return reader.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_copy(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read by ``spark`` and gone after the block.
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """A block whose materialized frames belong to ``spark`` and are removed at its end.
 
-    A stream uses this to evaluate a micro-batch exactly once and to work on it in the caller's
-    session, where adaptive execution is on.
+    For a micro-batch this also leads back from the stream's own session, in which adaptive
+    execution may be off, to the caller's.
     """
     with storage.temporary_folder(spark, shared_root(spark)) as folder:
-        yield _copy(spark, frame, f"{folder}/rows")
-
-
-def _copy(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+        outer = _scratch.set((spark, folder))
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 @contextmanager
@@ -61,3 +68,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _unused_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"

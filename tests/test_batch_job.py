@@ -95,18 +95,32 @@ def test_a_failed_marker_is_only_a_warning(spark, job, caplog):
     assert_rows(spark.table(report.table), PUBLISHED)
 
 
-def test_an_existing_table_with_other_columns_is_left_alone(spark, job):
+@pytest.mark.parametrize(
+    ("columns", "file_format"),
+    [(["id"], "parquet"), (["'A' aircraft_id", "'M' model", "1d updated_total_flight_hours"], "json")],
+)
+def test_an_existing_table_of_other_columns_or_format_is_left_alone(spark, job, columns, file_format):
     spark.sql(f"CREATE DATABASE {job.dataset}")
-    spark.range(2).write.saveAsTable(f"{job.dataset}.status")
+    spark.range(2).selectExpr(*columns).write.saveAsTable(f"{job.dataset}.status", file_format)
     with pytest.raises(ValueError):
         run_status_job(spark, job)
     assert spark.table(f"{job.dataset}.status").count() == 2
     assert not marker_of(job).exists()
 
 
+def test_a_connector_overwrites_its_table_only_with_a_complete_status(spark, job, tmp_path):
+    job = replace(job, catalog="outside", connector="orc", options={"path": f"{tmp_path}/warehouse"})
+    for _ in range(2):
+        assert run_status_job(spark, job).table == f"outside.{job.dataset}.status"
+    Path(job.aircraft_path).write_text(SNAPSHOT + ",Wide,1.0\n")
+    with pytest.raises(Exception, match="Required column"):
+        run_status_job(spark, job)
+    assert_rows(job.target(spark).read(), PUBLISHED)
+
+
 def test_another_catalog_is_handed_the_complete_copy(spark, job):
     with patch.object(DataFrameWriterV2, "createOrReplace", autospec=True) as load:
-        run_status_job(spark, replace(job, catalog="warehouse", provider="parquet"))
+        run_status_job(spark, replace(job, catalog="warehouse"))
     [writer] = load.call_args.args
     assert_rows(writer._df, PUBLISHED)
     assert marker_of(job).exists()

@@ -2,11 +2,12 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tachbook.schemas import AIRCRAFT, FLIGHTS
-from tachbook.sources.csv import read_csv, upload_records
+from tachbook.sources.csv import LINES_PER_BLOCK, read_csv, upload_records
 from tests import awkward
-from tests.support import assert_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
 LINES = [
     (",b,2", (None, "b", 2.0)),
@@ -56,6 +57,17 @@ def test_files_and_uploads_otherwise_agree_even_when_files_are_split(spark, tmp_
         assert_rows(read_csv(spark, str(tmp_path), FLIGHTS), expected)
 
 
+def test_a_bulk_upload_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark):
+    count = 12 * LINES_PER_BLOCK + 1
+    content = "\r\n".join(f"F{line_no},A,,1" for line_no in range(1, count + 1))
+    with settings(spark, AS_IF_LARGE):
+        records = upload_records(frame(spark, "flight_files", [("bulk", awkward.START, content)]), FLIGHTS)
+        rows = records.select("flight_id", "line_no", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.line_no for row in rows) == list(range(2, count + 1))
+    assert all(row.flight_id == f"F{row.line_no}" for row in rows)
+    assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_missing_path_raises(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv(spark, str(tmp_path / "absent.csv"), FLIGHTS)

@@ -9,7 +9,7 @@ import pytest
 from tachbook.jobs import JOBS
 from tachbook.operators.notifications import delivered_notifications
 from tachbook.sources.tables import read_table
-from tachbook.workspace import SHARED_FOLDER_SETTING, scratch_copy, shared_root
+from tachbook.workspace import SHARED_FOLDER_SETTING, materialize, scratch_space, shared_root
 from tests.support import final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -58,6 +58,17 @@ def test_the_log_is_read_once_and_stays_in_the_jvm(plan_of, job):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "job", ["status_restatement", "upload_manifest", "delivery_health", "logbook_anomaly_ranking"]
+)
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, job):
+    result = JOBS[job](spark, sample_dir)
+    result.collect()
+    result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -66,9 +77,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(cluster)
 
 
-def test_a_scratch_copy_lies_in_the_shared_folder_and_only_it_is_removed(spark):
-    root = Path(shared_root(spark).removeprefix("file:"))
-    with scratch_copy(spark, spark.range(3).coalesce(1)) as copy:
-        [file] = [Path(name.removeprefix("file://")) for name in copy.inputFiles()]
-        assert file.is_relative_to(root) and file.exists()
-    assert root.exists() and not file.exists()
+def test_copies_lie_in_the_shared_folder_and_only_those_of_a_scratch_space_are_removed(spark):
+    def new_copy() -> Path:
+        [file] = materialize(spark.range(3).coalesce(1), "numbers").inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    root, before = Path(shared_root(spark).removeprefix("file:")), new_copy()
+    with scratch_space(spark):
+        inside = new_copy()
+        assert inside.exists()
+    after = new_copy()
+    assert all(file.is_relative_to(root) for file in (before, inside, after))
+    assert [file.exists() for file in (before, inside, after)] == [True, False, True]

@@ -87,8 +87,9 @@ def test_validation_quarantines_each_uncounted_row_with_its_reason(spark, tmp_pa
         (None, "A", "d", 1.0, "missing_flight_id"),
     ]
     add_rows(tmp_path, "aircraft", [("A", "M", 10.0), ("B", "M", None)])
-    add_rows(tmp_path, "flights", [("F1", "A", "d", 3.0), *(row[:4] for row in rejected)], files=2)
+    add_rows(tmp_path, "flights", [("F1", "A", "d", 3.0), *(row[:4] for row in rejected * 2)], files=2)
     for _ in range(2):
         status = validated_aircraft_status(spark, str(tmp_path), f"{tmp_path}/out")
-    assert_rows(status, [("A", "M", 1, 6, 13.0), ("B", "M", 0, 1, None)])
-    assert_rows(StoredTable(spark, f"{tmp_path}/out/quarantine", REJECTED_FLIGHTS).read(), rejected)
+    assert_rows(status, [("A", "M", 1, 12, 13.0), ("B", "M", 0, 2, None)])
+    quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine", REJECTED_FLIGHTS)
+    assert_rows(quarantine.read(), [(*row, 2) for row in rejected])

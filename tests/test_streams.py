@@ -36,6 +36,7 @@ STREAMED_TABLES = {
     "run_sessions_stream": "object_events",
     "overdue_upload_stream": "object_events",
 }
+FILE_SINKS = ["completion_notifier_stream", "event_archive_stream"]
 ONE_FILE_PER_BATCH = {BATCH_BYTES_SETTING: "1", "spark.sql.shuffle.partitions": "2"}
 
 
@@ -64,7 +65,7 @@ def test_the_result_is_right_after_every_restart_in_any_order(feed, tmp_path, jo
         assert_matches_sql(feed(job, arriving, files), sql_of(job), tmp_path)
 
 
-@pytest.mark.parametrize("job", [job for job in STREAMED_TABLES if job != "event_archive_stream"])
+@pytest.mark.parametrize("job", [job for job in STREAMED_TABLES if job not in FILE_SINKS])
 def test_stops_just_before_and_after_a_commit_lose_and_repeat_nothing(feed, tmp_path, job):
     rows, commit = shuffled(job, seed=3), storage.touch
 
@@ -83,6 +84,20 @@ def test_stops_just_before_and_after_a_commit_lose_and_repeat_nothing(feed, tmp_
     assert_matches_sql(feed(job, rows[2::3]), sql_of(job), tmp_path)
 
 
+@pytest.mark.parametrize("job", FILE_SINKS)
+@pytest.mark.parametrize("unwritten_logs", [["commits"], ["commits", "_spark_metadata"]])
+def test_a_file_sink_stopped_before_it_logged_a_batch_repeats_nothing(feed, tmp_path, job, unwritten_logs):
+    rows = shuffled(job, seed=3)
+    feed(job, rows[0::3])
+    feed(job, rows[1::3])
+    for log in unwritten_logs:
+        [folder] = (tmp_path / "out").rglob(log)
+        assert (folder / "1").exists()
+        for entry in [*folder.glob("1*"), *folder.glob(".1*")]:
+            entry.unlink()
+    assert_matches_sql(feed(job, rows[2::3]), sql_of(job), tmp_path)
+
+
 def event(name: str, minutes: float, kind: str = FINALIZED, generation: int = 1) -> tuple:
     data = {"bucket": "fleet", "name": name, "generation": generation, "size": 0}
     return f"{kind} {name} {minutes}", kind, START + timedelta(minutes=minutes), data

@@ -38,7 +38,7 @@ def test_a_batch_is_stored_once(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_rows(table.read(), [(0,), (1,)])
-    assert_rows(table.read_since(0), [(1,)])
+    assert_rows(table.read_batches([1]), [(1,)])
 
 
 def test_only_the_written_partitions_are_replaced(spark, tmp_path):
@@ -47,6 +47,8 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     for rows in ([(monday, "old"), (tuesday, "old"), (None, "old")], [(tuesday, "new")], []):
         table.replace_partitions(spark.createDataFrame(rows, table.schema))
     assert_rows(table.read(), [(monday, "old"), (tuesday, "new"), (None, "old")])
+    table.replace_partitions(spark.createDataFrame([], table.schema), also=[monday])
+    assert_rows(table.read(), [(tuesday, "new"), (None, "old")])
 
 
 @pytest.mark.parametrize("max_changes", [1, 32])
