@@ -1,28 +1,63 @@
-"""The command line: the batch job, the notifier, replay, and any job on the stored tables."""
+"""Flight-hour accounting and table-ready notifications: run the jobs and look at what they store."""
 
 import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tachbook.functions.objects import COMPLETION_MESSAGE, FINALIZED
-from tachbook.jobs import JOBS
+from tachbook.jobs import JOBS, SUBJECTS, summary
 from tachbook.operators.notifications import Route
+from tachbook.outputs import OUTPUTS
 from tachbook.plans.batch_job import StatusJob, run_status_job
 from tachbook.plans.events import replay_events
+from tachbook.schemas import FLIGHTS
 from tachbook.session import build_session
 from tachbook.sinks.messages import MessageSink
+from tachbook.sinks.tables import StoredTable
+from tachbook.sources.csv import stream_csv
 from tachbook.sources.events import read_archive, stream_deliveries, stream_event_lines
-from tachbook.streaming.notifier import start_notifier
+from tachbook.streaming.flights import start_flight_ingest
+from tachbook.streaming.notifier import start_broker_notifier, start_notifier
 from tachbook.workspace import scratch_space
 
+_EVERY_HELP = "keep polling, e.g. '10 seconds'; default: end when idle"
+_SAVE_HELP = "write all rows to this new Parquet folder instead of showing some"
 
-def _update_status(spark: SparkSession, args: argparse.Namespace) -> None:
+# The parameters that jobs may have, each with its flag and what argparse needs to know of it.
+_JOB_OPTIONS = {
+    "out_dir": ("--out-dir", {"help": "where the job keeps its tables between runs"}),
+    "every": ("--every", {"help": _EVERY_HELP}),
+    "route": ("--bucket", {"type": partial(Route, FINALIZED), "help": "the watched bucket"}),
+    "as_of": ("--as-of", {"type": date.fromisoformat, "help": "the report date"}),
+    "first_day": ("--first-day", {"type": date.fromisoformat, "help": "start of the period"}),
+    "last_day": ("--last-day", {"type": date.fromisoformat, "help": "end of the period"}),
+    "days": ("--days", {"type": date.fromisoformat, "nargs": "+", "help": "only these days"}),
+    "months": ("--months", {"type": date.fromisoformat, "nargs": "+", "help": "only these days' months"}),
+    "seed": ("--seed", {"type": int, "help": "decides what is drawn at random"}),
+    "show_stages": ("--show-stages", {"action": "store_true", "help": "print the earlier stages too"}),
+}
+
+
+def _spark(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(f"tachbook {args.command}")
+
+
+def _deliver(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(truncate=False)
+
+
+def _update_status(args: argparse.Namespace) -> None:
     job = StatusJob(
         args.aircraft_path,
         args.flights_path,
@@ -34,39 +69,69 @@ def _update_status(spark: SparkSession, args: argparse.Namespace) -> None:
         connector=args.connector,
         options=dict(args.option),
     )
-    print(json.dumps(asdict(run_status_job(spark, job, args.preview))))
+    print(json.dumps(asdict(run_status_job(_spark(args), job, args.preview))))
+
+
+def _ingest(args: argparse.Namespace) -> None:
+    records = stream_csv(_spark(args), args.source, FLIGHTS)
+    start_flight_ingest(records, args.out_dir, args.every).query.awaitTermination()
 
 
-def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
-    route = Route(args.event_type, args.bucket)
+def _notify(args: argparse.Namespace) -> None:
+    start = partial(start_broker_notifier, connect=args.broker) if args.broker else start_notifier
     stream = stream_deliveries if args.format == "parquet" else stream_event_lines
-    job = start_notifier(stream(spark, args.source), args.sink, route, args.template, args.every)
+    route, deliveries = Route(args.event_type, args.bucket), stream(_spark(args), args.source)
+    job = start(deliveries, args.sink, route=route, template=args.template, every=args.every)
     job.query.awaitTermination()
 
 
-def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    route = Route(args.event_type, args.bucket)
+def _replay(args: argparse.Namespace) -> None:
+    route, spark = Route(args.event_type, args.bucket), _spark(args)
     events, sink = read_archive(spark, args.source), MessageSink(spark, args.sink)
     replay_events(events, sink, args.start, args.end, route, args.template)
 
 
-def _job_options(args: argparse.Namespace) -> dict:
-    given = {"out_dir": args.out_dir, "as_of": args.as_of}
-    return {name: value for name, value in given.items() if value is not None}
+def _options_of(job: str) -> list[str]:
+    return [name for name in inspect.signature(JOBS[job]).parameters if name in _JOB_OPTIONS]
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(args: argparse.Namespace) -> None:
+    options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
+    unwanted = [_JOB_OPTIONS[name][0] for name in options if name not in _options_of(args.job)]
+    if unwanted:
+        raise SystemExit(f"{args.job} takes no {' or '.join(unwanted)}")
+    spark = _spark(args)
     with scratch_space(spark):
-        result = JOBS[args.job](spark, args.data_dir, **_job_options(args))
-        if args.save:
-            result.write.parquet(args.save)
-        else:
-            result.show(truncate=False)
+        _deliver(JOBS[args.job](spark, args.data_dir, **options), args.save)
+
+
+def _show(args: argparse.Namespace) -> None:
+    _deliver(OUTPUTS[args.table].at(_spark(args), args.out_dir).read(), args.save)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for output in OUTPUTS.values():
+        table = output.at(_spark(args), args.out_dir)
+        if isinstance(table, StoredTable):
+            for folder in table.superseded():
+                print(folder)
+
+
+def _list(args: argparse.Namespace) -> None:
+    for subject, jobs in SUBJECTS.items():
+        print(subject, *(f"  {job.__name__}: {summary(job)}" for job in jobs), sep="\n", end="\n\n")
+    print("Stored tables.", *(f"  {name}: {output.holds}" for name, output in OUTPUTS.items()), sep="\n")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    flags = [_JOB_OPTIONS[name][0] for name in _options_of(args.job)]
+    print(inspect.getdoc(JOBS[args.job]).replace("``", ""), end="\n\n")
+    print("Options:", *flags, "--save")
 
 
 def _add_notifier_arguments(command: argparse.ArgumentParser, source: str) -> None:
     command.add_argument("source", help=source)
-    command.add_argument("sink", help="folder of the message table")
+    command.add_argument("sink", help="folder that takes the messages")
     command.add_argument("--bucket", required=True, help="the bucket to watch")
     command.add_argument("--event-type", default=FINALIZED)
     command.add_argument("--template", default=COMPLETION_MESSAGE, help="text with {table} in it")
@@ -76,49 +141,61 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tachbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    update = commands.add_parser("update-status", help="publish the status from two CSV inputs")
-    for name in ("aircraft_path", "flights_path", "staging_root", "catalog", "dataset", "table"):
-        update.add_argument(name)
+    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    update = command("update-status", _update_status, "publish the status from two CSV inputs")
+    update.add_argument("aircraft_path", help="CSV file, folder or pattern of the snapshot")
+    update.add_argument("flights_path", help="CSV file, folder or pattern of the flight log")
+    update.add_argument("staging_root", help="folder or bucket URI that takes the table's files")
+    for name in ("catalog", "dataset", "table"):
+        update.add_argument(name, help=f"the target's {name} name")
     update.add_argument("--marker-root", help="where the marker goes; default: the staging root")
     update.add_argument("--connector", help="Spark data source that writes to an outside warehouse")
     update.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
     update.add_argument("--preview", action="store_true", help="print some rows of every stage")
-    update.set_defaults(action=_update_status)
 
-    notify = commands.add_parser("notify", help="announce the completion markers in an event stream")
+    ingest = command("ingest", _ingest, "take in flight CSV files as they arrive, each record once")
+    ingest.add_argument("source", help="folder or pattern in which the files arrive")
+    ingest.add_argument("out_dir")
+    ingest.add_argument("--every", help=_EVERY_HELP)
+
+    notify = command("notify", _notify, "announce the completion markers in an event stream")
     _add_notifier_arguments(notify, source="folder in which the events arrive")
     notify.add_argument("--format", choices=("json", "parquet"), default="json")
-    notify.add_argument("--every", help="keep polling, e.g. '10 seconds'; default: end when idle")
-    notify.set_defaults(action=_notify)
+    notify.add_argument("--broker", type=pkgutil.resolve_name, help="module:function that makes a client")
+    notify.add_argument("--every", help=_EVERY_HELP)
 
-    replay = commands.add_parser("replay", help="announce archived events again after an outage")
+    replay = command("replay", _replay, "announce archived events again after an outage")
     _add_notifier_arguments(replay, source="Parquet archive of events")
     replay.add_argument("--start", type=datetime.fromisoformat, help="UTC, inclusive")
     replay.add_argument("--end", type=datetime.fromisoformat, help="UTC, exclusive")
-    replay.set_defaults(action=_replay)
 
-    run = commands.add_parser("run", help="run a job on a folder of the stored tables")
+    run = command("run", _run, "run a job on a folder of the input tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--out-dir", help="where the job keeps its tables between runs")
-    run.add_argument("--as-of", type=date.fromisoformat, help="the report date")
-    run.add_argument("--save", help="write the result to this new folder instead of showing it")
-    run.set_defaults(action=_run)
+    for name, (flag, details) in _JOB_OPTIONS.items():
+        run.add_argument(flag, dest=name, default=argparse.SUPPRESS, **details)
+    run.add_argument("--save", help=_SAVE_HELP)
+
+    show = command("show", _show, "read a table that a job has stored")
+    show.add_argument("table", choices=OUTPUTS, metavar="table")
+    show.add_argument("out_dir")
+    show.add_argument("--save", help=_SAVE_HELP)
+
+    superseded = command("superseded", _superseded, "name the folders that no stored table needs any more")
+    superseded.add_argument("out_dir")
 
-    commands.add_parser("list", help="name the jobs that 'run' knows")
+    command("list", _list, "name the jobs and the tables that they store")
+    describe = command("describe", _describe, "tell a job's rules, columns and options")
+    describe.add_argument("job", choices=JOBS, metavar="job")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if args.command == "run":
-        for option in _job_options(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():
-            parser.error(f"{args.job} takes no --{option.replace('_', '-')}")
+    args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tachbook").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(f"tachbook {args.command}"), args)
+    args.action(args)

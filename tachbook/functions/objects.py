@@ -1,5 +1,8 @@
 """The naming rules of the object store, and the message that announces a finished table."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ COMPLETION_MESSAGE = "Pipeline Spark terminé avec succès pour la table BigQuer
 UPLOAD_AREA = "raw_data"
 STAGING_AREA = "staging"
 PROCESSED_AREA = "processed"
+AREAS = (UPLOAD_AREA, STAGING_AREA, PROCESSED_AREA)
 
 _MARKER_START = r"\A" + MARKER_NAME.format(table="([^/]+)")
 # One final LF is tolerated. A Java "$" would also let CR and the Unicode line ends through.
@@ -33,7 +37,14 @@ def marker_table(name: Column) -> Column:
 
 def is_in_area(name: Column, *areas: str, depth: int = 1) -> Column:
     """Whether ``name`` lies in one of ``areas``, below ``depth`` non-empty folders."""
-    return name.rlike(rf"\A(?:{'|'.join(areas)})/(?:[^/]+/){{{depth}}}")
+    in_area = reduce(or_, (name.startswith(f"{folder}/") for folder in areas))
+    return in_area & name.rlike(rf"\A(?:[^/]+/){{{depth + 1}}}")
+
+
+def area(name: Column) -> Column:
+    """Which of the ``AREAS`` holds ``name``, or ``other``."""
+    folder = F.substring_index(name, "/", 1)
+    return F.when(folder.isin(*AREAS) & name.contains("/"), folder).otherwise("other")
 
 
 def path_segment(name: Column, index: int) -> Column:

@@ -1,10 +1,13 @@
-"""Identifiers, numbers and comma-separated fields in text."""
+"""Identifiers, numbers, comma-separated fields and JSON in text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A(?: *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+|NaN|-?Inf)\z"
 _FIELD_AND_COMMA = r'("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A member with a string value, and everything before it that is not one.
+_UP_TO_A_STRING_MEMBER = rf'(?:[^":]++|:(?!\s*+")|{_JSON_STRING})*+:\s*+{_JSON_STRING}'
 
 
 def is_missing(text: Column) -> Column:
@@ -38,3 +41,14 @@ def split_fields(line: Column) -> Column:
 def field_value(field: Column) -> Column:
     """A field from ``split_fields`` with its doubled quotes undone; null if it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+
+def closed_json(text: Column) -> Column:
+    """A JSON object that was cut short, up to its last whole string member and with its braces closed.
+
+    No value is guessed: a member that the cut runs through is left out.
+    """
+    kept = F.regexp_extract(text, rf"\A(?:{_UP_TO_A_STRING_MEMBER})*+", 0)
+    skeleton = F.regexp_replace(kept, _JSON_STRING, "")
+    still_open = F.regexp_count(skeleton, F.lit(r"\{")) - F.regexp_count(skeleton, F.lit(r"\}"))
+    return F.concat(kept, F.repeat(F.lit("}"), still_open))

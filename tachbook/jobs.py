@@ -1,11 +1,16 @@
-"""All jobs that run on a folder of the stored tables, by name."""
+"""All jobs that run on a folder of the stored tables, by subject and by name.
+
+A job is a function of one of the modules below whose first parameters are ``spark`` and ``data_dir``.
+"""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tachbook.plans import (
+    buckets,
     corrections,
     estimates,
     events,
@@ -19,14 +24,26 @@ from tachbook.plans import (
 )
 from tachbook.streaming import archive, flights, inventory, notifier, runs
 
-_BATCH = (status, uploads, corrections, log_quality, reconciliation, utilization, maintenance)
-_MODULES = (*_BATCH, estimates, events, notifier, archive, flights, inventory, runs, steps)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+Job = Callable[..., DataFrame]
+
+_FLEET = (status, uploads, corrections, log_quality, reconciliation, utilization, maintenance, estimates)
+_EVENTS = (notifier, events, archive, buckets, inventory, runs)
+
+
+def _jobs_in(module: ModuleType) -> list[Job]:
+    return [
+        function
+        for function in vars(module).values()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    ]
+
+
+def summary(documented: object) -> str:
+    """The first line of a job's or a module's description."""
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+SUBJECTS = {summary(module): _jobs_in(module) for module in (*_FLEET, flights, *_EVENTS, steps)}
+JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}

@@ -16,8 +16,8 @@ from tachbook.operators.habits import (
     month_days,
     seasonal_factor,
 )
-from tachbook.operators.skew import skew_join
 from tachbook.periods import add_months
+from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
 # Month-to-month variation that is normal however many flights there are: relative, for the number
@@ -26,6 +26,8 @@ _USUAL_COUNT_DRIFT = 0.15
 _USUAL_LENGTH_DRIFT = 0.05
 # The variance of the logarithm of one aircraft's flight durations.
 _LOG_LENGTH_VARIANCE = 0.1
+# Beyond this many standard deviations one month is as surely wrong as another.
+_TOP_GRADE = 1000.0
 
 
 def _logged_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> DataFrame:
@@ -153,14 +155,20 @@ def score_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> DataFr
     )
 
 
-def most_anomalous(scores: DataFrame, places: int = 100, min_score: float = 3.0) -> DataFrame:
-    """A work list: for each month, the highest scores of at least ``min_score``, with their
-    ``place`` in that month. The worst of all come first."""
-    worst_first = (F.desc("anomaly_score"), "aircraft_id", "month_start")
-    place = F.row_number().over(Window.partitionBy("month_start").orderBy(*worst_first))
+def most_anomalous(scores: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """Every month with a score of at least ``min_score``, worst first, with its ``rank``.
+
+    Scores that agree to two decimals share a rank, as do all above ``_TOP_GRADE``. That leaves a
+    bounded number of grades, so ranks come from a small histogram and not from one sorted list.
+    """
+    grade = F.round(F.least("anomaly_score", F.lit(_TOP_GRADE)), 2)
+    flagged = scores.where(F.col("anomaly_score") >= min_score).withColumn("grade", grade)
+    flagged = materialize(flagged, "anomalous-months")
+    worse = Window.orderBy(F.desc("grade")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.zeroifnull(F.sum("count").over(worse)) + 1
+    ranks = flagged.groupBy("grade").count().select("grade", rank.alias("rank"))
     return (
-        scores.where(F.col("anomaly_score") >= min_score)
-        .withColumn("place", place)
-        .where(F.col("place") <= places)
-        .orderBy(*worst_first)
+        flagged.join(F.broadcast(ranks), "grade")
+        .select("rank", *scores.columns)
+        .orderBy(F.desc("anomaly_score"), "aircraft_id", "month_start")
     )

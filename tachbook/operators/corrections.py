@@ -2,21 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tachbook.functions.hours import add_hours, finite, is_finite, or_zero, rounded
-from tachbook.operators.skew import skew_join
-from tachbook.schemas import FLIGHTS
+from tachbook.scaling.skew import skew_join
+from tachbook.schemas import FLIGHTS, MERGED_LOG
 from tachbook.sources.csv import upload_records
-from tachbook.workspace import materialize
-
-# A merged log remembers where each uploaded row came from; these are null for its original rows.
-MERGED_LOG = (
-    StructType(list(FLIGHTS))
-    .add("source_file", "string")
-    .add("uploaded_at", "timestamp_ntz")
-    .add("line_no", "long")
-)
 
 
 def complete_records(uploads: DataFrame) -> DataFrame:
@@ -42,17 +32,8 @@ def latest_per_flight(records: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") == 1).drop("place")
 
 
-def upsert_flights(log: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The log with one row for each uploaded flight in place of all it had for that flight.
-
-    ``log`` is a plain flight log or an earlier result. Rows merged earlier compete with the new
-    ones, so neither the order of the merges nor a repeated merge changes the outcome.
-    """
-    records = complete_records(uploads)
-    if "source_file" in log.columns:
-        records = records.unionByName(log.where(F.col("source_file").isNotNull()))
-        log = log.where(F.col("source_file").isNull())
-    winners = materialize(latest_per_flight(records), "winning-records")
+def upsert_flights(log: DataFrame, winners: DataFrame) -> DataFrame:
+    """The log with each row of ``winners`` in place of all the rows that it had for that flight."""
     kept = skew_join(log, winners.select("flight_id"), ["flight_id"], "left_anti")
     return kept.unionByName(winners, allowMissingColumns=True)
 

@@ -1,10 +1,14 @@
-"""The health of event delivery."""
+"""The health of event delivery, and what can be saved from deliveries that were damaged."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tachbook.functions.text import closed_json
 from tachbook.functions.times import seconds_between
+from tachbook.operators.notifications import FLEET_ROUTE, Route, delivered_notifications, may_name_a_marker
+from tachbook.scaling.skew import skew_join
 from tachbook.sources.events import decode_deliveries
+from tachbook.workspace import materialize
 
 
 def daily_health(deliveries: DataFrame, late_after_seconds: float = 600) -> DataFrame:
@@ -43,3 +47,20 @@ def daily_health(deliveries: DataFrame, late_after_seconds: float = 600) -> Data
             F.max(F.when(anonymous, F.col("max_lag")).otherwise(first_lag)).alias("max_lag_seconds"),
         )
     )
+
+
+def recovered_completions(deliveries: DataFrame, route: Route = FLEET_ROUTE) -> DataFrame:
+    """The marker events in bodies that were cut short, and whether an intact delivery announced them."""
+    body = F.col("body")
+    damaged = decode_deliveries(deliveries.where(may_name_a_marker(body))).where(~F.col("readable"))
+    repaired = damaged.select("delivery_id", "received_at", closed_json(body).alias("body"))
+    announced = delivered_notifications(deliveries, route).groupBy("id", "table_name").count()
+    recovered = materialize(delivered_notifications(repaired, route), "recovered-completions")
+    return skew_join(recovered, announced, ["id", "table_name"], "left").select(
+        "delivery_id",
+        "received_at",
+        "id",
+        "table_name",
+        F.col("count").isNotNull().alias("already_announced"),
+        "body",
+    )

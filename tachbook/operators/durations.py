@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tachbook.functions.dates import iso_date
 from tachbook.functions.hours import HOURS_PER_DAY, is_plausible
 from tachbook.operators.fleet import register, usable_flights
-from tachbook.operators.skew import skew_join
+from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
 _UNTRAINED_HOURS = 2.0
@@ -33,15 +33,18 @@ def learn_durations(aircraft: DataFrame, flights: DataFrame, before: date) -> Da
     The one row with a null ``aircraft_id`` holds the fleet's value, for all other aircraft.
     """
     logs, count = F.col("logs"), F.col("flights")
+    whole_log = F.rint(F.log("hours") / _LOG_UNIT).cast("bigint")
     flown = (
         usable_flights(flights, last_day=before - timedelta(days=1))
         .groupBy("aircraft_id")
-        .agg(F.sum(F.rint(F.log("hours") / _LOG_UNIT).cast("bigint")).alias("logs"), F.count("*").alias("flights"))
+        .agg(F.sum(whole_log).alias("logs"), F.count("*").alias("flights"))
     )
     models = register(aircraft).select("aircraft_id", "model")
     evidence = materialize(flown.join(models, "aircraft_id", "full"), "durations")
     fleet = evidence.agg(_blend(F.sum(logs), F.sum(count), F.lit(math.log(_UNTRAINED_HOURS))).alias("mean"))
-    per_model = evidence.groupBy("model").agg(F.sum(logs).alias("model_logs"), F.sum(count).alias("model_flights"))
+    per_model = evidence.groupBy("model").agg(
+        F.sum(logs).alias("model_logs"), F.sum(count).alias("model_flights")
+    )
     model_mean = _blend(F.col("model_logs"), F.col("model_flights"), fleet.scalar())
     return (
         skew_join(evidence, per_model, ["model"], "left")

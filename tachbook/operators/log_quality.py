@@ -1,21 +1,15 @@
 """What is wrong in the flight log: repeats, impossible days, odd durations and oversized ids."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachbook.functions.dates import date_form, date_in_form
-from tachbook.functions.hours import (
-    HOURS_PER_DAY,
-    add_hours,
-    finite,
-    is_plausible,
-    is_positive,
-    or_zero,
-    rounded,
-)
-from tachbook.operators.fleet import dated_flights, register
-from tachbook.operators.medians import with_group_median
-from tachbook.operators.skew import find_hot_keys, possible_repeats
+from tachbook.functions.hours import HOURS_PER_DAY, finite, is_positive, or_zero, rounded
+from tachbook.operators.fleet import dated_flights
+from tachbook.scaling.medians import with_group_median
+from tachbook.scaling.sampling import sample_distinct
+from tachbook.scaling.sizes import core_count, shuffle_width
+from tachbook.scaling.skew import drop_small_groups, possible_repeats
 from tachbook.schemas import FLIGHTS
 
 
@@ -49,10 +43,15 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
 
 
 def impossible_days(flights: DataFrame, limit_hours: float = HOURS_PER_DAY) -> DataFrame:
-    """Days on which one id logged more than ``limit_hours``, with and without exact repeats."""
+    """Days on which one id logged more than ``limit_hours``, with and without exact repeats.
+
+    Dates are parsed and repeats looked for only on the few days whose plain sum is too large.
+    """
     hours = F.col("flight_duration_hours")
+    day = ["aircraft_id", "flight_date"]
+    timed = flights.dropna(subset=day).where(is_positive(hours))
     return (
-        dated_flights(flights.where(is_positive(hours)))
+        dated_flights(drop_small_groups(timed, day, F.sum(hours), at_most=limit_hours))
         .groupBy("aircraft_id", "flown_on", "flight_id", hours)
         .agg(F.count("*").alias("rows"))
         .groupBy("aircraft_id", "flown_on")
@@ -79,95 +78,29 @@ def outlying_durations(flights: DataFrame, factor: float = 4.0, min_flights: int
 
 
 def oversized_ids(flights: DataFrame, one_in: int = 500) -> DataFrame:
-    """Aircraft ids on at least one in ``one_in`` of the rows that have an id. Counts are exact."""
-    counts = flights.where(F.col("aircraft_id").isNotNull()).groupBy("aircraft_id").count()
-    total = flights.agg(F.count("aircraft_id")).scalar()
-    return counts.select(
-        "aircraft_id", F.col("count").alias("estimated_rows"), total.alias("total_rows")
-    ).where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+    """Aircraft ids on at least one in ``one_in`` of the rows that have an id. Counts are exact.
 
-
-def audit_sample(flights: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
-    """``size`` distinct flights per aircraft, drawn evenly, with the weight that each stands for.
-
-    The draw takes the least seeded hashes, so it does not depend on row order or retries, and each
-    task passes on only ``size`` rows per aircraft.
+    The log is never shuffled. A first pass keeps a frequent-items summary, which names about
+    ``one_in`` ids at most and cannot miss one that is this common. A second pass counts those ids.
     """
-    pairs = flights.select("aircraft_id", "flight_id").dropna().distinct()
-    lottery = Window.partitionBy("aircraft_id").orderBy(
-        F.xxhash64(F.lit(seed), "aircraft_id", "flight_id"), "flight_id"
-    )
-    drawn = pairs.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= size)
-    populations = pairs.groupBy("aircraft_id").agg(F.count("flight_id").alias("population"))
-    weight = F.col("population") / F.least("population", F.lit(size))
-    return drawn.join(populations, "aircraft_id").select(
-        "aircraft_id", "flight_id", "population", weight.alias("weight")
+    ids = flights.select("aircraft_id").where(F.col("aircraft_id").isNotNull())
+    # One task merges the summaries, so their number follows the cluster and not the log.
+    summaries = max(shuffle_width(ids), core_count(ids))
+    frequent = ids.coalesce(summaries).freqItems(["aircraft_id"], support=1 / (one_in + 1))
+    suspects = frequent.select(F.explode("aircraft_id_freqItems").alias("suspect"))
+    counts = (
+        ids.join(F.broadcast(suspects), F.col("aircraft_id") == F.col("suspect"), "left")
+        .groupBy(F.col("suspect").alias("aircraft_id"))
+        .agg(F.count("*").alias("estimated_rows"))
     )
-
-
-def _fault() -> Column:
-    """Why a row cannot be counted at all; null for a valid row."""
-    hours = F.col("flight_duration_hours")
-    return (
-        F.when(F.col("flight_id").isNull(), "missing_flight_id")
-        .when(F.col("aircraft_id").isNull(), "missing_aircraft_id")
-        .when(hours.isNull(), "missing_duration")
-        .when(~is_plausible(hours), "implausible_duration")
-    )
-
-
-def judge_flights(flights: DataFrame) -> DataFrame:
-    """Every row with the ``reason`` why it is not counted, null for the row that is.
-
-    Of a flight's valid rows the longest counts, then the one with the least aircraft id. A hot
-    flight id is first decided within each salt, and only those winners meet.
-    """
-    hot = find_hot_keys(flights, ["flight_id"])
-    best_first = (F.asc_nulls_first("reason"), F.desc("flight_duration_hours"), "aircraft_id", "flight_date")
-
-    def mark_repeats(rows: DataFrame, *keys: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
-        return rows.withColumn("reason", F.coalesce("reason", F.when(place > 1, "repeat")))
-
-    salted = flights.withColumns({"reason": _fault(), "salt": hot.salt()})
-    judged = mark_repeats(salted, "flight_id", "salt").drop("salt")
-    if not hot:
-        return judged
-    undecided = hot.is_hot() & F.col("reason").isNull()
-    return judged.where(~undecided).union(mark_repeats(judged.where(undecided), "flight_id"))
-
-
-def tally_verdicts(judged: DataFrame) -> DataFrame:
-    """Shrink the result of ``judge_flights`` to what the status and the quarantine need.
-
-    An aircraft's counted flights become one row with their number (``copies``) and ``hours``. Every
-    other row keeps its values and its ``reason``, with ``copies`` for how often it occurs.
-    """
-    rejected = F.col("reason").isNotNull()
-    details = (F.when(rejected, F.col(name)).alias(name) for name in FLIGHTS.names if name != "aircraft_id")
     return (
-        judged.withColumn("hours", F.col("flight_duration_hours"))
-        .groupBy("aircraft_id", "reason", *details)
-        .agg(F.count("*").alias("copies"), F.sum("hours").alias("hours"))
+        counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
+        .select(F.inline("counts"), "total_rows")
+        .where(F.col("aircraft_id").isNotNull() & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
     )
 
 
-def validated_status(aircraft: DataFrame, tally: DataFrame) -> DataFrame:
-    """One status row per registered aircraft, from the result of ``tally_verdicts``."""
-    counted = F.col("reason").isNull()
-    totals = tally.groupBy("aircraft_id").agg(
-        F.sum(F.when(counted, F.col("copies"))).alias("counted_flights"),
-        F.sum(F.when(~counted, F.col("copies"))).alias("rejected_rows"),
-        F.sum(F.when(counted, F.col("hours"))).alias("hours"),
-    )
-    return (
-        register(aircraft)
-        .join(totals, "aircraft_id", "left")
-        .select(
-            "aircraft_id",
-            "model",
-            F.zeroifnull("counted_flights").alias("counted_flights"),
-            F.zeroifnull("rejected_rows").alias("rejected_rows"),
-            add_hours(F.col("initial_hours"), F.col("hours")).alias("updated_total_flight_hours"),
-        )
-    )
+def audit_sample(flights: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
+    """``size`` distinct flights per aircraft, drawn evenly, with the ``weight`` that each stands for."""
+    drawn = sample_distinct(flights, "aircraft_id", "flight_id", size, seed)
+    return drawn.withColumn("weight", F.col("population") / F.least("population", F.lit(size)))

@@ -11,14 +11,14 @@ from tachbook.periods import YEAR_END
 
 
 def planned_checks(aircraft: DataFrame, intervals: DataFrame) -> DataFrame:
-    """``check_type`` and ``interval_hours`` for every registered aircraft whose model has a plan.
+    """``model``, ``check_type`` and ``interval_hours`` of every registered aircraft that has a plan.
 
     The plan does not grow with the fleet. Spark broadcasts it after checking its size.
     """
     return (
         register(aircraft)
         .join(intervals, "model")
-        .select("aircraft_id", "check_type", "interval_hours")
+        .select("aircraft_id", "model", "check_type", "interval_hours")
     )
 
 
@@ -50,10 +50,10 @@ def hours_to_next_check(
     )
 
 
-def overruns(
+def hours_between_checks(
     aircraft: DataFrame, flights: DataFrame, checks: DataFrame, intervals: DataFrame
 ) -> DataFrame:
-    """Successive checks of one type between which an aircraft flew more than its plan allows.
+    """Every two successive planned checks of one type, the ``hours_between`` them, and the plan.
 
     Checks are sorted in among the flying days to read the aircraft's hour meter at each of them,
     which replaces a range join by two windows over one partitioning.
@@ -77,10 +77,30 @@ def overruns(
             F.col("day").alias("done_on"),
             (F.col("meter") - F.lag("meter").over(same_type)).alias("hours_between"),
         )
-        .where(F.col("hours_between") > 0)
+        .where(F.col("previous_done_on").isNotNull())
         .withColumn("hours_between", rounded(F.col("hours_between")))
         .join(planned_checks(aircraft, intervals), ["aircraft_id", "check_type"])
-        .where(F.col("hours_between") > F.col("interval_hours"))
+    )
+
+
+def overruns(stretches: DataFrame) -> DataFrame:
+    """The rows of ``hours_between_checks`` in which an aircraft flew more than its plan allows."""
+    flown = F.col("hours_between")
+    return stretches.where((flown > 0) & (flown > F.col("interval_hours"))).drop("model")
+
+
+def interval_usage(stretches: DataFrame, early_below: float = 0.8) -> DataFrame:
+    """Per model and check type, how fully the rows of ``hours_between_checks`` used their interval.
+
+    A check is early if less than ``early_below`` of the interval had been flown.
+    """
+    flown, allowed = F.col("hours_between"), F.col("interval_hours")
+    return stretches.groupBy("model", "check_type", allowed).agg(
+        F.count("*").alias("checks"),
+        F.count_if(flown < allowed * early_below).alias("early_checks"),
+        F.count_if(flown > allowed).alias("late_checks"),
+        F.avg(flown).alias("mean_hours_between"),
+        rounded(F.sum(F.greatest(allowed - flown, F.lit(0.0)))).alias("unused_hours"),
     )
 
 

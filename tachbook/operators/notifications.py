@@ -56,15 +56,16 @@ def notifications(
     )
 
 
+def may_name_a_marker(body: Column) -> Column:
+    """A test that needs no parsing: a marker's JSON either spells ``_SUCCESS`` or escapes part of it."""
+    return body.contains("_SUCCESS") | body.contains("\\u")
+
+
 def delivered_notifications(
     deliveries: DataFrame, route: Route = FLEET_ROUTE, template: str = objects.COMPLETION_MESSAGE
 ) -> DataFrame:
-    """``notifications`` for raw deliveries.
-
-    A marker's body either spells ``_SUCCESS`` or escapes part of it, so no other body is parsed.
-    """
-    body = F.col("body")
-    possible = deliveries.where(body.contains("_SUCCESS") | body.contains("\\u"))
+    """``notifications`` for raw deliveries. Only the bodies that may name a marker are parsed."""
+    possible = deliveries.where(may_name_a_marker(F.col("body")))
     return notifications(decode_deliveries(possible), route, template)
 
 

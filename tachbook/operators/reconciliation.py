@@ -2,14 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType
 
-from tachbook.functions.dates import iso_date
 from tachbook.functions.hours import finite, is_finite, rounded_sum
 from tachbook.functions.text import plain_id
-from tachbook.operators.fleet import register, registered_ids
-from tachbook.operators.skew import skew_join
-from tachbook.workspace import materialize
+from tachbook.operators.fleet import register
 
 
 def snapshot_differences(stored: DataFrame, export: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -86,72 +83,6 @@ def hours_by_fate(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def orphan_ids(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
-    """Logged aircraft ids that the snapshot lacks, with the hours and dates that go missing."""
-    return (
-        flights.where(F.col("aircraft_id").isNotNull())
-        .withColumn("flown_on", iso_date(F.col("flight_date")))
-        .groupBy("aircraft_id")
-        .agg(
-            F.count("*").alias("flight_rows"),
-            rounded_sum(finite(F.col("flight_duration_hours"))).alias("lost_hours"),
-            F.min("flown_on").alias("first_flown_on"),
-            F.max("flown_on").alias("last_flown_on"),
-        )
-        .join(registered_ids(aircraft), "aircraft_id", "left_anti")
-    )
-
-
-def _edited(plain: Column, removed: int, inserted: str) -> Column:
-    """Hashes of ``plain`` with ``removed`` characters swapped for ``inserted`` at each position."""
-    length = F.length(plain)
-    return F.transform(
-        F.sequence(F.lit(1), length + 1 - removed),
-        lambda at: F.xxhash64(F.overlay(plain, F.lit(inserted), at, F.lit(removed))),
-    )
-
-
-def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
-    """For each orphan id, the registered ids at most one edit away, ignoring case and punctuation.
-
-    Both sides are joined on patterns with a wildcard for the edited character. Any two plain forms
-    one edit apart share a pattern, and at most 36 registered forms fit a pattern, so the join finds
-    every match and grows only with the total length of the ids.
-    """
-    plain = F.col("plain")
-    known = registered_ids(aircraft)
-
-    def with_plain(ids: DataFrame) -> DataFrame:
-        return ids.withColumn("plain", plain_id(F.col("aircraft_id"))).where(plain != "")
-
-    def patterns(*edits: Column) -> Column:
-        every = F.concat(F.array(F.xxhash64(plain)), _edited(plain, 1, "?"), *edits)
-        return F.explode(F.array_distinct(every)).alias("pattern")
-
-    logged = flights.select("aircraft_id").dropna().distinct()
-    orphans = with_plain(materialize(logged.join(known, "aircraft_id", "left_anti"), "orphans"))
-    probes = orphans.select(plain).distinct()
-    probes = probes.select(plain, patterns(_edited(plain, 0, "?"), _edited(plain, 1, "")))
-    targets = (
-        with_plain(known)
-        .groupBy(plain)
-        .agg(F.min("aircraft_id").alias("suggested_id"), F.count("*").alias("spellings"))
-        .select(plain.alias("target"), "suggested_id", "spellings", patterns())
-    )
-    best = (
-        probes.join(targets, "pattern")
-        .drop("pattern")
-        .distinct()
-        .withColumn("edits", F.levenshtein(plain, "target", 1))
-        .where(F.col("edits") >= 0)
-        .groupBy(plain)
-        .agg(F.min(F.struct("edits", "suggested_id")).alias("best"), F.sum("spellings").alias("candidates"))
-    )
-    return skew_join(orphans, best, ["plain"]).select(
-        F.col("aircraft_id").alias("orphan_id"), "best.suggested_id", "best.edits", "candidates"
-    )
-
-
 def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
     """Exact control figures for each column of a table, from one scan that counts every value."""
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]

@@ -1,4 +1,4 @@
-"""What storage events tell about job runs: freshness, latency, sessions and abandoned files.
+"""What storage events tell about job runs: freshness, latency, abandoned files and overlaps.
 
 One table may have a third of all events, so no window here spans a table's events. They are put
 in order within short slots of time, and only one summary row per slot is ordered per table.
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tachbook.functions import objects
 from tachbook.functions.times import seconds_between, slot_number
 from tachbook.operators.notifications import FLEET_ROUTE, Route, markers, routed
+from tachbook.operators.versions import latest_time, lifetimes, object_versions
+from tachbook.scaling.running import with_best_before
 
 SLOT = timedelta(minutes=10)
 
@@ -20,10 +22,6 @@ def _timed(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_time").isNotNull())
 
 
-def _latest_time(events: DataFrame) -> Column:
-    return events.agg(F.max("event_time")).scalar()
-
-
 def is_upload() -> Column:
     return objects.is_in_area(F.col("object_name"), objects.UPLOAD_AREA)
 
@@ -56,12 +54,15 @@ def freshness(
             F.max("last").alias("last_completed_at"),
             F.max(F.greatest("gap_inside", "gap_before")).alias("longest_gap_seconds"),
         )
-        .withColumn("stale", F.col("last_completed_at") + F.lit(stale_after) < _latest_time(events))
+        .withColumn("stale", F.col("last_completed_at") + F.lit(stale_after) < latest_time(events))
     )
 
 
 def upload_latency(events: DataFrame, route: Route = FLEET_ROUTE) -> DataFrame:
-    """Each upload with the first marker of its table at or after it: a forward as-of join."""
+    """Each upload with the first marker of its table at or after it.
+
+    This forward as-of join walks each table's events backwards and remembers the earliest marker.
+    """
     name, time = F.col("object_name"), F.col("event_time")
     steps = (
         _timed(routed(events, route))
@@ -73,73 +74,79 @@ def upload_latency(events: DataFrame, route: Route = FLEET_ROUTE) -> DataFrame:
             objects.is_marker(name).alias("is_marker"),
         )
         .distinct()
-        .withColumn("slot", slot_number(time, SLOT))
-        .withColumn("marker", F.when(F.col("is_marker"), F.struct(time, "id")))
     )
-    later_slots = (
-        Window.partitionBy("table_name")
-        .orderBy(F.desc("slot"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    answered = with_best_before(
+        steps,
+        keys=["table_name"],
+        slot=-slot_number(time, SLOT),
+        order=[F.desc(time), F.desc("is_marker")],
+        value=F.when(F.col("is_marker"), F.struct(time, "id")),
+        best=F.min,
     )
-    # Each slot gets one more row, without a time, that holds the first marker after the slot.
-    carried = (
-        steps.groupBy("table_name", "slot")
-        .agg(F.min("marker").alias("marker"))
-        .withColumn("marker", F.min("marker").over(later_slots))
-    )
-    at_or_after = (
-        Window.partitionBy("table_name", "slot")
-        .orderBy(F.desc_nulls_first(time), F.desc("is_marker"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        steps.unionByName(carried, allowMissingColumns=True)
-        .withColumn("next", F.min("marker").over(at_or_after))
-        .where(~F.col("is_marker"))
-        .select(
-            F.col("id").alias("upload_id"),
-            "table_name",
-            time.alias("uploaded_at"),
-            F.col("next.id").alias("marker_id"),
-            F.col("next.event_time").alias("completed_at"),
-            seconds_between(time, F.col("next.event_time")).alias("wait_seconds"),
-        )
+    marker = F.col("best_before")
+    return answered.where(~F.col("is_marker")).select(
+        F.col("id").alias("upload_id"),
+        "table_name",
+        time.alias("uploaded_at"),
+        marker["id"].alias("marker_id"),
+        marker["event_time"].alias("completed_at"),
+        seconds_between(time, marker["event_time"]).alias("wait_seconds"),
     )
 
 
-def object_versions(events: DataFrame, *removals: str) -> DataFrame:
-    """Per version of an object: whether it was ``created``, with what size and when, and whether an
-    event whose type ends in one of ``removals`` names it. Works on streams too."""
-    created = F.col("type") == objects.FINALIZED
-    removal = F.substring_index("type", ".", -1).isin(*removals) & F.col("type").contains(".")
-    return (
-        events.dropna(subset=["bucket", "object_name", "generation"])
-        .groupBy("bucket", "object_name", "generation")
-        .agg(
-            F.bool_or(created).alias("created"),
-            F.bool_or(removal).alias("removed"),
-            F.max(F.when(created, F.col("size_bytes"))).alias("size_bytes"),
-            F.max(F.when(created, F.col("event_time"))).alias("written_at"),
-        )
-    )
+def _staged(events: DataFrame) -> DataFrame:
+    """The events of files under ``staging/<table>/<run>/``."""
+    return events.where(objects.is_in_area(F.col("object_name"), objects.STAGING_AREA, depth=2))
+
+
+def _run_keys() -> list[Column]:
+    name = F.col("object_name")
+    return [
+        F.col("bucket"),
+        objects.path_segment(name, 1).alias("table_name"),
+        objects.path_segment(name, 2).alias("run_name"),
+    ]
 
 
 def abandoned_runs(events: DataFrame, grace: timedelta = timedelta(hours=24)) -> DataFrame:
     """Runs whose staged files were never deleted, ``grace`` after the last of them was written."""
-    name = F.col("object_name")
-    staged = events.where(objects.is_in_area(name, objects.STAGING_AREA, depth=2))
     return (
-        object_versions(staged, "deleted")
+        object_versions(_staged(events), "deleted")
         .where(F.col("created") & ~F.col("removed"))
-        .groupBy(
-            "bucket",
-            objects.path_segment(name, 1).alias("table_name"),
-            objects.path_segment(name, 2).alias("run_name"),
-        )
+        .groupBy(*_run_keys())
         .agg(
             F.count("*").alias("object_count"),
             F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
             F.max("written_at").alias("last_written_at"),
         )
-        .where(F.col("last_written_at") + F.lit(grace) < _latest_time(events))
+        .where(F.col("last_written_at") + F.lit(grace) < latest_time(events))
+    )
+
+
+def overlapping_runs(events: DataFrame, longest_run: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Runs that began while an earlier run of their table was still at work.
+
+    A run lasts from its first staged file until it has cleared the last. A file that is deleted
+    more than ``longest_run`` after it was written was cleared by someone else. Runs are not paired:
+    each is compared with the one earlier run that ends last.
+    """
+    written_at, deleted_at = F.col("written_at"), F.col("deleted_at")
+    cleared_at = F.when(deleted_at <= written_at + F.lit(longest_run), deleted_at).otherwise(written_at)
+    runs = (
+        lifetimes(_staged(events))
+        .groupBy(*_run_keys())
+        .agg(F.min(written_at).alias("started_at"), F.max(cleared_at).alias("ended_at"))
+    )
+    started_at, earlier = F.col("started_at"), F.col("best_before")
+    compared = with_best_before(
+        runs,
+        keys=["bucket", "table_name"],
+        slot=slot_number(started_at, SLOT),
+        order=[started_at, "run_name"],
+        value=F.struct("ended_at", "run_name"),
+    )
+    return compared.where(earlier["ended_at"] > started_at).select(
+        *runs.columns,
+        earlier["run_name"].alias("earlier_run"),
+        seconds_between(started_at, F.least(earlier["ended_at"], "ended_at")).alias("overlap_seconds"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tachbook.functions.hours import is_plausible
 from tachbook.operators.fleet import register, usable_flights
-from tachbook.operators.skew import skew_join
+from tachbook.scaling.skew import skew_join
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 _LOG2_REGISTERS = 14

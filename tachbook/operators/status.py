@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachbook.functions.hours import add_hours
-from tachbook.operators.skew import skew_join
+from tachbook.scaling.skew import skew_join
 
 
 def sum_recent_hours(flights: DataFrame) -> DataFrame:

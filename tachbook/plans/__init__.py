@@ -1,5 +1,24 @@
 """Batch jobs and reports: read the stored tables, apply operators and write what must be kept.
 
-Each job is a function of ``(spark, data_dir)`` that returns its result. One that writes tables also
-takes ``out_dir``; left out, it is a new folder under ``spark.checkpoint.dir``.
+Each job is a function of ``(spark, data_dir)`` that returns its result. One that keeps tables also
+takes ``out_dir``; left out, they go to new folders under ``spark.checkpoint.dir``. The tables are
+declared in ``tachbook.outputs``.
+
+The descriptions of the jobs use these terms:
+
+registered aircraft
+    An id that the snapshot has, once however often it is listed, with the least of its models and
+    the greatest of its finite starting hours.
+plausible duration
+    More than zero hours and at most 24.
+usable flight
+    A log row with an aircraft id, a real date written as yyyy-MM-dd and a plausible duration.
+record
+    A line of an uploaded CSV file other than its first and the blank ones.
+routed event
+    An object-created event in the watched bucket.
+marker
+    An object named ``processed/<table>/_SUCCESS``, which says that the table is complete.
+
+Ids and names are compared exactly, and a repeated log row counts again unless a job says otherwise.
 """

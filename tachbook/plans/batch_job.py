@@ -51,7 +51,11 @@ class StatusJob:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run read and published. ``marker`` is None if the marker could not be written."""
+    """What a run read and published. ``marker`` is None if the marker could not be written.
+
+    Rows are counted as they pass. If a lost executor makes Spark read part of an input again, that
+    input's count is too high by that part; ``status_rows`` and the table itself are not affected.
+    """
 
     aircraft_rows: int
     flight_rows: int
@@ -106,10 +110,10 @@ def publish_and_announce(
     ``<notifier_dir>/messages``: one, unless the marker could not be written.
     """
     outputs = (table_folder(job.dataset, job.table), posixpath.dirname(marker_name(job.table)))
-    watch = FolderWatch(spark, job.marker_root or job.staging_root, outputs, route)
+    watch = FolderWatch(spark, job.marker_root or job.staging_root, outputs)
     run_status_job(spark, job)
     inbox, sink = f"{notifier_dir}/inbox", MessageSink(spark, f"{notifier_dir}/messages")
-    watch.raise_events(inbox)
+    watch.raise_events(inbox, route.event_type, route.bucket)
     earlier = sink.read()
     start_notifier(stream_event_lines(spark, inbox), sink.path, route).query.awaitTermination()
     return sink.read().exceptAll(earlier)

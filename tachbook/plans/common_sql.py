@@ -65,7 +65,7 @@ def _csv_lines(table: str) -> str:
     WHERE line_no > 1 AND NOT regexp_full_match(line, ' *')"""
 
 
-def _number(text: str) -> str:
+def number(text: str) -> str:
     pattern = r"' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf'"
     return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN try_cast({text} AS DOUBLE) END"
 
@@ -73,11 +73,11 @@ def _number(text: str) -> str:
 FLIGHT_RECORDS = f"""
 flight_records AS (
     SELECT *, fields[1] AS flight_id, fields[2] AS aircraft_id, fields[3] AS flight_date,
-           {_number("fields[4]")} AS flight_duration_hours
+           {number("fields[4]")} AS flight_duration_hours
     FROM ({_csv_lines("flight_files")}))"""
 
 AIRCRAFT_RECORDS = f"""
 aircraft_records AS (
     SELECT fields[1] AS aircraft_id, fields[2] AS model,
-           {_number("fields[3]")} AS initial_total_flight_hours
+           {number("fields[3]")} AS initial_total_flight_hours
     FROM ({_csv_lines("aircraft_files")}))"""

@@ -1,52 +1,71 @@
-"""Jobs that merge uploads into what is already stored: the flight log and the status."""
+"""Merging uploads into what is already stored: the flight log and the status."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tachbook import outputs
 from tachbook.operators import corrections
-from tachbook.plans.status import STATUS_TABLE
-from tachbook.schemas import FLIGHTS, STATUS
+from tachbook.schemas import FLIGHTS
 from tachbook.sinks.publish import write_marker
 from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_tables
-from tachbook.workspace import run_folder, scratch_space
+from tachbook.workspace import materialize, run_folder, scratch_space
 
-MERGED_STATUS = StructType(list(STATUS)).add("files_applied", "long")
-APPLIED_FILES = "file_name string, uploaded_at timestamp_ntz"
+
+def merge_into_log(log: StoredTable, first_rows: DataFrame, uploads: DataFrame) -> None:
+    """Upsert ``uploads`` into ``log``, which starts from ``first_rows`` if it does not exist yet.
+
+    Rows merged earlier compete with the new ones, so the order of the merges does not matter. The
+    log is not rewritten if no new row wins.
+    """
+    records = corrections.complete_records(uploads)
+    with scratch_space(log.spark):
+        stored = log.read()
+        merged_before = stored.where(F.col("source_file").isNotNull())
+        winners = materialize(corrections.latest_per_flight(records.union(merged_before)), "winners")
+        if not log.exists():
+            log.replace(corrections.upsert_flights(first_rows, winners))
+        elif not winners.subtract(merged_before).isEmpty():
+            log.replace(corrections.upsert_flights(stored, winners))
 
 
 def flight_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge uploaded flights and corrections into the stored log; the latest upload wins.
 
-    The first merge starts from the ``flights`` table, later ones from the log in ``out_dir``.
+    Only records with both ids and a finite duration take part. A flight's winner is from the latest
+    upload, then the greatest file name, then the last line, and replaces every row of that flight.
+    The first merge starts ``merged_flights`` from the ``flights`` table; a failed one leaves it.
+
+    Returns the log with each row's ``source_file``, null for rows that no upload has replaced.
     """
-    flights, uploads = read_tables(spark, data_dir, "flights", "flight_files")
-    log = StoredTable(spark, out_dir or run_folder(spark, "flight-log"), corrections.MERGED_LOG)
-    with scratch_space(spark):
-        log.replace(corrections.upsert_flights(log.read() if log.exists() else flights, uploads))
+    log = outputs.MERGED_FLIGHTS.at(spark, out_dir)
+    merge_into_log(log, *read_tables(spark, data_dir, "flights", "flight_files"))
     return log.read().select(*FLIGHTS.names, "source_file")
 
 
 def status_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How uploaded corrections change each aircraft's hours, also by moving flights between two."""
+    """How uploaded corrections change each aircraft's hours, also by moving flights between two.
+
+    A correction is a winner of ``flight_log_upsert`` whose flight is already in the log. Returns each
+    ``aircraft_id`` that loses or gains by one, with its ``withdrawn_rows`` and ``withdrawn_hours``,
+    its ``added_rows`` and ``added_hours``, and the ``net_hours``. Nothing is written.
+    """
     return corrections.restate_hours(*read_tables(spark, data_dir, "flights", "flight_files"))
 
 
 def merge_new_uploads(aircraft: DataFrame, uploads: DataFrame, out_dir: str) -> DataFrame:
     """Add the hours of the files not applied yet to the stored status, then write its marker.
 
-    A run lists its files in ``<out_dir>/applied_files`` and then writes the status under the same
-    run number. A list counts only once that status exists, so the files of a run that stopped in
-    between are still new to the next, and no file counts twice.
+    A run lists its files in ``applied_files`` and then writes the status under the same run number.
+    A list counts only once that status exists, so the files of a run that stopped in between are
+    still new to the next, and no file counts twice.
     """
     spark = aircraft.sparkSession
-    ledger = StoredTable(spark, f"{out_dir}/applied_files", APPLIED_FILES)
-    status = StoredTable(spark, f"{out_dir}/{STATUS_TABLE}", MERGED_STATUS)
+    ledger, status = outputs.APPLIED_FILES.at(spark, out_dir), outputs.MERGED_STATUS.at(spark, out_dir)
     run = ledger.last_batch() + 1
     if status.exists():
         ledger.append(uploads.join(ledger.read_batches(status.batches()), "file_name", "left_anti"), run)
-        before, new_uploads = status.read(), _listed(uploads, ledger.read_batches([run]))
+        before, new_uploads = status.read(), _listed(uploads, ledger.read_last_write())
     else:
         ledger.append(uploads, run)
         before, new_uploads = corrections.opening_status(aircraft), uploads
@@ -64,9 +83,12 @@ def _listed(uploads: DataFrame, files: DataFrame) -> DataFrame:
 def status_incremental_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Bring a stored status up to date with the uploads, each file exactly once.
+    """Bring a stored status up to date with the uploads, each file once, without summing the log anew.
 
-    The backlog is cut by upload time into ``runs`` merges, so that a failure keeps the earlier ones.
+    ``aircraft_status_merged`` starts from the snapshot rows that have an id. The backlog is cut by
+    upload time into ``runs`` merges, so that a failure keeps the earlier ones, and each merge ends
+    with a marker in ``out_dir``. Returns the status with ``files_applied``, the number of uploads
+    that named the aircraft.
     """
     aircraft, uploads = read_tables(spark, data_dir, "aircraft", "flight_files")
     out_dir = out_dir or run_folder(spark, "merged-status")

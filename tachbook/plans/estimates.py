@@ -1,33 +1,34 @@
-"""Jobs whose results are estimated or learned: sketches, forecasts, patterns and anomalies."""
+"""Estimated and learned results: sketches, forecasts, patterns and anomalies."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tachbook import outputs
 from tachbook.operators import anomalies, durations, forecasts, patterns, sketches
 from tachbook.periods import YEAR_END, add_months, months_from
-from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_table, read_tables
-from tachbook.workspace import run_folder
 
-DAILY_SKETCHES = "flown_on date, flight_count bigint, sketch binary"
-LEARNED_DURATIONS = "aircraft_id string, typical_hours double"
 
-
-def active_aircraft_estimate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def active_aircraft_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """About how many aircraft flew on each day and in the 30 days up to it.
 
-    The daily sketches are stored in ``out_dir``, where any other range can be asked of them.
+    Replaces ``daily_sketches``, from which ``sketches.aircraft_between`` answers for any other range
+    without the log. Returns per ``flown_on`` the exact ``flight_count`` of usable flights, and
+    ``day_aircraft`` and ``trailing_aircraft``, whose standard error is under 1%.
     """
-    stored = StoredTable(spark, out_dir or run_folder(spark, "daily-sketches"), DAILY_SKETCHES)
+    stored = outputs.DAILY_SKETCHES.at(spark, out_dir)
     stored.replace(sketches.daily_sketches(read_table(spark, data_dir, "flights")))
     return sketches.active_aircraft(stored.read())
 
 
 def duration_quantiles_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme flight durations per model."""
+    """Typical and extreme flight durations per model.
+
+    The plausible durations of registered aircraft count. Returns per ``model`` the exact
+    ``flight_count``, and ``p50_hours``, ``p90_hours`` and ``p99_hours``. Each is a logged duration
+    whose rank is off by about 0.05% at most.
+    """
     return sketches.duration_quantiles(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
@@ -36,31 +37,49 @@ def missing_duration_estimates(
 ) -> DataFrame:
     """Estimate the missing durations, which the status counts as zero hours.
 
-    Flights from the month of ``as_of`` on are held out and estimated too. What was learned is stored
-    in ``out_dir``, so that later flights can be scored without training again.
+    Each aircraft's typical duration is learned from the months before that of ``as_of`` and stored in
+    ``learned_durations``, so ``durations.estimate_durations`` can score later flights as they come.
+    Returns log rows with ``estimated_hours``: those without a duration (``role`` missing), and the
+    usable flights that were not learned from (``role`` holdout), which show the error to expect.
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     holdout_from = add_months(as_of, 0)
-    learned = StoredTable(spark, out_dir or run_folder(spark, "durations"), LEARNED_DURATIONS)
+    learned = outputs.LEARNED_DURATIONS.at(spark, out_dir)
     learned.replace(durations.learn_durations(aircraft, flights, holdout_from))
     wanted = durations.flights_to_estimate(flights, holdout_from)
     return durations.estimate_durations(wanted, learned.read())
 
 
 def monthly_hours_forecast(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
-    """Each aircraft's hours in the coming month, with a backtest on the last complete one."""
+    """Each aircraft's hours in the coming month, with a backtest on the last complete one.
+
+    A month is forecast from the year before it: the aircraft's level, how strongly it follows the
+    fleet's season, and the chance that it still flies. Returns two rows per registered
+    ``aircraft_id``, with ``month_start``, ``forecast_hours`` and, for the backtest, ``actual_hours``.
+    """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     months = months_from(add_months(as_of + timedelta(days=1), -1), 2)
     return forecasts.forecast_months(aircraft, flights, months, as_of)
 
 
-def usage_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aircraft in four usage patterns, to book checks for when each kind rarely flies."""
+def usage_pattern_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Aircraft in four usage patterns, to book checks for when each kind rarely flies.
+
+    Returns each registered ``aircraft_id`` with at least 20 usable flights, its ``weekend_share``,
+    ``summer_share`` (June to August) and ``active_month_share``, and the k-means ``cluster_id``
+    of those three figures.
+    """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
-    return patterns.cluster_usage(patterns.usage_features(aircraft, flights))
+    return patterns.cluster_usage(patterns.usage_features(aircraft, flights), seed=seed)
 
 
 def logbook_anomaly_ranking(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
-    """The aircraft and months that most suggest lost uploads or misreported hours."""
+    """The aircraft and months that most suggest lost uploads or misreported hours.
+
+    A month is listed if its number of flights or their length is three standard deviations away both
+    from the aircraft's other months and from what its model did then. Returns ``rank``,
+    ``aircraft_id``, ``month_start``, ``model``, the logged and the expected flights and hours, the
+    ``anomaly_score``, and a ``hint``: flights_missing, flights_added, hours_too_low or hours_too_high.
+    """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     return anomalies.most_anomalous(anomalies.score_months(aircraft, flights, as_of))

@@ -1,23 +1,22 @@
-"""Batch jobs over storage events: replay, dead letters and reports on runs and deliveries."""
+"""The notifier's past: replay, dead letters, and why a message did or did not go out."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachbook import outputs
 from tachbook.functions.objects import COMPLETION_MESSAGE
-from tachbook.operators import deliveries, notifications, runs
+from tachbook.operators import deliveries, notifications
 from tachbook.operators.notifications import FLEET_ROUTE, Route
 from tachbook.sinks.messages import MessageSink, in_hex
-from tachbook.sinks.tables import StoredTable
 from tachbook.sources.events import read_deliveries, read_events
-from tachbook.workspace import run_folder
 
 REPLAY_SPLIT = datetime(2024, 6, 1)
 
 
 def _utc(time: datetime) -> Column:
-    naive = time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+    naive = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
     return F.lit(naive.isoformat()).cast("timestamp_ntz")
 
 
@@ -42,49 +41,70 @@ def replay_events(
 
 
 def notification_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime = REPLAY_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split: datetime = REPLAY_SPLIT,
+    route: Route = FLEET_ROUTE,
 ) -> DataFrame:
-    """Replay the whole archive, the events before ``split`` first, and return the sink's messages."""
-    events = read_events(spark, data_dir)
-    sink = MessageSink(spark, out_dir or run_folder(spark, "messages"))
-    replay_events(events, sink, end=split)
-    replay_events(events, sink, start=split)
+    """Announce the whole event archive again, as after an outage of the notifier.
+
+    It goes in two ranges, before ``split`` and from it on, each appended to ``messages`` all or not at
+    all. A repeated event gives a repeated message. Returns the sink: the event's ``id`` and
+    ``event_time``, the ``table_name``, and the payload as ``value_hex``.
+    """
+    events, sink = read_events(spark, data_dir), outputs.MESSAGES.at(spark, out_dir)
+    replay_events(events, sink, end=split, route=route)
+    replay_events(events, sink, start=split, route=route)
     return in_hex(sink.read(), "id", "event_time", "table_name")
 
 
 def event_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the unusable deliveries to the dead-letter table, each once, for repair and replay."""
+    """Add the unusable deliveries to the dead-letter table, each once, for repair and replay.
+
+    Returns ``dead_letters``: ``delivery_id``, ``received_at``, the untouched ``body``, and the first
+    ``reason`` of empty_body, malformed, missing_type, missing_data, missing_bucket and missing_name.
+    """
     faulty = notifications.dead_letters(read_deliveries(spark, data_dir))
-    table = StoredTable(spark, out_dir or run_folder(spark, "dead-letters"), faulty.schema)
+    table = outputs.DEAD_LETTERS.at(spark, out_dir)
     table.append(faulty.join(table.read(), "delivery_id", "left_anti"))
     return table.read()
 
 
-def event_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notifier's decision and the object's address for every event that reaches it."""
-    return notifications.audit_log(read_events(spark, data_dir))
+def dead_letter_recovery(spark: SparkSession, data_dir: str, route: Route = FLEET_ROUTE) -> DataFrame:
+    """Completions that the notifier dropped because their delivery was cut short.
 
+    A malformed body is closed after its last whole value and read again. Returns those that then
+    prove to be routed marker events: ``delivery_id``, ``received_at``, ``id``, ``table_name``, whether
+    an intact delivery has ``already_announced`` the event, and the repaired ``body`` to send in again.
+    """
+    return deliveries.recovered_completions(read_deliveries(spark, data_dir), route)
 
-def missed_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects that look like completion markers but notified nobody, and why."""
-    return notifications.near_markers(read_events(spark, data_dir))
 
+def event_audit_log(spark: SparkSession, data_dir: str, route: Route = FLEET_ROUTE) -> DataFrame:
+    """The notifier's decision and the object's address for every event that reaches it.
 
-def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, unreadable bodies, redeliveries and delay of event delivery, per day."""
-    return deliveries.daily_health(read_deliveries(spark, data_dir))
+    Returns each routed event's ``id``, its ``disposition`` (missing_name, notify or ignored), the
+    ``object_uri``, and the ``table_name`` if it notifies.
+    """
+    return notifications.audit_log(read_events(spark, data_dir), route)
 
 
-def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each output table last completed and which have gone stale."""
-    return runs.freshness(read_events(spark, data_dir))
+def missed_markers(spark: SparkSession, data_dir: str, route: Route = FLEET_ROUTE) -> DataFrame:
+    """Objects that look like completion markers but notified nobody, and why.
 
+    Any created object with ``_SUCCESS`` in its name, in any case, looks like one. Returns each event
+    once, with ``id``, ``bucket``, ``object_name`` and the first ``reason`` of wrong_bucket, wrong_case,
+    trailing_text and wrong_path.
+    """
+    return notifications.near_markers(read_events(spark, data_dir), route)
 
-def upload_to_marker_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wait from each raw upload to the next completion of its table."""
-    return runs.upload_latency(read_events(spark, data_dir))
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, unreadable bodies, redeliveries and delay of event delivery, per day.
 
-def abandoned_staging_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table writes that failed unnoticed, found and sized by the staged files they left."""
-    return runs.abandoned_runs(read_events(spark, data_dir))
+    Returns per ``received_on`` the ``deliveries``, the ``unreadable`` ones, and the ``redeliveries`` of
+    an event id that came before. Delay is measured on first deliveries: ``late_deliveries`` took over
+    ten minutes, and ``max_lag_seconds`` is the longest wait.
+    """
+    return deliveries.daily_health(read_deliveries(spark, data_dir))

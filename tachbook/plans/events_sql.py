@@ -1,4 +1,4 @@
-"""The results of the batch jobs over storage events, as DuckDB SQL."""
+"""The results of the batch jobs around the notifier, as DuckDB SQL."""
 
 from tachbook.plans.common_sql import ARCHIVED, DELIVERED, FINALIZED, MESSAGE
 
@@ -49,40 +49,16 @@ SELECT received_at::DATE AS received_on, count(*) AS deliveries,
        max(delay) FILTER (NOT again) AS max_lag_seconds
 FROM ordered GROUP BY received_on"""
 
-TABLE_FRESHNESS = f"""
-WITH {ARCHIVED},
-done AS (
-    SELECT *, lag(event_time) OVER (PARTITION BY table_name ORDER BY event_time) AS previous
-    FROM (SELECT DISTINCT id, table_name, event_time FROM archived
-          WHERE is_routed AND is_marker AND event_time IS NOT NULL))
-SELECT table_name, count(*) AS completions, max(event_time) AS last_completed_at,
-       max(date_diff('microsecond', previous, event_time)) / 1e6 AS longest_gap_seconds,
-       max(event_time) + INTERVAL 168 HOURS < (SELECT max(event_time) FROM archived) AS stale
-FROM done GROUP BY table_name"""
-
-UPLOAD_TO_MARKER_LATENCY = f"""
-WITH {ARCHIVED},
-steps AS (SELECT DISTINCT * FROM archived WHERE is_routed AND event_time IS NOT NULL),
-markers AS (SELECT * FROM steps WHERE is_marker)
-SELECT u.id AS upload_id, u.table_name, u.event_time AS uploaded_at,
-       m.id AS marker_id, m.event_time AS completed_at,
-       date_diff('microsecond', u.event_time, m.event_time) / 1e6 AS wait_seconds
-FROM steps u LEFT JOIN markers m ON m.table_name = u.table_name AND m.event_time >= u.event_time
-WHERE u.is_upload
-QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY m.event_time, m.id) = 1"""
-
-ABANDONED_STAGING_RUNS = f"""
-WITH {ARCHIVED},
-written AS (
-    SELECT bucket, object_name, generation, table_name,
-           max(size_bytes) AS bytes, max(event_time) AS written_at
-    FROM archived
-    WHERE type = {FINALIZED} AND bucket IS NOT NULL AND generation IS NOT NULL
-      AND regexp_matches(object_name, '^staging/[^/]+/[^/]+/')
-    GROUP BY ALL)
-SELECT bucket, table_name, split_part(object_name, '/', 3) AS run_name, count(*) AS object_count,
-       coalesce(sum(bytes), 0)::BIGINT AS size_bytes, max(written_at) AS last_written_at
-FROM written ANTI JOIN (SELECT * FROM archived WHERE type LIKE '%.deleted')
-    USING (bucket, object_name, generation)
-GROUP BY ALL
-HAVING max(written_at) + INTERVAL 24 HOURS < (SELECT max(event_time) FROM archived)"""
+DEAD_LETTER_RECOVERY = rf"""
+WITH {DELIVERED},
+closed AS (
+    SELECT delivery_id, received_at,
+           regexp_extract(body, '(?s)^.*"\s*:\s*"(?:[^"\\]|\\.)*"')
+               || repeat('}}', unnest([1, 2, 3])) AS body
+    FROM delivered WHERE NOT readable),
+reread AS (WITH event_deliveries AS (SELECT * FROM closed), {DELIVERED} SELECT * FROM delivered)
+SELECT delivery_id, received_at, id, table_name,
+       EXISTS (SELECT 1 FROM delivered d WHERE d.is_routed AND d.is_marker
+                 AND d.id = reread.id AND d.table_name = reread.table_name) AS already_announced,
+       body
+FROM reread WHERE is_routed AND is_marker"""

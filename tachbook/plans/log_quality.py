@@ -1,45 +1,69 @@
-"""Jobs that check and repair the flight log."""
+"""The quality of the flight log: repairs, repeats and values that cannot be right."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachbook import outputs
 from tachbook.functions.dates import month_start
 from tachbook.operators import log_quality
-from tachbook.sinks.tables import PartitionedTable
 from tachbook.sources.tables import read_table
-from tachbook.workspace import run_folder
 
 
 def flight_date_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the log with real dates, divided by ``flown_month``; undated rows have a null month."""
+    """Turn the log's text dates into real ones and store it by month, undated rows included.
+
+    Replaces ``dated_flights`` and returns it: every log row with ``flown_on`` and its ``date_form``.
+    That is iso (2024-03-05), iso_time (2024-03-05 10:15:00), day_first (05/03/2024) or month_name
+    (05-MAR-24), with any spaces around it; otherwise missing or invalid, and the date is null.
+    """
     repaired = log_quality.repair_dates(read_table(spark, data_dir, "flights"))
-    by_month = repaired.withColumn("flown_month", month_start(F.col("flown_on")))
-    out_dir = out_dir or run_folder(spark, "dated-flights")
-    table = PartitionedTable(spark, out_dir, by_month.schema, by="flown_month")
-    table.replace(by_month)
-    return table.read().drop("flown_month")
+    table = outputs.DATED_FLIGHTS.at(spark, out_dir)
+    table.replace(repaired.withColumn(table.by, month_start(F.col("flown_on"))))
+    return table.read().drop(table.by)
 
 
 def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights logged more than once, as copies or conflicting versions, and their excess hours."""
+    """Flights logged more than once, as copies or conflicting versions, and their excess hours.
+
+    Returns each such ``flight_id`` with its ``copies`` (rows), ``versions`` (1 if all are alike),
+    ``distinct_aircraft`` and ``excess_hours``: its finite durations, less the longest of them.
+    """
     return log_quality.repeated_flights(read_table(spark, data_dir, "flights"))
 
 
 def impossible_flying_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which one aircraft id logged over 24 hours, and whether repeats explain it."""
+    """Days on which one aircraft id logged over 24 hours, and whether repeats explain it.
+
+    Every positive, finite duration on a real date counts. Returns ``aircraft_id``, ``flown_on``,
+    ``flight_rows``, ``hours`` and ``hours_without_repeats``, in which identical rows count once.
+    """
     return log_quality.impossible_days(read_table(spark, data_dir, "flights"))
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights far longer or shorter than their aircraft's usual, such as minutes entered as hours."""
+    """Flights far longer or shorter than their aircraft's usual, such as minutes entered as hours.
+
+    An id needs ten positive, finite durations to have a usual one: their exact median, the lower of
+    two. Returns the log rows that are off by more than a factor of four, with ``median_hours`` and
+    the ``direction``, long or short.
+    """
     return log_quality.outlying_durations(read_table(spark, data_dir, "flights"))
 
 
 def hot_aircraft_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled or placeholder aircraft ids, which show by taking 0.2% of the log or more."""
+    """Pooled or placeholder aircraft ids, which show by taking 0.2% of the log or more.
+
+    Returns each such ``aircraft_id`` with its number of rows, ``estimated_rows``, and ``total_rows``,
+    the number of rows that have an id. Both are exact.
+    """
     return log_quality.oversized_ids(read_table(spark, data_dir, "flights"))
 
 
 def flight_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Five flights per aircraft, drawn repeatably, to check against the source logbooks."""
+    """Five flights per aircraft, drawn repeatably, to check against the source logbooks.
+
+    Each distinct flight of an aircraft has the same chance, and the ``seed`` alone decides the draw.
+    Returns ``aircraft_id``, ``flight_id``, the aircraft's ``population`` of flights, and the
+    ``weight`` by which to scale what the audit finds.
+    """
     return log_quality.audit_sample(read_table(spark, data_dir, "flights"), seed=seed)

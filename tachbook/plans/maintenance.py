@@ -1,4 +1,4 @@
-"""Reports that hold flight hours against the maintenance plan."""
+"""Flight hours against the maintenance plan."""
 
 from datetime import date
 
@@ -12,21 +12,52 @@ _INPUTS = ("aircraft", "flights", "maintenance_checks", "check_intervals")
 
 
 def checks_due(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
-    """Hours flown since each aircraft's last check of each type, and hours left until the next."""
+    """Hours flown since each aircraft's last check of each type, and hours left until the next.
+
+    Usable flights and checks up to ``as_of`` count; a check follows the flights of its day. Returns,
+    per registered ``aircraft_id`` and ``check_type`` in its model's plan, ``last_done_on`` (null if
+    never), ``hours_since``, ``hours_left`` and whether it is ``overdue``.
+    """
     return maintenance.hours_to_next_check(*read_tables(spark, data_dir, *_INPUTS), as_of)
 
 
 def check_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past pairs of checks between which an aircraft flew more than its plan allows."""
-    return maintenance.overruns(*read_tables(spark, data_dir, *_INPUTS))
+    """Past pairs of checks between which an aircraft flew more than its plan allows.
+
+    Returns ``aircraft_id``, ``check_type``, the two dates ``previous_done_on`` and ``done_on``, the
+    usable ``hours_between`` them and the plan's ``interval_hours``.
+    """
+    return maintenance.overruns(maintenance.hours_between_checks(*read_tables(spark, data_dir, *_INPUTS)))
+
+
+def check_interval_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its allowed interval each model uses, and so where checks come sooner than needed.
+
+    Every check that has an earlier one of its type counts. Returns per ``model`` and ``check_type``
+    the ``interval_hours``, the ``checks``, the ``early_checks`` (under 80% of the interval flown), the
+    ``late_checks``, the ``mean_hours_between``, and the ``unused_hours`` that were given away.
+    """
+    stretches = maintenance.hours_between_checks(*read_tables(spark, data_dir, *_INPUTS))
+    return maintenance.interval_usage(stretches)
 
 
 def minimal_check_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest line checks that would have done, as a yardstick for those really done."""
+    """The fewest line checks that would have done, as a yardstick for those really done.
+
+    Each aircraft's flying days are packed in order into blocks that stay within the line interval,
+    with a check after each. A day is never split. Returns ``aircraft_id``, ``block_no`` from 1,
+    ``first_flown_on``, ``last_flown_on`` and ``block_hours``.
+    """
     tables = read_tables(spark, data_dir, "aircraft", "flights", "check_intervals")
     return maintenance.fewest_checks(*tables)
 
 
 def check_due_date_forecast(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
-    """The date, with a range, on which each aircraft will use up the hours left until each check."""
+    """The date, with a range, on which each aircraft will use up the hours left until each check.
+
+    The ``hours_left`` of ``checks_due`` are flown off at the aircraft's own seasonal pace from
+    ``as_of``, a month's last day. ``due_on`` falls between ``earliest_due_on`` and ``latest_due_on``
+    about four times in five. The ``outlook`` is forecast, overdue, idle (it has stopped flying) or
+    distant (over ten years away).
+    """
     return forecasts.forecast_due_dates(*read_tables(spark, data_dir, *_INPUTS), as_of)

@@ -4,7 +4,8 @@ from tachbook.plans.common_sql import REGISTER, USABLE
 
 _PLANNED = f"""{REGISTER}, {USABLE},
 planned AS (
-    SELECT aircraft_id, check_type, interval_hours FROM register JOIN check_intervals USING (model))"""
+    SELECT aircraft_id, model, check_type, interval_hours
+    FROM register JOIN check_intervals USING (model))"""
 
 CHECKS_DUE = f"""
 WITH {_PLANNED},
@@ -21,20 +22,35 @@ SELECT aircraft_id, check_type, last_done_on, round(since, 6) AS hours_since,
        round(interval_hours - since, 6) + 0.0 AS hours_left, hours_left < 0 AS overdue
 FROM flown"""
 
-CHECK_OVERRUNS = f"""
-WITH {_PLANNED},
+_PAIRS = f"""{_PLANNED},
 pairs AS (
     SELECT *, lag(done_on) OVER (PARTITION BY aircraft_id, check_type ORDER BY done_on)
                   AS previous_done_on
-    FROM (SELECT DISTINCT aircraft_id, check_type, done_on, interval_hours
+    FROM (SELECT DISTINCT aircraft_id, model, check_type, done_on, interval_hours
           FROM planned JOIN maintenance_checks USING (aircraft_id, check_type)
-          WHERE done_on IS NOT NULL))
+          WHERE done_on IS NOT NULL))"""
+
+CHECK_OVERRUNS = f"""
+WITH {_PAIRS}
 SELECT aircraft_id, check_type, previous_done_on, done_on,
        round(sum(hours), 6) AS hours_between, interval_hours
 FROM pairs JOIN usable USING (aircraft_id)
 WHERE flown_on > previous_done_on AND flown_on <= done_on
 GROUP BY ALL HAVING hours_between > interval_hours"""
 
+CHECK_INTERVAL_USAGE = f"""
+WITH {_PAIRS},
+stretches AS (
+    SELECT p.*, round(coalesce(sum(hours), 0), 6) AS flown
+    FROM pairs p LEFT JOIN usable u
+        ON u.aircraft_id = p.aircraft_id AND flown_on > previous_done_on AND flown_on <= done_on
+    WHERE previous_done_on IS NOT NULL GROUP BY ALL)
+SELECT model, check_type, interval_hours, count(*) AS checks,
+       count(*) FILTER (flown < interval_hours * 0.8) AS early_checks,
+       count(*) FILTER (flown > interval_hours) AS late_checks, avg(flown) AS mean_hours_between,
+       round(sum(greatest(interval_hours - flown, 0)), 6) AS unused_hours
+FROM stretches GROUP BY ALL"""
+
 MINIMAL_CHECK_SCHEDULE = f"""
 WITH RECURSIVE {_PLANNED},
 flying_days AS MATERIALIZED (

@@ -1,41 +1,70 @@
-"""Reports that reconcile the snapshot with its export and with the flight log."""
+"""Reconciling the snapshot with its export and with the flight log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tachbook.operators import reconciliation
+from tachbook.operators import orphans, reconciliation
 from tachbook.schemas import AIRCRAFT
 from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table, read_tables
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aircraft on which the stored snapshot and a fresh export disagree."""
+    """The aircraft on which the stored snapshot and a fresh export disagree.
+
+    Both sides are first reduced to their registered aircraft, and hours may differ by 0.001. Returns
+    ``aircraft_id``, the ``difference`` (only_stored, only_export, model, hours or model_and_hours),
+    ``stored_model``, ``export_model``, ``stored_hours`` and ``export_hours``.
+    """
     stored, export = read_tables(spark, data_dir, "aircraft", "aircraft_files")
     return reconciliation.snapshot_differences(stored, upload_records(export, AIRCRAFT))
 
 
 def snapshot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aircraft that the snapshot lists more than once, also under another spelling."""
+    """Aircraft that the snapshot lists more than once, also under another spelling.
+
+    Rows are grouped by ``plain_id``, the id's ASCII letters and digits in upper case. Returns each
+    group's ``snapshot_rows``, ``spellings``, ``models``, its finite ``least_hours`` and
+    ``greatest_hours``, and whether the rows are ``conflicting`` in model or hours.
+    """
     return reconciliation.key_conflicts(read_table(spark, data_dir, "aircraft"))
 
 
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many logged hours the status credits once, credits repeatedly or loses, and why."""
+    """How many logged hours the status credits once, credits repeatedly or loses, and why.
+
+    Every log row has one ``fate``: no_aircraft_id, unknown_aircraft, null_initial_hours,
+    credited_once or credited_repeatedly. Returns per fate the ``flight_rows``, their finite
+    ``logged_hours``, and the ``credited_hours`` that reach the status from them.
+    """
     return reconciliation.hours_by_fate(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def orphan_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aircraft ids whose flights vanish from the status because the snapshot lacks them."""
-    return reconciliation.orphan_ids(*read_tables(spark, data_dir, "aircraft", "flights"))
+    """The aircraft ids whose flights vanish from the status because the snapshot lacks them.
+
+    Returns each such ``aircraft_id`` with its ``flight_rows``, finite ``lost_hours``, and the
+    ``first_flown_on`` and ``last_flown_on`` among its real dates.
+    """
+    return orphans.orphan_ids(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def orphan_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered aircraft that each mistyped id most likely means."""
-    return reconciliation.orphan_matches(*read_tables(spark, data_dir, "aircraft", "flights"))
+    """The registered aircraft that each mistyped id most likely means.
+
+    Ids are compared by their ASCII letters and digits alone, in any case, and may then differ by one
+    inserted, dropped or changed character. Returns ``orphan_id``, the ``suggested_id`` with the
+    fewest ``edits`` (the least id on a tie), and how many ``candidates`` there were.
+    """
+    return orphans.orphan_matches(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact control figures for every input column, to compare with the source system."""
+    """Exact control figures for every input column, to compare with the source system.
+
+    Returns per ``table_name`` and ``column_name`` the ``row_count``, ``null_count`` and
+    ``distinct_count``; for text the ``max_length``; for numbers the ``non_finite_count`` and the
+    finite ``min_value`` and ``max_value``.
+    """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     return reconciliation.profile_columns(aircraft, "aircraft").union(
         reconciliation.profile_columns(flights, "flights")

@@ -1,43 +1,55 @@
-"""Jobs that compute, inspect and publish the aircraft status from the stored tables."""
+"""The aircraft status: computing, inspecting and publishing it."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tachbook.operators import log_quality
+from tachbook import outputs
+from tachbook.operators import orphans, validation
 from tachbook.operators.status import count_rows, preview_run, sum_recent_hours, update_status
-from tachbook.schemas import FLIGHTS, STATUS
 from tachbook.sinks.publish import conform, publish
-from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_table, read_tables
 from tachbook.workspace import cached, materialize, run_folder
 
 log = logging.getLogger(__name__)
 
-STATUS_TABLE = "aircraft_status_updated"
-REJECTED_FLIGHTS = StructType(list(FLIGHTS)).add("reason", "string").add("copies", "long")
-
 
 def recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours per aircraft id over the whole log, also for ids that the snapshot lacks."""
+    """Hours per aircraft id over the whole log, also for ids that the snapshot lacks.
+
+    Dates play no part. Rows without an id form one group, and an id with no duration at all gets
+    null. Returns ``aircraft_id`` and ``recent_flight_hours``.
+    """
     return sum_recent_hours(read_table(spark, data_dir, "flights"))
 
 
 def updated_aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot row's starting hours plus the hours logged for its aircraft."""
+    """Each snapshot row's starting hours plus the hours logged for its aircraft.
+
+    The inputs are trusted as they are: an aircraft listed twice is credited twice, unknown starting
+    hours stay unknown, and flights of ids that the snapshot lacks are lost. Returns one row per
+    snapshot row, with ``aircraft_id``, ``model`` and ``updated_total_flight_hours``.
+    """
     return update_status(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of the update's two inputs and of its result."""
+    """The row counts of the update's two inputs and of its result.
+
+    Returns a ``row_count`` for each ``stage``: aircraft, flights and status. The first and the last
+    agree unless the update has lost or multiplied rows.
+    """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     return count_rows(aircraft=aircraft, flights=flights, status=update_status(aircraft, flights))
 
 
 def status_preview(spark: SparkSession, data_dir: str, show_stages: bool = False) -> DataFrame:
-    """The first ten status rows. ``show_stages`` also prints five rows of each earlier stage."""
+    """The first ten status rows, for a look at a run before it is published.
+
+    Rows are ordered by id, model and total, nulls last. The schema is logged, and ``show_stages``
+    also prints five whole rows of each input and of the sums per aircraft.
+    """
     preview = preview_run(*read_tables(spark, data_dir, "aircraft", "flights"))
     log.info("Status schema: %s", preview.status.schema.simpleString())
     if show_stages:
@@ -51,8 +63,7 @@ def publish_with_quarantine(status: DataFrame, out_dir: str) -> DataFrame:
     Both tables are replaced and the marker comes last. Returns them as stored, by ``destination``.
     """
     spark = status.sparkSession
-    table = StoredTable(spark, f"{out_dir}/{STATUS_TABLE}", STATUS)
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", STATUS.toNullable())
+    table, quarantine = outputs.STATUS.at(spark, out_dir), outputs.STATUS_QUARANTINE.at(spark, out_dir)
     keyless = F.col("aircraft_id").isNull()
     with cached(conform(status, quarantine.schema)) as rows:
         quarantine.replace(rows.where(keyless))
@@ -61,25 +72,40 @@ def publish_with_quarantine(status: DataFrame, out_dir: str) -> DataFrame:
     return published.union(quarantine.read().select(F.lit("quarantined"), "*"))
 
 
-def status_publish_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Publish the status from a snapshot with null ids, setting those rows aside."""
+def status_publish_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the status from a snapshot with null ids, which would otherwise fail the whole run.
+
+    Rows with an id replace ``aircraft_status_updated`` and the others ``status_quarantine``; then the
+    marker is written in ``out_dir``. Returns the rows of both, with their ``destination``: published
+    or quarantined.
+    """
     status = updated_aircraft_status(spark, data_dir)
     return publish_with_quarantine(status, out_dir or run_folder(spark, "status"))
 
 
-def validated_aircraft_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def validated_aircraft_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A status with one row per aircraft, each flight counted once and implausible ones left out.
 
-    The rows that are not counted replace ``<out_dir>/quarantine``, each with its ``reason`` and
-    the number of its ``copies`` that were left out.
+    A row can count if it has both ids and a plausible duration. Of several such rows for one flight
+    the longest counts, then the one with the least aircraft id. All other rows replace
+    ``rejected_flights``, each with its ``reason`` and the number of ``copies`` left out.
+
+    Returns every registered aircraft with its ``model``, ``counted_flights``, ``rejected_rows`` and
+    ``updated_total_flight_hours``.
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
-    out_dir = out_dir or run_folder(spark, "validated-status")
-    tally = materialize(log_quality.tally_verdicts(log_quality.judge_flights(flights)), "verdicts")
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", REJECTED_FLIGHTS)
-    quarantine.replace(tally.where(F.col("reason").isNotNull()))
-    return log_quality.validated_status(aircraft, tally)
+    tally = materialize(validation.tally_verdicts(validation.judge_flights(flights)), "verdicts")
+    outputs.REJECTED_FLIGHTS.at(spark, out_dir).replace(tally.where(F.col("reason").isNotNull()))
+    return validation.validated_status(aircraft, tally)
+
+
+def recovered_aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A status that also credits the hours logged under a mistyped id, which the plain one loses.
+
+    An unknown id is taken for a registered one only if that is its sole candidate in
+    ``orphan_key_matches``. Plausible durations count, whatever their dates.
+
+    Returns every registered aircraft with its ``model``, the ``recovered_ids``, ``recovered_flights``
+    and ``recovered_hours`` moved to it, and its ``total_hours`` including them.
+    """
+    return orphans.credit_orphans(*read_tables(spark, data_dir, "aircraft", "flights"))

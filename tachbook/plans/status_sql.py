@@ -1,6 +1,7 @@
 """The results of the status jobs, as DuckDB SQL."""
 
 from tachbook.plans.common_sql import REGISTER
+from tachbook.plans.reconciliation_sql import ORPHAN_KEY_MATCHES
 
 RECENT_HOURS = """
 SELECT aircraft_id, sum(flight_duration_hours) AS recent_flight_hours
@@ -36,3 +37,14 @@ FROM register
 LEFT JOIN (SELECT aircraft_id, count(*) AS kept, sum(hours) AS flown FROM counted GROUP BY ALL)
     USING (aircraft_id)
 LEFT JOIN (SELECT aircraft_id, count(*) AS logged FROM flights GROUP BY ALL) USING (aircraft_id)"""
+
+RECOVERED_AIRCRAFT_STATUS = f"""
+WITH {REGISTER},
+matched AS (SELECT * FROM ({ORPHAN_KEY_MATCHES}) WHERE candidates = 1),
+credited AS (
+    SELECT coalesce(suggested_id, aircraft_id) AS aircraft_id, orphan_id, flight_duration_hours AS hours
+    FROM flights LEFT JOIN matched ON aircraft_id = orphan_id WHERE hours > 0 AND hours <= 24)
+SELECT aircraft_id, model, count(DISTINCT orphan_id) AS recovered_ids, count(orphan_id) AS recovered_flights,
+       round(coalesce(sum(hours) FILTER (orphan_id IS NOT NULL), 0), 6) AS recovered_hours,
+       round(initial + coalesce(sum(hours), 0), 6) AS total_hours
+FROM register LEFT JOIN credited USING (aircraft_id) GROUP BY aircraft_id, model, initial"""

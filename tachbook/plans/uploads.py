@@ -1,74 +1,99 @@
-"""Jobs that land uploaded flight files and report on them."""
+"""Uploaded flight files: landing them and finding what is wrong with them."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tachbook.operators import uploads
+from tachbook import outputs
+from tachbook.operators import overlaps, salvage, uploads
 from tachbook.schemas import FLIGHTS
-from tachbook.sinks.tables import PartitionedTable, StoredTable
 from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table
-from tachbook.workspace import run_folder
-
-ACCEPTED_RECORDS = StructType(list(FLIGHTS)).add("file_name", "string").add("line_no", "long")
-QUARANTINED_LINES = "file_name string, line_no bigint, line string, reason string"
 
 
 def flight_csv_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[date] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[date] = ()
 ) -> DataFrame:
-    """Land the uploads in a typed table divided by ``upload_day``, with each record's file.
+    """Land the uploads in a typed table divided by upload day, so that no later job parses them again.
 
-    Loading some ``days`` again replaces those days and no others.
+    No record is rejected: a field that is missing or unreadable becomes null. Loading some ``days``
+    again replaces those days of ``landed_flights`` and no others. Returns that table: ``file_name``,
+    ``upload_day`` and the four flight columns.
     """
     files = read_table(spark, data_dir, "flight_files")
     upload_day = F.col("uploaded_at").cast("date")
-    if days is not None:
-        files = files.where(upload_day.isin(list(days)))
-    records = upload_records(files, FLIGHTS).select(
-        "file_name", upload_day.alias("upload_day"), *FLIGHTS.names
-    )
-    out_dir = out_dir or run_folder(spark, "landed-flights")
-    table = PartitionedTable(spark, out_dir, records.schema, by="upload_day")
+    if days:
+        # The range is implied by the list, but the scan can use it.
+        files = files.where(upload_day.between(min(days), max(days)) & upload_day.isin(list(days)))
+    records = upload_records(files, FLIGHTS).withColumn("upload_day", upload_day)
+    table = outputs.LANDED_FLIGHTS.at(spark, out_dir)
     # Rebalancing gathers a quiet day into one file and spreads a busy one over many writers.
-    table.replace_partitions(records.hint("rebalance", "upload_day"), days or ())
+    table.replace_partitions(records.hint("rebalance", "upload_day"), days)
     return table.read()
 
 
-def flight_line_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def flight_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside, with a reason, the lines that a permissive load would silently damage.
 
-    Replaces ``<out_dir>/accepted`` and ``<out_dir>/quarantine``, and returns the latter.
+    Every record replaces either ``accepted_records`` or ``quarantined_lines``. Returns the latter:
+    ``file_name``, ``line_no``, the ``line`` as it was, and the first ``reason`` that applies of
+    field_count, missing_flight_id, missing_aircraft_id and bad_number. Dates are not examined.
     """
-    out_dir = out_dir or run_folder(spark, "checked-lines")
     files = read_table(spark, data_dir, "flight_files")
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", QUARANTINED_LINES)
+    quarantine = outputs.QUARANTINED_LINES.at(spark, out_dir)
     quarantine.replace(uploads.bad_lines(files))
-    StoredTable(spark, f"{out_dir}/accepted", ACCEPTED_RECORDS).replace(uploads.good_records(files))
+    outputs.ACCEPTED_RECORDS.at(spark, out_dir).replace(uploads.good_records(files))
     return quarantine.read()
 
 
+def flight_upload_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that a load loses although their file says plainly enough what they are.
+
+    Each file is read by its own header, not by position, and durations are also read as people
+    write them. Returns the lines that only then give both ids and a finite duration: ``file_name``,
+    ``line_no``, the four flight columns, and the first ``repair`` that was needed of missing_header,
+    semicolons, column_order, decimal_comma (2,5), hours_and_minutes (2h30) and unit (2.5 h).
+    """
+    return salvage.salvaged_records(read_table(spark, data_dir, "flight_files"))
+
+
 def upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals and a header check per upload, to catch empty or reordered files early."""
+    """Control totals and a header check per upload, to catch empty or reordered files early.
+
+    Returns every ``file_name`` with its ``size_bytes``, ``records``, ``records_without_hours``,
+    ``distinct_aircraft`` and the ``total_hours`` of its finite durations. ``header_ok`` says whether
+    line 1 names the four columns in order; case, quotes and a byte order mark do not matter.
+    """
     return uploads.manifest(read_table(spark, data_dir, "flight_files"))
 
 
 def late_flight_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each feed reports its flights, and so how far the published hours lag."""
+    """How late each feed reports its flights, and so how far the published hours lag.
+
+    A ``feed`` is the second part of a file's path, and a record's lag is the days from its flight to
+    its upload. Returns per feed its ``dated_records``, the ``late_records`` (over a week), the
+    ``future_records`` (dated after their upload), ``median_lag_days`` and ``max_lag_days``.
+    """
     return uploads.feed_lateness(read_table(spark, data_dir, "flight_files"))
 
 
 def overlapping_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of uploads that carry the same flights, which the batch job would count twice."""
-    return uploads.overlaps(read_table(spark, data_dir, "flight_files"))
+    """Pairs of uploads that carry the same flights, which the batch job would count twice.
+
+    A file carries the flight ids that it gives a duration for. Returns ``file_a`` and ``file_b`` in
+    name order, their ``shared_flights``, their own ``flights_a`` and ``flights_b``, and the
+    ``relation``: same, contained or partial. A file sent n times makes n(n-1)/2 rows, so on a feed
+    that resends without end use ``upload_resend_groups``, which makes n.
+    """
+    return overlaps.overlapping_pairs(read_table(spark, data_dir, "flight_files"))
 
 
 def upload_resend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of uploads linked by shared flights, each of which can be reloaded as a whole."""
-    return uploads.resend_groups(read_table(spark, data_dir, "flight_files"))
+    """Groups of uploads linked by shared flights, each of which can be reloaded as a whole.
+
+    Links count through any number of other files. Returns every ``file_name`` with its
+    ``group_name`` (the least name in the group), ``group_files`` and distinct ``group_flights``.
+    """
+    return overlaps.resend_groups(read_table(spark, data_dir, "flight_files"))

@@ -1,6 +1,6 @@
 """The results of the upload jobs, as DuckDB SQL."""
 
-from tachbook.plans.common_sql import FLIGHT_RECORDS
+from tachbook.plans.common_sql import FLIGHT_RECORDS, number
 
 FLIGHT_CSV_LOAD = f"""
 WITH {FLIGHT_RECORDS}
@@ -18,6 +18,44 @@ SELECT file_name, line_no, line,
        END AS reason
 FROM flight_records WHERE reason IS NOT NULL"""
 
+FLIGHT_UPLOAD_SALVAGE = rf"""
+WITH files AS (
+    SELECT file_name, regexp_split_to_array(content, '\r?\n') AS lines,
+           lower(regexp_replace(lines[1], '^\x{{FEFF}}|"', '', 'g')) AS header,
+           ['flight_id', 'aircraft_id', 'flight_date', 'flight_duration_hours'] AS usual,
+           list_has_all(regexp_split_to_array(header, '[,;]'), usual) AS has_header,
+           if(has_header, regexp_split_to_array(header, '[,;]'), usual) AS names,
+           if(has_header AND contains(header, ';'), ';', ',') AS sep
+    FROM flight_files),
+split AS (
+    SELECT *, list_transform(regexp_extract_all(line || sep, '("[^"]*"|[^' || sep || ']*)' || sep, 1),
+                             lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')) AS fields
+    FROM (SELECT * EXCLUDE (lines), generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+          FROM files)
+    WHERE line_no > 1 OR NOT has_header),
+bound AS (
+    SELECT *, if(sep = ',' AND names[4:] = usual[4:] AND len(fields) = 5
+                     AND regexp_full_match(fields[4] || ',' || fields[5], '\d+,\d+'),
+                 fields[4] || ',' || fields[5], fields[list_position(names, usual[4])]) AS duration
+    FROM split),
+formed AS (
+    SELECT *, CASE WHEN regexp_full_match(duration, '\d+,\d+') THEN 'decimal_comma'
+                   WHEN regexp_full_match(duration, '\d\d?h[0-5]\d') THEN 'hours_and_minutes'
+                   WHEN regexp_full_match(duration, '\d+(\.\d+)? ?h') THEN 'unit' END AS form
+    FROM bound)
+SELECT file_name, line_no, fields[list_position(names, usual[1])] AS flight_id,
+       fields[list_position(names, usual[2])] AS aircraft_id,
+       fields[list_position(names, usual[3])] AS flight_date,
+       CASE form WHEN 'decimal_comma' THEN replace(duration, ',', '.')::DOUBLE
+                 WHEN 'hours_and_minutes' THEN duration[:-4]::DOUBLE + duration[-2:]::DOUBLE / 60
+                 WHEN 'unit' THEN rtrim(duration, ' h')::DOUBLE
+                 ELSE {number("duration")} END AS flight_duration_hours,
+       CASE WHEN line_no = 1 THEN 'missing_header' WHEN sep = ';' THEN 'semicolons'
+            WHEN names[:4] <> usual THEN 'column_order' ELSE form END AS repair
+FROM formed
+WHERE flight_id IS NOT NULL AND aircraft_id IS NOT NULL AND repair IS NOT NULL
+  AND isfinite(flight_duration_hours)"""
+
 UPLOAD_MANIFEST = rf"""
 WITH {FLIGHT_RECORDS},
 files AS (

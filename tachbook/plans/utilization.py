@@ -1,55 +1,78 @@
-"""Reports on how much the fleet flew."""
+"""How much the fleet flew."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tachbook import outputs
 from tachbook.operators import utilization
 from tachbook.periods import YEAR_END, YEAR_START, months_from
-from tachbook.sinks.tables import PartitionedTable
 from tachbook.sources.tables import read_table, read_tables
-from tachbook.workspace import run_folder
 
 
 def daily_hours_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's logbook: hours per day flown and the running total since the snapshot."""
+    """Each aircraft's logbook: hours per day flown and the running total since the snapshot.
+
+    Returns, per registered ``aircraft_id`` and ``flown_on`` with usable flights, their
+    ``flight_count`` and ``day_hours``, and the ``total_hours`` that evening, which are null where
+    the starting hours are unknown.
+    """
     return utilization.daily_ledger(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def month_end_status_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[date] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[date] = ()
 ) -> DataFrame:
     """Rebuild the status at each month's end: the history that the replaced table loses.
 
-    Only the given ``months``, by default those of the reporting year, are replaced in the history.
+    Only the given ``months``, by default those of the reporting year, are replaced in
+    ``status_history``. Returns that table: for every registered ``aircraft_id`` and ``month_end``, its
+    ``model``, the ``month_hours`` of its usable flights and its ``total_hours`` by then.
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     rebuilt = utilization.month_end_status(aircraft, flights, months or months_from(YEAR_START, 12))
-    out_dir = out_dir or run_folder(spark, "status-history")
-    history = PartitionedTable(spark, out_dir, rebuilt.schema, by="month_end")
+    history = outputs.STATUS_HISTORY.at(spark, out_dir)
     history.replace_partitions(rebuilt)
     return history.read()
 
 
 def model_utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights, hours and active aircraft by model and month, with subtotals and a fleet total."""
+    """Flights, hours and active aircraft by model and month, with subtotals and a fleet total.
+
+    The usable flights of registered aircraft count. ``grain`` (model_month, model, month or fleet)
+    tells a subtotal from an unknown model. Each row has its ``model`` and ``month_start``,
+    ``flight_count``, ``hours``, exact ``active_aircraft`` and ``hours_per_aircraft``.
+    """
     return utilization.utilization_rollup(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def highest_time_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's ten aircraft with the most hours, the first candidates for an overhaul."""
+    """Each model's ten aircraft with the most hours, the first candidates for an overhaul.
+
+    ``total_hours`` are the starting hours, which must be known, plus all plausible durations. Returns
+    them with ``model``, ``place`` from 1 and ``aircraft_id``; on a tie the lesser id goes first.
+    """
     return utilization.highest_time(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def peak_rolling_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's busiest 28 days, to check its use against a rolling limit."""
+    """Each aircraft's busiest 28 days, to check its use against a rolling limit.
+
+    Returns every ``aircraft_id`` with usable flights, registered or not, with the ``period_end`` (the
+    earliest on a tie), the ``peak_hours`` and the ``flight_count`` of those days.
+    """
     return utilization.peak_periods(read_table(spark, data_dir, "flights"))
 
 
 def ground_spells(
     spark: SparkSession, data_dir: str, first_day: date = YEAR_START, last_day: date = YEAR_END
 ) -> DataFrame:
-    """Every stretch of two weeks or more in which an aircraft did not fly."""
+    """Every stretch of two weeks or more in which a registered aircraft did not fly.
+
+    Spells are cut at both ends of the period, so an aircraft that never flew has one that fills it.
+    Returns ``aircraft_id``, the spell's ``first_day``, ``last_day`` and ``idle_days``, and whether it
+    is ``ongoing`` when the period ends.
+    """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
     return utilization.idle_spells(aircraft, flights, first_day, last_day)

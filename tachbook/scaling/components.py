@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tachbook.operators.skew import skew_join
+from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
 

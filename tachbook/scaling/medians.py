@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tachbook.operators.skew import find_hot_keys
+from tachbook.scaling.skew import find_hot_keys
 
 _BANDS_PER_DOUBLING = 1024
 
@@ -50,14 +50,9 @@ def with_group_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     hot = find_hot_keys(rows, [key])
     group = Window.partitionBy(key)
-    ordered = group.orderBy(value)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_middle = F.col("place") == F.shiftright(F.col("rows") + 1, 1)
-    ordinary = (
-        rows.where(~hot.is_hot())
-        .withColumns({"place": F.row_number().over(ordered), "rows": F.count("*").over(whole)})
-        .withColumn("median", F.max(F.when(is_middle, F.col(value))).over(group))
-        .drop("place")
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
+    ordinary = rows.where(~hot.is_hot()).withColumns(
+        {"median": median.over(group), "rows": F.count("*").over(group)}
     )
     if not hot:
         return ordinary

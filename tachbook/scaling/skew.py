@@ -11,21 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tachbook.scaling.sizes import fits_one_task, shuffle_width, will_be_broadcast
+
 HOT_KEY_ROWS_SETTING = "spark.tachbook.skew.hotKeyRows"
-SMALL_INPUT_BYTES_SETTING = "spark.tachbook.skew.smallInputBytes"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_SMALL_INPUT_BYTES = 32 * 1024**2
 
 # A key outside the 10,000 largest holds at most 0.01% of the rows and is shuffled as usual.
 MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# Parsing stored text takes about this many times longer than reading it.
-_PARSE_COST = 32
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of shuffle partitions that the session asks for."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -48,7 +41,11 @@ class HotKeys:
         Hot rows go by their input partition, which also parts exact copies and is the same when a
         task is retried.
         """
-        return F.when(self.is_hot(), F.spark_partition_id() % self.ways).otherwise(0)
+        return self.salt_by(F.spark_partition_id())
+
+    def salt_by(self, number: Column) -> Column:
+        """A salt that keeps a hot key's rows together where they have the same ``number``."""
+        return F.when(self.is_hot(), F.pmod(number, F.lit(self.ways))).otherwise(0)
 
     def every_salt(self) -> Column:
         """Generator: each salt that a row with this key can have."""
@@ -56,8 +53,8 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Sample the key columns, unless the whole input is small enough for one task."""
-    if _estimated_bytes(rows) < _small_input_bytes(rows):
+    """Sample the key columns in a job of its own, unless all of ``rows`` would fit one task."""
+    if fits_one_task(rows):
         return HotKeys(columns, (), shuffle_width(rows))
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -82,7 +79,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies made of the lookup")
-    hot = None if _will_be_broadcast(lookup) else find_hot_keys(rows, on)
+    hot = None if will_be_broadcast(lookup) else find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
     salted = rows.withColumn("_salt", hot.salt())
@@ -90,48 +87,21 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is on another row too, found in one shuffle.
+def drop_small_groups(rows: DataFrame, keys: Sequence[str], size: Column, at_most: float) -> DataFrame:
+    """Leave out, in one shuffle, the groups whose aggregate ``size`` is ``at_most`` or less.
 
-    Repeats are rare, so this leaves little for the steps that follow. The rows of hot keys are all
-    kept unexamined, so a key that is on one row only may be among the result.
+    A first sieve for reports on rare groups, which leaves little for their later shuffles. Hot
+    groups pass unexamined, so the caller still has to apply its own condition.
     """
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows, keys)
     return (
         rows.withColumn("_salt", hot.salt())
-        .withColumn("_copies", F.count("*").over(Window.partitionBy(key, "_salt")))
-        .where((F.col("_copies") > 1) | hot.is_hot())
+        .withColumn("_size", size.over(Window.partitionBy(*keys, "_salt")))
+        .where((F.col("_size") > at_most) | hot.is_hot())
         .select(*rows.columns)
     )
 
 
-def is_worth_spreading(text: DataFrame) -> bool:
-    """Whether stored text should be dealt out over the cores before it is parsed.
-
-    A small table, like the few files of a micro-batch, has too few splits to occupy them and costs
-    little to shuffle. In a large one no single split, and so no single row, can hold up the rest.
-    """
-    if text.isStreaming:
-        return True
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    lowest, highest = _small_input_bytes(text) / _PARSE_COST, cores * DEFAULT_SMALL_INPUT_BYTES
-    return lowest <= _estimated_bytes(text) <= highest
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` out over all cores by ``keys``."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def _small_input_bytes(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-
-
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(lookup) <= threshold
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which PySpark has no accessor for."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is on another row too, and perhaps a few others."""
+    return drop_small_groups(rows, [key], F.count("*"), at_most=1)

@@ -24,6 +24,14 @@ FLIGHTS = (
     .add("flight_duration_hours", DoubleType())
 )
 
+# A merged log remembers where each uploaded row came from; these are null for its original rows.
+MERGED_LOG = (
+    StructType(list(FLIGHTS))
+    .add("source_file", StringType())
+    .add("uploaded_at", TimestampNTZType())
+    .add("line_no", LongType())
+)
+
 STATUS = (
     StructType()
     .add("aircraft_id", StringType(), nullable=False)

@@ -1,4 +1,7 @@
-"""A session with the settings that the jobs are tuned for."""
+"""Session settings that the jobs are tuned for. No result depends on them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +20,16 @@ DEFAULTS = {
 def build_session(name: str = "tachbook", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and shuffle width are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, except those that the session sets itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

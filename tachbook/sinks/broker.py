@@ -81,7 +81,8 @@ class SpoolClient:
     """
 
     def __init__(self, folder_uri: str):
-        self._location = fs.FileSystem.from_uri(folder_uri)
+        # Arrow has its own name for the scheme that Hadoop calls s3a.
+        self._location = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
         self._file = _SpoolFile(*self._location)
 
     def publish(self, payload: bytes) -> Acknowledgement:

@@ -31,7 +31,8 @@ class MessageSink:
         self._replayed.append(self._stored_columns(notifications))
 
     def stream_writer(self, notifications: DataFrame) -> DataStreamWriter:
-        return self._stored_columns(notifications).writeStream.format("parquet").option("path", self.live_path)
+        writer = self._stored_columns(notifications).writeStream
+        return writer.format("parquet").option("path", self.live_path)
 
     def read(self) -> DataFrame:
         """The messages stored so far; later ones do not change the returned frame."""

@@ -2,29 +2,38 @@
 
 Spark's overwrite mode clears the target before it writes, so a failure loses the table. Here each
 write is an ordinary Parquet write to a new folder, and counts only once an empty flag of the same
-name exists in ``_commits``::
+name exists under ``_commits``::
 
     <table>/commit=0000000000_full_-1_<token>/part-*.parquet
-    <table>/_commits/0000000000_full_-1_<token>
+    <table>/_commits/0000000/0000000000_full_-1_<token>
 
 That needs no atomic rename, so it also holds on object stores. Nothing is deleted: ``superseded``
 names the folders that a retention job may clear. A table has one writer at a time.
 """
 
+import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tachbook import storage
-from tachbook.operators.skew import skew_join
+from tachbook.scaling.skew import skew_join
+from tachbook.session import default_settings
 
 NO_BATCH = -1
+DEFAULT_MAX_CHANGES = 32
+
 _FULL, _PART = "full", "part"
+# Flags lie in folders of this many, so a stream that has run for years lists only the newest.
+_FLAGS_PER_FOLDER = 250
+# With a file open per date, a task need not sort its rows before it writes them.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 class Commit(NamedTuple):
@@ -39,6 +48,10 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.sequence:010d}_{self.kind}_{self.batch}_{self.token}"
 
+    @property
+    def flag(self) -> str:
+        return f"{self.sequence // _FLAGS_PER_FOLDER:07d}/{self.name}"
+
     @classmethod
     def parse(cls, name: str) -> "Commit":
         sequence, kind, batch, token = name.split("_")
@@ -49,20 +62,26 @@ class StoredTable:
     """A table that is replaced whole or appended to.
 
     A write may carry the number of the batch it belongs to, and is skipped if the table already
-    holds that batch or a later one.
+    holds that batch or a later one. With ``max_changes``, a table that has grown to more folders
+    than that is rewritten into one, which suits tables that are read as often as they are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, max_changes: int | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.max_changes = max_changes
 
     def replace(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
         self._store(rows, _FULL, batch)
 
     def append(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
         self._store(rows, _PART, batch)
+        if self.max_changes and len(self._current()) > self.max_changes:
+            self.replace(self._folded())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
@@ -70,33 +89,49 @@ class StoredTable:
 
     def read_batches(self, batches: Collection[int]) -> DataFrame:
         """The rows that were written under the given batch numbers."""
-        wanted = [commit for commit in self._commits() if commit.batch in batches]
+        wanted = [commit for commit in self._history() if commit.batch in batches]
         return self._scan(self.schema, map(self._folder, wanted))
 
     def read_last_write(self) -> DataFrame:
-        return self._scan(self.schema, map(self._folder, self._commits()[-1:]))
+        return self._scan(self.schema, map(self._folder, islice(self._history(), 1)))
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return any(self._history())
 
     def batches(self) -> set[int]:
-        return {commit.batch for commit in self._commits()} - {NO_BATCH}
+        return {commit.batch for commit in self._history()} - {NO_BATCH}
 
     def last_batch(self) -> int:
-        return max(self.batches(), default=NO_BATCH)
+        return next((commit.batch for commit in self._history() if commit.batch != NO_BATCH), NO_BATCH)
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[_last_full(commits) :]]
+        """The Parquet folders that make up the table now, oldest first."""
+        return [self._folder(commit) for commit in self._current()]
 
     def superseded(self) -> list[str]:
-        """The folders of writes that a later replacement has made obsolete."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: _last_full(commits)]]
-
-    def _commits(self) -> list[Commit]:
-        return sorted(map(Commit.parse, storage.child_names(self.spark, f"{self.path}/_commits")))
+        """The folders of finished writes that later ones have made obsolete, oldest first."""
+        written = [self._folder(commit) for commit in sorted(self._history())]
+        in_use = {used for folder in self.folders() for used in (folder, posixpath.dirname(folder))}
+        return [folder for folder in written if folder not in in_use]
+
+    def _history(self) -> Iterator[Commit]:
+        """The finished writes, newest first."""
+        flags = f"{self.path}/_commits"
+        for folder in sorted(storage.child_names(self.spark, flags), reverse=True):
+            names = storage.child_names(self.spark, f"{flags}/{folder}")
+            yield from sorted(map(Commit.parse, names), reverse=True)
+
+    def _current(self) -> list[Commit]:
+        """The last whole copy and the changes since, oldest first."""
+        commits = []
+        for commit in self._history():
+            commits.append(commit)
+            if commit.kind == _FULL:
+                break
+        return commits[::-1]
+
+    def _folded(self) -> DataFrame:
+        return self.read()
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
@@ -110,14 +145,14 @@ class StoredTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def _store(self, rows: DataFrame, kind: str, batch: int, placeholders: Iterable[str] = ()) -> None:
-        earlier = self._commits()
-        if batch != NO_BATCH and any(commit.batch >= batch for commit in earlier):
+        if batch != NO_BATCH and self.last_batch() >= batch:
             return
-        commit = Commit(earlier[-1].sequence + 1 if earlier else 0, kind, batch, uuid.uuid4().hex)
+        newest = next(self._history(), None)
+        commit = Commit(newest.sequence + 1 if newest else 0, kind, batch, uuid.uuid4().hex)
         self._write(rows, commit)
         for name in placeholders:
             storage.touch(self.spark, f"{self._folder(commit)}/{name}")
-        storage.touch(self.spark, f"{self.path}/_commits/{commit.name}")
+        storage.touch(self.spark, f"{self.path}/_commits/{commit.flag}")
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         rows.select(*self.schema.names).write.parquet(self._folder(commit))
@@ -147,14 +182,15 @@ class PartitionedTable(StoredTable):
         return list(newest.values())
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        rows.select(*self.schema.names).write.partitionBy(self.by).parquet(self._folder(commit))
+        with default_settings(rows.sparkSession, _WRITE_WITHOUT_SORTING):
+            rows.select(*self.schema.names).write.partitionBy(self.by).parquet(self._folder(commit))
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where a write costs only as much as the rows it changes.
 
     Readers take the latest change of each key. With ``version``, the greatest value of that column
-    wins whenever it arrives. After ``max_changes`` writes the changes are folded into a full copy.
+    wins whenever it arrives.
     """
 
     def __init__(
@@ -164,29 +200,30 @@ class KeyedTable(StoredTable):
         schema: StructType | str,
         keys: Sequence[str],
         version: str | None = None,
-        max_changes: int = 32,
+        max_changes: int = DEFAULT_MAX_CHANGES,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_changes)
         self.keys = list(keys)
         self.version = version
-        self.max_changes = max_changes
 
     def merge(self, changes: DataFrame, batch: int = NO_BATCH) -> None:
         """Insert or update one row per key; delete the key if its ``removed`` column is true."""
         self.append(changes, batch)
-        if len(self.folders()) > self.max_changes:
-            latest = self._latest()
-            # A removed version must be remembered, or an older one could take its place.
-            self.replace(latest if self.version else latest.where(~F.col("removed")))
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``within`` on its (key) columns."""
-        return self._latest(within).where(~F.col("removed")).select(*self.schema.names)
+    def read(self, within: DataFrame | None = None, lasting: Column | None = None) -> DataFrame:
+        """The current rows, or only those that match ``within`` on its (key) columns.
+
+        ``lasting`` is a further condition, which goes into the scan. It must be one that no change
+        to a row, its removal included, turns from true to false.
+        """
+        return self._latest(within, lasting).where(~F.col("removed")).select(*self.schema.names)
 
-    def _latest(self, within: DataFrame | None = None) -> DataFrame:
+    def _latest(self, within: DataFrame | None = None, lasting: Column | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add("removed", "boolean").add("sequence", "long")
         folders = self.folders()
         rows = self._scan(stored, folders)
+        if lasting is not None:
+            rows = rows.where(lasting)
         if within is not None:
             rows = skew_join(rows, within, within.columns, "left_semi")
         if len(folders) <= 1:
@@ -196,11 +233,11 @@ class KeyedTable(StoredTable):
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, order).alias("latest"))
         return latest.select(*self.keys, "latest.*")
 
+    def _folded(self) -> DataFrame:
+        # A removed version must be remembered, or an older one could take its place.
+        return self._latest() if self.version else self.read()
+
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False).alias("removed")
         sequence = F.lit(commit.sequence).cast("bigint").alias("sequence")
         rows.select(*self.schema.names, removed, sequence).write.parquet(self._folder(commit))
-
-
-def _last_full(commits: list[Commit]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)

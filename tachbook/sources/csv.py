@@ -15,12 +15,15 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.text import field_value, split_fields, to_number
-from tachbook.operators.skew import is_worth_spreading, spread
+from tachbook.scaling.sizes import is_worth_spreading, spread
 from tachbook.sources.tables import file_stream
 
 LINES_PER_BLOCK = 5000
 
-_DIALECT = {"header": True, "escape": '"'}
+# The parser's default buffer of a million characters is allocated anew for every small file.
+_DIALECT = {"header": True, "escape": '"', "inputBufferSize": 16384}
+# An upload under this size is one block, whatever its number of lines.
+_SMALL_UPLOAD_BYTES = 256 * 1024
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -45,23 +48,18 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     could hold up the others, blocks of lines are first dealt out over all cores.
     """
     others = [name for name in uploads.columns if name != "content"]
-    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    blocks = uploads.select(*others, F.lit(1).alias("first_line"), lines.alias("lines"))
+    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
     if is_worth_spreading(uploads):
-        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-        blocks = (
-            uploads.select(*others, evaluated_once(lines).alias("lines"))
-            .withColumn("first_line", F.explode(starts))
-            .withColumn("lines", F.slice("lines", "first_line", LINES_PER_BLOCK))
-            .transform(spread, "file_name", "first_line")
-        )
-    line_no = (F.col("first_line") + F.col("position")).cast("bigint")
-    return blocks.select(*others, "first_line", F.posexplode_outer("lines").alias("position", "line")).select(
-        *others,
-        line_no.alias("line_no"),
-        "line",
-        ((line_no > 1) & (F.ltrim("line") != "")).alias("is_record"),
-    )
+        is_small = F.octet_length("content") < _SMALL_UPLOAD_BYTES
+        pieces = F.when(is_small, F.array(text)).otherwise(_blocks(text))
+        blocks = uploads.select(*others, F.posexplode_outer(pieces).alias("block", "text"))
+        blocks = spread(blocks, "file_name", "block")
+    else:
+        blocks = uploads.select(*others, F.lit(0).alias("block"), text.alias("text"))
+    lines = blocks.select(*others, "block", F.posexplode_outer(F.split("text", "\n")).alias("at", "line"))
+    line_no = F.col("block").cast("bigint") * LINES_PER_BLOCK + F.col("at") + 1
+    is_record = (line_no > 1) & (F.ltrim("line") != "")
+    return lines.select(*others, line_no.alias("line_no"), "line", is_record.alias("is_record"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -80,6 +78,12 @@ def upload_records(uploads: DataFrame, schema: StructType) -> DataFrame:
     return records.select("file_name", "uploaded_at", "line_no", *schema.names)
 
 
+def _blocks(text: Column) -> Column:
+    """``text`` in pieces of ``LINES_PER_BLOCK`` lines, each without the end of its last line."""
+    block = rf"([^\n]*+(?:\n(?!\z)[^\n]*+){{0,{LINES_PER_BLOCK - 1}}}+)\n"
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(block), 1)
+
+
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 

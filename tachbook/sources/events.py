@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.text import to_whole_number
 from tachbook.functions.times import from_epoch_millis, rfc3339_to_utc
-from tachbook.operators.skew import is_worth_spreading, spread
+from tachbook.scaling.sizes import is_worth_spreading, spread
 from tachbook.schemas import DELIVERIES
 from tachbook.sources.tables import file_stream, read_table, stream_table
 

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tachbook import storage
-from tachbook.operators.notifications import Route
 
 _LISTING = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 
@@ -18,23 +17,22 @@ class FolderWatch:
     Only names, sizes and times are listed, as Spark itself does for every table that it reads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folders: Sequence[str], route: Route):
+    def __init__(self, spark: SparkSession, root: str, folders: Sequence[str]):
         self._spark = spark
         self._root = root
         self._folders = folders
-        self._route = route
         self._seen = self._look()
 
-    def raise_events(self, inbox: str) -> None:
+    def raise_events(self, inbox: str, event_type: str, bucket: str) -> None:
         """Add a JSON line to ``inbox`` for each file created or rewritten since the last look."""
         present = self._look()
         written = pa.Table.from_pylist([file._asdict() for file in present - self._seen], _LISTING)
         event = F.struct(
             F.uuid().alias("id"),
-            F.lit(self._route.event_type).alias("type"),
+            F.lit(event_type).alias("type"),
             F.timestamp_millis("modified_ms").alias("time"),
             F.struct(
-                F.lit(self._route.bucket).alias("bucket"),
+                F.lit(bucket).alias("bucket"),
                 "name",
                 F.col("modified_ms").cast("string").alias("generation"),
                 F.col("size_bytes").cast("string").alias("size"),

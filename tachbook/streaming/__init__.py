@@ -1,6 +1,10 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function takes a streaming frame and an output folder, and resumes if that folder
-was used before. No job has a watermark: a row counts however late it is, and neither the order of
-arrival, the batch boundaries nor a restart changes the result.
+was used before. The functions of ``(spark, data_dir)`` feed one from a stored table, wait for it and
+return its table. All of them end once the backlog is done, or keep polling if given ``every``, such
+as ``"10 seconds"``.
+
+No job has a watermark: a row counts however late it is, and neither the order of arrival, the batch
+boundaries nor a restart changes the result. For the terms used, see ``tachbook.plans``.
 """

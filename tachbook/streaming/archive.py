@@ -3,40 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachbook import outputs
 from tachbook.sources.events import decode_deliveries, read_deliveries
 from tachbook.streaming.runner import StreamJob, launch
-from tachbook.workspace import run_folder
 
 
-def start_archive(deliveries: DataFrame, out_dir: str, every: str | None = None) -> StreamJob:
-    """Append every readable delivery, decoded, to a Parquet folder divided by ``received_on``.
+def start_archive(deliveries: DataFrame, out_dir: str | None, every: str | None = None) -> StreamJob:
+    """Append every readable delivery, decoded, to ``event_archive``. There is no state."""
+    archive = outputs.EVENT_ARCHIVE.at(deliveries.sparkSession, out_dir)
+    events = decode_deliveries(deliveries).where("readable")
+    writer = archive.stream_writer(events.withColumn("received_on", F.col("received_at").cast("date")))
+    return StreamJob(launch(archive.spark, writer, archive.path, every), archive.read)
 
-    Spark's file sink keeps its own log of finished batches, so a restart repeats nothing.
-    """
-    spark = deliveries.sparkSession
-    events = (
-        decode_deliveries(deliveries)
-        .where("readable")
-        .select(
-            "delivery_id",
-            F.col("received_at").cast("date").alias("received_on"),
-            "id",
-            "type",
-            "event_time",
-            "bucket",
-            "object_name",
-            "generation",
-            "size_bytes",
-        )
-    )
-    writer = events.writeStream.format("parquet").partitionBy("received_on").option("path", out_dir)
-    return StreamJob(
-        launch(spark, writer, out_dir, every),
-        lambda: spark.read.schema(events.schema).parquet(out_dir).select(*events.columns),
-    )
 
+def event_archive_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Decode raw deliveries into a typed archive, so that replays and audits need not parse JSON.
 
-def event_archive_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode the deliveries into the archive and return it."""
-    deliveries = read_deliveries(spark, data_dir, streaming=True)
-    return start_archive(deliveries, out_dir or run_folder(spark, "event-archive")).result()
+    Every body that is one whole JSON object is kept, redeliveries too; a field that is absent or
+    unreadable is null. Returns ``event_archive``: ``delivery_id``, ``received_on``, ``id``, ``type``,
+    ``event_time`` in UTC, ``bucket``, ``object_name``, ``generation`` and ``size_bytes``.
+    """
+    return start_archive(read_deliveries(spark, data_dir, streaming=True), out_dir, every).result()

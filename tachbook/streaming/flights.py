@@ -2,38 +2,30 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tachbook.functions.hours import add_hours, is_plausible, or_zero, rounded
+from tachbook import outputs
+from tachbook.functions.hours import add_hours, is_plausible, rounded
 from tachbook.operators.fleet import register
-from tachbook.operators.skew import shuffle_width, skew_join
 from tachbook.operators.status import sum_recent_hours
+from tachbook.scaling.sizes import shuffle_width
+from tachbook.scaling.skew import skew_join
 from tachbook.schemas import FLIGHTS
-from tachbook.sinks.tables import KeyedTable, StoredTable
 from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table, stream_table
 from tachbook.streaming.runner import StreamJob, first_seen, maintain
-from tachbook.workspace import cached, materialize, run_folder
+from tachbook.workspace import cached, materialize
 
-KEYLESS_RECORDS = StructType(list(FLIGHTS)).add("file_name", "string").add("copies", "long")
-
-_RUNNING_STATUS = """
-    aircraft_id string, snapshot_row string, model string,
-    flights_seen bigint, updated_total_flight_hours double
-"""
-_MILESTONES = "aircraft_id string, milestone_hours bigint, model string"
 _MILESTONES_PER_ROW = 100_000
 
 
-def start_flight_ingest(records: DataFrame, out_dir: str, every: str | None = None) -> StreamJob:
-    """Append the records not seen before to ``<out_dir>/log``, so that resent files add no hours.
+def start_flight_ingest(records: DataFrame, out_dir: str | None, every: str | None = None) -> StreamJob:
+    """Append the records not seen before to ``ingested_flights``.
 
     ``records`` comes from ``stream_csv`` or ``upload_records``. Those without a flight id or an
-    aircraft id go to ``<out_dir>/quarantine``, with their file and their number of copies in it.
+    aircraft id go to ``keyless_records``, with their file and their number of copies in it.
     """
     spark = records.sparkSession
-    log = StoredTable(spark, f"{out_dir}/log", FLIGHTS)
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", KEYLESS_RECORDS)
+    log, quarantine = outputs.INGESTED_FLIGHTS.at(spark, out_dir), outputs.KEYLESS_RECORDS.at(spark, out_dir)
     keyless = F.col("flight_id").isNull() | F.col("aircraft_id").isNull()
 
     def store(new: DataFrame, batch: int) -> None:
@@ -46,14 +38,13 @@ def start_flight_ingest(records: DataFrame, out_dir: str, every: str | None = No
 
 
 def start_running_status(
-    aircraft: DataFrame, flights: DataFrame, out_dir: str, every: str | None = None
+    aircraft: DataFrame, flights: DataFrame, out_dir: str | None, every: str | None = None
 ) -> StreamJob:
-    """Keep a stored status current. The snapshot is read at the first start only.
+    """Keep ``running_status`` current. The snapshot is read at the first start only.
 
     The table is the state: a batch is summed per aircraft and rewrites just the rows it touches.
     """
-    spark = aircraft.sparkSession
-    status = KeyedTable(spark, out_dir, _RUNNING_STATUS, keys=["aircraft_id", "snapshot_row"])
+    status = outputs.RUNNING_STATUS.at(aircraft.sparkSession, out_dir)
     total = F.col("updated_total_flight_hours")
     if not status.exists():
         status.replace(
@@ -85,38 +76,37 @@ def start_running_status(
 def start_milestone_alerts(
     aircraft: DataFrame,
     flights: DataFrame,
-    out_dir: str,
+    out_dir: str | None,
     step_hours: int = 1000,
     every: str | None = None,
 ) -> StreamJob:
-    """Append an alert when a registered aircraft's total reaches another multiple of ``step_hours``.
+    """Append to ``milestone_alerts`` when an aircraft's total reaches another multiple of ``step_hours``.
 
-    Only plausible durations count. The state is one running sum per aircraft id.
+    The state is ``milestone_totals``, which starts from the snapshot at the first start. A batch's
+    alerts follow from each total before and after it, so earlier alerts are never read.
     """
     spark = aircraft.sparkSession
-    alerts = StoredTable(spark, out_dir, _MILESTONES)
+    alerts, totals = outputs.MILESTONE_ALERTS.at(spark, out_dir), outputs.MILESTONE_TOTALS.at(spark, out_dir)
+    if not totals.exists():
+        known = register(aircraft).dropna(subset="initial_hours")
+        totals.replace(known.withColumnRenamed("initial_hours", "total_hours"))
+    before = F.col("total_hours")
+    after = before + F.col("recent_flight_hours")
 
     def steps_in(hours: Column) -> Column:
         return (rounded(F.greatest(hours, F.lit(0.0))) / step_hours).try_cast("bigint")
 
-    def alert(changed: DataFrame, batch: int) -> None:
-        announced = alerts.read().groupBy("aircraft_id").agg(F.max("milestone_hours").alias("announced"))
-        initial = F.col("initial_hours")
-        reached = (
-            materialize(changed, "totals")
-            .join(register(aircraft).where(initial.isNotNull()), "aircraft_id")
-            .join(announced, "aircraft_id", "left")
-            .select(
-                "aircraft_id",
-                "model",
-                (steps_in(F.greatest(initial, or_zero(F.col("announced")))) + 1).alias("first"),
-                steps_in(initial + F.col("recent_flight_hours")).alias("last"),
-            )
-        )
-        alerts.append(_each_step(reached).withColumn("milestone_hours", F.col("step") * step_hours), batch)
+    def alert(new_flights: DataFrame, batch: int) -> None:
+        flown = materialize(sum_recent_hours(new_flights), "flown")
+        with cached(totals.read(flown.select("aircraft_id")).join(flown, "aircraft_id")) as touched:
+            passed = _each_step(touched.withColumns({"first": steps_in(before) + 1, "last": steps_in(after)}))
+            alerts.append(passed.withColumn("milestone_hours", F.col("step") * step_hours), batch)
+            totals.merge(touched.withColumn("total_hours", after), batch)
 
-    counted = F.col("aircraft_id").isNotNull() & is_plausible(F.col("flight_duration_hours"))
-    return maintain(sum_recent_hours(flights.where(counted)), alerts, alert, every)
+    counted = flights.select("aircraft_id", "flight_duration_hours").where(
+        F.col("aircraft_id").isNotNull() & is_plausible(F.col("flight_duration_hours"))
+    )
+    return StreamJob(maintain(counted, totals, alert, every).query, alerts.read)
 
 
 def _each_step(ranges: DataFrame) -> DataFrame:
@@ -131,19 +121,38 @@ def _each_step(ranges: DataFrame) -> DataFrame:
     )
 
 
-def flight_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take in the uploaded flight files, each distinct record once, and return the log."""
+def flight_ingest_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Take in flight files as they arrive, each distinct record once, so that resent files add no hours.
+
+    Records are the same if all four values are, however far apart they arrive; a flight sent with
+    other values is kept in each version. Records that lack an id go to ``keyless_records``. Returns
+    ``ingested_flights``, which has the four flight columns.
+    """
     records = upload_records(stream_table(spark, data_dir, "flight_files"), FLIGHTS)
-    return start_flight_ingest(records, out_dir or run_folder(spark, "flight-ingest")).result()
+    return start_flight_ingest(records, out_dir, every).result()
+
 
+def running_status_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep every aircraft's total current as flights come in, without waiting for the batch job.
 
-def running_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the flight log into a stored status and return that status."""
+    Hours are credited as in ``updated_aircraft_status``. Returns ``running_status``: each snapshot row
+    that has an ``aircraft_id``, with ``model``, ``flights_seen`` and ``updated_total_flight_hours``.
+    """
     aircraft, flights = read_table(spark, data_dir, "aircraft"), stream_table(spark, data_dir, "flights")
-    return start_running_status(aircraft, flights, out_dir or run_folder(spark, "status")).result()
+    return start_running_status(aircraft, flights, out_dir, every).result()
 
 
-def hours_milestone_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the flight log and return an alert for every thousand hours that an aircraft reached."""
+def hours_milestone_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Raise one alert each time a registered aircraft's total reaches another thousand hours.
+
+    The total is the starting hours, which must be known, plus the plausible durations so far. Returns
+    ``milestone_alerts``: ``aircraft_id``, ``milestone_hours`` and ``model``.
+    """
     aircraft, flights = read_table(spark, data_dir, "aircraft"), stream_table(spark, data_dir, "flights")
-    return start_milestone_alerts(aircraft, flights, out_dir or run_folder(spark, "milestones")).result()
+    return start_milestone_alerts(aircraft, flights, out_dir, every=every).result()

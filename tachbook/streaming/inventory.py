@@ -3,57 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachbook import outputs
 from tachbook.functions.objects import disposition
 from tachbook.functions.times import hour_start
 from tachbook.operators.notifications import FLEET_ROUTE, Route, named
-from tachbook.operators.runs import object_versions
-from tachbook.sinks.tables import KeyedTable
+from tachbook.operators.versions import object_versions
 from tachbook.sources.events import stream_events
 from tachbook.streaming.runner import StreamJob, maintain
-from tachbook.workspace import run_folder
 
 
 def start_hourly_counts(
-    events: DataFrame, out_dir: str, route: Route = FLEET_ROUTE, every: str | None = None
+    events: DataFrame, out_dir: str | None, route: Route = FLEET_ROUTE, every: str | None = None
 ) -> StreamJob:
-    """Keep the events and bytes per hour and disposition. A late event corrects its own hour."""
+    """Keep ``hourly_counts``. The state is one row per hour and disposition."""
+    table = outputs.HOURLY_COUNTS.at(events.sparkSession, out_dir)
     outcome = F.when(route.matches(), disposition(F.col("object_name"))).otherwise("not_routed")
     counts = (
         events.where(F.col("event_time").isNotNull())
         .groupBy(hour_start(F.col("event_time")).alias("hour_start"), outcome.alias("disposition"))
         .agg(F.count("*").alias("event_count"), F.sum(F.zeroifnull("size_bytes")).alias("size_bytes"))
     )
-    table = KeyedTable(events.sparkSession, out_dir, counts.schema, ["hour_start", "disposition"])
     return maintain(counts, table, table.merge, every)
 
 
-def start_inventory(events: DataFrame, out_dir: str, every: str | None = None) -> StreamJob:
-    """Keep a table of the objects whose newest version has been neither deleted nor archived.
+def start_inventory(events: DataFrame, out_dir: str | None, every: str | None = None) -> StreamJob:
+    """Keep ``live_objects``.
 
     The state is kept per version, so a removal that comes before its creation is remembered and an
     object that is rewritten all the time is spread over many tasks.
     """
+    inventory = outputs.LIVE_OBJECTS.at(events.sparkSession, out_dir)
     versions = object_versions(named(events), "deleted", "archived").where("created").drop("created")
-    keys = ["bucket", "object_name"]
-    schema = versions.drop("removed").schema
-    inventory = KeyedTable(events.sparkSession, out_dir, schema, keys, version="generation")
 
     def record(changed: DataFrame, batch: int) -> None:
         newest = F.max(F.struct("generation", "removed", "size_bytes", "written_at")).alias("newest")
-        inventory.merge(changed.groupBy(*keys).agg(newest).select(*keys, "newest.*"), batch)
+        per_object = changed.groupBy(*inventory.keys).agg(newest)
+        inventory.merge(per_object.select(*inventory.keys, "newest.*"), batch)
 
     return maintain(versions, inventory, record, every)
 
 
 def hourly_disposition_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
 ) -> DataFrame:
-    """Stream the storage events and return, per hour, what the notifier made of them."""
-    out_dir = out_dir or run_folder(spark, "hourly-counts")
-    return start_hourly_counts(stream_events(spark, data_dir), out_dir).result()
+    """Count storage events per hour by what the notifier makes of them, to watch it live.
+
+    Repeats count, events without a time do not, and a late event corrects its own hour. Returns
+    ``hourly_counts``: ``hour_start``, the ``disposition`` (not_routed, missing_name, notify or
+    ignored), ``event_count`` and ``size_bytes``.
+    """
+    return start_hourly_counts(stream_events(spark, data_dir), out_dir, route, every).result()
 
 
-def live_objects_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the storage events and return the objects that exist at their end."""
-    out_dir = out_dir or run_folder(spark, "inventory")
-    return start_inventory(stream_events(spark, data_dir), out_dir).result()
+def live_objects_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep an inventory of the objects that exist now, from their events and without listing a bucket.
+
+    An object exists while its newest version has been neither deleted nor archived; an older version
+    never comes back. Returns ``live_objects``: ``bucket``, ``object_name``, ``generation``,
+    ``size_bytes`` and ``written_at``.
+    """
+    return start_inventory(stream_events(spark, data_dir), out_dir, every).result()

@@ -6,19 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachbook import storage
+from tachbook import outputs, storage
 from tachbook.functions.objects import COMPLETION_MESSAGE, completion_message
 from tachbook.operators.notifications import FLEET_ROUTE, Route, delivered_notifications
 from tachbook.sinks.broker import ACK_TIMEOUT_SECONDS, BrokerClient, SpoolClient, send_messages
 from tachbook.sinks.messages import MessageSink, in_hex
-from tachbook.sinks.tables import NO_BATCH, StoredTable
+from tachbook.sinks.tables import NO_BATCH
 from tachbook.sources.tables import stream_table
 from tachbook.streaming.runner import StreamJob, first_seen, launch, maintain
 from tachbook.workspace import run_folder
 
-_ANNOUNCEMENTS = "id string, table_name string, message string"
 _OUTGOING = ("delivery_id", "id", "table_name", "value")
-_ATTEMPTS = "delivery_id bigint, id string, table_name string, value binary, message_id string, error string"
 
 
 def start_notifier(
@@ -36,16 +34,16 @@ def start_notifier(
 
 def start_single_notifier(
     deliveries: DataFrame,
-    sink_dir: str,
+    out_dir: str | None,
     route: Route = FLEET_ROUTE,
     template: str = COMPLETION_MESSAGE,
     every: str | None = None,
 ) -> StreamJob:
-    """Append one message per marker event, however often it is delivered.
+    """Append one message per marker event to ``announcements``, however often it is delivered.
 
     An event without an id cannot be recognised again, so each of its deliveries is announced.
     """
-    sink = StoredTable(deliveries.sparkSession, sink_dir, _ANNOUNCEMENTS)
+    sink = outputs.ANNOUNCEMENTS.at(deliveries.sparkSession, out_dir)
     delivery = F.coalesce(F.col("delivery_id").cast("string"), F.uuid())
     keys = ["id", "table_name", F.when(F.col("id").isNull(), delivery).alias("anonymous_delivery")]
     announcements = first_seen(delivered_notifications(deliveries, route), keys).withColumn(
@@ -63,12 +61,12 @@ def start_broker_notifier(
     timeout: float = ACK_TIMEOUT_SECONDS,
     every: str | None = None,
 ) -> StreamJob:
-    """Send each message to the broker that ``connect`` reaches, and record every attempt.
+    """Send each message to the broker that ``connect`` reaches, and record that in ``broker_attempts``.
 
     A message that is refused or not acknowledged within ``timeout`` seconds holds up no other. It
     is sent again with each later batch and at every restart, until it is acknowledged.
     """
-    attempts = StoredTable(deliveries.sparkSession, out_dir, _ATTEMPTS)
+    attempts = outputs.BROKER_ATTEMPTS.at(deliveries.sparkSession, out_dir)
 
     def unacknowledged() -> DataFrame:
         return attempts.read_last_write().where(F.col("message_id").isNull()).select(*_OUTGOING)
@@ -83,18 +81,36 @@ def start_broker_notifier(
 
 
 def completion_notifier_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
 ) -> DataFrame:
-    """Run the notifier over the deliveries and return the messages in its sink."""
+    """Tell subscribers that a table is ready whenever the event of its marker is delivered.
+
+    A redelivered event notifies again, and a body that cannot be read is passed over. Returns
+    ``messages``: ``delivery_id``, the event's ``id``, ``table_name`` and the payload as ``value_hex``.
+    """
     deliveries = stream_table(spark, data_dir, "event_deliveries")
-    job = start_notifier(deliveries, out_dir or run_folder(spark, "messages"))
+    job = start_notifier(deliveries, outputs.MESSAGES.at(spark, out_dir).path, route, every=every)
     return in_hex(job.result(), "delivery_id", "id", "table_name")
 
 
-def notify_once_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Announce each completion once, also when its event comes again days later."""
+def notify_once_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
+) -> DataFrame:
+    """Announce each completion once, also when its event comes again days later.
+
+    Events are known by their id and table, across restarts. Returns ``announcements``: ``id``,
+    ``table_name`` and ``message``.
+    """
     deliveries = stream_table(spark, data_dir, "event_deliveries")
-    return start_single_notifier(deliveries, out_dir or run_folder(spark, "announcements")).result()
+    return start_single_notifier(deliveries, out_dir, route, every=every).result()
 
 
 def notification_broker_publish(
@@ -102,12 +118,19 @@ def notification_broker_publish(
     data_dir: str,
     out_dir: str | None = None,
     connect: Callable[[], BrokerClient] | None = None,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
 ) -> DataFrame:
-    """Publish completions to a broker, by default a spool folder, and report on each message."""
+    """Hand each completion message to a broker, and again until the broker has acknowledged it.
+
+    ``connect`` makes a ``BrokerClient`` in each task; without it, messages go to ``<out_dir>/spool``.
+    An acknowledgement is awaited for 60 seconds. Returns each message's ``delivery_id``, ``id``,
+    ``table_name`` and ``value_hex``, its ``attempts`` so far and whether it is ``acknowledged``.
+    """
     out_dir = out_dir or run_folder(spark, "broker")
     connect = connect or partial(SpoolClient, storage.qualified(spark, f"{out_dir}/spool"))
     deliveries = stream_table(spark, data_dir, "event_deliveries")
-    attempts = start_broker_notifier(deliveries, f"{out_dir}/attempts", connect).result()
+    attempts = start_broker_notifier(deliveries, out_dir, connect, route, every=every).result()
     return attempts.groupBy("delivery_id", "id", "table_name", F.hex("value").alias("value_hex")).agg(
         F.count("*").alias("attempts"), (F.count("message_id") > 0).alias("acknowledged")
     )

@@ -1,13 +1,13 @@
 """What all streams share: checkpoints, triggers, state on disk and batches applied exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tachbook.session import default_settings
 from tachbook.sinks.tables import StoredTable
 from tachbook.workspace import scratch_space
 
@@ -40,7 +40,7 @@ def launch(
 ) -> StreamingQuery:
     """Start a stream that polls ``every`` so often, or ends after the backlog if that is None."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS):
+    with default_settings(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 
@@ -87,15 +87,3 @@ def first_seen(stream: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,49 +5,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tachbook import outputs
 from tachbook.functions import objects
 from tachbook.functions.times import slot_number
 from tachbook.operators.notifications import FLEET_ROUTE, Route, routed
 from tachbook.operators.runs import is_upload
-from tachbook.operators.skew import skew_join
-from tachbook.sinks.tables import KeyedTable, StoredTable
+from tachbook.scaling.skew import skew_join
 from tachbook.sources.events import stream_events
 from tachbook.streaming.runner import StreamJob, first_seen, maintain
-from tachbook.workspace import materialize, run_folder
+from tachbook.workspace import materialize
 
 _COUNTS = ("event_count", "upload_count", "marker_count")
-_SESSIONS = """
-    table_name string, started_at timestamp_ntz, ended_at timestamp_ntz,
-    event_count bigint, upload_count bigint, marker_count bigint
-"""
 _UPLOAD = ("upload_id", "table_name", "uploaded_at", "deadline")
-_UNANSWERED = """
-    upload_id string, table_name string, uploaded_at timestamp_ntz, deadline timestamp_ntz,
-    overdue boolean
-"""
-_TIMELINE = "table_name string, slot bigint, first timestamp_ntz, last timestamp_ntz, batch int"
 
 
 def start_run_sessions(
     events: DataFrame,
-    out_dir: str,
+    out_dir: str | None,
     gap: timedelta = timedelta(minutes=30),
     route: Route = FLEET_ROUTE,
     every: str | None = None,
 ) -> StreamJob:
-    """Keep each table's sessions: its events, each id once, cut wherever more than ``gap`` passes.
+    """Keep ``run_sessions``: a table's events, each id once, cut wherever more than ``gap`` passes.
 
     Events in one slot of length ``gap`` are always in one session, so a batch shrinks to a span per
     table and slot before anything is sorted. Spark's ``session_window`` would need a watermark and
     would sort all events of a busy table in one task.
     """
-    spark = events.sparkSession
-    sessions = KeyedTable(spark, out_dir, _SESSIONS, keys=["table_name", "started_at"])
+    sessions = outputs.RUN_SESSIONS.at(events.sparkSession, out_dir)
     name, time = F.col("object_name"), F.col("event_time")
-    areas = (objects.UPLOAD_AREA, objects.STAGING_AREA, objects.PROCESSED_AREA)
     activity = (
         routed(events, route)
-        .where(time.isNotNull() & objects.is_in_area(name, *areas))
+        .where(time.isNotNull() & objects.is_in_area(name, *objects.AREAS))
         .select(
             "id",
             time,
@@ -66,7 +55,8 @@ def start_run_sessions(
             F.count_if("is_marker").alias("marker_count"),
         )
         new = materialize(spans.drop("slot"), "spans")
-        stored = sessions.read(new.select("table_name").distinct())
+        in_reach = F.col("ended_at") >= new.agg(F.min("started_at") - F.lit(gap)).scalar()
+        stored = sessions.read(new.select("table_name").distinct(), lasting=in_reach)
         sessions.merge(_session_changes(stored, new, gap), batch)
 
     return maintain(first_seen(activity, activity.columns), sessions, extend, every)
@@ -98,7 +88,7 @@ def _session_changes(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataF
 
 def start_overdue_alerts(
     events: DataFrame,
-    out_dir: str,
+    out_dir: str | None,
     allowed: timedelta = timedelta(hours=6),
     route: Route = FLEET_ROUTE,
     every: str | None = None,
@@ -107,24 +97,24 @@ def start_overdue_alerts(
 
     The clock is the latest event time seen. An alert is raised when it passes the deadline, and
     withdrawn if a timely marker turns up later. Two tables hold all that must be remembered:
-    ``uploads`` has the unanswered uploads, and ``timeline`` the first and last marker of each table
-    per slot of length ``allowed``, plus a row per batch for the times of all other events. Repeated
-    events change neither.
+    ``unanswered_uploads``, and ``marker_timeline`` with the first and last marker of each table per
+    slot of length ``allowed``. Repeated events change no alert.
     """
     spark = events.sparkSession
-    timeline = StoredTable(spark, f"{out_dir}/timeline", _TIMELINE)
-    unanswered = KeyedTable(spark, f"{out_dir}/uploads", _UNANSWERED, keys=_UPLOAD)
+    timeline = outputs.MARKER_TIMELINE.at(spark, out_dir)
+    unanswered = outputs.UNANSWERED_UPLOADS.at(spark, out_dir)
     name, time = F.col("object_name"), F.col("event_time")
     watched = route.matches() & (is_upload() | objects.is_marker(name))
     steps = events.where(time.isNotNull()).select(
         F.when(route.matches() & is_upload(), F.col("id")).alias("upload_id"),
+        F.when(watched, objects.is_marker(name)).alias("is_marker"),
         F.when(watched, objects.path_segment(name, 1)).alias("table_name"),
         F.when(watched, slot_number(time, allowed)).alias("slot"),
         time,
     )
 
     def review(new_steps: DataFrame, batch: int) -> None:
-        summary = new_steps.groupBy("upload_id", "table_name", "slot").agg(
+        summary = new_steps.groupBy("upload_id", "is_marker", "table_name", "slot").agg(
             F.min(time).alias("first"), F.max(time).alias("last")
         )
         new = materialize(summary, "steps")
@@ -136,8 +126,9 @@ def start_overdue_alerts(
 
 
 def _timeline_rows(new: DataFrame) -> DataFrame:
-    keys = (F.when(F.col("upload_id").isNull(), F.col(key)).alias(key) for key in ("table_name", "slot"))
-    return new.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    """A batch's marker slots, and one row without a table that spans all its events."""
+    span = new.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return new.where("is_marker").unionByName(span, allowMissingColumns=True)
 
 
 def _alert_changes(
@@ -145,7 +136,8 @@ def _alert_changes(
 ) -> DataFrame:
     """The uploads that this batch adds, answers or makes overdue."""
     # Nothing can change that lies before both the previous clock and the batch's earliest event.
-    clock, horizon = timeline.agg(
+    batch_spans = timeline.where(F.col("table_name").isNull())
+    clock, horizon = batch_spans.agg(
         F.max("last").cast("string"),
         F.least(
             F.max(F.when(F.col("batch") < batch, F.col("last"))),
@@ -154,7 +146,7 @@ def _alert_changes(
     ).first()
     clock, horizon = (F.lit(time).cast("timestamp_ntz") for time in (clock, horizon))
     uploaded_at, deadline = F.col("uploaded_at"), F.col("deadline")
-    arrived = new.where(F.col("upload_id").isNotNull()).select(
+    arrived = new.where(~F.col("is_marker")).select(
         "upload_id",
         "table_name",
         F.col("first").alias("uploaded_at"),
@@ -184,13 +176,32 @@ def _alert_changes(
     )
 
 
-def run_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the storage events and return each table's bursts of activity."""
-    out_dir = out_dir or run_folder(spark, "sessions")
-    return start_run_sessions(stream_events(spark, data_dir), out_dir).result()
+def run_sessions_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
+) -> DataFrame:
+    """Reconstruct job runs as bursts of storage activity, and show which of them wrote a marker.
+
+    A table's routed events form one session until over 30 minutes pass without any; a late event can
+    unite two. Returns ``run_sessions``: ``table_name``, ``started_at``, ``ended_at``, ``event_count``,
+    ``upload_count`` and ``marker_count``.
+    """
+    return start_run_sessions(stream_events(spark, data_dir), out_dir, route=route, every=every).result()
 
 
-def overdue_upload_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the storage events and return the uploads not followed by a completion in six hours."""
-    out_dir = out_dir or run_folder(spark, "overdue-uploads")
-    return start_overdue_alerts(stream_events(spark, data_dir), out_dir).result()
+def overdue_upload_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
+) -> DataFrame:
+    """Alert on uploads whose table does not complete within six hours, since a failed run is silent.
+
+    Time is told by the newest event, and a timely marker that is delivered late withdraws its alerts.
+    Returns the current ones: ``upload_id``, ``table_name``, ``uploaded_at`` and ``deadline``.
+    """
+    return start_overdue_alerts(stream_events(spark, data_dir), out_dir, route=route, every=every).result()

@@ -137,10 +137,12 @@ def _object_events(rng: random.Random) -> list[tuple]:
             "size": rng.choice([0, 5, 70, None]),
         }
         kind = rng.choice([FINALIZED] * 8 + [DELETED, ARCHIVED, UPDATED, "deleted"])
-        return f"e{number}", kind, time if rng.random() < 0.95 else None, data if rng.random() < 0.97 else None
+        has_time, has_data = rng.random() < 0.95, rng.random() < 0.97
+        return f"e{number}", kind, time if has_time else None, data if has_data else None
 
     def written(name: str, time: datetime) -> tuple:
-        return f"{name}@{time}", FINALIZED, time, {"bucket": "fleet", "name": name, "generation": 1, "size": 0}
+        data = {"bucket": "fleet", "name": name, "generation": 1, "size": 0}
+        return f"{name}@{time}", FINALIZED, time, data
 
     rows = [event(number) for number in range(700)]
     rows += [

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tachbook.jobs import JOBS
-from tachbook.operators.skew import HOT_KEY_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
+from tachbook.scaling.sizes import SMALL_INPUT_BYTES_SETTING
+from tachbook.scaling.skew import HOT_KEY_ROWS_SETTING
 from tachbook.schemas import INPUT_TABLES
 
 # Makes small inputs take the paths meant for large ones: salted keys and no broadcasts.

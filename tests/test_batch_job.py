@@ -29,7 +29,8 @@ def job(tmp_path) -> StatusJob:
     (tmp_path / "aircraft.csv").write_text(SNAPSHOT)
     (tmp_path / "flights.csv").write_text(LOG)
     inputs = (f"{tmp_path}/aircraft.csv", f"{tmp_path}/flights.csv")
-    return StatusJob(*inputs, f"{tmp_path}/the team's bucket", "spark_catalog", f"d{uuid.uuid4().hex}", "status")
+    bucket = f"{tmp_path}/the team's bucket"
+    return StatusJob(*inputs, bucket, "spark_catalog", f"d{uuid.uuid4().hex}", "status")
 
 
 def marker_of(job: StatusJob) -> Path:
@@ -126,7 +127,9 @@ def test_another_catalog_is_handed_the_complete_copy(spark, job):
     assert marker_of(job).exists()
 
 
-@pytest.mark.parametrize("change", [{"table": ""}, {"table": "a/b"}, {"dataset": ".."}, {"staging_root": None}])
+@pytest.mark.parametrize(
+    "change", [{"table": ""}, {"table": "a/b"}, {"dataset": ".."}, {"staging_root": None}]
+)
 def test_unusable_settings_are_refused(spark, job, change):
     with pytest.raises(ValueError):
         run_status_job(spark, replace(job, **change))

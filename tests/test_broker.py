@@ -34,10 +34,8 @@ def test_silent_messages_are_waited_for_together_and_not_in_turn(spark):
     started = time.monotonic()
     outcomes = send_messages(messages.coalesce(1), unreliable_client(), timeout=0.5).distinct().collect()
     assert 0.5 <= time.monotonic() - started < 25
-    assert_rows(
-        outcomes,
-        [(b"silent", None, "TimeoutError()"), (b"refused", None, "ConnectionError('refused')"), (b"fine", "4", None)],
-    )
+    failures = [(b"silent", None, "TimeoutError()"), (b"refused", None, "ConnectionError('refused')")]
+    assert_rows(outcomes, [*failures, (b"fine", "4", None)])
 
 
 def test_only_unacknowledged_messages_are_sent_again_after_a_restart(spark, tmp_path):
@@ -45,14 +43,15 @@ def test_only_unacknowledged_messages_are_sent_again_after_a_restart(spark, tmp_
         data = {"bucket": "fleet", "name": f"processed/{table}/_SUCCESS"}
         return number, START, json.dumps({"id": table, "type": FINALIZED, "data": data})
 
-    add_rows(tmp_path, "event_deliveries", [delivery(*entry) for entry in enumerate(["fine", "silent", "refused"])])
+    tables = ["fine", "silent", "refused"]
+    add_rows(tmp_path, "event_deliveries", [delivery(*entry) for entry in enumerate(tables)])
     deliveries = stream_table(spark, str(tmp_path), "event_deliveries")
-    first = start_broker_notifier(deliveries, f"{tmp_path}/out/attempts", unreliable_client(), timeout=0.1)
+    first = start_broker_notifier(deliveries, f"{tmp_path}/out", unreliable_client(), timeout=0.1)
     assert first.result().where("message_id is null").count() == 2
 
     for _ in range(2):
         report = notification_broker_publish(spark, str(tmp_path), f"{tmp_path}/out")
     expected = [("fine", 1, True), ("silent", 2, True), ("refused", 2, True)]
     assert_rows(report.select("table_name", "attempts", "acknowledged"), expected)
-    spooled = [row.value.decode().split("'")[1] for row in spark.read.parquet(f"{tmp_path}/out/spool").collect()]
-    assert sorted(spooled) == ["refused", "silent"]
+    spooled = spark.read.parquet(f"{tmp_path}/out/spool").collect()
+    assert sorted(row.value.decode().split("'")[1] for row in spooled) == ["refused", "silent"]

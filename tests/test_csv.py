@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tachbook.schemas import AIRCRAFT, FLIGHTS
-from tachbook.sources.csv import LINES_PER_BLOCK, read_csv, upload_records
+from tachbook.sources.csv import LINES_PER_BLOCK, read_csv, upload_lines, upload_records
 from tests import awkward
 from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
@@ -68,6 +68,22 @@ def test_a_bulk_upload_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spa
     assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("read", [from_file, from_upload])
+def test_lines_longer_than_the_parsers_buffer_are_read_whole(spark, tmp_path, read):
+    models = ["m" * length + " " for length in (*range(16_370, 16_390), 300_000)]
+    content = "\n".join(["header", *(f"k,{model}" for model in models), f'k,"{models[-1]},",1'])
+    expected = [*(("k", model, None) for model in models), ("k", f"{models[-1]},", 1.0)]
+    assert_rows(read(spark, tmp_path, content), expected)
+
+
+@pytest.mark.parametrize("count", [2 * LINES_PER_BLOCK, 2 * LINES_PER_BLOCK + 1])
+def test_blank_lines_at_the_edges_of_blocks_keep_their_numbers(spark, count):
+    lines = ["" if number % LINES_PER_BLOCK in (0, 1) else "x" * 40 for number in range(1, count + 1)]
+    with settings(spark, AS_IF_LARGE):
+        found = upload_lines(frame(spark, "flight_files", [("bulk", awkward.START, "\n".join(lines))]))
+        assert_rows(found.select("line_no", "line"), list(enumerate(lines, 1)))
+
+
 def test_a_missing_path_raises(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv(spark, str(tmp_path / "absent.csv"), FLIGHTS)

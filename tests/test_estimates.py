@@ -10,13 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tachbook import outputs
 from tachbook.operators import anomalies, durations, forecasts, patterns, sketches
 from tachbook.operators.log_quality import audit_sample
 from tachbook.periods import YEAR_END, YEAR_START
 from tachbook.plans import estimates
 from tachbook.plans.common_sql import REGISTER, USABLE
 from tachbook.plans.maintenance import check_due_date_forecast
-from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_table, read_tables
 from tests.support import AS_IF_LARGE, assert_rows, frame, run_sql, settings
 
@@ -41,11 +41,12 @@ def test_distinct_aircraft_are_close_on_every_day_and_in_any_stored_range(spark,
         assert abs(estimate - true) <= max(3, 0.05 * true)
 
     rows = estimates.active_aircraft_estimate(spark, data_dir, str(tmp_path)).collect()
-    assert_rows([row[:2] for row in rows], exact("SELECT flown_on, count(*) FROM usable GROUP BY 1", data_dir))
+    counts = exact("SELECT flown_on, count(*) FROM usable GROUP BY 1", data_dir)
+    assert_rows([row[:2] for row in rows], counts)
     for row in rows:
         assert_close(row.day_aircraft, row.flown_on, row.flown_on)
         assert_close(row.trailing_aircraft, row.flown_on - timedelta(days=29), row.flown_on)
-    stored = StoredTable(spark, str(tmp_path), estimates.DAILY_SKETCHES).read()
+    stored = outputs.DAILY_SKETCHES.at(spark, str(tmp_path)).read()
     assert_close(sketches.aircraft_between(stored, YEAR_START, JUNE).first().aircraft, YEAR_START, JUNE)
 
 
@@ -85,7 +86,8 @@ def test_the_audit_sample_is_complete_even_and_repeatable(spark, data_dir):
     )
     flights = read_table(spark, data_dir, "flights")
     rows = audit_sample(flights).collect()
-    assert Counter(row.aircraft_id for row in set(rows)) == {a: min(5, len(f)) for a, f in populations.items()}
+    sizes = {name: min(5, len(ids)) for name, ids in populations.items()}
+    assert Counter(row.aircraft_id for row in set(rows)) == sizes
     for row in rows:
         assert row.population == len(populations[row.aircraft_id])
         assert row.weight == row.population / min(5, row.population)
@@ -117,10 +119,11 @@ def test_estimated_durations_halve_the_error_of_the_overall_median(spark, sample
 def test_nothing_is_learned_from_held_out_flights(spark, sample_dir):
     aircraft, flights = read_tables(spark, sample_dir, "aircraft", "flights")
     earlier = flights.where(F.col("flight_date") < JUNE.isoformat()).repartition(3)
-    learned = [sorted(map(repr, durations.learn_durations(aircraft, log, JUNE).collect())) for log in (flights, earlier)]
+    logs = (flights, earlier)
+    learned = [sorted(map(repr, durations.learn_durations(aircraft, log, JUNE).collect())) for log in logs]
     assert learned[0] == learned[1]
     with_june, without = (
-        forecasts.forecast_months(aircraft, log, [JUNE], YEAR_END).drop("actual_hours") for log in (flights, earlier)
+        forecasts.forecast_months(aircraft, log, [JUNE], YEAR_END).drop("actual_hours") for log in logs
     )
     assert_rows(with_june, without.collect())
 
@@ -140,9 +143,8 @@ def test_every_aircraft_has_two_finite_forecasts_and_its_true_june(spark, data_d
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_thirty_days(spark, data_root, scale):
     folder = str(data_root / scale)
-    last_days = dict(
-        exact("SELECT aircraft_id, sum(hours) FROM usable WHERE flown_on BETWEEN '2024-05-02' AND '2024-05-31' GROUP BY 1", folder)
-    )
+    recently = "flown_on BETWEEN '2024-05-02' AND '2024-05-31'"
+    last_days = dict(exact(f"SELECT aircraft_id, sum(hours) FROM usable WHERE {recently} GROUP BY 1", folder))
     june = estimates.monthly_hours_forecast(spark, folder).where(F.col("month_start") == JUNE).collect()
     error = sum(abs(row.actual_hours - row.forecast_hours) for row in june)
     assert error < 0.9 * sum(abs(row.actual_hours - last_days.get(row.aircraft_id, 0)) for row in june)
@@ -179,7 +181,8 @@ def steady_flights(aircraft_id: str, days: range, per_day: int = 1, hours: float
 
 
 def test_due_dates_of_steady_overdue_idle_and_little_used_aircraft(spark):
-    aircraft = frame(spark, "aircraft", [(name, "M", 0.0) for name in ("steady", "overdue", "retired", "new")])
+    names = ("steady", "overdue", "retired", "new")
+    aircraft = frame(spark, "aircraft", [(name, "M", 0.0) for name in names])
     flights = steady_flights("steady", range(366)) + steady_flights("overdue", range(366))
     checks = [(1, "steady", "line", YEAR_END - timedelta(days=10)), (2, "retired", "line", YEAR_END)]
     forecast = forecasts.forecast_due_dates(
@@ -215,7 +218,7 @@ def test_most_true_due_dates_fall_in_the_range_forecast_two_months_earlier(spark
         return at < len(flown) and row.earliest_due_on <= flown[at][0] <= row.latest_due_on
 
     forecast = check_due_date_forecast(spark, folder, as_of)
-    checkable = forecast.where((F.col("outlook") == "forecast") & (F.col("latest_due_on") <= YEAR_END)).collect()
+    checkable = forecast.where("outlook = 'forecast'").where(F.col("latest_due_on") <= YEAR_END).collect()
     assert len(checkable) > 500
     assert 0.7 <= np.mean([hit(row) for row in checkable]) <= 0.9
 
@@ -230,8 +233,9 @@ def test_planted_faults_rank_first_and_a_grounded_model_does_not(spark):
         for _, _, day, _ in steady_flights(name, range(366))
         for _ in range(copies.get((name, int(day[5:7])), 1))
     ]
-    scores = anomalies.score_months(frame(spark, "aircraft", fleet), frame(spark, "flights", flights), YEAR_END)
-    ranked = [(row.aircraft_id, row.month_start.month, row.hint) for row in anomalies.most_anomalous(scores).collect()]
+    aircraft, log = frame(spark, "aircraft", fleet), frame(spark, "flights", flights)
+    worst = anomalies.most_anomalous(anomalies.score_months(aircraft, log, YEAR_END)).collect()
+    ranked = [(row.aircraft_id, row.month_start.month, row.hint) for row in worst]
     assert ranked == [("A2", 4, "hours_too_high"), ("A0", 10, "flights_missing"), ("A1", 12, "flights_added")]
 
 
@@ -239,3 +243,12 @@ def test_anomaly_scores_are_finite_and_unique_per_aircraft_and_month(spark, data
     rows = anomalies.score_months(*read_tables(spark, data_dir, "aircraft", "flights"), YEAR_END).collect()
     assert rows and len({row[:2] for row in rows}) == len(rows)
     assert all(0 <= row.anomaly_score < math.inf for row in rows)
+
+
+def test_every_anomalous_month_is_ranked_and_equal_scores_share_a_rank(spark):
+    scores = [2.99, 3.0, 7.5, 7.5, 40.0] + [5.0] * 300
+    rows = [(f"A{number}", JUNE, score) for number, score in enumerate(scores)]
+    columns = ["aircraft_id", "month_start", "anomaly_score"]
+    ranked = anomalies.most_anomalous(spark.createDataFrame(rows, columns))
+    expected = [(1, 40.0), (2, 7.5), (2, 7.5), *[(4, 5.0)] * 300, (304, 3.0)]
+    assert [(row.rank, row.anomaly_score) for row in ranked.collect()] == expected

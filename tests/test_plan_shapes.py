@@ -10,7 +10,7 @@ from tachbook.jobs import JOBS
 from tachbook.operators.notifications import delivered_notifications
 from tachbook.sources.tables import read_table
 from tachbook.workspace import SHARED_FOLDER_SETTING, materialize, scratch_space, shared_root
-from tests.support import final_plan, settings
+from tests.support import AS_IF_LARGE, final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -44,9 +44,21 @@ def test_the_route_is_pushed_into_the_scan_of_the_archive(plan_of):
     assert "data:struct<bucket:string,name:string>>" in plan
 
 
-@pytest.mark.parametrize("job", ["highest_time_aircraft", "flight_audit_sample"])
-def test_top_rows_are_picked_before_the_shuffle(plan_of, job):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(job))
+def test_top_rows_are_picked_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("highest_time_aircraft"))
+
+
+def test_a_hot_aircrafts_sample_is_picked_in_lots_before_its_rows_meet(spark, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of("flight_audit_sample")
+    _, before_meeting = re.split(r"hashpartitioning\(aircraft_id#\d+, \d+\)", plan)
+    in_lots, _ = re.split(r"hashpartitioning\(aircraft_id#\d+, lot#\d+, \d+\)", before_meeting)
+    assert re.search(r"Filter .*place#\d+ <= 5", in_lots)
+
+
+@pytest.mark.parametrize("job", ["flight_audit_sample", "duration_outliers", "duplicate_flights"])
+def test_a_log_without_hot_keys_is_shuffled_once(plan_of, job):
+    assert shuffles(plan_of(job)) == 1
 
 
 @pytest.mark.parametrize(

@@ -5,9 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
+from tachbook import outputs
 from tachbook.jobs import JOBS
 from tachbook.plans.events import replay_events
-from tachbook.plans.uploads import ACCEPTED_RECORDS, flight_csv_load, flight_line_quarantine
+from tachbook.plans.uploads import flight_csv_load, flight_line_quarantine
 from tachbook.plans.utilization import month_end_status_backfill
 from tachbook.sinks.messages import MessageSink
 from tachbook.sinks.tables import StoredTable
@@ -46,8 +47,21 @@ def test_an_older_upload_merged_later_does_not_undo_a_correction(spark, tmp_path
     assert_rows(log, [("F", "A", None, 0.0, "new.csv")])
 
 
+def test_a_repeated_merge_writes_nothing_and_a_failed_one_keeps_the_log(spark, tmp_path):
+    job, out_dir = JOBS["flight_log_upsert"], f"{tmp_path}/out"
+    add_rows(tmp_path, "flights", [("F", "A", "d", 9.0), ("G", "A", "d", 9.0)])
+    add_rows(tmp_path, "flight_files", [("a.csv", START, "header\nF,A,,1")])
+    merged = job(spark, str(tmp_path), out_dir).collect()
+    with patch.object(StoredTable, "replace", side_effect=OSError("stopped")):
+        assert_rows(job(spark, str(tmp_path), out_dir), merged)
+        add_rows(tmp_path, "flight_files", [("b.csv", START, "header\nG,A,,2")])
+        with pytest.raises(OSError):
+            job(spark, str(tmp_path), out_dir)
+    assert_rows(outputs.MERGED_FLIGHTS.at(spark, out_dir).read().drop("uploaded_at", "line_no"), merged)
+
+
 def test_a_merge_that_stops_after_its_ledger_entry_is_completed_by_the_next(spark, awkward_dir, tmp_path):
-    job, marker = JOBS["status_incremental_merge"], tmp_path / "processed/aircraft_status_updated/_SUCCESS"
+    job, marker = JOBS["status_incremental_merge"], tmp_path / "processed/aircraft_status_merged/_SUCCESS"
     with patch.object(StoredTable, "replace", side_effect=OSError("stopped")), pytest.raises(OSError):
         job(spark, awkward_dir, str(tmp_path))
     assert not marker.exists()
@@ -57,7 +71,7 @@ def test_a_merge_that_stops_after_its_ledger_entry_is_completed_by_the_next(spar
 
 def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
     days = [START, START + timedelta(days=1)]
-    for version, wanted in (("old", None), ("new", [days[1].date()])):
+    for version, wanted in (("old", []), ("new", [days[1].date()])):
         add_rows(tmp_path / version, "flight_files", [(str(day), day, f"header\n{version}") for day in days])
         table = flight_csv_load(spark, str(tmp_path / version), f"{tmp_path}/out", wanted)
     assert_rows(table.select("upload_day", "flight_id"), [(days[0].date(), "old"), (days[1].date(), "new")])
@@ -65,7 +79,7 @@ def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
 
 def test_every_record_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     quarantined = flight_line_quarantine(spark, awkward_dir, str(tmp_path))
-    accepted = StoredTable(spark, f"{tmp_path}/accepted", ACCEPTED_RECORDS).read()
+    accepted = outputs.ACCEPTED_RECORDS.at(spark, str(tmp_path)).read()
     assert accepted.join(quarantined, ["file_name", "line_no"]).isEmpty()
     assert accepted.count() + quarantined.count() == flight_csv_load(spark, awkward_dir).count()
 
@@ -75,7 +89,8 @@ def test_rebuilding_some_months_leaves_the_others(spark, tmp_path):
     add_rows(tmp_path, "flights", [])
     month_end_status_backfill(spark, str(tmp_path), f"{tmp_path}/out")
     add_rows(tmp_path, "flights", [("F", "A", f"2023-{month:02d}-15", 1.0) for month in range(7, 13)])
-    history = month_end_status_backfill(spark, str(tmp_path), f"{tmp_path}/out", [date(2023, 8, 31), date(2023, 11, 1)])
+    months = [date(2023, 8, 31), date(2023, 11, 1)]
+    history = month_end_status_backfill(spark, str(tmp_path), f"{tmp_path}/out", months)
     totals = [row.total_hours for row in history.orderBy("month_end").collect()]
     assert totals == [100, 102, 100, 100, 105] + [100] * 7
 
@@ -83,7 +98,8 @@ def test_rebuilding_some_months_leaves_the_others(spark, tmp_path):
 def test_replay_takes_a_half_open_range_and_keeps_earlier_messages(spark, tmp_path):
     data = {"bucket": "fleet", "name": "processed/t/_SUCCESS"}
     times = {"early": START, "noon": START + timedelta(hours=12), "timeless": None}
-    events = flatten_events(frame(spark, "object_events", [(id, FINALIZED, at, data) for id, at in times.items()]))
+    archive = [(name, FINALIZED, time, data) for name, time in times.items()]
+    events = flatten_events(frame(spark, "object_events", archive))
     sink = MessageSink(spark, str(tmp_path))
     noon_elsewhere = datetime(2024, 3, 10, 14, tzinfo=timezone(timedelta(hours=2)))
     replay_events(events, sink, START, noon_elsewhere, template="{table} is prêt")

@@ -4,10 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tachbook import outputs
 from tachbook.operators.status import apply_recent_hours, preview_run, sum_recent_hours, update_status
-from tachbook.plans.status import REJECTED_FLIGHTS, validated_aircraft_status
+from tachbook.plans.status import validated_aircraft_status
 from tachbook.schemas import AIRCRAFT
-from tachbook.sinks.tables import StoredTable
 from tests.awkward import INF, NAN
 from tests.support import add_rows, assert_rows, frame
 
@@ -17,13 +17,14 @@ def logged(spark, *flown):
 
 
 def test_hours_are_summed_per_id_with_null_ids_as_one_group(spark):
-    flights = logged(spark, ("A", 5.5), ("B", 3.0), ("A", 6.1), ("A", None), ("C", None), (None, 1), (None, 2))
+    flown = [("A", 5.5), ("B", 3.0), ("A", 6.1), ("A", None), ("C", None), (None, 1), (None, 2)]
+    flights = logged(spark, *flown)
     assert_rows(sum_recent_hours(flights), [("A", 11.6), ("B", 3.0), ("C", None), (None, 3.0)])
 
 
 def test_sums_are_credited_and_idle_aircraft_keep_their_hours(spark):
     aircraft = frame(spark, "aircraft", [("A", "Wide", 1000.0), ("B", "Narrow", 2000.0), ("C", None, 3000.0)])
-    recent = spark.createDataFrame([("A", 50.5), ("B", 100.0)], "aircraft_id string, recent_flight_hours double")
+    recent = spark.createDataFrame([("A", 50.5), ("B", 100.0)], ["aircraft_id", "recent_flight_hours"])
     status = apply_recent_hours(aircraft, recent)
     assert status.columns == ["aircraft_id", "model", "updated_total_flight_hours"]
     assert_rows(status, [("A", "Wide", 1050.5), ("B", "Narrow", 2100.0), ("C", None, 3000.0)])
@@ -35,10 +36,10 @@ def test_sums_are_credited_and_idle_aircraft_keep_their_hours(spark):
         pytest.param([("A", 10.0)], [("A", None)], [10.0], id="only null durations"),
         pytest.param([("A", None)], [("A", 4.0)], [None], id="unknown initial hours"),
         pytest.param([(None, 1.0)], [(None, 4.0), ("B", 4.0)], [1.0], id="null and unknown ids"),
-        pytest.param([("a1", 0.0), ("A1", 0.0), ("A1 ", 0.0)], [("A1", 2.0)], [0.0, 2.0, 0.0], id="exact ids"),
+        pytest.param([("a1", 0.0), ("A1", 0.0), ("A1 ", 0.0)], [("A1", 2.0)], [0.0, 2.0, 0.0], id="spelling"),
         pytest.param([("A", 1.0), ("A", 2.0)], [("A", 3.0), ("A", 3.0)], [7.0, 8.0], id="repeats"),
-        pytest.param([("A", 10.0), ("B", 10.0)], [("A", -3.0), ("B", NAN)], [7.0, NAN], id="negative and NaN"),
-        pytest.param([("A", 1.0), ("B", 1.0)], [("A", INF), ("B", INF), ("B", -INF)], [INF, NAN], id="infinite"),
+        pytest.param([("A", 10.0), ("B", 10.0)], [("A", -3.0), ("B", NAN)], [7.0, NAN], id="negative, NaN"),
+        pytest.param([("A", 1.0), ("B", 1.0)], [("A", INF), ("B", INF), ("B", -INF)], [INF, NAN], id="Inf"),
     ],
 )
 def test_inputs_are_taken_as_they_are(spark, snapshot, flown, totals):
@@ -91,5 +92,5 @@ def test_validation_quarantines_each_uncounted_row_with_its_reason(spark, tmp_pa
     for _ in range(2):
         status = validated_aircraft_status(spark, str(tmp_path), f"{tmp_path}/out")
     assert_rows(status, [("A", "M", 1, 12, 13.0), ("B", "M", 0, 2, None)])
-    quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine", REJECTED_FLIGHTS)
+    quarantine = outputs.REJECTED_FLIGHTS.at(spark, f"{tmp_path}/out")
     assert_rows(quarantine.read(), [(*row, 2) for row in rejected])

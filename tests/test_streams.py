@@ -8,16 +8,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tachbook import storage
+from tachbook import outputs, storage
 from tachbook.cli import main
 from tachbook.jobs import JOBS
 from tachbook.operators.notifications import Route
 from tachbook.schemas import FLIGHTS
 from tachbook.sinks.messages import MessageSink
-from tachbook.sinks.tables import StoredTable
 from tachbook.sources.csv import stream_csv
 from tachbook.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
-from tachbook.streaming.flights import KEYLESS_RECORDS, start_flight_ingest, start_milestone_alerts
+from tachbook.streaming.flights import start_flight_ingest, start_milestone_alerts
 from tachbook.streaming.notifier import start_notifier
 from tests import awkward
 from tests.awkward import ARCHIVED, DELETED, FINALIZED, NAN, START
@@ -139,15 +138,16 @@ def test_csv_files_are_taken_in_as_they_arrive_in_a_folder(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", f"{tmp_path}/out"
     inbox.mkdir()
     job = start_flight_ingest(stream_csv(spark, str(inbox), FLIGHTS), out_dir, every="0 seconds")
+    files = {"a": "F1,A,,NaN\nF2,A,,0\n,A,,1\n,A,,1", "b": "F1,A,,NaN\nF2,A,,-0.0\nF2,B,,0\n,A,,1"}
     try:
-        for name, lines in (("a", "F1,A,,NaN\nF2,A,,0\n,A,,1\n,A,,1"), ("b", "F1,A,,NaN\nF2,A,,-0.0\nF2,B,,0\n,A,,1")):
+        for name, lines in files.items():
             (inbox / f"_{name}").write_text(f"header\n{lines}")
             (inbox / f"_{name}").rename(inbox / f"{name}.csv")
             job.query.processAllAvailable()
     finally:
         job.query.stop()
     assert_rows(job.read(), [("F1", "A", None, NAN), ("F2", "A", None, 0.0), ("F2", "B", None, 0.0)])
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", KEYLESS_RECORDS).read()
+    quarantine = outputs.KEYLESS_RECORDS.at(spark, out_dir).read()
     assert_rows(quarantine.selectExpr("right(file_name, 5)", "copies"), [("a.csv", 2), ("b.csv", 1)])
 
 

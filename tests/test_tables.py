@@ -2,10 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tachbook import storage
+from tachbook.sinks import tables
 from tachbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable
 from tests.support import assert_rows
 
@@ -41,6 +44,25 @@ def test_a_batch_is_stored_once(spark, tmp_path):
     assert_rows(table.read_batches([1]), [(1,)])
 
 
+def test_a_write_lists_only_the_newest_flags_however_long_the_history(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    with patch.object(tables, "_FLAGS_PER_FOLDER", 2):
+        for batch in range(5):
+            table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        with patch.object(storage, "child_names", wraps=storage.child_names) as listing:
+            table.append(spark.range(5, 6), 5)
+    assert {Path(call.args[1]).name for call in listing.call_args_list} == {"_commits", "0000002"}
+    assert_rows(table.read(), [(number,) for number in range(6)])
+
+
+def test_folding_an_appended_table_keeps_its_rows_and_its_last_batch(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", max_changes=2)
+    for batch in (0, 1, 2, 2):
+        table.append(spark.range(1), batch)
+    assert (len(table.folders()), table.last_batch()) == (1, 2)
+    assert_rows(table.read(), [(0,)] * 3)
+
+
 def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     monday, tuesday = date(2024, 7, 1), date(2024, 7, 2)
     table = PartitionedTable(spark, str(tmp_path), "day date, note string", by="day")
