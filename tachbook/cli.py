@@ -16,7 +16,7 @@ from tachbook.functions.objects import COMPLETION_MESSAGE, FINALIZED
 from tachbook.jobs import JOBS, SUBJECTS, summary
 from tachbook.operators.notifications import Route
 from tachbook.outputs import OUTPUTS
-from tachbook.plans.batch_job import StatusJob, run_status_job
+from tachbook.plans.batch_job import StatusJob, publish_and_announce, run_status_job
 from tachbook.plans.events import replay_events
 from tachbook.schemas import FLIGHTS
 from tachbook.session import build_session
@@ -69,7 +69,11 @@ def _update_status(args: argparse.Namespace) -> None:
         connector=args.connector,
         options=dict(args.option),
     )
-    print(json.dumps(asdict(run_status_job(_spark(args), job, args.preview))))
+    if args.announce:
+        for message in publish_and_announce(_spark(args), job, args.announce).collect():
+            print(message.value.decode())
+    else:
+        print(json.dumps(asdict(run_status_job(_spark(args), job, args.preview))))
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -155,7 +159,9 @@ def build_parser() -> argparse.ArgumentParser:
     update.add_argument("--marker-root", help="where the marker goes; default: the staging root")
     update.add_argument("--connector", help="Spark data source that writes to an outside warehouse")
     update.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
-    update.add_argument("--preview", action="store_true", help="print some rows of every stage")
+    extra = update.add_mutually_exclusive_group()
+    extra.add_argument("--preview", action="store_true", help="print some rows of every stage")
+    extra.add_argument("--announce", metavar="DIR", help="then run the notifier here, for want of events")
 
     ingest = command("ingest", _ingest, "take in flight CSV files as they arrive, each record once")
     ingest.add_argument("source", help="folder or pattern in which the files arrive")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.text import closed_json
 from tachbook.functions.times import seconds_between
 from tachbook.operators.notifications import FLEET_ROUTE, Route, delivered_notifications, may_name_a_marker
@@ -53,7 +54,7 @@ def recovered_completions(deliveries: DataFrame, route: Route = FLEET_ROUTE) ->
     """The marker events in bodies that were cut short, and whether an intact delivery announced them."""
     body = F.col("body")
     damaged = decode_deliveries(deliveries.where(may_name_a_marker(body))).where(~F.col("readable"))
-    repaired = damaged.select("delivery_id", "received_at", closed_json(body).alias("body"))
+    repaired = damaged.select("delivery_id", "received_at", evaluated_once(closed_json(body)).alias("body"))
     announced = delivered_notifications(deliveries, route).groupBy("id", "table_name").count()
     recovered = materialize(delivered_notifications(repaired, route), "recovered-completions")
     return skew_join(recovered, announced, ["id", "table_name"], "left").select(

@@ -67,21 +67,27 @@ def forecast_due_dates(
 ) -> DataFrame:
     """When each aircraft will have flown the hours left until each planned check.
 
-    ``as_of`` is the last day of a month. ``due_on`` lies between ``earliest_due_on`` and
-    ``latest_due_on`` with about the given ``confidence``, provided that the aircraft stays in
-    service. ``outlook`` is ``overdue`` (all dates are ``as_of``), ``idle`` (it has stopped flying;
-    no dates), ``distant`` (due after the horizon; dates beyond it are null) or ``forecast``.
+    The pace is learned from the months that are complete by ``as_of``. The true date lies between
+    ``earliest_due_on`` and ``latest_due_on`` with about the given ``confidence``, provided that the
+    aircraft stays in service. ``outlook`` is ``overdue`` (all dates are ``as_of``), ``idle`` (it has
+    stopped flying or has no pace yet; no dates), ``distant`` (due after the horizon; dates beyond it
+    are null) or ``forecast``.
     """
-    month = as_of + timedelta(days=1)
-    if month.day != 1:
-        raise ValueError(f"{as_of} is not the last day of a month")
-    habits, season = outlook(_monthly_history(registered_ids(aircraft), flights, month, as_of), month)
+    tomorrow = as_of + timedelta(days=1)
+    month, days_gone = add_months(tomorrow, 0), tomorrow.day - 1
+    monthly = _monthly_history(registered_ids(aircraft), flights, month, as_of)
+    habits, season = outlook(monthly, month)
+    in_service = F.col("in_service") >= 0.5
+    if days_gone:
+        flown_since = monthly.where(F.col("month_start") == month).select("aircraft_id", "flight_count")
+        habits = habits.join(flown_since, "aircraft_id", "left")
+        in_service |= F.col("flight_count").isNotNull()
     year = months_from(month, 12)
     month_hours = [
         F.col("daily_hours") * days_in_month(start) * seasonal_factor(season, F.lit(start))
         for start in year
     ]
-    habits = habits.where(F.col("in_service") >= 0.5).select(
+    habits = habits.where(in_service).select(
         "aircraft_id", "flights", "hours_per_flight", F.array(*month_hours).alias("month_hours")
     )
 
@@ -91,8 +97,11 @@ def forecast_due_dates(
     spread = F.sqrt(F.log1p(chance + _LEVEL_DRIFT**2))
     margin = F.exp(NormalDist().inv_cdf((1 + confidence) / 2) * spread)
 
+    # The pace is laid out from the first of the month, so the days gone are flown first.
+    hours_gone = F.get("month_hours", 0) * (days_gone / days_in_month(month))
+
     def day_of(hours: Column) -> Column:
-        days = F.when(F.col("overdue"), 0).otherwise(_days_to_fly(hours, year))
+        days = F.when(F.col("overdue"), 0).otherwise(_days_to_fly(hours_gone + hours, year) - days_gone)
         return F.when(days <= horizon_days, F.date_add(F.lit(as_of), F.ceil(days).cast("int")))
 
     state = (

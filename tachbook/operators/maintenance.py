@@ -56,9 +56,11 @@ def hours_between_checks(
     """Every two successive planned checks of one type, the ``hours_between`` them, and the plan.
 
     Checks are sorted in among the flying days to read the aircraft's hour meter at each of them,
-    which replaces a range join by two windows over one partitioning.
+    which replaces a range join by two windows over one partitioning. An aircraft has at most one row
+    there per day and planned type.
     """
-    done = checks.select("aircraft_id", "check_type", F.col("done_on").alias("day")).dropna().distinct()
+    planned = checks.join(intervals, "check_type", "left_semi")
+    done = planned.select("aircraft_id", "check_type", F.col("done_on").alias("day")).dropna().distinct()
     days = daily_hours(usable_flights(flights)).withColumnRenamed("flown_on", "day")
     so_far = (
         Window.partitionBy("aircraft_id")
@@ -123,9 +125,9 @@ def fewest_checks(
     def add_day(state: Column, day: Column) -> Column:
         closed, current = state["closed"], state["current"]
         hours = current["hours"] + day["hours"]
-        return F.when(
-            rounded(hours) > F.col("interval_hours"), packing(F.array_append(closed, current), day)
-        ).otherwise(packing(closed, block(current["first"], day["last"], hours)))
+        extended = packing(closed, block(current["first"], day["last"], hours))
+        is_full = rounded(hours) > F.col("interval_hours")
+        return F.when(is_full, packing(F.array_append(closed, current), day)).otherwise(extended)
 
     days = F.col("days")
     no_blocks = F.array().cast("array<struct<first: date, last: date, hours: double>>")

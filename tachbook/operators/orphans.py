@@ -65,8 +65,9 @@ def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
         .agg(F.min("aircraft_id").alias("suggested_id"), F.count("*").alias("spellings"))
         .select(plain.alias("target"), "suggested_id", "spellings", patterns())
     )
+    # Spark's size estimates ignore what an explode adds, so it must not broadcast either side.
     best = (
-        probes.join(targets, "pattern")
+        probes.join(targets.hint("merge"), "pattern")
         .drop("pattern")
         .distinct()
         .withColumn("edits", F.levenshtein(plain, "target", 1))

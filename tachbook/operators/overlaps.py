@@ -77,10 +77,11 @@ def overlapping_pairs(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOC
         .when(shared == F.least(a, b), "contained")
         .otherwise("partial")
     )
-    # The join's input is small next to its output, so its width must not be left to the input size.
+    # The join's input is small next to its output, so neither its width nor its method may be left
+    # to the input's size.
     return (
         lesser.repartition(shuffle_width(lesser), "flight_id", "block")
-        .join(greater, ["flight_id", "block"])
+        .join(greater.hint("merge"), ["flight_id", "block"])
         .where(F.col("file_a") < F.col("file_b"))
         .groupBy("file_a", "file_b", a, b)
         .agg(F.sum("weight").alias("shared_flights"))

@@ -1,7 +1,6 @@
 """Usage patterns: when in the week and in the year each aircraft flies."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,13 @@ from tachbook.workspace import materialize
 
 FEATURES = ("weekend_share", "summer_share", "active_month_share")
 
+# Every feature lies between 0 and 1, so the grid has at most 21 ** 3 cells for a fleet of any size.
+_GRID_STEPS = 20
+_STARTS = 40
+_MAX_STEPS = 20
+# Centres that move less than this have settled.
+_TOLERANCE = 0.005
+
 Centre = list[float]
 
 
@@ -33,16 +39,53 @@ def usage_features(aircraft: DataFrame, flights: DataFrame, min_flights: int = 2
 
 
 def cluster_usage(features: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add a k-means ``cluster_id``. Every label occurs if there are that many distinct points."""
+    """Add a k-means ``cluster_id``. Every label occurs if there are that many distinct points.
+
+    From a single start k-means often misses a small pattern, and MLlib's cannot be given a start. So
+    many starts are tried on a coarse histogram of the fleet, and the best is refined on all aircraft.
+    """
     features = materialize(features, "usage-features")
-    if features.isEmpty():
+    cells = _means(features, F.array(*(F.floor(F.col(name) * _GRID_STEPS) for name in FEATURES)))
+    if not len(cells):
         return features.withColumn("cluster_id", F.lit(0))
-    points = features.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(points)
-    centres = _fill_up(features, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    centres = _best_start(cells[:, 1:], cells[:, 0], clusters, seed)
+    centres = _fill_up(features, _settle(features, centres), clusters)
     return features.withColumn("cluster_id", _nearest(centres)["label"])
 
 
+def _means(features: DataFrame, group: Column) -> np.ndarray:
+    """For each of a few groups, in order: its number of aircraft, then its mean ``FEATURES``."""
+    groups = features.groupBy(group).agg(F.count("*"), *map(F.avg, FEATURES)).collect()
+    return np.array([row[1:] for row in sorted(groups)])
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> list[Centre]:
+    random = np.random.default_rng(seed)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def attempt() -> np.ndarray:
+        centres = random.choice(points, min(clusters, len(points)), replace=False)
+        for _ in range(_MAX_STEPS):
+            labels = distances(centres).argmin(axis=1)
+            members = weights * (labels == np.unique(labels)[:, None])
+            centres = members @ points / members.sum(axis=1, keepdims=True)
+        return centres
+
+    attempts = (attempt() for _ in range(_STARTS))
+    return sorted(min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist())
+
+
+def _settle(features: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """Move each centre to the mean of its aircraft until they all stay put."""
+    for _ in range(_MAX_STEPS):
+        before, centres = centres, _means(features, _nearest(centres)["label"])[:, 1:].tolist()
+        if len(before) == len(centres) and np.allclose(before, centres, atol=_TOLERANCE):
+            break
+    return centres
+
+
 def _nearest(centres: list[Centre]) -> Column:
     """The squared ``distance`` to the closest centre and that centre's ``label``."""
     options = (
@@ -56,7 +99,7 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def _fill_up(features: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
-    """Replace the centres that k-means left empty or never found by the worst-served points."""
+    """Replace the centres that were left empty or never found by the worst-served points."""
     while True:
         farthest = (
             features.select(F.array(*FEATURES).alias("point"), _nearest(centres).alias("nearest"))

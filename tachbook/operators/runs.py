@@ -14,8 +14,9 @@ from tachbook.functions.times import seconds_between, slot_number
 from tachbook.operators.notifications import FLEET_ROUTE, Route, markers, routed
 from tachbook.operators.versions import latest_time, lifetimes, object_versions
 from tachbook.scaling.running import with_best_before
+from tachbook.workspace import materialize
 
-SLOT = timedelta(minutes=10)
+SLOT = timedelta(minutes=1)
 
 
 def _timed(events: DataFrame) -> DataFrame:
@@ -123,8 +124,8 @@ def abandoned_runs(events: DataFrame, grace: timedelta = timedelta(hours=24)) ->
     )
 
 
-def overlapping_runs(events: DataFrame, longest_run: timedelta = timedelta(hours=6)) -> DataFrame:
-    """Runs that began while an earlier run of their table was still at work.
+def run_history(events: DataFrame, longest_run: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Every run with its span and size, and how long after the table's earlier runs it began.
 
     A run lasts from its first staged file until it has cleared the last. A file that is deleted
     more than ``longest_run`` after it was written was cleared by someone else. Runs are not paired:
@@ -135,18 +136,25 @@ def overlapping_runs(events: DataFrame, longest_run: timedelta = timedelta(hours
     runs = (
         lifetimes(_staged(events))
         .groupBy(*_run_keys())
-        .agg(F.min(written_at).alias("started_at"), F.max(cleared_at).alias("ended_at"))
+        .agg(
+            F.min(written_at).alias("started_at"),
+            F.max(cleared_at).alias("ended_at"),
+            F.count("*").alias("staged_files"),
+            F.sum("size_bytes").alias("staged_bytes"),
+        )
     )
-    started_at, earlier = F.col("started_at"), F.col("best_before")
+    started_at, previous = F.col("started_at"), F.col("best_before")
     compared = with_best_before(
-        runs,
+        materialize(runs, "runs"),
         keys=["bucket", "table_name"],
         slot=slot_number(started_at, SLOT),
         order=[started_at, "run_name"],
         value=F.struct("ended_at", "run_name"),
     )
-    return compared.where(earlier["ended_at"] > started_at).select(
+    idle_seconds = seconds_between(previous["ended_at"], started_at)
+    return compared.select(
         *runs.columns,
-        earlier["run_name"].alias("earlier_run"),
-        seconds_between(started_at, F.least(earlier["ended_at"], "ended_at")).alias("overlap_seconds"),
+        previous["run_name"].alias("previous_run"),
+        idle_seconds.alias("idle_seconds"),
+        F.coalesce(idle_seconds < 0, F.lit(False)).alias("overlapping"),
     )

@@ -77,17 +77,24 @@ def month_end_status(aircraft: DataFrame, flights: DataFrame, months: Sequence[d
 
 
 def utilization_rollup(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
-    """Flights, hours and active aircraft per model and month, per model, per month and in all."""
+    """Flights, hours and active aircraft per model and month, per model, per month and in all.
+
+    An aircraft has one model and one row per month, so no distinct count is needed: it is counted
+    in every month, and in the totals over all months by its first month alone.
+    """
     grains = F.lit(["model_month", "model", "month", "fleet"])
+    by_month = Window.partitionBy("aircraft_id").orderBy("month_start")
+    active = F.when(F.grouping("month_start") == 1, F.count_if("is_first_month")).otherwise(F.count("*"))
     return (
         monthly_hours(usable_flights(flights))
+        .withColumn("is_first_month", F.row_number().over(by_month) == 1)
         .join(register(aircraft), "aircraft_id")
         .cube("model", "month_start")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             F.sum("flight_count").alias("flight_count"),
             F.sum("hours").alias("hours"),
-            F.count_distinct("aircraft_id").alias("active_aircraft"),
+            active.alias("active_aircraft"),
         )
         .select("grain", "model", "month_start", "flight_count", "hours", "active_aircraft")
         .withColumn("hours_per_aircraft", F.col("hours") / F.col("active_aircraft"))

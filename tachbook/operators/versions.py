@@ -46,8 +46,8 @@ def object_versions(events: DataFrame, *removals: str) -> DataFrame:
 def lifetimes(events: DataFrame) -> DataFrame:
     """Per version, its size and when it was written, stopped being live and was deleted.
 
-    Events without a time are ignored, and so are versions whose creation is not among the rest. An
-    event dated before the creation counts as simultaneous with it.
+    Versions are left out if no event tells when they were created. An event dated before the
+    creation counts as simultaneous with it, and one without a time can only give the size.
     """
     written_at = F.col("written_at")
 
@@ -58,7 +58,7 @@ def lifetimes(events: DataFrame) -> DataFrame:
         return F.when(time < written_at, written_at).otherwise(time)
 
     return (
-        events.dropna(subset=[*_VERSION, "event_time"])
+        events.dropna(subset=_VERSION)
         .groupBy(*_VERSION)
         .agg(
             F.zeroifnull(F.max(F.when(_is_creation(), F.col("size_bytes")))).alias("size_bytes"),

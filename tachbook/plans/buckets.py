@@ -37,14 +37,14 @@ def abandoned_staging_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.abandoned_runs(read_events(spark, data_dir))
 
 
-def overlapping_table_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that wrote a table while another still did, so that one silently replaced the other.
+def table_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's runs, and which began before another had ended and so may have undone its result.
 
-    A run lasts from its first staged file until it clears the last. Returns the later run's
-    ``bucket``, ``table_name``, ``run_name``, ``started_at`` and ``ended_at``, the ``earlier_run`` that
-    lasted longest, and the ``overlap_seconds`` with it.
+    A run lasts from its first staged file until it clears the last. Returns ``bucket``, ``table_name``,
+    ``run_name``, ``started_at``, ``ended_at``, ``staged_files`` and ``staged_bytes``. ``previous_run`` is
+    the earlier run that ended last and ``idle_seconds`` the time since, negative if ``overlapping``.
     """
-    return runs.overlapping_runs(read_events(spark, data_dir))
+    return runs.run_history(read_events(spark, data_dir))
 
 
 def daily_storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,16 +56,18 @@ lifetimes AS (
                AS area
     FROM seen WHERE written_at IS NOT NULL)"""
 
-OVERLAPPING_TABLE_RUNS = f"""
+TABLE_RUN_HISTORY = f"""
 WITH {_LIFETIMES},
 runs AS (
     SELECT bucket, table_name, split_part(object_name, '/', 3) AS run_name, min(written_at) AS started_at,
-           max(if(deleted_at <= written_at + INTERVAL 6 HOURS, deleted_at, written_at)) AS ended_at
+           max(if(deleted_at <= written_at + INTERVAL 6 HOURS, deleted_at, written_at)) AS ended_at,
+           count(*) AS staged_files, sum(bytes)::BIGINT AS staged_bytes
     FROM lifetimes WHERE regexp_matches(object_name, '^staging/[^/]+/[^/]+/') GROUP BY ALL)
-SELECT r.*, e.run_name AS earlier_run,
-       date_diff('microsecond', r.started_at, least(r.ended_at, e.ended_at)) / 1e6 AS overlap_seconds
-FROM runs r JOIN runs e ON e.bucket = r.bucket AND e.table_name = r.table_name
-WHERE (e.started_at, e.run_name) < (r.started_at, r.run_name) AND e.ended_at > r.started_at
+SELECT r.*, e.run_name AS previous_run,
+       date_diff('microsecond', e.ended_at, r.started_at) / 1e6 AS idle_seconds,
+       coalesce(e.ended_at > r.started_at, false) AS overlapping
+FROM runs r LEFT JOIN runs e ON e.bucket = r.bucket AND e.table_name = r.table_name
+                            AND (e.started_at, e.run_name) < (r.started_at, r.run_name)
 QUALIFY row_number() OVER (PARTITION BY r.bucket, r.table_name, r.run_name
                            ORDER BY e.ended_at DESC, e.run_name DESC) = 1"""
 

@@ -56,8 +56,8 @@ def check_due_date_forecast(spark: SparkSession, data_dir: str, as_of: date = YE
     """The date, with a range, on which each aircraft will use up the hours left until each check.
 
     The ``hours_left`` of ``checks_due`` are flown off at the aircraft's own seasonal pace from
-    ``as_of``, a month's last day. ``due_on`` falls between ``earliest_due_on`` and ``latest_due_on``
-    about four times in five. The ``outlook`` is forecast, overdue, idle (it has stopped flying) or
-    distant (over ten years away).
+    ``as_of`` on. That gives ``due_on``; the true date falls between ``earliest_due_on`` and
+    ``latest_due_on`` about four times in five. The ``outlook`` is forecast, overdue, idle (it is not
+    flying) or distant (over ten years away).
     """
     return forecasts.forecast_due_dates(*read_tables(spark, data_dir, *_INPUTS), as_of)

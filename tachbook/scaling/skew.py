@@ -70,16 +70,22 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(columns, [row["hash"] for row in largest], shuffle_width(rows))
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot or null, to a ``lookup`` with few rows per key.
 
     Adaptive execution cannot split a join whose other side comes straight out of an aggregation,
     which is the usual case here. A lookup under Spark's broadcast threshold needs no salt, since
-    ``rows`` are then not shuffled at all. ``how`` is inner, left, left_semi or left_anti.
+    ``rows`` are then not shuffled at all. ``how`` is inner, left, left_semi or left_anti. Give
+    ``hot`` if the hot keys are known and ``rows`` are costly to sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies made of the lookup")
-    hot = None if will_be_broadcast(lookup) else find_hot_keys(rows, on)
+    if will_be_broadcast(lookup):
+        return rows.join(lookup, list(on), how)
+    if hot is None:
+        hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
     salted = rows.withColumn("_salt", hot.salt())

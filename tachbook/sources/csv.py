@@ -49,13 +49,10 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     """
     others = [name for name in uploads.columns if name != "content"]
     text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    pieces = F.when(F.octet_length("content") < _SMALL_UPLOAD_BYTES, F.array(text)).otherwise(_blocks(text))
+    blocks = uploads.select(*others, F.posexplode_outer(pieces).alias("block", "text"))
     if is_worth_spreading(uploads):
-        is_small = F.octet_length("content") < _SMALL_UPLOAD_BYTES
-        pieces = F.when(is_small, F.array(text)).otherwise(_blocks(text))
-        blocks = uploads.select(*others, F.posexplode_outer(pieces).alias("block", "text"))
         blocks = spread(blocks, "file_name", "block")
-    else:
-        blocks = uploads.select(*others, F.lit(0).alias("block"), text.alias("text"))
     lines = blocks.select(*others, "block", F.posexplode_outer(F.split("text", "\n")).alias("at", "line"))
     line_no = F.col("block").cast("bigint") * LINES_PER_BLOCK + F.col("at") + 1
     is_record = (line_no > 1) & (F.ltrim("line") != "")

@@ -8,7 +8,7 @@ from tachbook.functions.hours import add_hours, is_plausible, rounded
 from tachbook.operators.fleet import register
 from tachbook.operators.status import sum_recent_hours
 from tachbook.scaling.sizes import shuffle_width
-from tachbook.scaling.skew import skew_join
+from tachbook.scaling.skew import find_hot_keys, skew_join
 from tachbook.schemas import FLIGHTS
 from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table, stream_table
@@ -56,13 +56,15 @@ def start_running_status(
                 }
             )
         )
+    often_listed = find_hot_keys(status.read(), ["aircraft_id"])
 
     def credit(new_flights: DataFrame, batch: int) -> None:
         sums = new_flights.groupBy("aircraft_id").agg(
             F.count("*").alias("flights"), F.sum("flight_duration_hours").alias("hours")
         )
         flown = materialize(sums, "flown")
-        touched = skew_join(status.read(flown.select("aircraft_id")), flown, ["aircraft_id"])
+        stored = status.read(flown.select("aircraft_id"))
+        touched = skew_join(stored, flown, ["aircraft_id"], hot=often_listed)
         credited = {
             "flights_seen": F.col("flights_seen") + F.col("flights"),
             "updated_total_flight_hours": add_hours(total, F.col("hours")),

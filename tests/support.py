@@ -124,4 +124,4 @@ def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
 def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark settled on after running ``result``."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

@@ -170,10 +170,12 @@ def test_each_successful_run_is_announced_exactly_once(spark, job, tmp_path):
     assert spark.read.text(f"{notifier_dir}/inbox").where("value like '%.parquet%'").count() >= 2
 
 
-def test_the_command_line_takes_six_arguments(spark, job, capsys):
+def test_the_command_line_takes_six_arguments(spark, job, tmp_path, capsys):
     arguments = [job.aircraft_path, job.flights_path, job.staging_root, job.catalog, job.dataset, job.table]
     with pytest.raises(SystemExit) as refusal:
         main(["update-status", *arguments[:5]])
     assert refusal.value.code != 0
     main(["update-status", *arguments])
     assert json.loads(capsys.readouterr().out)["status_rows"] == 3
+    main(["update-status", *arguments, "--announce", f"{tmp_path}/notifier"])
+    assert capsys.readouterr().out.endswith(" 'status'.\n")

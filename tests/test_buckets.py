@@ -2,8 +2,8 @@
 
 from datetime import timedelta
 
-from tachbook.operators.runs import overlapping_runs
-from tachbook.operators.versions import daily_footprint, retention
+from tachbook.operators.runs import run_history
+from tachbook.operators.versions import daily_footprint, lifetimes, retention
 from tachbook.sources.events import flatten_events
 from tests.awkward import ARCHIVED, DELETED, FINALIZED, START
 from tests.support import assert_rows, frame
@@ -35,6 +35,13 @@ def test_an_overwritten_version_takes_space_until_it_is_deleted(spark):
     assert_rows(daily_footprint(history), rows)
 
 
+def test_an_event_without_a_time_still_gives_the_size(spark):
+    version = {"bucket": "b", "name": "a", "generation": 1}
+    rows = [("timed", FINALIZED, START, version), ("sized", FINALIZED, None, version | {"size": 5})]
+    found = lifetimes(flatten_events(frame(spark, "object_events", rows)))
+    assert_rows(found, [("b", "a", 1, 5, START, None, None)])
+
+
 def test_versions_are_overdue_after_the_grace_and_live_ones_are_reported_before(spark):
     history = events(
         spark,
@@ -58,6 +65,13 @@ def test_a_long_run_overlaps_all_that_start_during_it_and_a_failed_one_overlaps_
         for run, span in spans.items()
         for kind, minute in zip((FINALIZED, DELETED), span)
     ]
-    found = overlapping_runs(events(spark, *changes, ("staging/other/run/part", 1, FINALIZED, MINUTE)))
-    expected = [("inside", "long", 120.0), ("across", "long", 600.0)]
-    assert_rows(found.select("run_name", "earlier_run", "overlap_seconds"), expected)
+    history = run_history(events(spark, *changes, ("staging/other/elsewhere/part", 1, FINALIZED, MINUTE)))
+    expected = [
+        ("failed", None, None, False),
+        ("long", "failed", 9 * 60.0, False),
+        ("inside", "long", -95 * 60.0, True),
+        ("across", "long", -10 * 60.0, True),
+        ("next", "across", 0.0, False),
+        ("elsewhere", None, None, False),
+    ]
+    assert_rows(history.select("run_name", "previous_run", "idle_seconds", "overlapping"), expected)

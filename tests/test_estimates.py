@@ -4,6 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 import numpy as np
@@ -160,13 +161,23 @@ def test_usage_features_are_exact(spark, data_dir):
     assert_rows(estimates.usage_pattern_clusters(spark, data_dir).drop("cluster_id"), expected)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_four_clusters_explain_most_of_the_spread(spark, data_root, scale):
-    rows = estimates.usage_pattern_clusters(spark, str(data_root / scale)).collect()
-    points, labels = np.array([row[1:4] for row in rows]), np.array([row.cluster_id for row in rows])
+def unexplained_share(clustered: list) -> float:
+    points = np.array([row[1:4] for row in clustered])
+    labels = np.array([row.cluster_id for row in clustered])
     assert set(labels) == {0, 1, 2, 3}
     within = sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in range(4))
-    assert within <= 0.4 * points.var(axis=0).sum() * len(points)
+    return within / (points.var(axis=0).sum() * len(points))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_four_clusters_explain_most_of_the_spread(spark, data_root, scale):
+    assert unexplained_share(estimates.usage_pattern_clusters(spark, str(data_root / scale)).collect()) <= 0.4
+
+
+def test_no_seed_gives_clearly_worse_clusters_than_another(spark, sample_dir):
+    runs = (estimates.usage_pattern_clusters(spark, sample_dir, seed) for seed in range(4))
+    shares = [unexplained_share(run.collect()) for run in runs]
+    assert max(shares) <= 1.02 * min(shares)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])
@@ -176,8 +187,8 @@ def test_rare_points_get_their_own_clusters(spark, distinct):
     assert {row.cluster_id for row in labelled.collect()} == set(range(distinct))
 
 
-def steady_flights(aircraft_id: str, days: range, per_day: int = 1, hours: float = 2.0) -> list[tuple]:
-    return [("F", aircraft_id, str(YEAR_START + timedelta(days=day)), hours) for day in days] * per_day
+def steady_flights(aircraft_id: str, days: Iterable[int], hours: float = 2.0) -> list[tuple]:
+    return [("F", aircraft_id, str(YEAR_START + timedelta(days=day)), hours) for day in days]
 
 
 def test_due_dates_of_steady_overdue_idle_and_little_used_aircraft(spark):
@@ -202,6 +213,19 @@ def test_due_dates_of_steady_overdue_idle_and_little_used_aircraft(spark):
     assert rows["steady", "life"][3:] == ("distant", None, None, None)
 
 
+def test_a_forecast_in_mid_month_starts_on_that_day_and_notices_a_return_to_service(spark):
+    as_of = date(2024, 6, 20)
+    aircraft = frame(spark, "aircraft", [("steady", "M", 0.0), ("back", "M", 0.0)])
+    flights = steady_flights("steady", range(366)) + steady_flights("back", [*range(200), *range(350, 366)])
+    checks = frame(spark, "maintenance_checks", [(1, "steady", "line", as_of), (2, "back", "line", as_of)])
+    intervals = frame(spark, "check_intervals", [("M", "line", 100.0)])
+    log = frame(spark, "flights", flights)
+    forecast = forecasts.forecast_due_dates(aircraft, log, checks, intervals, as_of)
+    rows = {row.aircraft_id: row for row in forecast.collect()}
+    assert abs((rows["steady"].due_on - as_of).days - 51) <= 3
+    assert rows["back"].outlook == "forecast"
+
+
 def test_most_true_due_dates_fall_in_the_range_forecast_two_months_earlier(spark, data_root):
     folder, as_of = str(data_root / "sf0.1"), date(2024, 4, 30)
     later = dict(

@@ -1,29 +1,45 @@
-"""Every job with an exact result, against the plain SQL that is kept beside it."""
+"""Every job against the plain SQL that is kept beside it, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tachbook.jobs import JOBS
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings, sql_of
 
-EXACT_JOBS = [name for name in JOBS if sql_of(name)]
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), sql_of(job), sample_dir)
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_awkward_rows_with_salted_keys_in_another_time_zone(spark, awkward_dir, job):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}):
-        result = JOBS[job](spark, awkward_dir)
-        assert assert_matches_sql(result, sql_of(job), awkward_dir), "the rows must exercise the job"
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
-    if job in EXACT_JOBS:
-        assert_matches_sql(result, sql_of(job), empty_dir)
-    else:
-        assert result.collect() == []
+SETTINGS_FOR_TABLES = {
+    "sample": {},
+    "awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
+# An estimated result has no SQL. Here it only has to be empty when the tables are.
+CASES = [(tables, job) for tables in SETTINGS_FOR_TABLES for job in JOBS if sql_of(job) or tables == "empty"]
+
+
+def check(spark, tables: str, job: str, data_dir: str) -> None:
+    with settings(spark, SETTINGS_FOR_TABLES[tables]):
+        result = JOBS[job](spark, data_dir)
+        if sql_of(job):
+            rows = assert_matches_sql(result, sql_of(job), data_dir)
+            assert rows or tables != "awkward", "the awkward rows must exercise the job"
+        else:
+            assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases, started a few at a time: a job on small tables leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params["case"] for test in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, job): pool.submit(check, spark.newSession(), tables, job, folders[tables])
+        for tables, job in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_job_gives_the_columns_and_rows_of_its_sql(checks, case):
+    checks[case].result()

@@ -81,6 +81,14 @@ def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, sampl
     assert max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize(
+    ("job", "key"), [("orphan_key_matches", "pattern"), ("overlapping_uploads", "block")]
+)
+def test_a_side_that_explodes_is_not_broadcast_however_small_it_looks(spark, sample_dir, job, key):
+    plan = final_plan(JOBS[job](spark, sample_dir))
+    assert re.findall(rf"(\w+Join) \[[^]]*{key}#", plan) == ["SortMergeJoin"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
