@@ -4,13 +4,13 @@ import logging
 import posixpath
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tachbook.operators.notifications import FLEET_ROUTE, Route
 from tachbook.operators.status import preview_run, update_status
+from tachbook.scaling.counting import Counted
 from tachbook.schemas import AIRCRAFT, FLIGHTS, STATUS
+from tachbook.session import default_settings
 from tachbook.sinks.messages import MessageSink
 from tachbook.sinks.publish import CatalogTable, marker_name, publish, table_folder
 from tachbook.sources.csv import read_csv
@@ -20,6 +20,9 @@ from tachbook.streaming.notifier import start_notifier
 
 log = logging.getLogger(__name__)
 
+# Uploads are mostly a few kilobytes, and by default a task would take only 32 of them.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 @dataclass(frozen=True)
 class StatusJob:
@@ -51,11 +54,7 @@ class StatusJob:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run read and published. ``marker`` is None if the marker could not be written.
-
-    Rows are counted as they pass. If a lost executor makes Spark read part of an input again, that
-    input's count is too high by that part; ``status_rows`` and the table itself are not affected.
-    """
+    """What a run read and published. ``marker`` is None if the marker could not be written."""
 
     aircraft_rows: int
     flight_rows: int
@@ -64,22 +63,6 @@ class RunReport:
     marker: str | None
 
 
-class _Counted:
-    """A frame whose rows are counted by the job that uses it, not by a scan of their own."""
-
-    def __init__(self, rows: DataFrame):
-        self._source = rows
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
-
-    def count(self) -> int:
-        try:
-            return self._observation.get["rows"]
-        except (KeyError, Py4JJavaError):
-            # Spark drops a branch that turns out to have nothing to join, and its metrics with it.
-            return self._source.count()
-
-
 def run_status_job(spark: SparkSession, job: StatusJob, preview: bool = False) -> RunReport:
     """Replace the status table and write its marker, in one write that reads each input once.
 
@@ -90,12 +73,13 @@ def run_status_job(spark: SparkSession, job: StatusJob, preview: bool = False) -
     flights = read_csv(spark, job.flights_path, FLIGHTS)
     if preview:
         preview_run(aircraft, flights).show()
-    snapshot = _Counted(aircraft)
-    flown = _Counted(flights.select("aircraft_id", "flight_duration_hours"))
-    status = _Counted(update_status(snapshot.rows, flown.rows))
+    snapshot = Counted(aircraft)
+    flown = Counted(flights.select("aircraft_id", "flight_duration_hours"))
+    status = Counted(update_status(snapshot.rows, flown.rows))
     table = job.target(spark)
-    marker = publish(status.rows, table, job.marker_root or job.staging_root)
-    report = RunReport(snapshot.count(), flown.count(), status.count(), table.identifier, marker)
+    with default_settings(spark, _MANY_SMALL_FILES):
+        marker = publish(status.rows, table, job.marker_root or job.staging_root)
+        report = RunReport(snapshot.count(), flown.count(), status.count(), table.identifier, marker)
     log.info("Published %s", report)
     return report
 

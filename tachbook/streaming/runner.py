@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tachbook import storage
 from tachbook.session import default_settings
-from tachbook.sinks.tables import StoredTable
+from tachbook.sinks.tables import NO_BATCH, StoredTable
 from tachbook.workspace import scratch_space
 
+_CHECKPOINT = "_checkpoint"
+
 # State that is never evicted has to live on disk, and a checkpoint should hold only its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +44,7 @@ def launch(
     """Start a stream that polls ``every`` so often, or ends after the backlog if that is None."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(spark, _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger).start()
 
 
 def maintain(
@@ -55,6 +58,9 @@ def maintain(
     Aggregations deliver the groups that the batch changed. The last thing that ``apply_batch`` does
     must be to write ``table`` under the batch's number. What it materializes is removed afterwards.
     """
+    # Without its checkpoint a stream numbers its batches anew, and they would pass for stored ones.
+    if table.last_batch() != NO_BATCH and not storage.exists(table.spark, f"{table.path}/{_CHECKPOINT}"):
+        raise RuntimeError(f"The checkpoint of the table at {table.path} is gone; start in a new folder")
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         stored = table.last_batch()

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tachbook import outputs
@@ -113,7 +113,7 @@ def start_overdue_alerts(
         time,
     )
 
-    def review(new_steps: DataFrame, batch: int) -> None:
+    def update(new_steps: DataFrame, batch: int) -> None:
         summary = new_steps.groupBy("upload_id", "is_marker", "table_name", "slot").agg(
             F.min(time).alias("first"), F.max(time).alias("last")
         )
@@ -121,7 +121,7 @@ def start_overdue_alerts(
         timeline.append(_timeline_rows(new).withColumn("batch", F.lit(batch)), batch)
         unanswered.merge(_alert_changes(unanswered.read(), new, timeline.read(), batch, allowed), batch)
 
-    job = maintain(steps, unanswered, review, every)
+    job = maintain(steps, unanswered, update, every)
     return StreamJob(job.query, lambda: unanswered.read().where("overdue").select(*_UPLOAD))
 
 
@@ -131,20 +131,23 @@ def _timeline_rows(new: DataFrame) -> DataFrame:
     return new.where("is_marker").unionByName(span, allowMissingColumns=True)
 
 
+def _clock_and_horizon(timeline: DataFrame, batch: int) -> list[Column]:
+    """The latest event time, and the time before which this batch can change nothing.
+
+    That is the earlier of the previous clock and the batch's own first event.
+    """
+    previous_clock = F.max(F.when(F.col("batch") < batch, F.col("last")))
+    first_event = F.min(F.when(F.col("batch") == batch, F.col("first")))
+    times = (F.max("last"), F.least(previous_clock, first_event))
+    texts = timeline.where(F.col("table_name").isNull()).agg(*(time.cast("string") for time in times))
+    return [F.lit(text).cast("timestamp_ntz") for text in texts.first()]
+
+
 def _alert_changes(
     unanswered: DataFrame, new: DataFrame, timeline: DataFrame, batch: int, allowed: timedelta
 ) -> DataFrame:
     """The uploads that this batch adds, answers or makes overdue."""
-    # Nothing can change that lies before both the previous clock and the batch's earliest event.
-    batch_spans = timeline.where(F.col("table_name").isNull())
-    clock, horizon = batch_spans.agg(
-        F.max("last").cast("string"),
-        F.least(
-            F.max(F.when(F.col("batch") < batch, F.col("last"))),
-            F.min(F.when(F.col("batch") == batch, F.col("first"))),
-        ).cast("string"),
-    ).first()
-    clock, horizon = (F.lit(time).cast("timestamp_ntz") for time in (clock, horizon))
+    clock, horizon = _clock_and_horizon(timeline, batch)
     uploaded_at, deadline = F.col("uploaded_at"), F.col("deadline")
     arrived = new.where(~F.col("is_marker")).select(
         "upload_id",

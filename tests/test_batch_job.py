@@ -17,7 +17,7 @@ from tachbook.schemas import STATUS
 from tachbook.sinks.messages import MessageSink
 from tachbook.sinks.publish import conform
 from tests.awkward import AIRCRAFT_HEADER, FLIGHT_HEADER
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, assert_rows, settings
 
 SNAPSHOT = f"{AIRCRAFT_HEADER}\nQ1,Wide,1500.5\nQ2,Narrow,870.0\nQ3,Narrow,915.7\n"
 LOG = f"{FLIGHT_HEADER}\nF1,Q1,2024-04-18,5.5\nF2,Q2,2024-04-18,3.0\nF3,Q1,oops,6.1\nF4,,2024-04-19,1.0\n"
@@ -37,8 +37,10 @@ def marker_of(job: StatusJob) -> Path:
     return Path(job.staging_root, "processed", "status", "_SUCCESS")
 
 
-def test_a_run_publishes_counts_and_marks(spark, job):
-    report = run_status_job(spark, job)
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+def test_a_run_publishes_counts_and_marks(spark, job, session_settings):
+    with settings(spark, session_settings):
+        report = run_status_job(spark, job)
     assert (report.aircraft_rows, report.flight_rows, report.status_rows) == (3, 4, 3)
     assert_rows(spark.table(f"{job.catalog}.{job.dataset}.status"), PUBLISHED)
     assert Path(report.marker) == marker_of(job)

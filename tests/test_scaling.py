@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import defaultdict
 from itertools import combinations, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tachbook.operators.log_quality import oversized_ids
 from tachbook.operators.overlaps import overlapping_pairs
 from tachbook.plans.reconciliation import orphan_key_matches
 from tachbook.scaling.components import least_connected
+from tachbook.scaling.counting import Counted
 from tachbook.scaling.medians import lower_medians, with_group_median
 from tachbook.scaling.running import with_best_before
 from tachbook.scaling.sampling import sample_distinct
@@ -46,6 +48,16 @@ def test_joins_that_keep_the_lookup_side_are_refused(spark):
         skew_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+@pytest.mark.parametrize("read_twice", [False, True])
+def test_rows_are_counted_again_only_if_the_job_read_some_twice(spark, read_twice):
+    source = spark.range(0, 100, numPartitions=4).select((F.col("id") % 7).alias("key"))
+    counted = Counted(source)
+    # A total sort reads its input once for the range bounds and once for the rows.
+    (counted.rows.orderBy("key") if read_twice else counted.rows).collect()
+    with patch.object(source, "count", wraps=source.count) as scan:
+        assert (counted.count(), scan.called) == (100, read_twice)
+
+
 def test_medians_are_exact(spark):
     rng = random.Random(0)
     groups = {

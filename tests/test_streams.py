@@ -36,6 +36,7 @@ STREAMED_TABLES = {
     "overdue_upload_stream": "object_events",
 }
 FILE_SINKS = ["completion_notifier_stream", "event_archive_stream"]
+KEYED_SINKS = [job for job, table in STREAMED_TABLES.items() if table in ("flights", "object_events")]
 ONE_FILE_PER_BATCH = {BATCH_BYTES_SETTING: "1", "spark.sql.shuffle.partitions": "2"}
 
 
@@ -97,6 +98,29 @@ def test_a_file_sink_stopped_before_it_logged_a_batch_repeats_nothing(feed, tmp_
     assert_matches_sql(feed(job, rows[2::3]), sql_of(job), tmp_path)
 
 
+@pytest.mark.parametrize("job", KEYED_SINKS)
+def test_folding_the_tables_after_every_batch_changes_nothing(feed, tmp_path, job):
+    opened, open_table = [], outputs.Output.at
+
+    def folding_at_once(output, spark, out_dir):
+        table = open_table(output, spark, out_dir)
+        if table.max_changes:
+            table.max_changes = 1
+            opened.append(table)
+        return table
+
+    with patch.object(outputs.Output, "at", folding_at_once):
+        assert_matches_sql(feed(job, shuffled(job, seed=4), files=3), sql_of(job), tmp_path)
+    assert {len(table.folders()) for table in opened} == {1}
+
+
+def test_a_table_with_batches_but_no_checkpoint_is_refused(spark, feed, tmp_path):
+    table = outputs.HOURLY_COUNTS.at(spark, f"{tmp_path}/out")
+    table.merge(table.read(), batch=0)
+    with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
+        feed("hourly_disposition_stream", [event("a", 0)])
+
+
 def event(name: str, minutes: float, kind: str = FINALIZED, generation: int = 1) -> tuple:
     data = {"bucket": "fleet", "name": name, "generation": generation, "size": 0}
     return f"{kind} {name} {minutes}", kind, START + timedelta(minutes=minutes), data
