@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tachbook.functions.text import ascii_upper
+
 _MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _ISO = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
@@ -31,7 +33,7 @@ def date_form(text: Column) -> Column:
 def date_in_form(text: Column, form: Column) -> Column:
     """The date that ``text`` names in its ``date_form``; null if there is no such day."""
     text = F.trim(text)
-    month = F.find_in_set(F.upper(text.substr(4, 3)), F.lit(_MONTH_NAMES))
+    month = F.find_in_set(ascii_upper(text.substr(4, 3)), F.lit(_MONTH_NAMES))
     rewritten = (
         F.when(form == "iso_time", F.substring_index(text, " ", 1))
         .when(form == "day_first", F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))

@@ -1,5 +1,7 @@
 """Identifiers, numbers, comma-separated fields and JSON in text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +16,14 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def ascii_upper(text: Column) -> Column:
+    """Upper case for ASCII letters only. Spark's ``upper`` takes seconds to load its Unicode tables."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def plain_id(identifier: Column) -> Column:
     """An id's ASCII letters and digits in upper case, which all its spellings share."""
-    return F.upper(F.regexp_replace(identifier, "[^A-Za-z0-9]+", ""))
+    return ascii_upper(F.regexp_replace(identifier, "[^A-Za-z0-9]+", ""))
 
 
 def to_number(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.hours import is_finite
-from tachbook.functions.text import field_value, split_fields, to_number
+from tachbook.functions.text import ascii_upper, field_value, split_fields, to_number
 from tachbook.operators.uploads import is_plainly_good
 from tachbook.schemas import FLIGHTS
 from tachbook.sources.csv import upload_lines
@@ -23,9 +23,9 @@ def _with_layout(uploads: DataFrame) -> DataFrame:
     first_line = F.regexp_replace(F.substring_index("content", "\n", 1), '\\A\ufeff|["\r]', "")
     header, has_header = F.col("header"), F.col("has_header")
     names = F.split(header, "[,;]")
-    found = F.array(*(F.array_position(names, name).cast("int") - 1 for name in FLIGHTS.names))
+    found = F.array(*(F.array_position(names, name.upper()).cast("int") - 1 for name in FLIGHTS.names))
     return (
-        uploads.withColumn("header", evaluated_once(F.lower(first_line)))
+        uploads.withColumn("header", evaluated_once(ascii_upper(first_line)))
         .withColumn("found", evaluated_once(found))
         .withColumn("has_header", F.array_min("found") >= 0)
         .select(
