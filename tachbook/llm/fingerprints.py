@@ -94,11 +94,14 @@ def _fingerprints(texts: pa.Array, shortest: int) -> pa.Array:
 
 def _phrase_lists(texts: pa.Array, shortest: int) -> pa.Array:
     data, offsets = joined_bytes(texts)
-    found = [np.empty((4, 0), np.int64)]
-    for number, level in enumerate(_parse(data, offsets[np.flatnonzero(np.diff(offsets))]), 1):
+    text_starts = offsets[np.flatnonzero(np.diff(offsets))]
+    found, unfinished = [np.empty((4, 0), np.int64)], np.ones(len(text_starts), bool)
+    for number, level in enumerate(_parse(data, text_starts), 1):
         ends = np.append(level.starts[1:], len(data))
         phrases = np.stack([np.full(len(ends), number), level.starts, ends, level.names.view(np.int64)])
-        found.append(phrases[:, ends - level.starts >= shortest])
+        counts = np.diff(level.text_firsts, append=len(ends))
+        found.append(phrases[:, (ends - level.starts >= shortest) & np.repeat(unfinished, counts)])
+        unfinished = counts > 1
     phrases = np.hstack(found)
     levels, starts, ends, names = phrases[:, np.argsort(phrases[1], kind="stable")]
     owners = np.searchsorted(offsets, starts, "right") - 1

@@ -59,7 +59,7 @@ def build_conversations(
     """
     speaker = F.coalesce(F.col(role).cast("string"), F.lit(default_role))
     sent = messages.select(F.struct(*order).alias("sent"), speaker.alias("role"), text_of(text).alias("text"))
-    name = F.col("sent").withField(spare_name(messages, "digest"), F.xxhash64("role", "text"))
+    name = F.col("sent").withField(spare_name(messages.select(*order), "digest"), F.xxhash64("role", "text"))
     named = sent.select(name.alias("message"), range_block(sent, "sent").alias("block"), "role", "text")
 
     own = in_pieces(lambda texts: pa.array(map(own_text, texts.to_pylist())), F.col("text"), pa.string())
