@@ -4,14 +4,14 @@ Both ways are permissive. A file's header is skipped unread, as are blank lines.
 position and are not trimmed. Missing, empty and unparsable fields become null and extra fields are
 dropped, so no record is ever rejected.
 
-In an upload the header is line 1, and a blank line is empty or all spaces. Files go through Spark's
-reader, which can split them. It takes the first line that is not blank as the header, also counts a
-line of tabs as blank, and ends a line at a lone CR.
+Lines end in LF or CR LF, and one parser serves both ways. They differ in what they skip. In an
+upload the header is line 1, and a blank line is empty or all spaces. In a file the header is the first
+line that is not blank, and a line of tabs or other control characters is blank too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.text import field_value, split_fields, to_number
@@ -20,25 +20,29 @@ from tachbook.sources.tables import file_stream
 
 LINES_PER_BLOCK = 5000
 
-# The parser's default buffer of a million characters is allocated anew for every small file.
-_DIALECT = {"header": True, "escape": '"', "inputBufferSize": 16384}
+# Spark's CSV reader only finds the lines: it splits large files and skips headers and blanks. With the line
+# end as separator and quote it leaves each line whole, as it must, for it fails on very wide ones. Its
+# default buffer of a million characters would be allocated anew for every small file.
+_LINES = "line string"
+_LINE_OPTIONS = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "inputBufferSize": 16384}
 # An upload under this size is one block, whatever its number of lines.
 _SMALL_UPLOAD_BYTES = 256 * 1024
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Records of a CSV file, folder or pattern. Large files are split; a missing path raises."""
-    text = spark.read.schema(_as_text(schema)).options(**_DIALECT | options).csv(path)
-    return text.select(*(_typed(text[field.name], field) for field in schema))
+    return _file_records(spark.read.schema(_LINES).options(**_LINE_OPTIONS | options).csv(path), schema)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Records of the CSV files that arrive at ``path``, each with its ``file_name``."""
-    text = file_stream(spark).schema(_as_text(schema)).options(**_DIALECT | options).csv(path)
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        *(_typed(text[field.name], field) for field in schema),
-    )
+    lines = file_stream(spark).schema(_LINES).options(**_LINE_OPTIONS | options).csv(path)
+    return _file_records(lines.withColumn("file_name", F.col("_metadata.file_path")), schema, "file_name")
+
+
+def without_leading_blanks(uploads: DataFrame) -> DataFrame:
+    """Uploads that start at their first line that is not blank, which is then the header, as in a file."""
+    return uploads.withColumn("content", F.regexp_replace("content", r"\A[\x00-\x20]*\n", ""))
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
@@ -81,8 +85,10 @@ def _blocks(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(block), 1)
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _file_records(lines: DataFrame, schema: StructType, *others: str) -> DataFrame:
+    whole = F.col("line")
+    line = F.when(whole.endswith("\r"), F.substring(whole, 1, F.length(whole) - 1)).otherwise(whole)
+    return parse_lines(lines.select(*others, line.alias("line")), schema).select(*others, *schema.names)
 
 
 def _typed(text: Column, field: StructField) -> Column:

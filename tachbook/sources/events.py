@@ -15,9 +15,8 @@ from tachbook.schemas import DELIVERIES
 from tachbook.sources.tables import file_stream, read_table, stream_table
 
 _ENVELOPE = """
-    events array<struct<id: string, type: string, time: string,
-        data: struct<bucket: string, name: string, generation: string, size: string>>>,
-    complete boolean
+    array<struct<id: string, type: string, time: string, seal: string,
+        data: struct<bucket: string, name: string, generation: string, size: string>>>
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -78,10 +77,15 @@ def stream_event_lines(spark: SparkSession, path: str) -> DataFrame:
     return _as_deliveries(file_stream(spark).text(path))
 
 
+def _seal(body: Column) -> Column:
+    """A text that a body cannot hold if it is able to close the envelope: its own digest."""
+    return F.when(body.contains("]"), F.sha2(body, 256)).otherwise("")
+
+
 def _parse_in_envelope(body: Column) -> Column:
-    # from_json stops after the first value. Inside an envelope, text that follows the value or is
-    # missing from it shows as a second element or a lost last field.
-    wrapped = F.concat(F.lit('{"events":['), body, F.lit('],"complete":true}'))
+    # from_json stops after the first value. In a list that must end in the seal, text that follows
+    # the body's value or is missing from it shows as a third element or a lost seal.
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"seal":"'), _seal(body), F.lit('"}]'))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
@@ -92,7 +96,8 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     ``data`` is an object. No body raises an error and no row is dropped.
     """
     parsed = deliveries.select("*", evaluated_once(_parse_in_envelope(F.col("body"))).alias("json"))
-    event = F.when(F.col("json.complete") & (F.size("json.events") == 1), F.get("json.events", 0))
+    is_sealed = (F.size("json") == 2) & (F.get("json", 1).seal == _seal(F.col("body")))
+    event = F.when(is_sealed, F.get("json", 0))
     return parsed.withColumn("event", event).select(
         *deliveries.columns,
         F.col("event").isNotNull().alias("readable"),

@@ -47,6 +47,15 @@ def test_only_files_count_a_line_of_tabs_as_blank_and_look_past_blanks_for_the_h
     assert_rows(from_upload(spark, tmp_path, content), expected)
 
 
+@pytest.mark.parametrize("read", [from_file, from_upload])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_lone_returns_noncharacters_and_very_wide_lines_are_data(spark, tmp_path, read, line_end):
+    lines = ["header", "a,one\rtwo,1", "b,wide,2" + ",x" * 21_000, "\ufffec,\uffff,3", "d,last,4"]
+    expected = [("a", "one\rtwo", 1.0), ("b", "wide", 2.0), ("\ufffec", "\uffff", 3.0), ("d", "last", 4.0)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert_rows(read(spark, tmp_path, line_end.join(lines)), expected)
+
+
 def test_files_and_uploads_otherwise_agree_even_when_files_are_split(spark, tmp_path):
     uploads = awkward.tables()["flight_files"]
     for number, (_, _, content) in enumerate(uploads):
