@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tachbook.functions import objects
 from tachbook.functions.times import seconds_between, slot_number
 from tachbook.operators.notifications import FLEET_ROUTE, Route, markers, routed
-from tachbook.operators.versions import latest_time, lifetimes, object_versions
+from tachbook.operators.versions import RETENTION, latest_time, lifetimes, object_versions
 from tachbook.scaling.running import with_best_before
 from tachbook.workspace import materialize
 
@@ -124,15 +124,17 @@ def abandoned_runs(events: DataFrame, grace: timedelta = timedelta(hours=24)) ->
     )
 
 
-def run_history(events: DataFrame, longest_run: timedelta = timedelta(hours=6)) -> DataFrame:
+def run_history(events: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """Every run with its span and size, and how long after the table's earlier runs it began.
 
-    A run lasts from its first staged file until it has cleared the last. A file that is deleted
-    more than ``longest_run`` after it was written was cleared by someone else. Runs are not paired:
+    A run lasts, however long that takes, from its first staged file until it has cleared the last. A file
+    that goes at the age of ``retention`` has expired, which is not the run's doing. Runs are not paired:
     each is compared with the one earlier run that ends last.
     """
     written_at, deleted_at = F.col("written_at"), F.col("deleted_at")
-    cleared_at = F.when(deleted_at <= written_at + F.lit(longest_run), deleted_at).otherwise(written_at)
+    has_expired = deleted_at >= written_at + F.lit(retention)
+    cleared_at = F.when(~has_expired, deleted_at).otherwise(written_at)
+    unfinished = F.when(F.bool_or(deleted_at.isNull()), "pending").when(F.bool_or(has_expired), "expired")
     runs = (
         lifetimes(_staged(events))
         .groupBy(*_run_keys())
@@ -141,6 +143,7 @@ def run_history(events: DataFrame, longest_run: timedelta = timedelta(hours=6))
             F.max(cleared_at).alias("ended_at"),
             F.count("*").alias("staged_files"),
             F.sum("size_bytes").alias("staged_bytes"),
+            unfinished.otherwise("own").alias("cleanup"),
         )
     )
     started_at, previous = F.col("started_at"), F.col("best_before")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tachbook.functions import objects
 
+# The age at which the bucket deletes a version.
+RETENTION = timedelta(days=30)
+
 _VERSION = ["bucket", "object_name", "generation"]
 
 
@@ -101,7 +104,7 @@ def daily_footprint(events: DataFrame) -> DataFrame:
 
 def retention(
     events: DataFrame,
-    keep: timedelta = timedelta(days=30),
+    keep: timedelta = RETENTION,
     grace: timedelta = timedelta(days=1),
     notice: timedelta = timedelta(days=7),
 ) -> DataFrame:

@@ -41,8 +41,9 @@ def table_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's runs, and which began before another had ended and so may have undone its result.
 
     A run lasts from its first staged file until it clears the last. Returns ``bucket``, ``table_name``,
-    ``run_name``, ``started_at``, ``ended_at``, ``staged_files`` and ``staged_bytes``. ``previous_run`` is
-    the earlier run that ended last and ``idle_seconds`` the time since, negative if ``overlapping``.
+    ``run_name``, ``started_at``, ``ended_at``, ``staged_files`` and ``staged_bytes``. Its ``cleanup`` is
+    pending while a file is left, expired if the 30-day rule took one, and otherwise own. ``previous_run``
+    is the earlier run that ended last and ``idle_seconds`` the time since, negative if ``overlapping``.
     """
     return runs.run_history(read_events(spark, data_dir))
 

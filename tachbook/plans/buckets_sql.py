@@ -60,8 +60,10 @@ TABLE_RUN_HISTORY = f"""
 WITH {_LIFETIMES},
 runs AS (
     SELECT bucket, table_name, split_part(object_name, '/', 3) AS run_name, min(written_at) AS started_at,
-           max(if(deleted_at <= written_at + INTERVAL 6 HOURS, deleted_at, written_at)) AS ended_at,
-           count(*) AS staged_files, sum(bytes)::BIGINT AS staged_bytes
+           max(if(deleted_at < written_at + INTERVAL 30 DAYS, deleted_at, written_at)) AS ended_at,
+           count(*) AS staged_files, sum(bytes)::BIGINT AS staged_bytes,
+           CASE WHEN count(deleted_at) < count(*) THEN 'pending'
+                WHEN max(deleted_at - written_at) >= INTERVAL 30 DAYS THEN 'expired' ELSE 'own' END AS cleanup
     FROM lifetimes WHERE regexp_matches(object_name, '^staging/[^/]+/[^/]+/') GROUP BY ALL)
 SELECT r.*, e.run_name AS previous_run,
        date_diff('microsecond', e.ended_at, r.started_at) / 1e6 AS idle_seconds,

@@ -75,3 +75,26 @@ def test_a_long_run_overlaps_all_that_start_during_it_and_a_failed_one_overlaps_
         ("elsewhere", None, None, False),
     ]
     assert_rows(history.select("run_name", "previous_run", "idle_seconds", "overlapping"), expected)
+
+
+def test_a_run_of_any_length_is_followed_to_its_end_but_not_to_the_expiry_of_its_files(spark):
+    hour = 60 * MINUTE
+    files = {
+        "slow/a": (0 * hour, 7 * hour),
+        "slow/forgotten": (hour / 2, hour / 2 + 30 * DAY),
+        "inside/a": (1 * hour, 2 * hour),
+        "weeks/a": (8 * hour, 8 * hour + 30 * DAY - MINUTE),
+    }
+    changes = [
+        (f"staging/t/{name}", 1, kind, time)
+        for name, span in files.items()
+        for kind, time in zip((FINALIZED, DELETED), span)
+    ]
+    history = run_history(events(spark, *changes, ("staging/t/open/a", 1, FINALIZED, 9 * DAY)))
+    expected = [
+        ("slow", START + 7 * hour, "expired", False),
+        ("inside", START + 2 * hour, "own", True),
+        ("weeks", START + files["weeks/a"][1], "own", False),
+        ("open", START + 9 * DAY, "pending", True),
+    ]
+    assert_rows(history.select("run_name", "ended_at", "cleanup", "overlapping"), expected)
