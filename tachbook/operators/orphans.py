@@ -41,8 +41,8 @@ def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
 
     Both sides are joined on patterns with a wildcard for the edited character. Any two plain forms
     one edit apart share a pattern, and at most 36 registered forms fit a pattern, so the join finds
-    every match and grows only with the total length of the ids. An orphan that is two characters
-    longer than any registered id can match none, and gets no patterns.
+    every match and grows only with the total length of the ids. Making an id's patterns takes the
+    square of its length, so it gets none unless the other side has an id of about that length.
     """
     plain = F.col("plain")
     known = registered_ids(aircraft)
@@ -50,17 +50,21 @@ def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     def with_plain(ids: DataFrame) -> DataFrame:
         return ids.withColumn("plain", plain_id(F.col("aircraft_id"))).where(plain != "")
 
+    def matchable(ids: DataFrame, others: DataFrame) -> DataFrame:
+        length = F.length(plain)
+        lengths = others.agg(F.collect_set(length)).scalar()
+        return ids.where(F.arrays_overlap(lengths, F.array(length - 1, length, length + 1)))
+
     def patterns(*edits: Column) -> Column:
         every = F.concat(F.array(F.xxhash64(plain)), _edited(plain, 1, "?"), *edits)
         return F.explode(F.array_distinct(every)).alias("pattern")
 
     logged = flights.select("aircraft_id").dropna().distinct()
     orphans = with_plain(materialize(logged.join(known, "aircraft_id", "left_anti"), "orphans"))
-    longest_known = with_plain(aircraft).agg(F.max(F.length(plain))).scalar()
-    probes = orphans.select(plain).where(F.length(plain) <= longest_known + 1).distinct()
+    probes = matchable(orphans, with_plain(aircraft)).select(plain).distinct()
     probes = probes.select(plain, patterns(_edited(plain, 0, "?"), _edited(plain, 1, "")))
     targets = (
-        with_plain(known)
+        matchable(with_plain(known), orphans)
         .groupBy(plain)
         .agg(F.min("aircraft_id").alias("suggested_id"), F.count("*").alias("spellings"))
         .select(plain.alias("target"), "suggested_id", "spellings", patterns())

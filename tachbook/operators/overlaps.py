@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachbook.scaling.components import least_connected
@@ -13,6 +13,7 @@ from tachbook.sources.csv import upload_records
 from tachbook.workspace import materialize
 
 _FILES_PER_BLOCK = 256
+_WORD_BITS = 64
 
 
 def _carried_flights(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,39 +39,30 @@ def _carried_flights(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def overlapping_pairs(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOCK) -> DataFrame:
     """Pairs of files with flights in common.
 
-    Files are never paired flight by flight. All flights that occur in the same set of files, known
-    by a 128-bit fingerprint, are first reduced to one weighted stand-in, so a file sent many times
-    costs no more than the rows it adds to the result. Large sets are cut into blocks to spread
-    them over tasks. Where the result itself would be too large, use ``resend_groups``.
+    Files are never paired flight by flight. All flights that occur in the same set of files are reduced
+    to one weighted stand-in, and up to 64 stand-ins with similar sets to the bits of one word. Two files
+    meet once per word, where the bits that both have are counted. A word's files are cut into blocks to
+    spread them over tasks. Where the result itself would be too large, use ``resend_groups``.
     """
     carried, sizes = _carried_flights(uploads)
-    stand_ins = (
-        carried.groupBy("flight_id")
-        .agg(
-            F.count("*").alias("files"),
-            F.bit_xor(F.xxhash64(F.lit(1), "file_name")).alias("high"),
-            F.bit_xor(F.xxhash64(F.lit(2), "file_name")).alias("low"),
-        )
-        .where(F.col("files") > 1)
-        .groupBy("files", "high", "low")
-        .agg(F.min("flight_id").alias("flight_id"), F.count("*").alias("weight"))
-        .select("flight_id", "weight", F.ceil(F.col("files") / files_per_block).alias("blocks"))
-    )
-    members = skew_join(carried, stand_ins, ["flight_id"]).join(sizes, "file_name")
-    members = materialize(members, "shared-flights")
-    lesser = members.select(
-        "flight_id",
-        "weight",
-        F.col("file_name").alias("file_a"),
-        F.col("flights").alias("flights_a"),
-        F.pmod(F.xxhash64("file_name"), F.col("blocks")).alias("block"),
+    members = materialize(_file_words(carried, files_per_block).join(sizes, "file_name"), "file-words")
+    file = F.struct("file_name", "flights")
+    home = F.pmod(F.xxhash64("file_name"), F.col("blocks"))
+    hosts = members.select("word", "planes", "bits", file.alias("host"), home.alias("block"))
+    guests = members.select(
+        "word",
+        F.col("bits").alias("guest_bits"),
+        file.alias("guest"),
+        home.alias("home"),
+        F.explode(F.sequence(F.lit(0), home)).alias("block"),
     )
-    greater = members.select(
-        "flight_id",
-        F.col("file_name").alias("file_b"),
-        F.col("flights").alias("flights_b"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    in_both = F.col("bits").bitwiseAND(F.col("guest_bits"))
+    weight = F.aggregate(
+        "planes",
+        F.lit(0).cast("bigint"),
+        lambda total, plane: total + plane.weight * F.bit_count(in_both.bitwiseAND(plane.bits)),
     )
+    lesser, greater = F.least("host", "guest"), F.greatest("host", "guest")
     shared, a, b = F.col("shared_flights"), F.col("flights_a"), F.col("flights_b")
     relation = (
         F.when(shared == F.greatest(a, b), "same")
@@ -80,15 +72,76 @@ def overlapping_pairs(uploads: DataFrame, files_per_block: int = _FILES_PER_BLOC
     # The join's input is small next to its output, so neither its width nor its method may be left
     # to the input's size.
     return (
-        lesser.repartition(shuffle_width(lesser), "flight_id", "block")
-        .join(greater.hint("merge"), ["flight_id", "block"])
-        .where(F.col("file_a") < F.col("file_b"))
+        hosts.repartition(shuffle_width(hosts), "word", "block")
+        .join(guests.hint("merge"), ["word", "block"])
+        .where((F.col("block") < F.col("home")) | (F.col("host.file_name") < F.col("guest.file_name")))
+        .select(
+            lesser.file_name.alias("file_a"),
+            greater.file_name.alias("file_b"),
+            lesser.flights.alias("flights_a"),
+            greater.flights.alias("flights_b"),
+            weight.alias("weight"),
+        )
         .groupBy("file_a", "file_b", a, b)
         .agg(F.sum("weight").alias("shared_flights"))
+        .where(shared > 0)
         .select("file_a", "file_b", shared, a, b, relation.alias("relation"))
     )
 
 
+def _stand_ins(carried: DataFrame) -> DataFrame:
+    """For each set of files, known by a 128-bit fingerprint, a ``flight_id`` and the flights' ``weight``.
+
+    Each gets a ``bit`` of a ``word``. Sets share a word if they are of similar size and have the same
+    least hash, which they do as often as they overlap. Small sets share with few, for they gain little.
+    """
+    alike = Window.partitionBy("least_hash", "size_class").orderBy("files", "flight_id")
+    capacity = F.least(_bit(F.col("size_class")), F.lit(_WORD_BITS))
+    word = F.struct("least_hash", "size_class", F.floor(F.col("place") / capacity).alias("number"))
+    return (
+        carried.groupBy("flight_id")
+        .agg(
+            F.count("*").alias("files"),
+            F.min(F.xxhash64(F.lit(0), "file_name")).alias("least_hash"),
+            F.bit_xor(F.xxhash64(F.lit(1), "file_name")).alias("high"),
+            F.bit_xor(F.xxhash64(F.lit(2), "file_name")).alias("low"),
+        )
+        .where(F.col("files") > 1)
+        .groupBy("files", "least_hash", "high", "low")
+        .agg(F.min("flight_id").alias("flight_id"), F.count("*").alias("weight"))
+        .withColumn("size_class", F.floor(F.log2("files")))
+        .withColumn("place", F.row_number().over(alike) - 1)
+        .withColumns({"word": word, "bit": _bit(F.col("place") % capacity)})
+        .select("flight_id", "files", "weight", "word", "bit")
+    )
+
+
+def _file_words(carried: DataFrame, files_per_block: int) -> DataFrame:
+    """The ``bits`` that each file has of each word, with that word's ``blocks`` and ``planes``.
+
+    A plane is a power of two with the bits whose weights contain it, so weights are added by counting bits.
+    """
+    stand_ins = materialize(_stand_ins(carried), "stand-ins")
+    power = F.explode(F.sequence(F.lit(0), F.length(F.bin("weight")) - 1))
+    words = (
+        stand_ins.withColumn("power", power)
+        .where(F.getbit("weight", F.col("power")) == 1)
+        .groupBy("word", _bit(F.col("power")).alias("weight"))
+        .agg(F.bit_or("bit").alias("bits"), F.max("files").alias("files"))
+        .groupBy("word")
+        .agg(
+            F.collect_list(F.struct("weight", "bits")).alias("planes"),
+            F.ceil(F.max("files") / files_per_block).alias("blocks"),
+        )
+    )
+    held = skew_join(carried, stand_ins, ["flight_id"]).groupBy("word", "file_name")
+    return skew_join(materialize(held.agg(F.bit_or("bit").alias("bits")), "file-bits"), words, ["word"])
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.cast("int"))
+
+
 def resend_groups(uploads: DataFrame) -> DataFrame:
     """Each file's group: all the files that a chain of shared flights connects it to.
 

@@ -2,6 +2,9 @@
 
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,20 +55,16 @@ def _contract_batches(links: DataFrame) -> DataFrame:
 
     def contract(batches):
         for batch in batches:
-            parent = {}
-
-            def find(node):
-                while (above := parent.get(node, node)) != node:
-                    parent[node] = parent.get(above, above)
-                    node = parent[node]
-                return node
-
-            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                low, high = sorted(map(find, ends))
-                if low != high:
-                    parent[high] = low
-            nodes = list(parent)
-            yield batch.from_pydict({"node": nodes, "root": list(map(find, nodes))}, batch.schema)
+            names = pc.unique(pa.concat_arrays(batch.columns)).sort()
+            ends = np.array([pc.index_in(column, names) for column in batch.columns])
+            least = np.arange(len(names))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(least, ends.max(0), ends.min(0))
+                while (least != least[least]).any():
+                    least = least[least]
+                ends = least[ends]
+            nodes = np.flatnonzero(least != np.arange(len(names)))
+            yield pa.record_batch([names.take(nodes), names.take(least[nodes])], batch.schema)
 
     links = links.select("node", "root")
     return links.mapInArrow(contract, links.schema)
