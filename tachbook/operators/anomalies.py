@@ -9,14 +9,9 @@ from tachbook.functions.dates import month_start
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.hours import is_positive, rounded
 from tachbook.operators.fleet import dated_flights, register
-from tachbook.operators.habits import (
-    HISTORY_MONTHS,
-    fit_habits,
-    fit_season,
-    month_days,
-    seasonal_factor,
-)
+from tachbook.operators.habits import fit_habits, fit_season, month_days, seasonal_factor
 from tachbook.periods import add_months
+from tachbook.scaling.ranking import with_row_number
 from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
@@ -24,20 +19,25 @@ from tachbook.workspace import materialize
 # of flights and for their length. Without it the busiest ids would always rank first.
 _USUAL_COUNT_DRIFT = 0.15
 _USUAL_LENGTH_DRIFT = 0.05
+# The same between aircraft of one model, which is far more.
+_MODEL_COUNT_SPREAD = 0.75
+_MODEL_LENGTH_SPREAD = 0.5
 # The variance of the logarithm of one aircraft's flight durations.
 _LOG_LENGTH_VARIANCE = 0.1
-# Beyond this many standard deviations one month is as surely wrong as another.
-_TOP_GRADE = 1000.0
+# A month is taken for a wrong date if the fleet logged less than this share of its busiest month in it,
+# and the aircraft nothing within so many months of it.
+_THIN_MONTH_SHARE = 0.05
+_NEARBY_MONTHS = 2
 
+# The kinds of month. Only those in service tell an aircraft's habits.
+_IN_SERVICE, _AFTER_LAST_FLIGHT, _MISDATED = "in_service", "flights_stopped", "flights_misdated"
 
-def _logged_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> DataFrame:
+
+def _logged_months(aircraft: DataFrame, flights: DataFrame, end: date) -> DataFrame:
     """Monthly totals of registered aircraft. Overlong durations stay in: they are what is sought."""
     hours = F.col("flight_duration_hours")
-    end = add_months(as_of + timedelta(days=1), 0)
-    text = F.col("flight_date")
-    in_period = (text >= add_months(end, -HISTORY_MONTHS).isoformat()) & (text < end.isoformat())
     return (
-        dated_flights(flights.where(is_positive(hours) & in_period))
+        dated_flights(flights.where(is_positive(hours) & (F.col("flight_date") < end.isoformat())))
         .groupBy("aircraft_id", month_start(F.col("flown_on")).alias("month_start"))
         .agg(
             F.count("*").alias("flight_count"),
@@ -49,49 +49,98 @@ def _logged_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> Data
     )
 
 
-def _with_empty_months(logged: DataFrame) -> DataFrame:
-    """Add the months without flights that lie between an aircraft's first and last."""
-    month, step = F.col("month_start"), F.col("step")
-    following = F.lead(month).over(Window.partitionBy("aircraft_id").orderBy(month))
+def _all_months(logged: DataFrame, end: date) -> DataFrame:
+    """Add each month's ``kind``, and the months without flights from an aircraft's first until ``end``.
+
+    A stray date starts no such run of months.
+    """
+    month, step, kind = F.col("month_start"), F.col("step"), F.col("kind")
+    # The calendar bounds these rows.
+    fleet = dict(logged.groupBy(F.unix_date(month)).agg(F.sum("flight_count")).collect())
+    least = _THIN_MONTH_SHARE * max(fleet.values(), default=0)
+    is_thin = F.unix_date(month).isin([day for day, flights in fleet.items() if flights < least])
+    own = Window.partitionBy("aircraft_id").orderBy(12 * F.year(month) + F.month(month))
+    is_alone = F.count("*").over(own.rangeBetween(-_NEARBY_MONTHS, _NEARBY_MONTHS)) == 1
+    following = F.lead(month).over(Window.partitionBy("aircraft_id", "kind").orderBy(month))
+    months_on = F.months_between(F.coalesce("following", F.lit(end)), month).cast("int")
     totals = ("flight_count", "hours", "log_hours")
     return (
-        logged.withColumn("empty", F.zeroifnull(F.months_between(following, month).cast("int") - 1))
+        logged.withColumn("kind", F.when(is_thin & is_alone, _MISDATED).otherwise(_IN_SERVICE))
+        .withColumn("following", following)
+        .withColumn("empty", F.when(kind == _IN_SERVICE, months_on - 1).otherwise(0))
         .withColumn("step", F.explode(F.sequence(F.lit(0), "empty")))
         .withColumn("month_start", F.add_months(month, step))
+        .withColumn("kind", F.when((step > 0) & F.isnull("following"), _AFTER_LAST_FLIGHT).otherwise(kind))
         .withColumns({name: F.when(step == 0, F.col(name)).otherwise(0) for name in totals})
+        .drop("following", "step")
     )
 
 
-def _with_own_expectation(logged: DataFrame) -> DataFrame:
-    """Each month with the flights ``expected`` from the aircraft's other months, which had
+def _with_own_expectation(months: DataFrame, end: date) -> DataFrame:
+    """Each month with the flights ``expected`` from the aircraft's other months in service, which had
     ``evidence`` flights, and with its mean log duration (``length``) beside the usual one.
 
     Medians and clipping keep one faulty month from making the sound ones look wrong.
     """
-    season = fit_season(logged)
     month, flights, exposure = F.col("month_start"), F.col("flight_count"), F.col("exposure")
-    own = Window.partitionBy("aircraft_id")
+    in_service, own = F.col("kind") == _IN_SERVICE, Window.partitionBy("aircraft_id")
+    flown = months.where(in_service & (flights > 0))
+    season = fit_season(flown, end)
 
     def elsewhere(value: Column) -> Column:
-        return F.sum(value).over(own) - value
+        counted = F.when(in_service, value).otherwise(0)
+        return F.sum(counted).over(own) - counted
 
-    typical = exposure * F.median(flights / exposure).over(own)
+    def usual(value: Column) -> Column:
+        return F.median(F.when(in_service, value)).over(own)
+
+    typical = exposure * usual(flights / exposure)
     leeway = 3 * F.sqrt(1 + typical + (_USUAL_COUNT_DRIFT * typical) ** 2)
+    expected = exposure * F.try_divide(elsewhere(F.col("clipped")), elsewhere(exposure))
+    habits = fit_habits(flown, season, end).select("aircraft_id", "swing", "centre")
     return (
-        _with_empty_months(logged)
-        .join(fit_habits(logged, season).select("aircraft_id", "swing", "centre"), "aircraft_id")
+        months.join(habits, "aircraft_id", "left")
         .withColumn("exposure", month_days(month) * seasonal_factor(season, month))
         .withColumn("length", F.try_divide("log_hours", flights))
         .withColumn("clipped", F.least(F.greatest(flights, typical - leeway), typical + leeway))
         .withColumns(
             {
-                "expected": exposure * F.try_divide(elsewhere(F.col("clipped")), elsewhere(exposure)),
+                "expected": F.when(F.col("kind") == _MISDATED, 0.0).otherwise(expected),
                 "evidence": elsewhere(flights),
-                "usual_length": F.median("length").over(own),
+                "usual_length": usual(F.col("length")),
             }
         )
-        .where(F.col("evidence") > 0)
-        .drop("log_hours", "last_flown_on", "empty", "step", "swing", "centre", "exposure", "clipped")
+        .drop("log_hours", "last_flown_on", "swing", "centre", "exposure", "clipped")
+    )
+
+
+def _with_peers(months: DataFrame) -> DataFrame:
+    """Add what the other aircraft of the model did that month.
+
+    ``peer_ratio`` and ``peer_stretch`` say how they departed from their own habits, in flights and in
+    length. ``peer_flights`` and ``peer_length`` are what is usual for one of them.
+    """
+    count, expected, usual = F.col("flight_count"), F.col("expected"), F.col("usual_length")
+    # Long retired aircraft would make the rest look busy, so one counts only if it fell silent last month.
+    is_peer = (F.col("kind") == _IN_SERVICE) | (F.col("empty") == 1)
+    shares = {
+        "aircraft": F.lit(1),
+        "flights": count,
+        "expected": F.coalesce(expected, count),
+        "stretch": (F.col("length") - usual) * count,
+        "length": usual * count,
+    }
+    own = {name: F.zeroifnull(F.when(is_peer, share)) for name, share in shares.items()}
+    totals = F.struct(*(F.sum(share).alias(name) for name, share in own.items()))
+    per_model = months.groupBy("model", "month_start").agg(totals.alias("totals"))
+    others = {name: F.zeroifnull(F.col("totals")[name] - share) for name, share in own.items()}
+    return skew_join(months, per_model, ["model", "month_start"], "left").withColumns(
+        {
+            "peer_ratio": (others["flights"] + 1) / (others["expected"] + 1),
+            "peer_stretch": others["stretch"] / (others["flights"] + 1),
+            "peer_flights": F.try_divide(others["flights"], others["aircraft"]),
+            "peer_length": F.try_divide(others["length"], others["flights"]),
+        }
     )
 
 
@@ -101,74 +150,72 @@ def _agreed(own: Column, with_model: Column) -> Column:
 
 
 def score_months(aircraft: DataFrame, flights: DataFrame, as_of: date) -> DataFrame:
-    """An ``anomaly_score`` and a ``hint`` for each aircraft and month of the year up to ``as_of``.
+    """An ``anomaly_score`` and a ``hint`` for each aircraft and each month that is over by ``as_of``.
 
-    The number of flights and their typical length are each compared with the aircraft's other
-    months, once as they are and once corrected by what the rest of its model did that month. Only
-    what departs from both counts. The score is the larger of the two departures, in standard
-    deviations. An aircraft that flew in a single month has no habits and is not scored.
+    The number of flights and their typical length are each compared with the aircraft's other months,
+    once as they are and once corrected by what the rest of its model did that month. Only what departs
+    from both counts. Lengths, and the flights of an aircraft without other months, are also compared with
+    what is usual for the model. The score is the largest departure, in standard deviations. The silent
+    months after a last flight share theirs, because the more there are, the likelier a retirement is.
     """
-    logged = materialize(_logged_months(aircraft, flights, as_of), "logged-months")
-    months = materialize(_with_own_expectation(logged), "expected-months")
-    count, expected, evidence = F.col("flight_count"), F.col("expected"), F.col("evidence")
-    stretch = F.col("length") - F.col("usual_length")
-    per_model = months.groupBy("model", "month_start").agg(
-        F.sum(count).alias("model_count"),
-        F.sum(expected).alias("model_expected"),
-        F.sum(stretch * count).alias("model_stretch"),
-    )
-    peer_count = F.zeroifnull(F.col("model_count") - count)
-    peer_ratio = (peer_count + 1) / (F.zeroifnull(F.col("model_expected") - expected) + 1)
-    peer_stretch = F.zeroifnull(F.col("model_stretch") - stretch * count) / (peer_count + 1)
+    end = add_months(as_of + timedelta(days=1), 0)
+    logged = materialize(_logged_months(aircraft, flights, end), "logged-months")
+    months = materialize(_all_months(logged, end), "all-months")
+    months = materialize(_with_own_expectation(months, end), "expected-months")
+    count, expected, length = F.col("flight_count"), F.col("expected"), F.col("length")
+    doubt = 1 / F.greatest("evidence", F.lit(1))
 
-    def count_deviation(mean: Column) -> Column:
+    def count_deviation(mean: Column, drift: float = _USUAL_COUNT_DRIFT) -> Column:
         # On the square-root scale the chance variation of a count is a half, whatever its mean.
-        variance = 1 + mean * (1 / evidence + _USUAL_COUNT_DRIFT**2)
+        variance = 1 + mean * (doubt + drift**2)
         return 2 * (F.sqrt(count + 0.375) - F.sqrt(mean + 0.375)) / F.sqrt(variance)
 
-    def length_deviation(shift: Column) -> Column:
-        chance = _LOG_LENGTH_VARIANCE * (F.try_divide(F.lit(1), count) + 1 / evidence)
-        return shift / F.sqrt(chance + _USUAL_LENGTH_DRIFT**2)
+    def length_deviation(usual: Column, drift: float = _USUAL_LENGTH_DRIFT) -> Column:
+        chance = _LOG_LENGTH_VARIANCE * (F.try_divide(F.lit(1), count) + doubt)
+        return (length - usual) / F.sqrt(chance + drift**2)
 
-    count_departure = _agreed(count_deviation(expected), count_deviation(expected * peer_ratio))
-    length_departure = _agreed(length_deviation(stretch), length_deviation(stretch - peer_stretch))
+    usual, kind = F.col("usual_length"), F.col("kind")
+    own_count = _agreed(count_deviation(expected), count_deviation(expected * F.col("peer_ratio")))
+    model_count = count_deviation(F.col("peer_flights"), _MODEL_COUNT_SPREAD)
+    sharing = F.when(kind == _AFTER_LAST_FLIGHT, F.sqrt("empty")).otherwise(1.0)
+    own_length = _agreed(length_deviation(usual), length_deviation(usual + F.col("peer_stretch")))
+    model_length = length_deviation(F.col("peer_length"), _MODEL_LENGTH_SPREAD)
     in_count, in_length = F.col("in_count"), F.col("in_length")
-    hint = F.when(
-        F.abs(in_count) >= F.abs(in_length),
-        F.when(in_count < 0, "flights_missing").when(in_count > 0, "flights_added"),
-    ).otherwise(F.when(in_length < 0, "hours_too_low").otherwise("hours_too_high"))
+    count_departure = F.zeroifnull(F.when(expected.isNull(), model_count).otherwise(own_count)) / sharing
+    length_departure = F.when(F.abs(model_length) > F.abs(in_length), model_length).otherwise(in_length)
+    wrong_hours = F.when(in_length < 0, "hours_too_low").otherwise("hours_too_high")
+    hint = (
+        F.when(F.abs(in_length) > F.abs(in_count), wrong_hours)
+        .when(kind != _IN_SERVICE, kind)
+        .when(in_count < 0, "flights_missing")
+        .when(in_count > 0, "flights_added")
+    )
+    expected_flights = F.coalesce(expected, "peer_flights")
+    expected_length = F.when(F.col("evidence") > 0, usual).otherwise(F.col("peer_length"))
     return (
-        skew_join(months, per_model, ["model", "month_start"], "left")
+        _with_peers(months)
         .withColumn("in_count", evaluated_once(count_departure))
+        .withColumn("in_length", evaluated_once(own_length))
         .withColumn("in_length", evaluated_once(length_departure))
         .select(
             "aircraft_id",
             "month_start",
             "model",
             count,
-            rounded(expected).alias("expected_flights"),
+            rounded(expected_flights).alias("expected_flights"),
             rounded(F.col("hours")).alias("hours"),
-            rounded(expected * F.exp("usual_length")).alias("expected_hours"),
+            rounded(expected_flights * F.exp(expected_length)).alias("expected_hours"),
             rounded(F.greatest(F.abs(in_count), F.abs(in_length))).alias("anomaly_score"),
             hint.alias("hint"),
         )
     )
 
 
-def most_anomalous(scores: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """Every month with a score of at least ``min_score``, worst first, with its ``rank``.
+def most_anomalous(scores: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """Every month with a score of at least ``min_score``, and its ``rank`` from the worst down.
 
-    Scores that agree to two decimals share a rank, as do all above ``_TOP_GRADE``. That leaves a
-    bounded number of grades, so ranks come from a small histogram and not from one sorted list.
+    Equal scores are ranked by aircraft and month.
     """
-    grade = F.round(F.least("anomaly_score", F.lit(_TOP_GRADE)), 2)
-    flagged = scores.where(F.col("anomaly_score") >= min_score).withColumn("grade", grade)
-    flagged = materialize(flagged, "anomalous-months")
-    worse = Window.orderBy(F.desc("grade")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.zeroifnull(F.sum("count").over(worse)) + 1
-    ranks = flagged.groupBy("grade").count().select("grade", rank.alias("rank"))
-    return (
-        flagged.join(F.broadcast(ranks), "grade")
-        .select("rank", *scores.columns)
-        .orderBy(F.desc("anomaly_score"), "aircraft_id", "month_start")
-    )
+    flagged = materialize(scores.where(F.col("anomaly_score") >= min_score), "scored-months")
+    ranked = with_row_number(flagged, [F.desc("anomaly_score"), "aircraft_id", "month_start"], "rank")
+    return ranked.select("rank", *scores.columns).orderBy("rank")

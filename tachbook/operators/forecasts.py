@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tachbook.functions.hours import or_zero, rounded
 from tachbook.operators.fleet import monthly_hours, registered_ids, usable_flights
-from tachbook.operators.habits import HISTORY_MONTHS, outlook, seasonal_factor
+from tachbook.operators.habits import outlook, seasonal_factor
 from tachbook.operators.maintenance import hours_to_next_check
 from tachbook.periods import add_months, days_in_month, months_from
 from tachbook.workspace import materialize
@@ -21,11 +21,17 @@ _DISPERSION = 1.5
 _LEVEL_DRIFT = 0.15
 
 
-def _monthly_history(fleet: DataFrame, flights: DataFrame, month: date, last_day: date) -> DataFrame:
-    usable = usable_flights(flights, add_months(month, -HISTORY_MONTHS), last_day)
+def monthly_history(fleet: DataFrame, flights: DataFrame, last_day: date) -> DataFrame:
+    """The ``monthly_hours`` of the ``fleet``, over the whole log up to ``last_day``."""
+    usable = usable_flights(flights, last_day=last_day)
     return materialize(monthly_hours(usable).join(fleet, "aircraft_id"), "monthly-hours")
 
 
+def relative_variance(hours: Column) -> Column:
+    """How far the hours really flown stray from the ``hours`` that an aircraft's habits predict."""
+    return _DISPERSION * (F.col("hours_per_flight") / hours + 1 / F.col("flights")) + _LEVEL_DRIFT**2
+
+
 def forecast_months(
     aircraft: DataFrame, flights: DataFrame, months: Sequence[date], as_of: date
 ) -> DataFrame:
@@ -35,7 +41,7 @@ def forecast_months(
     ``actual_hours``, as a backtest.
     """
     fleet = registered_ids(aircraft)
-    monthly = _monthly_history(fleet, flights, min(months), as_of)
+    monthly = monthly_history(fleet, flights, as_of)
 
     def forecast(month: date) -> DataFrame:
         habits, season = outlook(monthly, min(month, add_months(as_of + timedelta(days=1), 0)))
@@ -63,19 +69,18 @@ def forecast_due_dates(
     intervals: DataFrame,
     as_of: date,
     confidence: float = 0.8,
-    horizon_days: int = 3650,
 ) -> DataFrame:
     """When each aircraft will have flown the hours left until each planned check.
 
     The pace is learned from the months that are complete by ``as_of``. The true date lies between
     ``earliest_due_on`` and ``latest_due_on`` with about the given ``confidence``, provided that the
     aircraft stays in service. ``outlook`` is ``overdue`` (all dates are ``as_of``), ``idle`` (it has
-    stopped flying or has no pace yet; no dates), ``distant`` (due after the horizon; dates beyond it
-    are null) or ``forecast``.
+    stopped flying or has no pace yet; no dates), ``distant`` (not due before the calendar ends in the
+    year 9999, whose last day stands for any later one) or ``forecast``.
     """
     tomorrow = as_of + timedelta(days=1)
     month, days_gone = add_months(tomorrow, 0), tomorrow.day - 1
-    monthly = _monthly_history(registered_ids(aircraft), flights, month, as_of)
+    monthly = monthly_history(registered_ids(aircraft), flights, as_of)
     habits, season = outlook(monthly, month)
     in_service = F.col("in_service") >= 0.5
     if days_gone:
@@ -93,21 +98,22 @@ def forecast_due_dates(
 
     # The check falls due during a flight, on average halfway through it.
     needed = F.greatest("hours_left", F.lit(0.0)) + F.col("hours_per_flight") / 2
-    chance = _DISPERSION * (F.col("hours_per_flight") / needed + 1 / F.col("flights"))
-    spread = F.sqrt(F.log1p(chance + _LEVEL_DRIFT**2))
+    spread = F.sqrt(F.log1p(relative_variance(needed)))
     margin = F.exp(NormalDist().inv_cdf((1 + confidence) / 2) * spread)
 
     # The pace is laid out from the first of the month, so the days gone are flown first.
     hours_gone = F.get("month_hours", 0) * (days_gone / days_in_month(month))
+    has_date = F.col("overdue") | F.col("month_hours").isNotNull()
 
     def day_of(hours: Column) -> Column:
         days = F.when(F.col("overdue"), 0).otherwise(_days_to_fly(hours_gone + hours, year) - days_gone)
-        return F.when(days <= horizon_days, F.date_add(F.lit(as_of), F.ceil(days).cast("int")))
+        within_calendar = F.ceil(F.least(days, F.lit((date.max - as_of).days))).cast("int")
+        return F.when(has_date, F.date_add(F.lit(as_of), within_calendar))
 
     state = (
         F.when(F.col("overdue"), "overdue")
         .when(F.col("month_hours").isNull(), "idle")
-        .when(F.get("dates", 1).isNull(), "distant")
+        .when(F.get("dates", 1) == date.max, "distant")
         .otherwise("forecast")
     )
     return (

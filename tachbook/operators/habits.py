@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tachbook.periods import add_months
 
-HISTORY_MONTHS = 12
-
+# Every earlier month is learned from. One of this age counts half as much as the latest.
+_HALF_WEIGHT_MONTHS = 24
 _MIN_MONTHS_FOR_A_WAVE = 6
 # How much evidence it takes to move an aircraft's swing halfway from the fleet's to its own.
 _SWING_PRIOR = 1.0
@@ -48,46 +48,47 @@ def month_days(month_start: Column) -> Column:
     return F.dayofmonth(F.last_day(month_start))
 
 
-def history_before(monthly: DataFrame, month: date) -> DataFrame:
-    """The rows of ``monthly_hours`` that a model for ``month`` may learn from."""
-    return monthly.where(
-        F.col("month_start").between(add_months(month, -HISTORY_MONTHS), add_months(month, -1))
-    )
+def _recency(present: date) -> Column:
+    """The weight of a row of ``monthly_hours``, which fades with its age but never reaches zero."""
+    return 1 / (1 + (F.months_between(F.lit(present), "month_start") / _HALF_WEIGHT_MONTHS) ** 2)
 
 
-def fit_season(history: DataFrame) -> Season:
-    """Fit the wave to the flights per day and active aircraft; one row per month is collected."""
-    rate = F.sum("flight_count") / F.sum(month_days(F.col("month_start")))
-    months = sorted(history.groupBy("month_start").agg(rate, F.count("*")).collect())
+def fit_season(history: DataFrame, present: date) -> Season:
+    """Fit the wave to the flights per day and active aircraft; one row per month of the year is collected."""
+    weight, month = _recency(present), F.col("month_start")
+    rate = F.sum(weight * F.col("flight_count")) / F.sum(weight * month_days(month))
+    months = sorted(history.groupBy(F.month(month)).agg(rate, F.sum(weight)).collect())
     if len(months) < _MIN_MONTHS_FOR_A_WAVE:
         return Season()
-    starts, rates, active = zip(*months)
-    angles = np.array([start.month for start in starts]) * (math.tau / 12)
+    numbers, rates, active = zip(*months)
+    angles = np.array(numbers) * (math.tau / 12)
     weights = np.sqrt(active)
     terms = np.column_stack([np.ones_like(angles), np.cos(angles), np.sin(angles)])
     mean, cosine, sine = np.linalg.lstsq(terms * weights[:, None], weights * rates, rcond=None)[0]
     scale = max(mean, math.hypot(cosine, sine))
-    return Season(float(cosine / scale), float(sine / scale))
+    # Rounding drops what the order of the sums left in the last digits.
+    return Season(round(float(cosine / scale), 9), round(float(sine / scale), 9))
 
 
-def fit_habits(history: DataFrame, season: Season) -> DataFrame:
+def fit_habits(history: DataFrame, season: Season, present: date) -> DataFrame:
     """``level``, ``swing``, ``centre`` and ``hours_per_flight`` of each aircraft that flew.
 
     Months without flights count as time out of service and not as low use.
     """
-    days, wave, flights = month_days(F.col("month_start")), F.col("wave"), F.col("flight_count")
+    wave, weight = F.col("wave"), F.col("weight")
+    days, flights = weight * month_days(F.col("month_start")), weight * F.col("flight_count")
     centre = F.sum(days * wave) / F.sum(days)
     spread = F.sum(days * wave * wave) / F.sum(days) - centre * centre
     lean = F.sum(flights * wave) - F.sum(flights) * centre
     return (
-        history.withColumn("wave", season.at(F.col("month_start")))
+        history.withColumns({"wave": season.at(F.col("month_start")), "weight": _recency(present)})
         .groupBy("aircraft_id")
         .agg(
             F.sum(flights).alias("flights"),
             (F.sum(flights) / F.sum(days)).alias("level"),
             ((lean + _SWING_PRIOR) / (F.sum(flights) * spread + _SWING_PRIOR)).alias("swing"),
             centre.alias("centre"),
-            (F.sum("hours") / F.sum(flights)).alias("hours_per_flight"),
+            (F.sum(weight * F.col("hours")) / F.sum(flights)).alias("hours_per_flight"),
             F.max("last_flown_on").alias("last_flown_on"),
             F.max_by(flights / days, "month_start").alias("latest_rate"),
         )
@@ -101,13 +102,13 @@ def seasonal_factor(season: Season, month_start: Column) -> Column:
 
 
 def outlook(monthly: DataFrame, month: date) -> tuple[DataFrame, Season]:
-    """The habits at the start of ``month``, learned from earlier months only.
+    """The habits at the start of ``month``, learned from all earlier months and no others.
 
     Adds ``daily_hours``, the level in hours with extra weight on the latest month, and
     ``in_service``, the chance that the aircraft still flies given how long it has been idle.
     """
-    history = history_before(monthly, month)
-    season = fit_season(history)
+    history = monthly.where(F.col("month_start") < month)
+    season = fit_season(history, month)
     latest_month = add_months(month, -1)
     latest_factor = seasonal_factor(season, F.lit(latest_month))
     latest_rate = F.when(F.col("last_flown_on") >= latest_month, F.col("latest_rate")).otherwise(0)
@@ -115,7 +116,7 @@ def outlook(monthly: DataFrame, month: date) -> tuple[DataFrame, Season]:
     idle_days = F.datediff(F.lit(month - timedelta(days=1 + _USUAL_REST_DAYS)), "last_flown_on")
     outings_per_day = F.least(F.col("level") * latest_factor, F.lit(1.0)) / _FLIGHTS_PER_OUTING
     idle_by_chance = F.exp(-outings_per_day * F.greatest(idle_days, F.lit(0)))
-    habits = fit_habits(history, season).withColumns(
+    habits = fit_habits(history, season, month).withColumns(
         {
             "daily_hours": level * F.col("hours_per_flight"),
             "in_service": (1 + _STOPPED_ODDS) * idle_by_chance / (idle_by_chance + _STOPPED_ODDS),

@@ -53,7 +53,7 @@ def missing_duration_estimates(
 def monthly_hours_forecast(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Each aircraft's hours in the coming month, with a backtest on the last complete one.
 
-    A month is forecast from the year before it: the aircraft's level, how strongly it follows the
+    A month is forecast from all months before it: the aircraft's level, how strongly it follows the
     fleet's season, and the chance that it still flies. Returns two rows per registered
     ``aircraft_id``, with ``month_start``, ``forecast_hours`` and, for the backtest, ``actual_hours``.
     """
@@ -73,13 +73,16 @@ def usage_pattern_clusters(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return patterns.cluster_usage(patterns.usage_features(aircraft, flights), seed=seed)
 
 
-def logbook_anomaly_ranking(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
-    """The aircraft and months that most suggest lost uploads or misreported hours.
+def logbook_anomaly_ranking(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, min_score: float = 0.0
+) -> DataFrame:
+    """Every aircraft and month, ranked by how much it suggests lost uploads or misreported hours.
 
-    A month is listed if its number of flights or their length is three standard deviations away both
-    from the aircraft's other months and from what its model did then. Returns ``rank``,
-    ``aircraft_id``, ``month_start``, ``model``, the logged and the expected flights and hours, the
-    ``anomaly_score``, and a ``hint``: flights_missing, flights_added, hours_too_low or hours_too_high.
+    The ``anomaly_score`` says by how many standard deviations the number of flights or their length
+    departs from the aircraft's habits and its model's; from about 3 on a month is worth a look. Returns
+    ``rank``, ``aircraft_id``, ``month_start``, ``model``, the logged and the expected flights and hours,
+    the score, and a ``hint``: flights_missing, flights_added, hours_too_low, hours_too_high,
+    flights_stopped (nothing since, so lost or retired) or flights_misdated (far from any other).
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
-    return anomalies.most_anomalous(anomalies.score_months(aircraft, flights, as_of))
+    return anomalies.most_anomalous(anomalies.score_months(aircraft, flights, as_of), min_score)
