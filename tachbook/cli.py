@@ -15,20 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tachbook.functions.objects import COMPLETION_MESSAGE, FINALIZED
 from tachbook.jobs import JOBS, SUBJECTS, summary
 from tachbook.operators.notifications import Route
-from tachbook.outputs import OUTPUTS
+from tachbook.outputs import BROKER_ATTEMPTS, OUTPUTS
 from tachbook.plans.batch_job import StatusJob, publish_and_announce, run_status_job
 from tachbook.plans.events import replay_events
 from tachbook.schemas import FLIGHTS
 from tachbook.session import build_session
 from tachbook.sinks.messages import MessageSink
+from tachbook.sinks.publish import STAGING_OPTION
 from tachbook.sinks.tables import StoredTable
 from tachbook.sources.csv import stream_csv
 from tachbook.sources.events import read_archive, stream_deliveries, stream_event_lines
 from tachbook.streaming.flights import start_flight_ingest
-from tachbook.streaming.notifier import start_broker_notifier, start_notifier
+from tachbook.streaming.notifier import start_broker_notifier, start_notifier, unacknowledged
 from tachbook.workspace import scratch_space
 
 _EVERY_HELP = "keep polling, e.g. '10 seconds'; default: end when idle"
+_BROKER_HELP = "module:function that makes a broker client"
+_TOPIC_HELP = "where the broker is to publish"
 _SAVE_HELP = "write all rows to this new Parquet folder instead of showing some"
 
 # The parameters that jobs may have, each with its flag and what argparse needs to know of it.
@@ -41,6 +44,9 @@ _JOB_OPTIONS = {
     "last_day": ("--last-day", {"type": date.fromisoformat, "help": "end of the period"}),
     "days": ("--days", {"type": date.fromisoformat, "nargs": "+", "help": "only these days"}),
     "months": ("--months", {"type": date.fromisoformat, "nargs": "+", "help": "only these days' months"}),
+    "connect": ("--broker", {"type": pkgutil.resolve_name, "help": _BROKER_HELP}),
+    "topic": ("--topic", {"help": _TOPIC_HELP}),
+    "min_score": ("--min-score", {"type": float, "help": "leave out lower scores"}),
     "seed": ("--seed", {"type": int, "help": "decides what is drawn at random"}),
     "show_stages": ("--show-stages", {"action": "store_true", "help": "print the earlier stages too"}),
 }
@@ -68,6 +74,7 @@ def _update_status(args: argparse.Namespace) -> None:
         marker_root=args.marker_root,
         connector=args.connector,
         options=dict(args.option),
+        staging_option=args.staging_option,
     )
     if args.announce:
         for message in publish_and_announce(_spark(args), job, args.announce).collect():
@@ -82,11 +89,16 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _notify(args: argparse.Namespace) -> None:
-    start = partial(start_broker_notifier, connect=args.broker) if args.broker else start_notifier
     stream = stream_deliveries if args.format == "parquet" else stream_event_lines
-    route, deliveries = Route(args.event_type, args.bucket), stream(_spark(args), args.source)
-    job = start(deliveries, args.sink, route=route, template=args.template, every=args.every)
-    job.query.awaitTermination()
+    spark = _spark(args)
+    deliveries = stream(spark, args.source)
+    options = {"route": Route(args.event_type, args.bucket), "template": args.template, "every": args.every}
+    if not args.broker:
+        start_notifier(deliveries, args.sink, **options).query.awaitTermination()
+        return
+    start_broker_notifier(deliveries, args.sink, args.broker, args.topic, **options).query.awaitTermination()
+    if failed := unacknowledged(BROKER_ATTEMPTS.at(spark, args.sink)).count():
+        raise SystemExit(f"{failed} messages for {args.topic} are not acknowledged; run again to resend them")
 
 
 def _replay(args: argparse.Namespace) -> None:
@@ -104,6 +116,10 @@ def _run(args: argparse.Namespace) -> None:
     unwanted = [_JOB_OPTIONS[name][0] for name in options if name not in _options_of(args.job)]
     if unwanted:
         raise SystemExit(f"{args.job} takes no {' or '.join(unwanted)}")
+    parameters = inspect.signature(JOBS[args.job]).parameters
+    required = [name for name in _options_of(args.job) if parameters[name].default is inspect.Parameter.empty]
+    if missing := [_JOB_OPTIONS[name][0] for name in required if name not in options]:
+        raise SystemExit(f"{args.job} needs {' and '.join(missing)}")
     spark = _spark(args)
     with scratch_space(spark):
         _deliver(JOBS[args.job](spark, args.data_dir, **options), args.save)
@@ -159,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     update.add_argument("--marker-root", help="where the marker goes; default: the staging root")
     update.add_argument("--connector", help="Spark data source that writes to an outside warehouse")
     update.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    update.add_argument("--staging-option", default=STAGING_OPTION, help="takes the staging root")
     extra = update.add_mutually_exclusive_group()
     extra.add_argument("--preview", action="store_true", help="print some rows of every stage")
     extra.add_argument("--announce", metavar="DIR", help="then run the notifier here, for want of events")
@@ -171,7 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     notify = command("notify", _notify, "announce the completion markers in an event stream")
     _add_notifier_arguments(notify, source="folder in which the events arrive")
     notify.add_argument("--format", choices=("json", "parquet"), default="json")
-    notify.add_argument("--broker", type=pkgutil.resolve_name, help="module:function that makes a client")
+    notify.add_argument("--broker", type=pkgutil.resolve_name, help=_BROKER_HELP)
+    notify.add_argument("--topic", help=_TOPIC_HELP)
     notify.add_argument("--every", help=_EVERY_HELP)
 
     replay = command("replay", _replay, "announce archived events again after an outage")

@@ -38,6 +38,12 @@ def upsert_flights(log: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(winners, allowMissingColumns=True)
 
 
+def settle_log(rows: DataFrame) -> DataFrame:
+    """The log that some original rows and the winners of any number of merges amount to."""
+    is_uploaded = F.col("source_file").isNotNull()
+    return upsert_flights(rows.where(~is_uploaded), latest_per_flight(rows.where(is_uploaded)))
+
+
 def restate_hours(flights: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per aircraft, the rows and hours that corrections take out of the log and put in."""
     corrections = latest_per_flight(complete_records(uploads)).select(

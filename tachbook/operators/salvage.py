@@ -68,7 +68,9 @@ def _duration(text: Column) -> Column:
 def salvaged_records(uploads: DataFrame) -> DataFrame:
     """The complete flights that can only be read with a ``repair``, with their file and line.
 
-    Each file's layout is read from its first line before it is cut into lines, so nothing is joined.
+    The ``action`` is replace where a plain load has a record of that line, with ``loaded_hours`` as its
+    duration, and otherwise insert. Each file's layout is read from its first line before it is cut into
+    lines, so nothing is joined.
     """
     line, fields, positions = F.col("line"), F.col("fields"), F.col("positions")
     is_first = F.col("line_no") == 1
@@ -83,6 +85,7 @@ def salvaged_records(uploads: DataFrame) -> DataFrame:
     rejoined = F.concat(F.get(fields, last), F.lit(","), F.get(fields, last + 1))
     ends_in_duration = ~F.col("semicolons") & (F.element_at(positions, -1) == last)
     was_split = ends_in_duration & (F.size(fields) == last + 2) & rejoined.rlike(_DECIMAL_COMMA)
+    loaded_hours = to_number(field_value(F.get(split_fields(line), _USUAL_POSITIONS[-1])))
     return (
         upload_lines(_with_layout(uploads))
         .where(F.col("is_record") | (is_first & ~F.col("has_header")))
@@ -96,7 +99,16 @@ def salvaged_records(uploads: DataFrame) -> DataFrame:
             *(text.alias(name) for text, name in zip(texts, FLIGHTS.names)),
             F.col("reading.hours").alias("flight_duration_hours"),
             F.coalesce(layout_repair, "reading.repair").alias("repair"),
+            F.when(~is_first, loaded_hours).alias("loaded_hours"),
+            F.when(is_first, "insert").otherwise("replace").alias("action"),
         )
         .dropna(subset=["flight_id", "aircraft_id", "repair"])
         .where(is_finite(F.col("flight_duration_hours")))
     )
+
+
+def apply_salvage(loaded: DataFrame, salvaged: DataFrame) -> DataFrame:
+    """``upload_records`` with ``salvaged_records`` inserted or put in their place: each line counts once."""
+    line = ["file_name", "line_no"]
+    kept = loaded.join(salvaged.where(F.col("action") == "replace"), line, "left_anti")
+    return kept.select(*line, *FLIGHTS.names).union(salvaged.select(*line, *FLIGHTS.names))

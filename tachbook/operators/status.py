@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachbook.functions.hours import add_hours
-from tachbook.scaling.skew import skew_join
+from tachbook.scaling.skew import splittable_join
 
 
 def sum_recent_hours(flights: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def sum_recent_hours(flights: DataFrame) -> DataFrame:
 
 def join_recent_hours(aircraft: DataFrame, recent: DataFrame) -> DataFrame:
     """Every snapshot row with its recent hours, null if it did not fly."""
-    return skew_join(aircraft, recent, ["aircraft_id"], "left")
+    return splittable_join(aircraft, recent, "aircraft_id")
 
 
 def project_status(joined: DataFrame) -> DataFrame:
@@ -42,11 +42,15 @@ def update_status(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     return apply_recent_hours(aircraft, sum_recent_hours(flights))
 
 
-def count_rows(**stages: DataFrame) -> DataFrame:
-    """One ``(stage, row_count)`` row for each named frame."""
+def count_stages(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
+    """One ``(stage, row_count)`` row for each input of the update and for its result."""
+    # Spark would answer a plain count of the status from the snapshot, without the join.
+    total = F.col("updated_total_flight_hours")
+    totals = F.count(total) + F.count_if(total.isNull())
     counts = (
-        frame.select(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-        for stage, frame in stages.items()
+        aircraft.select(F.lit("aircraft").alias("stage"), F.count("*").alias("row_count")),
+        flights.select(F.lit("flights"), F.count("*")),
+        update_status(aircraft, flights).select(F.lit("status"), totals),
     )
     return reduce(DataFrame.union, counts)
 

@@ -20,6 +20,17 @@ def is_plainly_good(line: Column) -> Column:
     return line.rlike(_PLAINLY_GOOD_LINE)
 
 
+def unlisted_files(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Name and time of the uploads that ``ledger`` does not have. No content is read."""
+    return uploads.select("file_name", "uploaded_at").join(ledger, "file_name", "left_anti")
+
+
+def listed_uploads(uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """The uploads that ``files`` names. The bound on time lets the scan skip older contents."""
+    recent = uploads.where(F.col("uploaded_at") >= files.agg(F.min("uploaded_at")).scalar())
+    return recent.join(files, "file_name", "left_semi")
+
+
 def _judged(lines: DataFrame) -> DataFrame:
     """Parsed records with the ``reason`` why each breaks the flight schema, null if it does not."""
     duration_text = F.get("fields", FLIGHTS.names.index("flight_duration_hours"))

@@ -7,6 +7,9 @@ from tachbook.functions.hours import add_hours, is_plausible
 from tachbook.operators.fleet import register
 from tachbook.scaling.skew import find_hot_keys
 from tachbook.schemas import FLIGHTS
+from tachbook.workspace import materialize
+
+_UNDECIDED = "undecided"
 
 
 def _fault() -> Column:
@@ -20,40 +23,44 @@ def _fault() -> Column:
     )
 
 
-def judge_flights(flights: DataFrame) -> DataFrame:
-    """Every row with the ``reason`` why it is not counted, null for the row that is.
+def tally_verdicts(flights: DataFrame) -> DataFrame:
+    """What the status and the quarantine need to know of the log, from one pass over it.
 
-    Of a flight's valid rows the longest counts, then the one with the least aircraft id. A hot
-    flight id is first decided within each salt, and only those winners meet.
+    An aircraft's counted flights become one row with their number (``copies``) and ``hours``. Every
+    other row keeps its values and the ``reason`` why it is not counted, with ``copies`` for how often
+    it occurs. A hot flight id is first decided within each salt, and those winners meet in the tally.
     """
     hot = find_hot_keys(flights, ["flight_id"])
-    best_first = (F.asc_nulls_first("reason"), F.desc("flight_duration_hours"), "aircraft_id", "flight_date")
-
-    def mark_repeats(rows: DataFrame, *keys: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
-        return rows.withColumn("reason", F.coalesce("reason", F.when(place > 1, "repeat")))
-
-    salted = flights.withColumns({"reason": _fault(), "salt": hot.salt()})
-    judged = mark_repeats(salted, "flight_id", "salt").drop("salt")
+    judged = _mark_repeats(flights.withColumns({"reason": _fault(), "salt": hot.salt()}), "flight_id", "salt")
+    single = {
+        "reason": F.coalesce("reason", F.when(hot.is_hot(), _UNDECIDED)),
+        "copies": F.lit(1),
+        "hours": F.col("flight_duration_hours"),
+    }
+    tally = _added_up(judged.withColumns(single))
     if not hot:
-        return judged
-    undecided = hot.is_hot() & F.col("reason").isNull()
-    return judged.where(~undecided).union(mark_repeats(judged.where(undecided), "flight_id"))
+        return tally
+    undecided = F.col("reason").eqNullSafe(_UNDECIDED)
+    finalists = (
+        tally.where(undecided)
+        .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+        .withColumns({"reason": F.lit(None).cast("string"), "hours": single["hours"]})
+    )
+    return _added_up(tally.where(~undecided).union(_mark_repeats(finalists, "flight_id")))
 
 
-def tally_verdicts(judged: DataFrame) -> DataFrame:
-    """Shrink the result of ``judge_flights`` to what the status and the quarantine need.
+def _mark_repeats(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of a flight's valid rows the longest counts, then the one with the least aircraft id."""
+    best_first = (F.asc_nulls_first("reason"), F.desc("flight_duration_hours"), "aircraft_id", "flight_date")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
+    return rows.withColumn("reason", F.coalesce("reason", F.when(place > 1, "repeat")))
 
-    An aircraft's counted flights become one row with their number (``copies``) and ``hours``. Every
-    other row keeps its values and its ``reason``, with ``copies`` for how often it occurs.
-    """
+
+def _added_up(judged: DataFrame) -> DataFrame:
     rejected = F.col("reason").isNotNull()
     details = (F.when(rejected, F.col(name)).alias(name) for name in FLIGHTS.names if name != "aircraft_id")
-    return (
-        judged.withColumn("hours", F.col("flight_duration_hours"))
-        .groupBy("aircraft_id", "reason", *details)
-        .agg(F.count("*").alias("copies"), F.sum("hours").alias("hours"))
-    )
+    sums = (F.sum(name).alias(name) for name in ("copies", "hours"))
+    return materialize(judged.groupBy("aircraft_id", "reason", *details).agg(*sums), "verdicts")
 
 
 def validated_status(aircraft: DataFrame, tally: DataFrame) -> DataFrame:

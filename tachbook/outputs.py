@@ -15,9 +15,12 @@ from typing import Generic, TypeVar
 from pyspark.sql import SparkSession
 
 from tachbook import schemas
+from tachbook.operators.corrections import settle_log
+from tachbook.operators.register_history import states_of
 from tachbook.sinks.archive import EventArchive
 from tachbook.sinks.messages import MessageSink
-from tachbook.sinks.tables import DEFAULT_MAX_CHANGES, KeyedTable, PartitionedTable, StoredTable
+from tachbook.sinks.running_status import RunningStatus
+from tachbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable
 from tachbook.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -51,6 +54,8 @@ def _declare(name: str, holds: str, kind: Callable[..., Table], **layout) -> Out
 
 _FLIGHT = "flight_id string, aircraft_id string, flight_date string, flight_duration_hours double"
 _STATUS = "aircraft_id string, model string, updated_total_flight_hours double"
+_FILE = "file_name string, uploaded_at timestamp_ntz"
+_CHECK = "check_id bigint, aircraft_id string, check_type string, done_on date"
 
 # The status
 
@@ -74,7 +79,7 @@ APPLIED_FILES = _declare(
     "applied_files",
     "The uploads that each run of the merged status set out to add.",
     StoredTable,
-    schema="file_name string, uploaded_at timestamp_ntz",
+    schema=f"{_FILE}, run int",
 )
 STATUS_HISTORY = _declare(
     "status_history",
@@ -83,20 +88,12 @@ STATUS_HISTORY = _declare(
     schema="aircraft_id string, month_end date, model string, month_hours double, total_hours double",
     by="month_end",
 )
-RUNNING_STATUS = _declare(
-    "running_status",
-    "The status that the flight stream keeps current.",
-    KeyedTable,
-    schema="""aircraft_id string, snapshot_row string, model string,
-              flights_seen bigint, updated_total_flight_hours double""",
-    keys=["aircraft_id", "snapshot_row"],
-)
-MILESTONE_TOTALS = _declare(
-    "milestone_totals",
-    "The running totals that milestone alerts are raised from.",
-    KeyedTable,
-    schema="aircraft_id string, model string, total_hours double",
-    keys=["aircraft_id"],
+RUNNING_STATUS = _declare("running_status", "The status that the flight stream keeps current.", RunningStatus)
+MILESTONE_STARTS = _declare(
+    "milestone_starts",
+    "The starting hours that milestones are counted from.",
+    StoredTable,
+    schema="aircraft_id string, model string, initial_hours double",
 )
 MILESTONE_ALERTS = _declare(
     "milestone_alerts",
@@ -105,6 +102,36 @@ MILESTONE_ALERTS = _declare(
     schema="aircraft_id string, milestone_hours bigint, model string",
 )
 
+# The fleet and its workshop
+
+CLOSED_SNAPSHOT = _declare(
+    "closed_snapshot", "The snapshot with the hours of closed periods.", StoredTable, schema=schemas.AIRCRAFT
+)
+REGISTER_HISTORY = _declare(
+    "register_history",
+    "Each aircraft's model and starting hours, with the time in which they held.",
+    StoredTable,
+    schema="""aircraft_id string, version_no int, model string, initial_total_flight_hours double,
+              valid_from timestamp_ntz, valid_to timestamp_ntz""",
+)
+REGISTER_STATES = _declare(
+    "register_states",
+    "What each export said of each aircraft, from which a late one can be fitted in.",
+    StoredTable,
+    schema="aircraft_id string, valid_from timestamp_ntz, model string, initial_total_flight_hours double",
+    fold=states_of,
+)
+MERGED_EXPORTS = _declare("merged_exports", "The exports in the register history.", StoredTable, schema=_FILE)
+ACCEPTED_CHECKS = _declare(
+    "accepted_checks", "Workshop entries that fit the fleet and its plan.", StoredTable, schema=_CHECK
+)
+QUARANTINED_CHECKS = _declare(
+    "quarantined_checks",
+    "All other workshop entries, with the reason.",
+    StoredTable,
+    schema=f"{_CHECK}, verdict string, duplicate_of bigint",
+)
+
 # Flights
 
 LANDED_FLIGHTS = _declare(
@@ -131,7 +158,16 @@ MERGED_FLIGHTS = _declare(
     "The flight log with uploads and corrections merged in.",
     StoredTable,
     schema=schemas.MERGED_LOG,
+    fold=settle_log,
+)
+MERGED_FILES = _declare("merged_files", "The uploads in the merged log.", StoredTable, schema=_FILE)
+FLIGHT_ARCHIVE = _declare(
+    "flight_archive",
+    "The flights of closed periods, with the last day of the close that took them.",
+    StoredTable,
+    schema=f"{_FLIGHT}, closed_through date",
 )
+OPEN_FLIGHTS = _declare("open_flights", "The log rows that no close has taken.", StoredTable, schema=_FLIGHT)
 DATED_FLIGHTS = _declare(
     "dated_flights",
     "The flight log with real dates.",
@@ -174,7 +210,8 @@ BROKER_ATTEMPTS = _declare(
     "broker_attempts",
     "Every attempt to hand a message to the broker, with its outcome.",
     StoredTable,
-    schema="delivery_id bigint, id string, table_name string, value binary, message_id string, error string",
+    schema="""delivery_id bigint, received_at timestamp_ntz, id string, table_name string, value binary,
+              pass_no bigint, message_id string, cause string, error string""",
 )
 DEAD_LETTERS = _declare(
     "dead_letters",
@@ -220,5 +257,4 @@ MARKER_TIMELINE = _declare(
     "Each table's first and last marker per slot of time; a row without a table spans a whole batch.",
     StoredTable,
     schema="table_name string, slot bigint, first timestamp_ntz, last timestamp_ntz, batch int",
-    max_changes=DEFAULT_MAX_CHANGES,
 )

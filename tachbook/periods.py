@@ -4,6 +4,7 @@ from datetime import date
 
 YEAR_START = date(2023, 7, 1)
 YEAR_END = date(2024, 6, 30)
+LAST_CLOSE = date(2024, 3, 31)
 
 
 def add_months(day: date, months: int) -> date:

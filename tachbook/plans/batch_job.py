@@ -1,7 +1,6 @@
 """The batch job: from two CSV inputs to a published, marked and announced status table."""
 
 import logging
-import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,10 @@ from tachbook.scaling.counting import Counted
 from tachbook.schemas import AIRCRAFT, FLIGHTS, STATUS
 from tachbook.session import default_settings
 from tachbook.sinks.messages import MessageSink
-from tachbook.sinks.publish import CatalogTable, marker_name, publish, table_folder
+from tachbook.sinks.publish import STAGING_OPTION, CatalogTable, marker_name, publish
 from tachbook.sources.csv import read_csv
 from tachbook.sources.events import stream_event_lines
-from tachbook.sources.listing import FolderWatch
+from tachbook.sources.listing import creation_events
 from tachbook.streaming.notifier import start_notifier
 
 log = logging.getLogger(__name__)
@@ -29,7 +28,7 @@ class StatusJob:
     """Where a run reads and publishes.
 
     ``staging_root`` takes the table's files and, unless ``marker_root`` is given, the completion
-    marker. For ``connector`` and ``options`` see ``CatalogTable``.
+    marker. For ``connector``, ``options`` and ``staging_option`` see ``CatalogTable``.
     """
 
     aircraft_path: str
@@ -41,6 +40,7 @@ class StatusJob:
     marker_root: str | None = None
     connector: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    staging_option: str = STAGING_OPTION
 
     def __post_init__(self) -> None:
         paths = (self.aircraft_path, self.flights_path, self.staging_root)
@@ -49,7 +49,8 @@ class StatusJob:
 
     def target(self, spark: SparkSession) -> CatalogTable:
         names = (self.catalog, self.dataset, self.table)
-        return CatalogTable(spark, self.staging_root, *names, STATUS, self.connector, self.options)
+        loading = (self.connector, self.options, self.staging_option)
+        return CatalogTable(spark, self.staging_root, *names, STATUS, *loading)
 
 
 @dataclass(frozen=True)
@@ -93,11 +94,11 @@ def publish_and_announce(
     ``<notifier_dir>/inbox``. Returns the messages that this call added to
     ``<notifier_dir>/messages``: one, unless the marker could not be written.
     """
-    outputs = (table_folder(job.dataset, job.table), posixpath.dirname(marker_name(job.table)))
-    watch = FolderWatch(spark, job.marker_root or job.staging_root, outputs)
-    run_status_job(spark, job)
+    report = run_status_job(spark, job)
+    written = job.target(spark).last_write() + ([marker_name(job.table)] if report.marker else [])
     inbox, sink = f"{notifier_dir}/inbox", MessageSink(spark, f"{notifier_dir}/messages")
-    watch.raise_events(inbox, route.event_type, route.bucket)
+    root = job.marker_root or job.staging_root
+    creation_events(spark, root, written, route.event_type, route.bucket).write.mode("append").text(inbox)
     earlier = sink.read()
     start_notifier(stream_event_lines(spark, inbox), sink.path, route).query.awaitTermination()
     return sink.read().exceptAll(earlier)

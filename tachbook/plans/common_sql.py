@@ -54,15 +54,21 @@ delivered AS (
            {_EVENT_FACTS}
     FROM bodies)"""
 
+LINE_FIELDS = r"""list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
+                          lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), ''))"""
 
-def _csv_lines(table: str) -> str:
+# Which lines are records: in an upload, and in a file.
+_AFTER_LINE_ONE = "WHERE line_no > 1 AND NOT regexp_full_match(line, ' *')"
+_AFTER_FIRST_FILLED = r"""WHERE regexp_matches(line, '[^\x00-\x20]')
+    QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)"""
+
+
+def _csv_lines(table: str, records: str) -> str:
     return rf"""
-    SELECT file_name, uploaded_at, line_no, line,
-           list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
-                          lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')) AS fields
+    SELECT file_name, uploaded_at, line_no, line, {LINE_FIELDS} AS fields
     FROM (SELECT file_name, uploaded_at, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
           FROM (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM {table}))
-    WHERE line_no > 1 AND NOT regexp_full_match(line, ' *')"""
+    {records}"""
 
 
 def number(text: str) -> str:
@@ -70,14 +76,23 @@ def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN try_cast({text} AS DOUBLE) END"
 
 
-FLIGHT_RECORDS = f"""
+def _flight_records(records: str) -> str:
+    return f"""
 flight_records AS (
     SELECT *, fields[1] AS flight_id, fields[2] AS aircraft_id, fields[3] AS flight_date,
            {number("fields[4]")} AS flight_duration_hours
-    FROM ({_csv_lines("flight_files")}))"""
+    FROM ({_csv_lines("flight_files", records)}))"""
+
 
-AIRCRAFT_RECORDS = f"""
+def _aircraft_records(records: str) -> str:
+    return f"""
 aircraft_records AS (
     SELECT fields[1] AS aircraft_id, fields[2] AS model,
-           {number("fields[3]")} AS initial_total_flight_hours
-    FROM ({_csv_lines("aircraft_files")}))"""
+           {number("fields[3]")} AS initial_total_flight_hours, uploaded_at
+    FROM ({_csv_lines("aircraft_files", records)}))"""
+
+
+FLIGHT_RECORDS = _flight_records(_AFTER_LINE_ONE)
+FLIGHT_FILE_RECORDS = _flight_records(_AFTER_FIRST_FILLED)
+AIRCRAFT_RECORDS = _aircraft_records(_AFTER_LINE_ONE)
+AIRCRAFT_FILE_RECORDS = _aircraft_records(_AFTER_FIRST_FILLED)

@@ -1,32 +1,56 @@
-"""Merging uploads into what is already stored: the flight log and the status."""
+"""Keeping what is stored up to date: the flight log, the status and the fleet register."""
+
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachbook import outputs
-from tachbook.operators import corrections
+from tachbook.operators import closing, corrections, register_history
+from tachbook.operators.uploads import listed_uploads, unlisted_files
+from tachbook.periods import LAST_CLOSE
 from tachbook.schemas import FLIGHTS
 from tachbook.sinks.publish import write_marker
 from tachbook.sinks.tables import StoredTable
 from tachbook.sources.tables import read_tables
-from tachbook.workspace import materialize, run_folder, scratch_space
+from tachbook.workspace import cached, materialize, run_folder, scratch_space
 
 
-def merge_into_log(log: StoredTable, first_rows: DataFrame, uploads: DataFrame) -> None:
-    """Upsert ``uploads`` into ``log``, which starts from ``first_rows`` if it does not exist yet.
+def _merge_unlisted(uploads: DataFrame, ledger: StoredTable, merge: Callable[[DataFrame], None]) -> None:
+    """``merge`` the uploads that ``ledger`` lacks, if there are any, and then list them in it.
 
-    Rows merged earlier compete with the new ones, so the order of the merges does not matter. The
-    log is not rewritten if no new row wins.
+    After a stop in between they are merged again, which must therefore change nothing.
+    """
+    with scratch_space(ledger.spark):
+        files = uploads
+        if ledger.exists():
+            files = materialize(unlisted_files(uploads, ledger.read()), "new-files")
+            if files.isEmpty():
+                return
+            uploads = listed_uploads(uploads, files)
+        merge(uploads)
+        ledger.append(files)
+
+
+def merge_into_log(first_rows: DataFrame, uploads: DataFrame, out_dir: str | None) -> DataFrame:
+    """Upsert ``uploads`` into ``merged_flights``, which starts from ``first_rows``, and return that log.
+
+    A later merge parses only new files and appends their winners, without reading the log. They meet
+    the earlier rows when the log is read or its folders are merged, so the order of merges is free.
     """
-    records = corrections.complete_records(uploads)
-    with scratch_space(log.spark):
-        stored = log.read()
-        merged_before = stored.where(F.col("source_file").isNotNull())
-        winners = materialize(corrections.latest_per_flight(records.union(merged_before)), "winners")
-        if not log.exists():
-            log.replace(corrections.upsert_flights(first_rows, winners))
-        elif not winners.subtract(merged_before).isEmpty():
-            log.replace(corrections.upsert_flights(stored, winners))
+    spark = uploads.sparkSession
+    log = outputs.MERGED_FLIGHTS.at(spark, out_dir)
+
+    def merge(new_uploads: DataFrame) -> None:
+        winners = corrections.latest_per_flight(corrections.complete_records(new_uploads))
+        if log.exists():
+            log.append(winners)
+        else:
+            log.replace(corrections.upsert_flights(first_rows, materialize(winners, "winners")))
+
+    _merge_unlisted(uploads, outputs.MERGED_FILES.at(spark, out_dir), merge)
+    return log.read()
 
 
 def flight_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,9 +62,8 @@ def flight_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns the log with each row's ``source_file``, null for rows that no upload has replaced.
     """
-    log = outputs.MERGED_FLIGHTS.at(spark, out_dir)
-    merge_into_log(log, *read_tables(spark, data_dir, "flights", "flight_files"))
-    return log.read().select(*FLIGHTS.names, "source_file")
+    log = merge_into_log(*read_tables(spark, data_dir, "flights", "flight_files"), out_dir)
+    return log.select(*FLIGHTS.names, "source_file")
 
 
 def status_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +80,26 @@ def merge_new_uploads(aircraft: DataFrame, uploads: DataFrame, out_dir: str) ->
     """Add the hours of the files not applied yet to the stored status, then write its marker.
 
     A run lists its files in ``applied_files`` and then writes the status under the same run number.
-    A list counts only once that status exists, so the files of a run that stopped in between are
-    still new to the next, and no file counts twice.
+    The list of a run that stopped in between is struck out by the next, so no file is lost and none
+    counts twice.
     """
     spark = aircraft.sparkSession
     ledger, status = outputs.APPLIED_FILES.at(spark, out_dir), outputs.MERGED_STATUS.at(spark, out_dir)
-    run = ledger.last_batch() + 1
+    listed, applied = ledger.last_batch(), status.last_batch()
+    if listed > applied:
+        ledger.replace(ledger.read().where(F.col("run") <= applied))
+    run = listed + 1
     if status.exists():
-        ledger.append(uploads.join(ledger.read_batches(status.batches()), "file_name", "left_anti"), run)
-        before, new_uploads = status.read(), _listed(uploads, ledger.read_last_write())
+        ledger.append(unlisted_files(uploads, ledger.read()).withColumn("run", F.lit(run)), run)
+        before, uploads = status.read(), listed_uploads(uploads, ledger.read().where(F.col("run") == run))
     else:
-        ledger.append(uploads, run)
-        before, new_uploads = corrections.opening_status(aircraft), uploads
-    status.replace(corrections.credit_uploads(before, new_uploads), run)
+        ledger.append(uploads.withColumn("run", F.lit(run)), run)
+        before = corrections.opening_status(aircraft)
+    status.replace(corrections.credit_uploads(before, uploads), run)
     write_marker(spark, out_dir, status.name)
     return status.read()
 
 
-def _listed(uploads: DataFrame, files: DataFrame) -> DataFrame:
-    """The uploads that ``files`` names. The bound on time lets the scan skip older contents."""
-    recent = uploads.where(F.col("uploaded_at") >= files.agg(F.min("uploaded_at")).scalar())
-    return recent.join(files, "file_name", "left_semi")
-
-
 def status_incremental_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
@@ -99,3 +119,65 @@ def status_incremental_merge(
         merge_new_uploads(aircraft, uploads.where(earlier), out_dir)
         uploads = uploads.where(~earlier)
     return merge_new_uploads(aircraft, uploads, out_dir)
+
+
+def aircraft_register_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply register exports to the snapshot, and keep what each aircraft was before and until when.
+
+    Exported records need an id and finite hours. An id's snapshot rows, and its records of one upload
+    time, count as their least model and greatest finite hours. An export opens a new version if either
+    differs; leaving an aircraft out ends nothing. Files may come in any order and more than once.
+
+    Returns ``register_history``: ``aircraft_id``, ``version_no`` from 1, ``model``,
+    ``initial_total_flight_hours``, ``valid_from`` (null for the snapshot's) and ``valid_to`` (null for
+    the current one).
+    """
+    aircraft, exports = read_tables(spark, data_dir, "aircraft", "aircraft_files")
+    states, history = outputs.REGISTER_STATES.at(spark, out_dir), outputs.REGISTER_HISTORY.at(spark, out_dir)
+
+    def merge(new_exports: DataFrame) -> None:
+        entries = register_history.exported_entries(new_exports)
+        if not states.exists():
+            entries = entries.unionByName(aircraft, allowMissingColumns=True)
+        states.append(register_history.states_of(entries))
+        history.replace(register_history.versions_of(states.read()))
+
+    _merge_unlisted(exports, outputs.MERGED_EXPORTS.at(spark, out_dir), merge)
+    return history.read()
+
+
+def close_period(aircraft: DataFrame, flights: DataFrame, last_day: date, out_dir: str | None) -> DataFrame:
+    """Close the flights up to ``last_day``. ``aircraft`` and ``flights`` are read by the first close only.
+
+    Archive, open log and snapshot are written in that order, each under the number of the closing day,
+    and the snapshot takes its hours from the archive. A close that stopped midway is thereby known, and
+    is finished before any other begins.
+    """
+    spark = aircraft.sparkSession
+    tables = (outputs.FLIGHT_ARCHIVE, outputs.OPEN_FLIGHTS, outputs.CLOSED_SNAPSHOT)
+    archive, log, snapshot = (table.at(spark, out_dir) for table in tables)
+    for number in (archive.last_batch(), last_day.toordinal()):
+        if number <= snapshot.last_batch():
+            continue
+        day, fleet = date.fromordinal(number), snapshot.read() if snapshot.exists() else aircraft
+        with cached(closing.mark_closed(fleet, log.read() if log.exists() else flights, day)) as marked:
+            archive.append(marked.where("is_closed").withColumn("closed_through", F.lit(day)), number)
+            log.replace(marked.where(~F.col("is_closed")), number)
+        closed = archive.read().where(F.col("closed_through") == day)
+        snapshot.replace(closing.carry_forward(fleet, closed), number)
+    return closing.with_flight_counts(snapshot.read(), archive.read(), log.read())
+
+
+def flight_log_period_close(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_day: date = LAST_CLOSE
+) -> DataFrame:
+    """Archive a period's flights and carry their hours into the snapshot, so that the log stays short.
+
+    A flight is closed if it has a real date up to ``last_day`` and a finite duration, and its aircraft
+    has finite starting hours. Every other row stays in ``open_flights``, which with ``closed_snapshot``
+    gives the same totals as the whole log did. Closing a day again, or an earlier one, changes nothing.
+
+    Returns ``closed_snapshot``, one row per snapshot row, with its id's ``archived_flights`` and
+    ``open_flights``.
+    """
+    return close_period(*read_tables(spark, data_dir, "aircraft", "flights"), last_day, out_dir)

@@ -1,6 +1,6 @@
 """The results of the merge jobs, as DuckDB SQL."""
 
-from tachbook.plans.common_sql import FLIGHT_RECORDS
+from tachbook.plans.common_sql import AIRCRAFT_FILE_RECORDS, DATED, FLIGHT_RECORDS, REGISTER
 
 _WINNERS = f"""{FLIGHT_RECORDS},
 winners AS (
@@ -38,3 +38,33 @@ SELECT aircraft_id, model,
        initial_total_flight_hours + coalesce(hours, 0) AS updated_total_flight_hours,
        coalesce(files, 0) AS files_applied
 FROM aircraft LEFT JOIN flown USING (aircraft_id) WHERE aircraft_id IS NOT NULL"""
+
+AIRCRAFT_REGISTER_HISTORY = f"""
+WITH {REGISTER}, {AIRCRAFT_FILE_RECORDS},
+states AS (
+    SELECT aircraft_id, NULL::TIMESTAMP AS valid_from, model, initial FROM register
+    UNION ALL
+    SELECT aircraft_id, uploaded_at, min(model), max(initial_total_flight_hours) FROM aircraft_records
+    WHERE aircraft_id IS NOT NULL AND isfinite(initial_total_flight_hours) GROUP BY ALL),
+changes AS (
+    SELECT * FROM states WINDOW in_time AS (PARTITION BY aircraft_id ORDER BY valid_from NULLS FIRST)
+    QUALIFY row_number() OVER in_time = 1 OR model IS DISTINCT FROM lag(model) OVER in_time
+         OR initial IS DISTINCT FROM lag(initial) OVER in_time)
+SELECT aircraft_id, (row_number() OVER in_time)::INT AS version_no, model,
+       initial AS initial_total_flight_hours, valid_from, lead(valid_from) OVER in_time AS valid_to
+FROM changes WINDOW in_time AS (PARTITION BY aircraft_id ORDER BY valid_from NULLS FIRST)"""
+
+FLIGHT_LOG_PERIOD_CLOSE = f"""
+WITH {REGISTER}, {DATED},
+marked AS (
+    SELECT *, coalesce(flown_on <= '2024-03-31' AND isfinite(hours) AND initial IS NOT NULL, false) AS closed
+    FROM dated JOIN register USING (aircraft_id)),
+counted AS (
+    SELECT aircraft_id, sum(hours) FILTER (closed) AS hours,
+           count(*) FILTER (closed) AS archived, count(*) FILTER (NOT closed) AS remaining
+    FROM marked GROUP BY ALL)
+SELECT aircraft_id, model,
+       initial_total_flight_hours + if(isfinite(initial_total_flight_hours), coalesce(hours, 0), 0)
+           AS initial_total_flight_hours,
+       coalesce(archived, 0) AS archived_flights, coalesce(remaining, 0) AS open_flights
+FROM aircraft LEFT JOIN counted USING (aircraft_id)"""

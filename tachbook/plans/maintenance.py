@@ -1,12 +1,15 @@
 """Flight hours against the maintenance plan."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tachbook.operators import forecasts, maintenance
-from tachbook.periods import YEAR_END
+from tachbook import outputs
+from tachbook.operators import forecasts, maintenance, workshop
+from tachbook.periods import YEAR_END, add_months
 from tachbook.sources.tables import read_tables
+from tachbook.workspace import cached
 
 _INPUTS = ("aircraft", "flights", "maintenance_checks", "check_intervals")
 
@@ -58,6 +61,39 @@ def check_due_date_forecast(spark: SparkSession, data_dir: str, as_of: date = YE
     The ``hours_left`` of ``checks_due`` are flown off at the aircraft's own seasonal pace from
     ``as_of`` on. That gives ``due_on``; the true date falls between ``earliest_due_on`` and
     ``latest_due_on`` about four times in five. The ``outlook`` is forecast, overdue, idle (it is not
-    flying) or distant (over ten years away).
+    flying) or distant (not before the calendar ends).
     """
     return forecasts.forecast_due_dates(*read_tables(spark, data_dir, *_INPUTS), as_of)
+
+
+def workshop_load_forecast(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """The checks that will fall due per week, model and type, with a backtest, to staff the workshop.
+
+    A check falls due at every multiple of its interval flown since the last one, and what is overdue at
+    the start counts once in the first week. Each aircraft adds its chances of reaching those multiples
+    at its own seasonal pace. There are 13 weeks from the end of the last month that is complete by
+    ``as_of``, and 13 from three months earlier.
+
+    Returns ``week_start``, ``model``, ``check_type``, ``expected_checks`` and, for weeks that are over,
+    ``actual_checks``.
+    """
+    origins = [add_months(as_of + timedelta(days=1), months) for months in (-3, 0)]
+    return workshop.forecast_load(*read_tables(spark, data_dir, *_INPUTS), origins, as_of)
+
+
+def maintenance_log_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside, with a reason, the workshop entries that the maintenance lists would silently ignore.
+
+    Replaces ``accepted_checks`` and ``quarantined_checks`` and returns the rows of both. The ``verdict``
+    is the first that applies of missing_field, unknown_aircraft, no_plan (for the aircraft's model),
+    unplanned_type, duplicate and accepted. ``duplicate_of`` is the least id that has the same aircraft,
+    type and day.
+    """
+    tables = read_tables(spark, data_dir, "maintenance_checks", "aircraft", "check_intervals")
+    clean, rest = outputs.ACCEPTED_CHECKS.at(spark, out_dir), outputs.QUARANTINED_CHECKS.at(spark, out_dir)
+    is_accepted = F.col("verdict") == workshop.ACCEPTED
+    with cached(workshop.judge_entries(*tables)) as judged:
+        rest.replace(judged.where(~is_accepted))
+        clean.replace(judged.where(is_accepted))
+    accepted = clean.read().withColumn("verdict", F.lit(workshop.ACCEPTED))
+    return accepted.unionByName(rest.read(), allowMissingColumns=True)

@@ -69,3 +69,40 @@ walked AS (
 SELECT aircraft_id, block_no, min(flown_on) AS first_flown_on, max(flown_on) AS last_flown_on,
        round(max(used), 6) AS block_hours
 FROM walked GROUP BY aircraft_id, block_no"""
+
+MAINTENANCE_LOG_VALIDATION = f"""
+WITH {REGISTER},
+entries AS (
+    SELECT *, min(check_id) OVER (PARTITION BY aircraft_id, check_type, done_on) AS first_id
+    FROM maintenance_checks)
+SELECT check_id, e.aircraft_id, e.check_type, done_on,
+       CASE WHEN e.aircraft_id IS NULL OR e.check_type IS NULL OR done_on IS NULL THEN 'missing_field'
+            WHEN r.aircraft_id IS NULL THEN 'unknown_aircraft'
+            WHEN has_plan IS NULL THEN 'no_plan'
+            WHEN interval_hours IS NULL THEN 'unplanned_type'
+            WHEN first_id < check_id THEN 'duplicate' ELSE 'accepted' END AS verdict,
+       if(verdict = 'duplicate', first_id, NULL) AS duplicate_of
+FROM entries e LEFT JOIN register r USING (aircraft_id)
+LEFT JOIN (SELECT DISTINCT model, true AS has_plan FROM check_intervals) USING (model)
+LEFT JOIN check_intervals USING (model, check_type)"""
+
+# The exact part of the workshop's forecast: what fell due in the weeks of its backtest.
+CHECKS_DUE_PER_WEEK = f"""
+WITH {_PLANNED},
+last_checks AS (
+    SELECT p.*, max(done_on) FILTER (done_on < '2024-04-01') AS done_on
+    FROM planned p LEFT JOIN maintenance_checks USING (aircraft_id, check_type) GROUP BY ALL),
+meters AS (
+    SELECT DISTINCT aircraft_id, model, check_type, flown_on,
+           floor(round(sum(hours) OVER (PARTITION BY aircraft_id, check_type ORDER BY flown_on), 6)
+                 / interval_hours)::BIGINT AS reached
+    FROM last_checks JOIN usable USING (aircraft_id) WHERE coalesce(flown_on > done_on, true)),
+due AS (
+    SELECT aircraft_id, model, check_type, multiple, min(flown_on) - DATE '2024-04-01' AS day
+    FROM (SELECT *, unnest(generate_series(1, reached)) AS multiple FROM meters) GROUP BY ALL),
+counted AS (
+    SELECT DISTINCT aircraft_id, model, check_type, if(day < 0, 0, multiple), greatest(day, 0) // 7 AS week
+    FROM due)
+SELECT DATE '2024-04-01' + 7 * week::INT AS week_start, model, check_type, count(aircraft_id) AS actual_checks
+FROM (SELECT *, unnest(range(13)) AS week FROM check_intervals)
+LEFT JOIN counted USING (model, check_type, week) GROUP BY ALL"""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tachbook import outputs
 from tachbook.operators import orphans, validation
-from tachbook.operators.status import count_rows, preview_run, sum_recent_hours, update_status
+from tachbook.operators.status import count_stages, preview_run, sum_recent_hours, update_status
 from tachbook.sinks.publish import conform, publish
 from tachbook.sources.tables import read_table, read_tables
-from tachbook.workspace import cached, materialize, run_folder
+from tachbook.workspace import cached, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a ``row_count`` for each ``stage``: aircraft, flights and status. The first and the last
     agree unless the update has lost or multiplied rows.
     """
-    aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
-    return count_rows(aircraft=aircraft, flights=flights, status=update_status(aircraft, flights))
+    return count_stages(*read_tables(spark, data_dir, "aircraft", "flights"))
 
 
 def status_preview(spark: SparkSession, data_dir: str, show_stages: bool = False) -> DataFrame:
@@ -94,7 +93,7 @@ def validated_aircraft_status(spark: SparkSession, data_dir: str, out_dir: str |
     ``updated_total_flight_hours``.
     """
     aircraft, flights = read_tables(spark, data_dir, "aircraft", "flights")
-    tally = materialize(validation.tally_verdicts(validation.judge_flights(flights)), "verdicts")
+    tally = validation.tally_verdicts(flights)
     outputs.REJECTED_FLIGHTS.at(spark, out_dir).replace(tally.where(F.col("reason").isNotNull()))
     return validation.validated_status(aircraft, tally)
 

@@ -23,14 +23,15 @@ FROM ({SNAPSHOT_WITH_RECENT_HOURS})"""
 FIRST_STATUS_ROWS = f"""
 SELECT * FROM ({PROJECTED_STATUS}) ORDER BY ALL NULLS LAST LIMIT 10"""
 
-CHECKED_UPLOAD_STATUS = f"""
-WITH {AIRCRAFT_RECORDS}, {FLIGHT_RECORDS}
+STATUS_OF_RECORDS = """
 SELECT aircraft_id, model,
        initial_total_flight_hours + coalesce(hours, 0) AS updated_total_flight_hours
 FROM aircraft_records
 LEFT JOIN (SELECT aircraft_id, sum(flight_duration_hours) AS hours FROM flight_records GROUP BY ALL)
     USING (aircraft_id)"""
 
+CHECKED_UPLOAD_STATUS = f"WITH {AIRCRAFT_RECORDS}, {FLIGHT_RECORDS} {STATUS_OF_RECORDS}"
+
 ROUTED_EVENTS = f"""
 WITH {ARCHIVED} SELECT id, type, bucket, object_name FROM archived WHERE is_routed"""
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachbook import outputs
-from tachbook.operators import overlaps, salvage, uploads
+from tachbook.operators import numbering, overlaps, salvage, uploads
 from tachbook.schemas import FLIGHTS
-from tachbook.sources.csv import upload_records
-from tachbook.sources.tables import read_table
+from tachbook.sources.csv import upload_records, without_leading_blanks
+from tachbook.sources.tables import read_table, read_tables
 
 
 def flight_csv_load(
@@ -49,12 +49,15 @@ def flight_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def flight_upload_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights that a load loses although their file says plainly enough what they are.
+    """Flights that a load loses or misreads although their file says plainly enough what they are.
 
     Each file is read by its own header, not by position, and durations are also read as people
-    write them. Returns the lines that only then give both ids and a finite duration: ``file_name``,
+    write them. Returns the lines that then give both ids and a finite duration: ``file_name``,
     ``line_no``, the four flight columns, and the first ``repair`` that was needed of missing_header,
     semicolons, column_order, decimal_comma (2,5), hours_and_minutes (2h30) and unit (2.5 h).
+
+    Do not simply append them: a load reads an unquoted 2,5 as 2 hours. ``loaded_hours`` is what it made
+    of the line, and ``action`` says whether to insert the row or to replace that line's record with it.
     """
     return salvage.salvaged_records(read_table(spark, data_dir, "flight_files"))
 
@@ -97,3 +100,16 @@ def upload_resend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ``group_name`` (the least name in the group), ``group_files`` and distinct ``group_flights``.
     """
     return overlaps.resend_groups(read_table(spark, data_dir, "flight_files"))
+
+
+def flight_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of flight numbers that neither the log nor any upload has, which point to lost files.
+
+    An id counts if it is a ``series`` of ASCII letters, perhaps none, and a number of up to 18 digits.
+    Returns each gap between two numbers of a series: ``first_missing``, ``last_missing``,
+    ``missing_count``, and the earliest real dates of the numbers around it, ``flown_before`` and
+    ``flown_after``.
+    """
+    flights, files = read_tables(spark, data_dir, "flights", "flight_files")
+    uploaded = upload_records(without_leading_blanks(files), FLIGHTS).select(*FLIGHTS.names)
+    return numbering.number_gaps(flights.union(uploaded))

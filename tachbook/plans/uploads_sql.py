@@ -1,6 +1,6 @@
 """The results of the upload jobs, as DuckDB SQL."""
 
-from tachbook.plans.common_sql import FLIGHT_RECORDS, number
+from tachbook.plans.common_sql import FLIGHT_FILE_RECORDS, FLIGHT_RECORDS, LINE_FIELDS, number
 
 FLIGHT_CSV_LOAD = f"""
 WITH {FLIGHT_RECORDS}
@@ -41,7 +41,8 @@ bound AS (
 formed AS (
     SELECT *, CASE WHEN regexp_full_match(duration, '\d+,\d+') THEN 'decimal_comma'
                    WHEN regexp_full_match(duration, '\d\d?h[0-5]\d') THEN 'hours_and_minutes'
-                   WHEN regexp_full_match(duration, '\d+(\.\d+)? ?h') THEN 'unit' END AS form
+                   WHEN regexp_full_match(duration, '\d+(\.\d+)? ?h') THEN 'unit' END AS form,
+           {LINE_FIELDS} AS loaded
     FROM bound)
 SELECT file_name, line_no, fields[list_position(names, usual[1])] AS flight_id,
        fields[list_position(names, usual[2])] AS aircraft_id,
@@ -51,7 +52,9 @@ SELECT file_name, line_no, fields[list_position(names, usual[1])] AS flight_id,
                  WHEN 'unit' THEN rtrim(duration, ' h')::DOUBLE
                  ELSE {number("duration")} END AS flight_duration_hours,
        CASE WHEN line_no = 1 THEN 'missing_header' WHEN sep = ';' THEN 'semicolons'
-            WHEN names[:4] <> usual THEN 'column_order' ELSE form END AS repair
+            WHEN names[:4] <> usual THEN 'column_order' ELSE form END AS repair,
+       if(line_no > 1, {number("loaded[4]")}, NULL) AS loaded_hours,
+       if(line_no > 1, 'replace', 'insert') AS action
 FROM formed
 WHERE flight_id IS NOT NULL AND aircraft_id IS NOT NULL AND repair IS NOT NULL
   AND isfinite(flight_duration_hours)"""
@@ -115,3 +118,15 @@ totals AS (
            count(DISTINCT flight_id) AS group_flights
     FROM grouped LEFT JOIN carried USING (file_name) GROUP BY ALL)
 SELECT file_name, group_name, group_files, group_flights FROM grouped JOIN totals USING (group_name)"""
+
+FLIGHT_NUMBER_GAPS = rf"""
+WITH {FLIGHT_FILE_RECORDS},
+present AS (
+    SELECT regexp_extract(flight_id, '[A-Za-z]*') AS series, regexp_extract(flight_id, '\d+')::BIGINT AS n,
+           min(try_cast(flight_date AS DATE))
+               FILTER (regexp_full_match(flight_date, '\d{{4}}-\d\d-\d\d') AND flight_date >= '0001') AS day
+    FROM (SELECT flight_id, flight_date FROM flights UNION SELECT flight_id, flight_date FROM flight_records)
+    WHERE regexp_full_match(flight_id, '[A-Za-z]*\d{{1,18}}') GROUP BY ALL)
+SELECT series, n + 1 AS first_missing, lead(n) OVER up - 1 AS last_missing,
+       lead(n) OVER up - n - 1 AS missing_count, day AS flown_before, lead(day) OVER up AS flown_after
+FROM present WINDOW up AS (PARTITION BY series ORDER BY n) QUALIFY missing_count > 0"""

@@ -93,6 +93,18 @@ def skew_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def splittable_join(rows: DataFrame, sums: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to an aggregation on ``key`` so that Spark itself splits a hot key as it runs.
+
+    Nothing is sampled, so the result is lazy and ``rows`` are read once. Spark splits a join only if
+    both sides come straight from a shuffle. Wrapping the key has the sums shuffled once more.
+    """
+    if fits_one_task(rows):
+        return rows.join(sums, key, "left")
+    wrapped = sums.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key)).drop(key)
+    return rows.withColumn("_key", F.struct(key)).join(wrapped, "_key", "left").drop("_key")
+
+
 def drop_small_groups(rows: DataFrame, keys: Sequence[str], size: Column, at_most: float) -> DataFrame:
     """Leave out, in one shuffle, the groups whose aggregate ``size`` is ``at_most`` or less.
 

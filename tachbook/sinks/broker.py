@@ -1,54 +1,64 @@
 """Handing messages to a message broker from Spark tasks."""
 
+import logging
 import sys
 import time
-import uuid
 from collections.abc import Callable
 from contextlib import closing
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyarrow import fs
-from pyarrow import parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ACK_TIMEOUT_SECONDS = 60.0
 
+log = logging.getLogger(__name__)
+
 # This module's code travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Acknowledgement(Protocol):
     def result(self, timeout: float) -> object:
-        """The broker's id for the message. Raises if it is refused or ``timeout`` seconds pass."""
+        """The broker's id for the message.
+
+        Raises ``TimeoutError`` once ``timeout`` seconds have passed, and any other error for a refusal.
+        """
 
 
 class BrokerClient(Protocol):
-    def publish(self, payload: bytes) -> Acknowledgement:
+    def publish(self, topic: str, payload: bytes) -> Acknowledgement:
         """Start sending one message. A ``concurrent.futures.Future`` is a fitting result."""
 
     def close(self) -> None:
         """Release the connection."""
 
 
+class _Outcome(NamedTuple):
+    message_id: str | None = None
+    cause: str | None = None
+    error: str | None = None
+
+
 def send_messages(
-    messages: DataFrame, connect: Callable[[], BrokerClient], timeout: float = ACK_TIMEOUT_SECONDS
+    messages: DataFrame, connect: Callable[[], BrokerClient], topic: str, timeout: float = ACK_TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Send each row's ``value`` when the result is evaluated; adds ``message_id`` or ``error``.
+    """Send each row's ``value`` to ``topic`` when the result is evaluated.
 
-    A task opens one client and has one Arrow batch of messages in flight at a time. A retried task
-    sends its messages again, so delivery is at least once.
+    Adds the broker's ``message_id``, or else the ``cause`` (refused or timed_out) and the ``error``,
+    which the task also logs. A task opens one client and has one Arrow batch of messages in flight at
+    a time. A retried task sends its messages again, so delivery is at least once.
     """
-    schema = StructType(list(messages.schema)).add("message_id", "string").add("error", "string")
+    schema = StructType([*messages.schema, *(StructField(name, StringType()) for name in _Outcome._fields)])
 
     def send(batches):
         with closing(connect()) as client:
             for batch in batches:
-                waits = [_begin(client, payload, timeout) for payload in batch["value"].to_pylist()]
+                waits = [_begin(client, topic, payload, timeout) for payload in batch["value"].to_pylist()]
                 outcomes = [wait() for wait in waits]
-                for at, name in enumerate(("message_id", "error")):
+                for at, name in enumerate(_Outcome._fields):
                     column = pa.array([outcome[at] for outcome in outcomes], pa.string())
                     batch = batch.append_column(name, column)
                 yield batch
@@ -56,71 +66,25 @@ def send_messages(
     return messages.mapInArrow(send, schema)
 
 
-def _begin(client: BrokerClient, payload: bytes, timeout: float) -> Callable[[], tuple]:
-    """Publish now. The returned function waits out the timeout for ``(message id, error)``."""
+def _begin(client: BrokerClient, topic: str, payload: bytes, timeout: float) -> Callable[[], _Outcome]:
+    """Publish now. The returned function waits out the timeout for the outcome."""
     deadline = time.monotonic() + timeout
     try:
-        acknowledgement = client.publish(payload)
+        acknowledgement = client.publish(topic, payload)
     except Exception as error:
-        refusal = repr(error)
-        return lambda: (None, refusal)
+        outcome = _failure(topic, error)
+        return lambda: outcome
 
-    def wait() -> tuple:
+    def wait() -> _Outcome:
         try:
-            return str(acknowledgement.result(max(0.0, deadline - time.monotonic()))), None
+            return _Outcome(str(acknowledgement.result(max(0.0, deadline - time.monotonic()))))
         except Exception as error:
-            return None, repr(error)
+            return _failure(topic, error)
 
     return wait
 
 
-class SpoolClient:
-    """A ``BrokerClient`` for sites without a broker: subscribers stream a folder of Parquet files.
-
-    The messages in flight share a file, and are acknowledged once that file is in place.
-    """
-
-    def __init__(self, folder_uri: str):
-        # Arrow has its own name for the scheme that Hadoop calls s3a.
-        self._location = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-        self._file = _SpoolFile(*self._location)
-
-    def publish(self, payload: bytes) -> Acknowledgement:
-        if self._file.sealed:
-            self._file = _SpoolFile(*self._location)
-        self._file.payloads.append(payload)
-        return _SpoolReceipt(self._file, len(self._file.payloads))
-
-    def close(self) -> None:
-        """Nothing stays open between files."""
-
-
-class _SpoolFile:
-    def __init__(self, file_system: fs.FileSystem, folder: str):
-        self.name = uuid.uuid4().hex
-        self.payloads: list[bytes] = []
-        self.sealed = False
-        self._stored = False
-        self._file_system = file_system
-        self._folder = folder
-
-    def store(self) -> None:
-        if not self.sealed:
-            self.sealed = True
-            hidden = f"{self._folder}/_{self.name}"
-            self._file_system.create_dir(self._folder)
-            pq.write_table(pa.table({"value": self.payloads}), hidden, filesystem=self._file_system)
-            self._file_system.move(hidden, f"{self._folder}/{self.name}.parquet")
-            self._stored = True
-        if not self._stored:
-            raise OSError(f"Could not write spool file {self.name}")
-
-
-class _SpoolReceipt:
-    def __init__(self, file: _SpoolFile, position: int):
-        self._file = file
-        self._position = position
-
-    def result(self, timeout: float) -> str:
-        self._file.store()
-        return f"{self._file.name}:{self._position}"
+def _failure(topic: str, error: Exception) -> _Outcome:
+    cause = "timed_out" if isinstance(error, TimeoutError) else "refused"
+    log.error("Publishing to %s failed (%s): %r", topic, cause, error)
+    return _Outcome(cause=cause, error=repr(error))

@@ -19,6 +19,8 @@ from tachbook.sinks.tables import StoredTable
 log = logging.getLogger(__name__)
 
 SESSION_CATALOG = "spark_catalog"
+# The option by which the open-source BigQuery connector is told where it may stage a load.
+STAGING_OPTION = "temporaryGcsBucket"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -64,7 +66,8 @@ class CatalogTable:
 
     The target is not touched until that copy is written and checked. Then one of three things happens:
 
-    - With a ``connector``, that Spark data source overwrites the table, given ``options``.
+    - With a ``connector``, that Spark data source overwrites the table, given ``options`` and, as
+      ``staging_option``, the root without a leading ``gs://``.
     - In Spark's own catalog the table is pointed at the new copy, which readers see in one step.
     - A plugged-in catalog loads the copy with its own atomic replace, given ``options``.
     """
@@ -77,6 +80,7 @@ class CatalogTable:
     schema: StructType
     connector: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    staging_option: str = STAGING_OPTION
 
     @property
     def identifier(self) -> str:
@@ -88,19 +92,27 @@ class CatalogTable:
             return self.spark.read.load(format=self.connector, **self._connector_options())
         return self.spark.table(self.identifier)
 
+    def last_write(self) -> list[str]:
+        """What the newest copy added to ``root``, relative to it."""
+        return [f"{table_folder(self.dataset, self.name)}/{name}" for name in self._copies().last_write()]
+
     def replace(self, rows: DataFrame) -> None:
-        folder = f"{self.root.rstrip('/')}/{table_folder(self.dataset, self.name)}"
-        copies = StoredTable(self.spark, folder, self.schema)
+        copies = self._copies()
         copies.replace(rows)
         if self.connector:
             copies.read().write.save(format=self.connector, mode="overwrite", **self._connector_options())
         elif self.catalog == SESSION_CATALOG:
-            self._point_at(*copies.folders(), dataset_folder=posixpath.dirname(folder))
+            self._point_at(*copies.folders(), dataset_folder=posixpath.dirname(copies.path))
         else:
             copies.read().writeTo(self.identifier).options(**self.options).createOrReplace()
 
+    def _copies(self) -> StoredTable:
+        folder = f"{self.root.rstrip('/')}/{table_folder(self.dataset, self.name)}"
+        return StoredTable(self.spark, folder, self.schema)
+
     def _connector_options(self) -> dict[str, str]:
-        return {"table": self.identifier, **self.options}
+        staging = self.root.removeprefix("gs://").rstrip("/")
+        return {"table": self.identifier, self.staging_option: staging, **self.options}
 
     def _point_at(self, folder: str, dataset_folder: str) -> None:
         if self.spark.catalog.tableExists(self.identifier):

@@ -8,12 +8,14 @@ name exists under ``_commits``::
     <table>/_commits/0000000/0000000000_full_-1_<token>
 
 That needs no atomic rename, so it also holds on object stores. Nothing is deleted: ``superseded``
-names the folders that a retention job may clear. A table has one writer at a time.
+names the folders that a retention job may clear. A table has one writer at a time, and a write
+that finds another's flag when it comes to set its own is refused.
 """
 
+import math
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from itertools import islice
 from typing import NamedTuple
@@ -29,7 +31,9 @@ from tachbook.session import default_settings
 NO_BATCH = -1
 DEFAULT_MAX_CHANGES = 32
 
-_FULL, _PART = "full", "part"
+_FULL, _PART, _SINCE = "full", "part", "since"
+# A folder is merged with the newer ones unless it is this many times larger than they are together.
+_SIZE_RATIO = 2
 # Flags lie in folders of this many, so a stream that has run for years lists only the newest.
 _FLAGS_PER_FOLDER = 250
 # With a file open per date, a task need not sort its rows before it writes them.
@@ -37,7 +41,7 @@ _WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 class Commit(NamedTuple):
-    """One finished write: the whole table (``full``) or a change to it (``part``)."""
+    """One finished write: the whole table (``full``), a change (``part``) or merged ones (``since<n>``)."""
 
     sequence: int
     kind: str
@@ -49,8 +53,11 @@ class Commit(NamedTuple):
         return f"{self.sequence:010d}_{self.kind}_{self.batch}_{self.token}"
 
     @property
-    def flag(self) -> str:
-        return f"{self.sequence // _FLAGS_PER_FOLDER:07d}/{self.name}"
+    def first(self) -> int:
+        """The earliest write that this one takes the place of, or its own number."""
+        if self.kind == _PART:
+            return self.sequence
+        return 0 if self.kind == _FULL else int(self.kind.removeprefix(_SINCE))
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
@@ -62,44 +69,54 @@ class StoredTable:
     """A table that is replaced whole or appended to.
 
     A write may carry the number of the batch it belongs to, and is skipped if the table already
-    holds that batch or a later one. With ``max_changes``, a table that has grown to more folders
-    than that is rewritten into one, which suits tables that are read as often as they are written.
+    holds that batch or a later one. Beyond ``max_changes`` folders the newest small ones are merged,
+    so a row is rewritten a logarithmic number of times and a large table is left alone.
+
+    ``fold`` says how the rows of several writes combine, for example by adding up. Readers apply it,
+    so that a writer need not look at what is stored. Each single write must be folded already.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, max_changes: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        max_changes: int | None = DEFAULT_MAX_CHANGES,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.max_changes = max_changes
+        self._fold = fold
 
     def replace(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
         self._store(rows, _FULL, batch)
 
     def append(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
         self._store(rows, _PART, batch)
-        if self.max_changes and len(self._current()) > self.max_changes:
-            self.replace(self._folded())
+        if self.max_changes and len(commits := self._current()) > self.max_changes:
+            self._merge_newest(commits)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._scan(self.schema, self.folders())
-
-    def read_batches(self, batches: Collection[int]) -> DataFrame:
-        """The rows that were written under the given batch numbers."""
-        wanted = [commit for commit in self._history() if commit.batch in batches]
-        return self._scan(self.schema, map(self._folder, wanted))
+        return self._folded(self.folders(), is_whole=True)
 
     def read_last_write(self) -> DataFrame:
         return self._scan(self.schema, map(self._folder, islice(self._history(), 1)))
 
-    def exists(self) -> bool:
-        return any(self._history())
+    def last_write(self) -> list[str]:
+        """The folder and the flag of the newest write, relative to the table."""
+        newest = next(self._history())
+        return [path.removeprefix(f"{self.path}/") for path in (self._folder(newest), self._flag(newest))]
 
-    def batches(self) -> set[int]:
-        return {commit.batch for commit in self._history()} - {NO_BATCH}
+    def writes(self) -> int:
+        """How many writes have been finished."""
+        return next((commit.sequence + 1 for commit in self._history()), 0)
+
+    def exists(self) -> bool:
+        return self.writes() > 0
 
     def last_batch(self) -> int:
         return next((commit.batch for commit in self._history() if commit.batch != NO_BATCH), NO_BATCH)
@@ -114,28 +131,51 @@ class StoredTable:
         in_use = {used for folder in self.folders() for used in (folder, posixpath.dirname(folder))}
         return [folder for folder in written if folder not in in_use]
 
+    def _flag_folders(self) -> list[int]:
+        return sorted(map(int, storage.child_names(self.spark, f"{self.path}/_commits")), reverse=True)
+
+    def _flags_in(self, folder: int) -> list[Commit]:
+        names = storage.child_names(self.spark, f"{self.path}/_commits/{folder:07d}")
+        return sorted(map(Commit.parse, names), reverse=True)
+
     def _history(self) -> Iterator[Commit]:
         """The finished writes, newest first."""
-        flags = f"{self.path}/_commits"
-        for folder in sorted(storage.child_names(self.spark, flags), reverse=True):
-            names = storage.child_names(self.spark, f"{flags}/{folder}")
-            yield from sorted(map(Commit.parse, names), reverse=True)
+        for folder in self._flag_folders():
+            yield from self._flags_in(folder)
 
     def _current(self) -> list[Commit]:
-        """The last whole copy and the changes since, oldest first."""
-        commits = []
-        for commit in self._history():
-            commits.append(commit)
-            if commit.kind == _FULL:
-                break
+        """The writes that no later one has taken the place of, oldest first. Other flags are not listed."""
+        commits, covered_from = [], math.inf
+        for folder in self._flag_folders():
+            if folder * _FLAGS_PER_FOLDER < covered_from:
+                for commit in self._flags_in(folder):
+                    if commit.sequence < covered_from:
+                        commits.append(commit)
+                        covered_from = commit.first
         return commits[::-1]
 
-    def _folded(self) -> DataFrame:
-        return self.read()
+    def _merge_newest(self, commits: Sequence[Commit]) -> None:
+        merged, total = [], 0
+        for commit in reversed(commits):
+            size = storage.total_bytes(self.spark, self._folder(commit))
+            if len(merged) > 1 and size > _SIZE_RATIO * total:
+                break
+            merged.append(commit)
+            total += size
+        first = merged[-1].first
+        rows = self._folded(list(map(self._folder, merged)), is_whole=not first)
+        self._commit(rows, f"{_SINCE}{first}" if first else _FULL, NO_BATCH, commits[-1].sequence + 1)
+
+    def _folded(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
+        rows = self._scan(self.schema, folders)
+        return self._fold(rows) if self._fold and len(folders) > 1 else rows
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
+    def _flag(self, commit: Commit) -> str:
+        return f"{self.path}/_commits/{commit.sequence // _FLAGS_PER_FOLDER:07d}/{commit.name}"
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         folders = list(folders)
         if not folders:
@@ -145,14 +185,20 @@ class StoredTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def _store(self, rows: DataFrame, kind: str, batch: int, placeholders: Iterable[str] = ()) -> None:
-        if batch != NO_BATCH and self.last_batch() >= batch:
-            return
-        newest = next(self._history(), None)
-        commit = Commit(newest.sequence + 1 if newest else 0, kind, batch, uuid.uuid4().hex)
+        sequence = self.writes()
+        if batch == NO_BATCH or self.last_batch() < batch:
+            self._commit(rows, kind, batch, sequence, placeholders)
+
+    def _commit(
+        self, rows: DataFrame, kind: str, batch: int, sequence: int, placeholders: Iterable[str] = ()
+    ) -> None:
+        commit = Commit(sequence, kind, batch, uuid.uuid4().hex)
         self._write(rows, commit)
         for name in placeholders:
             storage.touch(self.spark, f"{self._folder(commit)}/{name}")
-        storage.touch(self.spark, f"{self.path}/_commits/{commit.flag}")
+        if self.writes() != sequence:
+            raise RuntimeError(f"Another writer changed the table at {self.path}; this write does not count")
+        storage.touch(self.spark, self._flag(commit))
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         rows.select(*self.schema.names).write.parquet(self._folder(commit))
@@ -165,7 +211,7 @@ class PartitionedTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by: str):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_changes=None)
         self.by = by
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[date] = ()) -> None:
@@ -216,11 +262,13 @@ class KeyedTable(StoredTable):
         ``lasting`` is a further condition, which goes into the scan. It must be one that no change
         to a row, its removal included, turns from true to false.
         """
-        return self._latest(within, lasting).where(~F.col("removed")).select(*self.schema.names)
+        latest = self._latest(self.folders(), within, lasting)
+        return latest.where(~F.col("removed")).select(*self.schema.names)
 
-    def _latest(self, within: DataFrame | None = None, lasting: Column | None = None) -> DataFrame:
+    def _latest(
+        self, folders: Sequence[str], within: DataFrame | None = None, lasting: Column | None = None
+    ) -> DataFrame:
         stored = StructType(list(self.schema)).add("removed", "boolean").add("sequence", "long")
-        folders = self.folders()
         rows = self._scan(stored, folders)
         if lasting is not None:
             rows = rows.where(lasting)
@@ -233,9 +281,10 @@ class KeyedTable(StoredTable):
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, order).alias("latest"))
         return latest.select(*self.keys, "latest.*")
 
-    def _folded(self) -> DataFrame:
-        # A removed version must be remembered, or an older one could take its place.
-        return self._latest() if self.version else self.read()
+    def _folded(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
+        # A removal must be remembered as long as an older row or version could take its place.
+        latest = self._latest(folders)
+        return latest.where(~F.col("removed")) if is_whole and not self.version else latest
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False).alias("removed")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachbook import storage
@@ -11,35 +11,23 @@ from tachbook import storage
 _LISTING = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
-class FolderWatch:
-    """Notices the files that are written to some ``folders`` of ``root``, which stands for a bucket.
+def creation_events(
+    spark: SparkSession, root: str, written: Sequence[str], event_type: str, bucket: str
+) -> DataFrame:
+    """A line of JSON for each file at or below the names ``written`` in ``root``, which stands for a bucket.
 
-    Only names, sizes and times are listed, as Spark itself does for every table that it reads.
+    Only what one write has left is listed, as Spark itself does when it commits that write.
     """
-
-    def __init__(self, spark: SparkSession, root: str, folders: Sequence[str]):
-        self._spark = spark
-        self._root = root
-        self._folders = folders
-        self._seen = self._look()
-
-    def raise_events(self, inbox: str, event_type: str, bucket: str) -> None:
-        """Add a JSON line to ``inbox`` for each file created or rewritten since the last look."""
-        present = self._look()
-        written = pa.Table.from_pylist([file._asdict() for file in present - self._seen], _LISTING)
-        event = F.struct(
-            F.uuid().alias("id"),
-            F.lit(event_type).alias("type"),
-            F.timestamp_millis("modified_ms").alias("time"),
-            F.struct(
-                F.lit(bucket).alias("bucket"),
-                "name",
-                F.col("modified_ms").cast("string").alias("generation"),
-                F.col("size_bytes").cast("string").alias("size"),
-            ).alias("data"),
-        )
-        self._spark.createDataFrame(written).select(F.to_json(event)).write.mode("append").text(inbox)
-        self._seen = present
-
-    def _look(self) -> set[storage.StoredFile]:
-        return {file for folder in self._folders for file in storage.walk(self._spark, self._root, folder)}
+    files = [file._asdict() for name in written for file in storage.walk(spark, root, name)]
+    event = F.struct(
+        F.uuid().alias("id"),
+        F.lit(event_type).alias("type"),
+        F.timestamp_millis("modified_ms").alias("time"),
+        F.struct(
+            F.lit(bucket).alias("bucket"),
+            "name",
+            F.col("modified_ms").cast("string").alias("generation"),
+            F.col("size_bytes").cast("string").alias("size"),
+        ).alias("data"),
+    )
+    return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING)).select(F.to_json(event))

@@ -46,18 +46,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, folder)]
 
 
-def walk(spark: SparkSession, root: str, folder: str) -> Iterator[StoredFile]:
-    """Every file below one ``folder`` of ``root``, named relative to ``root``.
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def walk(spark: SparkSession, root: str, name: str) -> Iterator[StoredFile]:
+    """The file ``name`` of ``root``, or every file below that folder, named relative to ``root``.
 
     Spark's own file sources hide empty files and names with a leading underscore, which is what a
     completion marker is.
     """
-    for entry in _entries(spark, f"{root}/{folder}"):
-        name = f"{folder}/{entry.getPath().getName()}"
-        if entry.isDirectory():
-            yield from walk(spark, root, name)
-        else:
-            yield StoredFile(name, entry.getLen(), entry.getModificationTime())
+    file_system, location = _resolve(spark, f"{root}/{name}")
+    if file_system.exists(location):
+        files, prefix = file_system.listFiles(location, True), location.toString()
+        while files.hasNext():
+            entry = files.next()
+            below = entry.getPath().toString().removeprefix(prefix)
+            yield StoredFile(name + below, entry.getLen(), entry.getModificationTime())
 
 
 @contextmanager

@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachbook import outputs
-from tachbook.functions.hours import add_hours, is_plausible, rounded
+from tachbook.functions.hours import is_plausible, rounded
 from tachbook.operators.fleet import register
-from tachbook.operators.status import sum_recent_hours
 from tachbook.scaling.sizes import shuffle_width
-from tachbook.scaling.skew import find_hot_keys, skew_join
 from tachbook.schemas import FLIGHTS
 from tachbook.sources.csv import upload_records
 from tachbook.sources.tables import read_table, stream_table
 from tachbook.streaming.runner import StreamJob, first_seen, maintain
-from tachbook.workspace import cached, materialize
+from tachbook.workspace import cached
 
 _MILESTONES_PER_ROW = 100_000
+# Hours are summed as whole ticks, so a total less its batch is exactly the total of the batch before.
+_TICKS_PER_HOUR = 1e15
 
 
 def start_flight_ingest(records: DataFrame, out_dir: str | None, every: str | None = None) -> StreamJob:
@@ -42,37 +42,14 @@ def start_running_status(
 ) -> StreamJob:
     """Keep ``running_status`` current. The snapshot is read at the first start only.
 
-    The table is the state: a batch is summed per aircraft and rewrites just the rows it touches.
+    A batch is summed per aircraft and appended, so its cost does not depend on the size of the fleet.
     """
     status = outputs.RUNNING_STATUS.at(aircraft.sparkSession, out_dir)
-    total = F.col("updated_total_flight_hours")
-    if not status.exists():
-        status.replace(
-            aircraft.where(F.col("aircraft_id").isNotNull()).withColumns(
-                {
-                    "snapshot_row": F.uuid(),
-                    "flights_seen": F.lit(0).cast("bigint"),
-                    "updated_total_flight_hours": F.col("initial_total_flight_hours"),
-                }
-            )
-        )
-    often_listed = find_hot_keys(status.read(), ["aircraft_id"])
-
-    def credit(new_flights: DataFrame, batch: int) -> None:
-        sums = new_flights.groupBy("aircraft_id").agg(
-            F.count("*").alias("flights"), F.sum("flight_duration_hours").alias("hours")
-        )
-        flown = materialize(sums, "flown")
-        stored = status.read(flown.select("aircraft_id"))
-        touched = skew_join(stored, flown, ["aircraft_id"], hot=often_listed)
-        credited = {
-            "flights_seen": F.col("flights_seen") + F.col("flights"),
-            "updated_total_flight_hours": add_hours(total, F.col("hours")),
-        }
-        status.merge(touched.withColumns(credited), batch)
-
-    job = maintain(flights.select("aircraft_id", "flight_duration_hours"), status, credit, every)
-    return StreamJob(job.query, lambda: status.read().drop("snapshot_row"))
+    has_id = F.col("aircraft_id").isNotNull()
+    if not status.snapshot.exists():
+        status.snapshot.replace(aircraft.where(has_id))
+    flown = flights.select("aircraft_id", "flight_duration_hours").where(has_id)
+    return maintain(flown, status, status.credit, every)
 
 
 def start_milestone_alerts(
@@ -84,31 +61,38 @@ def start_milestone_alerts(
 ) -> StreamJob:
     """Append to ``milestone_alerts`` when an aircraft's total reaches another multiple of ``step_hours``.
 
-    The state is ``milestone_totals``, which starts from the snapshot at the first start. A batch's
-    alerts follow from each total before and after it, so earlier alerts are never read.
+    The totals are in Spark's state store, which the snapshot enters once, with the first batch. Each
+    batch brings the totals that it changed and its own flights, which give the totals before it. So no
+    stored table is ever read.
     """
     spark = aircraft.sparkSession
-    alerts, totals = outputs.MILESTONE_ALERTS.at(spark, out_dir), outputs.MILESTONE_TOTALS.at(spark, out_dir)
-    if not totals.exists():
-        known = register(aircraft).dropna(subset="initial_hours")
-        totals.replace(known.withColumnRenamed("initial_hours", "total_hours"))
-    before = F.col("total_hours")
-    after = before + F.col("recent_flight_hours")
-
-    def steps_in(hours: Column) -> Column:
-        return (rounded(F.greatest(hours, F.lit(0.0))) / step_hours).try_cast("bigint")
-
-    def alert(new_flights: DataFrame, batch: int) -> None:
-        flown = materialize(sum_recent_hours(new_flights), "flown")
-        with cached(totals.read(flown.select("aircraft_id")).join(flown, "aircraft_id")) as touched:
-            passed = _each_step(touched.withColumns({"first": steps_in(before) + 1, "last": steps_in(after)}))
-            alerts.append(passed.withColumn("milestone_hours", F.col("step") * step_hours), batch)
-            totals.merge(touched.withColumn("total_hours", after), batch)
-
-    counted = flights.select("aircraft_id", "flight_duration_hours").where(
-        F.col("aircraft_id").isNotNull() & is_plausible(F.col("flight_duration_hours"))
+    alerts, starts = outputs.MILESTONE_ALERTS.at(spark, out_dir), outputs.MILESTONE_STARTS.at(spark, out_dir)
+    if not starts.exists():
+        starts.replace(register(aircraft).dropna(subset="initial_hours"))
+    hours = F.col("flight_duration_hours")
+    flown = flights.where(F.col("aircraft_id").isNotNull() & is_plausible(hours)).select(
+        "aircraft_id", F.rint(hours * _TICKS_PER_HOUR).cast("bigint").cast("decimal(28)").alias("ticks")
     )
-    return StreamJob(maintain(counted, totals, alert, every).query, alerts.read)
+    known = [F.max(name).alias(name) for name in ("model", "initial_hours")]
+    opening = spark.readStream.schema(starts.schema).parquet(*starts.folders())
+    totals = (
+        flown.unionByName(opening, allowMissingColumns=True)
+        .groupBy("aircraft_id")
+        .agg(*known, F.sum("ticks").alias("total"))
+    )
+
+    def steps_after(ticks: Column) -> Column:
+        reached = F.col("initial_hours") + ticks.cast("double") / _TICKS_PER_HOUR
+        return (rounded(F.greatest(reached, F.lit(0.0))) / step_hours).try_cast("bigint")
+
+    def alert(news: DataFrame, batch: int) -> None:
+        total, ticks = F.max("total"), F.sum("ticks")
+        touched = news.groupBy("aircraft_id").agg(*known, (total - ticks).alias("before"), total.alias("after"))
+        steps = {"first": steps_after(F.col("before")) + 1, "last": steps_after(F.col("after"))}
+        passed = _each_step(touched.withColumns(steps))
+        alerts.append(passed.withColumn("milestone_hours", F.col("step") * step_hours), batch)
+
+    return maintain(totals.unionByName(flown, allowMissingColumns=True), alerts, alert, every)
 
 
 def _each_step(ranges: DataFrame) -> DataFrame:

@@ -1,22 +1,24 @@
 """The notifier: from raw storage events to one table-ready message per completion marker."""
 
+import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachbook import outputs, storage
+from tachbook import outputs
 from tachbook.functions.objects import COMPLETION_MESSAGE, completion_message
 from tachbook.operators.notifications import FLEET_ROUTE, Route, delivered_notifications
-from tachbook.sinks.broker import ACK_TIMEOUT_SECONDS, BrokerClient, SpoolClient, send_messages
+from tachbook.sinks.broker import ACK_TIMEOUT_SECONDS, BrokerClient, send_messages
 from tachbook.sinks.messages import MessageSink, in_hex
-from tachbook.sinks.tables import NO_BATCH
+from tachbook.sinks.tables import NO_BATCH, StoredTable
 from tachbook.sources.tables import stream_table
 from tachbook.streaming.runner import StreamJob, first_seen, launch, maintain
 from tachbook.workspace import run_folder
 
-_OUTGOING = ("delivery_id", "id", "table_name", "value")
+log = logging.getLogger(__name__)
+
+_OUTGOING = ("delivery_id", "received_at", "id", "table_name", "value")
 
 
 def start_notifier(
@@ -54,30 +56,43 @@ def start_single_notifier(
 
 def start_broker_notifier(
     deliveries: DataFrame,
-    out_dir: str,
+    out_dir: str | None,
     connect: Callable[[], BrokerClient],
+    topic: str,
     route: Route = FLEET_ROUTE,
     template: str = COMPLETION_MESSAGE,
     timeout: float = ACK_TIMEOUT_SECONDS,
     every: str | None = None,
 ) -> StreamJob:
-    """Send each message to the broker that ``connect`` reaches, and record that in ``broker_attempts``.
+    """Send each message to ``topic`` at the broker that ``connect`` reaches; keep ``broker_attempts``.
 
-    A message that is refused or not acknowledged within ``timeout`` seconds holds up no other. It
-    is sent again with each later batch and at every restart, until it is acknowledged.
+    A message that is refused or not acknowledged within ``timeout`` seconds holds up no other. It is
+    logged as an error, and sent again with each later batch and at every restart until it is acknowledged.
     """
+    if not topic:
+        raise ValueError("Publishing to a broker needs a topic")
     attempts = outputs.BROKER_ATTEMPTS.at(deliveries.sparkSession, out_dir)
 
-    def unacknowledged() -> DataFrame:
-        return attempts.read_last_write().where(F.col("message_id").isNull()).select(*_OUTGOING)
-
     def send(messages: DataFrame, batch: int = NO_BATCH) -> None:
-        attempts.append(send_messages(messages, connect, timeout), batch)
+        sent = send_messages(messages, connect, topic, timeout)
+        attempts.append(sent.withColumn("pass_no", F.lit(attempts.writes()).cast("bigint")), batch)
+        for cause, count in unacknowledged(attempts).groupBy("cause").count().collect():
+            log.error("%d messages for %s are not acknowledged (%s)", count, topic, cause)
 
-    if attempts.exists() and not unacknowledged().isEmpty():
-        send(unacknowledged())
+    def waiting() -> DataFrame:
+        return unacknowledged(attempts).select(*_OUTGOING)
+
+    if attempts.exists() and not waiting().isEmpty():
+        send(waiting())
     messages = delivered_notifications(deliveries, route, template).select(*_OUTGOING)
-    return maintain(messages, attempts, lambda new, batch: send(new.union(unacknowledged()), batch), every)
+    return maintain(messages, attempts, lambda new, batch: send(new.union(waiting()), batch), every)
+
+
+def unacknowledged(attempts: StoredTable) -> DataFrame:
+    """The failures of the latest pass, which tried every message that was still open."""
+    latest = attempts.read_last_write()
+    last_pass = latest.agg(F.max("pass_no")).scalar()
+    return latest.where(F.col("cause").isNotNull() & (F.col("pass_no") == last_pass))
 
 
 def completion_notifier_stream(
@@ -117,20 +132,43 @@ def notification_broker_publish(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    connect: Callable[[], BrokerClient] | None = None,
+    *,
+    connect: Callable[[], BrokerClient],
+    topic: str,
     route: Route = FLEET_ROUTE,
     every: str | None = None,
 ) -> DataFrame:
     """Hand each completion message to a broker, and again until the broker has acknowledged it.
 
-    ``connect`` makes a ``BrokerClient`` in each task; without it, messages go to ``<out_dir>/spool``.
-    An acknowledgement is awaited for 60 seconds. Returns each message's ``delivery_id``, ``id``,
-    ``table_name`` and ``value_hex``, its ``attempts`` so far and whether it is ``acknowledged``.
+    ``connect`` makes a ``BrokerClient`` in each task, and an acknowledgement is awaited for 60 seconds.
+    Returns each message's ``delivery_id``, ``id``, ``table_name`` and ``value_hex``, its ``attempts`` so
+    far and whether it is ``acknowledged``.
     """
-    out_dir = out_dir or run_folder(spark, "broker")
-    connect = connect or partial(SpoolClient, storage.qualified(spark, f"{out_dir}/spool"))
     deliveries = stream_table(spark, data_dir, "event_deliveries")
-    attempts = start_broker_notifier(deliveries, out_dir, connect, route, every=every).result()
+    attempts = start_broker_notifier(deliveries, out_dir, connect, topic, route, every=every).result()
     return attempts.groupBy("delivery_id", "id", "table_name", F.hex("value").alias("value_hex")).agg(
         F.count("*").alias("attempts"), (F.count("message_id") > 0).alias("acknowledged")
     )
+
+
+def publish_failure_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    connect: Callable[[], BrokerClient],
+    topic: str,
+    route: Route = FLEET_ROUTE,
+    every: str | None = None,
+) -> DataFrame:
+    """Publish to a broker and list the messages that it has not taken, so that no outage goes unseen.
+
+    Messages are sent as by ``notification_broker_publish``. Returns each delivery whose message is still
+    unacknowledged, once however often it was tried: ``delivery_id``, ``received_at``, ``table_name`` and
+    the latest ``cause``, refused or timed_out.
+    """
+    out_dir = out_dir or run_folder(spark, "broker")
+    deliveries = stream_table(spark, data_dir, "event_deliveries")
+    start_broker_notifier(deliveries, out_dir, connect, topic, route, every=every).query.awaitTermination()
+    failed = unacknowledged(outputs.BROKER_ATTEMPTS.at(spark, out_dir))
+    return failed.select("delivery_id", "received_at", "table_name", "cause")

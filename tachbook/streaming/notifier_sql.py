@@ -12,5 +12,6 @@ WITH {DELIVERED}
 SELECT id, table_name, {MESSAGE} AS message FROM delivered WHERE is_routed AND is_marker
 QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id, table_name) = 1"""
 
+# For a broker that acknowledges every message at once.
 NOTIFICATION_BROKER_PUBLISH = f"""
 SELECT *, 1::BIGINT AS attempts, true AS acknowledged FROM ({COMPLETION_NOTIFIER_STREAM})"""

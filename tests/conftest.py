@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,9 @@ import pytest
 from tachbook.schemas import INPUT_TABLES
 from tachbook.session import build_session
 from tests import awkward
-from tests.support import add_rows
+from tests.support import AS_IF_LARGE, add_rows, settings
+
+LOSSES = 15
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,3 +62,22 @@ def empty_dir(tmp_path_factory) -> str:
     for name in INPUT_TABLES:
         add_rows(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture
+def lossy_spark(spark):
+    """The session, while its shuffle outputs vanish again and again as they do with an executor."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+    host = environment.blockManager().blockManagerId().host()
+
+    def lose_outputs() -> None:
+        for _ in range(LOSSES):
+            if not finished.wait(0.25):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    with settings(spark, AS_IF_LARGE):
+        yield spark
+    finished.set()
+    saboteur.join()

@@ -2,8 +2,10 @@
 
 import importlib
 import importlib.util
+import inspect
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -37,6 +39,37 @@ _DUCKDB_TYPES = {
 }
 
 
+def made_up_broker(refused: Sequence[bytes] = (), silent: Sequence[bytes] = (), record: Path | None = None):
+    """A client class that refuses or never answers payloads with certain parts, and records the others.
+
+    It is defined locally, so that it travels to the tasks by value.
+    """
+
+    class Client:
+        def publish(self, topic, payload):
+            if any(part in payload for part in refused):
+                raise ConnectionError("refused")
+            acknowledgement = Future()
+            if not any(part in payload for part in silent):
+                acknowledgement.set_result(len(payload))
+                if record:
+                    with record.open("ab") as file:
+                        file.write(b"%s %s\n" % (topic.encode(), payload))
+            return acknowledgement
+
+        def close(self):
+            pass
+
+    return Client
+
+
+def run_job(job: str, spark: SparkSession, *folders: str | Path) -> DataFrame:
+    """Run a job by name, with a willing broker if it needs one."""
+    needs_broker = "connect" in inspect.signature(JOBS[job]).parameters
+    broker = {"connect": made_up_broker(), "topic": "ready"} if needs_broker else {}
+    return JOBS[job](spark, *map(str, folders), **broker)
+
+
 def sql_of(job: str) -> str | None:
     """The SQL that is kept beside a job, if there is any."""
     module = f"{JOBS[job].__module__}_sql"

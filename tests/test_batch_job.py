@@ -8,14 +8,17 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql.readwriter import DataFrameWriterV2
+from pyspark.sql.readwriter import DataFrameWriter, DataFrameWriterV2
 
+from tachbook import storage
 from tachbook.cli import main
+from tachbook.operators.status import sum_recent_hours
 from tachbook.plans.batch_job import StatusJob, publish_and_announce, run_status_job
 from tachbook.plans.status import publish_with_quarantine
-from tachbook.schemas import STATUS
+from tachbook.schemas import FLIGHTS, STATUS
 from tachbook.sinks.messages import MessageSink
 from tachbook.sinks.publish import conform
+from tachbook.sources.csv import read_csv
 from tests.awkward import AIRCRAFT_HEADER, FLIGHT_HEADER
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
@@ -121,6 +124,41 @@ def test_a_connector_overwrites_its_table_only_with_a_complete_status(spark, job
     assert_rows(job.target(spark).read(), PUBLISHED)
 
 
+def test_a_connector_is_told_its_table_and_the_staging_root(spark, job):
+    with patch.object(DataFrameWriter, "save") as save:
+        run_status_job(spark, replace(job, connector="warehouse", staging_option="stageAt"))
+    table = f"{job.catalog}.{job.dataset}.status"
+    save.assert_called_once_with(format="warehouse", mode="overwrite", table=table, stageAt=job.staging_root)
+
+
+def test_a_small_fleet_from_its_files_to_the_message(spark, job, tmp_path):
+    fleet = [
+        ("A001", "Boeing 737", 15250.5, 15263.6),
+        ("A002", "Airbus A320", 8700.0, 8706.2),
+        ("A003", "Boeing 777", 21030.2, 21042.0),
+        ("A004", "Airbus A320", 9150.7, 9150.7),
+    ]
+    flown = [("A001", 5.5), ("A002", 3.0), ("A001", 6.1), ("A003", 11.8), ("A002", 3.2), ("A001", 1.5)]
+    snapshot = [f"{name},{model},{hours}" for name, model, hours, _ in fleet]
+    log = [f"F{number},{name},2025-04-19,{hours}" for number, (name, hours) in enumerate(flown)]
+    Path(job.aircraft_path).write_text("\n".join([AIRCRAFT_HEADER, *snapshot]))
+    Path(job.flights_path).write_text("\n".join([FLIGHT_HEADER, *log]))
+    sums = sum_recent_hours(read_csv(spark, job.flights_path, FLIGHTS))
+    assert_rows(sums, [("A001", 13.1), ("A002", 6.2), ("A003", 11.8)])
+    [message] = publish_and_announce(spark, job, f"{tmp_path}/notifier").collect()
+    assert_rows(job.target(spark).read(), [(name, model, total) for name, model, _, total in fleet])
+    assert message.value.decode() == "Pipeline Spark terminé avec succès pour la table BigQuery 'status'."
+
+
+def test_a_run_lists_only_what_it_wrote(spark, job, tmp_path):
+    for _ in range(3):
+        run_status_job(spark, job)
+    with patch.object(storage, "walk", wraps=storage.walk) as walk:
+        publish_and_announce(spark, job, f"{tmp_path}/notifier")
+    folder, flag, marker = (call.args[2] for call in walk.call_args_list)
+    assert "/commit=0000000003_" in folder and "/0000000003_" in flag and marker.endswith("_SUCCESS")
+
+
 def test_another_catalog_is_handed_the_complete_copy(spark, job):
     with patch.object(DataFrameWriterV2, "createOrReplace", autospec=True) as load:
         run_status_job(spark, replace(job, catalog="warehouse"))

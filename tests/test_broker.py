@@ -2,56 +2,77 @@
 
 import json
 import time
-from concurrent.futures import Future
 
-from tachbook.sinks.broker import send_messages
+import pytest
+
+from tachbook.sinks import broker
 from tachbook.sources.tables import stream_table
-from tachbook.streaming.notifier import notification_broker_publish, start_broker_notifier
+from tachbook.streaming.notifier import (
+    notification_broker_publish,
+    publish_failure_report,
+    start_broker_notifier,
+)
 from tests.awkward import FINALIZED, START
-from tests.support import add_rows, assert_rows
-
+from tests.support import add_rows, assert_rows, made_up_broker
 
-def unreliable_client():
-    """A client class that is defined locally, so that it travels to the tasks by value."""
+UNRELIABLE = made_up_broker(refused=[b"refused"], silent=[b"silent"])
 
-    class Client:
-        def publish(self, payload):
-            if b"refused" in payload:
-                raise ConnectionError("refused")
-            acknowledgement = Future()
-            if b"silent" not in payload:
-                acknowledgement.set_result(len(payload))
-            return acknowledgement
 
-        def close(self):
-            pass
+def deliver(folder, *tables, first_id=0):
+    def body(table):
+        data = {"bucket": "fleet", "name": f"processed/{table}/_SUCCESS"}
+        return json.dumps({"id": table, "type": FINALIZED, "data": data})
 
-    return Client
+    add_rows(folder, "event_deliveries", [(at, START, body(table)) for at, table in enumerate(tables, first_id)])
 
 
 def test_silent_messages_are_waited_for_together_and_not_in_turn(spark):
     messages = spark.createDataFrame([(b"silent",)] * 100 + [(b"refused",), (b"fine",)], "value binary")
     started = time.monotonic()
-    outcomes = send_messages(messages.coalesce(1), unreliable_client(), timeout=0.5).distinct().collect()
+    outcomes = broker.send_messages(messages.coalesce(1), UNRELIABLE, "ready", 0.5).distinct().collect()
     assert 0.5 <= time.monotonic() - started < 25
-    failures = [(b"silent", None, "TimeoutError()"), (b"refused", None, "ConnectionError('refused')")]
-    assert_rows(outcomes, [*failures, (b"fine", "4", None)])
+    expected = [
+        (b"silent", None, "timed_out", "TimeoutError()"),
+        (b"refused", None, "refused", "ConnectionError('refused')"),
+        (b"fine", "4", None, None),
+    ]
+    assert_rows(outcomes, expected)
 
 
-def test_only_unacknowledged_messages_are_sent_again_after_a_restart(spark, tmp_path):
-    def delivery(number, table):
-        data = {"bucket": "fleet", "name": f"processed/{table}/_SUCCESS"}
-        return number, START, json.dumps({"id": table, "type": FINALIZED, "data": data})
+def test_each_failed_publish_is_logged_as_an_error_with_topic_and_cause(caplog):
+    for payload in (b"fine", b"refused", b"silent"):
+        broker._begin(UNRELIABLE(), "ready", payload, timeout=0)()
+    logged = [(record.levelname, record.args[:2]) for record in caplog.records]
+    assert logged == [("ERROR", ("ready", "refused")), ("ERROR", ("ready", "timed_out"))]
+
 
-    tables = ["fine", "silent", "refused"]
-    add_rows(tmp_path, "event_deliveries", [delivery(*entry) for entry in enumerate(tables)])
-    deliveries = stream_table(spark, str(tmp_path), "event_deliveries")
-    first = start_broker_notifier(deliveries, f"{tmp_path}/out", unreliable_client(), timeout=0.1)
+def test_only_unacknowledged_messages_are_sent_again_after_a_restart(spark, tmp_path):
+    deliver(tmp_path, "fine", "silent", "refused")
+    deliveries, out_dir = stream_table(spark, str(tmp_path), "event_deliveries"), f"{tmp_path}/out"
+    first = start_broker_notifier(deliveries, out_dir, UNRELIABLE, "ready", timeout=0.1)
     assert first.result().where("message_id is null").count() == 2
 
+    willing = made_up_broker(record=tmp_path / "sent")
     for _ in range(2):
-        report = notification_broker_publish(spark, str(tmp_path), f"{tmp_path}/out")
+        report = notification_broker_publish(spark, str(tmp_path), out_dir, connect=willing, topic="ready")
     expected = [("fine", 1, True), ("silent", 2, True), ("refused", 2, True)]
     assert_rows(report.select("table_name", "attempts", "acknowledged"), expected)
-    spooled = spark.read.parquet(f"{tmp_path}/out/spool").collect()
-    assert sorted(row.value.decode().split("'")[1] for row in spooled) == ["refused", "silent"]
+    sent = (tmp_path / "sent").read_text().splitlines()
+    assert sorted(line.split("'")[1] for line in sent) == ["refused", "silent"]
+
+
+def test_an_outage_is_reported_once_per_delivery_until_the_broker_is_back(spark, tmp_path, caplog):
+    def report(connect):
+        return publish_failure_report(spark, str(tmp_path), f"{tmp_path}/out", connect=connect, topic="ready")
+
+    deliver(tmp_path, "refused", "fine")
+    assert_rows(report(UNRELIABLE), [(0, START, "refused", "refused")])
+    deliver(tmp_path, "refused", "later", first_id=2)
+    assert_rows(report(UNRELIABLE), [(0, START, "refused", "refused"), (2, START, "refused", "refused")])
+    assert "2 messages for ready are not acknowledged (refused)" in caplog.text
+    assert_rows(report(made_up_broker()), [])
+
+
+def test_a_topic_is_required(spark, awkward_dir):
+    with pytest.raises(ValueError, match="topic"):
+        notification_broker_publish(spark, awkward_dir, connect=UNRELIABLE, topic="")

@@ -3,7 +3,6 @@
 import json
 import re
 from datetime import date
-from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,7 +13,7 @@ from tachbook.cli import main
 from tachbook.jobs import JOBS
 from tachbook.sinks import broker
 from tests.awkward import FINALIZED, START
-from tests.support import add_rows, assert_rows
+from tests.support import add_rows, assert_rows, made_up_broker
 
 
 def test_every_job_and_table_is_listed_and_every_job_is_in_the_readme(capsys):
@@ -72,6 +71,15 @@ def test_the_notifier_publishes_to_a_broker_named_by_its_function(spark, tmp_pat
     event = {"id": "e", "type": FINALIZED, "data": {"bucket": "b", "name": "processed/t/_SUCCESS"}}
     (tmp_path / "inbox" / "events.json").write_text(json.dumps(event))
     arguments = ["notify", f"{tmp_path}/inbox", f"{tmp_path}/out", "--bucket", "b", "--template", "{table}!"]
-    with patch.object(broker, "connect", partial(broker.SpoolClient, f"{tmp_path}/spool"), create=True):
-        main([*arguments, "--broker", "tachbook.sinks.broker:connect"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/spool"), [(b"t!",)])
+    arguments += ["--broker", "tachbook.sinks.broker:connect", "--topic", "ready"]
+    with patch.object(broker, "connect", made_up_broker(refused=[b"t"]), create=True):
+        with pytest.raises(SystemExit, match="1 messages for ready are not acknowledged"):
+            main(arguments)
+    with patch.object(broker, "connect", made_up_broker(record=tmp_path / "sent"), create=True):
+        main(arguments)
+    assert (tmp_path / "sent").read_text() == "ready t!\n"
+
+
+def test_a_publishing_job_needs_a_broker():
+    with pytest.raises(SystemExit, match="publish_failure_report needs --broker"):
+        main(["run", "publish_failure_report", "anywhere", "--topic", "ready"])

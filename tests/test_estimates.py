@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tachbook import outputs
-from tachbook.operators import anomalies, durations, forecasts, patterns, sketches
+from tachbook.operators import anomalies, durations, forecasts, patterns, sketches, workshop
 from tachbook.operators.log_quality import audit_sample
 from tachbook.periods import YEAR_END, YEAR_START
 from tachbook.plans import estimates
 from tachbook.plans.common_sql import REGISTER, USABLE
-from tachbook.plans.maintenance import check_due_date_forecast
+from tachbook.plans.maintenance import check_due_date_forecast, workshop_load_forecast
+from tachbook.plans.maintenance_sql import CHECKS_DUE_PER_WEEK
 from tachbook.sources.tables import read_table, read_tables
 from tests.support import AS_IF_LARGE, assert_rows, frame, run_sql, settings
 
@@ -200,7 +201,7 @@ def test_due_dates_of_steady_overdue_idle_and_little_used_aircraft(spark):
         aircraft,
         frame(spark, "flights", flights + steady_flights("retired", range(100))),
         frame(spark, "maintenance_checks", checks),
-        frame(spark, "check_intervals", [("M", "line", 100.0), ("M", "life", 1e12)]),
+        frame(spark, "check_intervals", [("M", "line", 100.0), ("M", "major", 30_000.0), ("M", "life", 1e12)]),
         YEAR_END,
     )
     rows = {(row.aircraft_id, row.check_type): row for row in forecast.collect()}
@@ -210,7 +211,9 @@ def test_due_dates_of_steady_overdue_idle_and_little_used_aircraft(spark):
     assert abs((steady.due_on - YEAR_END).days - 41) <= 2
     assert rows["overdue", "line"][3:] == ("overdue", YEAR_END, YEAR_END, YEAR_END)
     assert rows["retired", "line"][3:] == rows["new", "line"][3:] == ("idle", None, None, None)
-    assert rows["steady", "life"][3:] == ("distant", None, None, None)
+    assert rows["steady", "life"][3:] == ("distant", date.max, date.max, date.max)
+    assert (rows["steady", "major"].due_on - YEAR_END).days == pytest.approx(29_268 / 2, rel=0.01)
+    assert rows["steady", "major"].latest_due_on.year > 2064
 
 
 def test_a_forecast_in_mid_month_starts_on_that_day_and_notices_a_return_to_service(spark):
@@ -258,7 +261,7 @@ def test_planted_faults_rank_first_and_a_grounded_model_does_not(spark):
         for _ in range(copies.get((name, int(day[5:7])), 1))
     ]
     aircraft, log = frame(spark, "aircraft", fleet), frame(spark, "flights", flights)
-    worst = anomalies.most_anomalous(anomalies.score_months(aircraft, log, YEAR_END)).collect()
+    worst = anomalies.most_anomalous(anomalies.score_months(aircraft, log, YEAR_END), min_score=3).collect()
     ranked = [(row.aircraft_id, row.month_start.month, row.hint) for row in worst]
     assert ranked == [("A2", 4, "hours_too_high"), ("A0", 10, "flights_missing"), ("A1", 12, "flights_added")]
 
@@ -269,10 +272,97 @@ def test_anomaly_scores_are_finite_and_unique_per_aircraft_and_month(spark, data
     assert all(0 <= row.anomaly_score < math.inf for row in rows)
 
 
-def test_every_anomalous_month_is_ranked_and_equal_scores_share_a_rank(spark):
-    scores = [2.99, 3.0, 7.5, 7.5, 40.0] + [5.0] * 300
-    rows = [(f"A{number}", JUNE, score) for number, score in enumerate(scores)]
-    columns = ["aircraft_id", "month_start", "anomaly_score"]
-    ranked = anomalies.most_anomalous(spark.createDataFrame(rows, columns))
-    expected = [(1, 40.0), (2, 7.5), (2, 7.5), *[(4, 5.0)] * 300, (304, 3.0)]
-    assert [(row.rank, row.anomaly_score) for row in ranked.collect()] == expected
+def test_faults_are_found_anywhere_in_a_two_year_log_and_a_stray_date_adds_one_month(spark):
+    rng = random.Random(0)
+    lost = {("A0", "2024-06"), ("A1", "2023-07"), ("A2", "2022-09")}
+    in_minutes = {("A3", "2022-11"), ("new", "2024-06")}
+    days = {f"A{number}": range(-365, 366) for number in range(12)}
+    days |= {"new": range(336, 366), "sound newcomer": range(350, 366), "retired": range(-365, 0)}
+    flights = [
+        ("F", name, day, rng.lognormvariate(0.5, 0.3) * (60 if (name, day[:7]) in in_minutes else 1))
+        for name in days
+        for _, _, day, _ in steady_flights(name, days[name])
+        if (name, day[:7]) not in lost
+    ]
+    aircraft = frame(spark, "aircraft", [(name, "M", 0.0) for name in days])
+    log = frame(spark, "flights", [*flights, ("F", "A4", "1970-01-01", 2.0)])
+    ranking = anomalies.most_anomalous(anomalies.score_months(aircraft, log, YEAR_END)).collect()
+    assert {(row.aircraft_id, f"{row.month_start:%Y-%m}", row.hint) for row in ranking[:5]} == {
+        ("A0", "2024-06", "flights_stopped"),
+        ("A1", "2023-07", "flights_missing"),
+        ("A2", "2022-09", "flights_missing"),
+        ("A3", "2022-11", "hours_too_high"),
+        ("new", "2024-06", "hours_too_high"),
+    }
+    assert ranking[4].anomaly_score > 3 > ranking[5].anomaly_score
+    assert Counter(row.aircraft_id for row in ranking)["A4"] == 25
+    assert [row.hint for row in ranking if row.month_start.year == 1970] == ["flights_misdated"]
+
+
+def test_every_month_gets_its_own_rank_however_high_or_close_the_scores(spark):
+    scores = [5e6, 1000.001, 1000.0, 7.501, 7.5] + [5.0] * 300 + [0.0]
+    rows = [(f"A{number:03d}", JUNE, score) for number, score in enumerate(scores)]
+    months = spark.createDataFrame(rows[::-1], ["aircraft_id", "month_start", "anomaly_score"])
+    with settings(spark, AS_IF_LARGE):
+        ranked = anomalies.most_anomalous(months).collect()
+    assert ranked == [(rank, *row) for rank, row in enumerate(rows, 1)]
+
+
+def test_a_forecast_learns_from_more_than_the_last_year(spark):
+    aircraft = frame(spark, "aircraft", [("once busier", "M", 0.0), ("steady", "M", 0.0)])
+    flights = steady_flights("steady", range(-730, 366))
+    flights += steady_flights("once busier", [*range(-730, 366), *range(-730, -40)])
+    forecast = forecasts.forecast_months(aircraft, frame(spark, "flights", flights), [JULY], YEAR_END)
+    hours = {row.aircraft_id: row.forecast_hours for row in forecast.collect()}
+    assert hours["steady"] == pytest.approx(62, rel=0.03)
+    assert 1.2 * hours["steady"] < hours["once busier"] < 1.7 * hours["steady"]
+
+
+def test_the_workshops_backtest_counts_what_fell_due_and_every_week_has_a_forecast(spark, data_dir):
+    forecast = workshop_load_forecast(spark, data_dir).collect()
+    expected = run_sql(CHECKS_DUE_PER_WEEK, data_dir).fetchall()
+    expected += [(week + timedelta(weeks=13), model, check, None) for week, model, check, _ in expected]
+    assert_rows([(*row[:3], row.actual_checks) for row in forecast], expected)
+    assert all(0 <= row.expected_checks < math.inf for row in forecast)
+
+
+def test_the_workshops_forecast_beats_keeping_the_pace_of_the_last_four_weeks(spark, data_root):
+    folder, origin = str(data_root / "sf0.1"), date(2024, 4, 1)
+    meters = exact(
+        f"""SELECT model, check_type, interval_hours,
+                   coalesce(sum(hours) FILTER (flown_on > coalesce(done, '0001-01-01')), 0),
+                   coalesce(sum(hours) FILTER (flown_on >= DATE '{origin}' - 28), 0) / 4
+            FROM register JOIN check_intervals USING (model)
+            LEFT JOIN (SELECT aircraft_id, check_type, max(done_on) AS done FROM maintenance_checks
+                       WHERE done_on < '{origin}' GROUP BY ALL) USING (aircraft_id, check_type)
+            LEFT JOIN (FROM usable WHERE flown_on < '{origin}') USING (aircraft_id)
+            GROUP BY aircraft_id, model, check_type, interval_hours""",
+        folder,
+    )
+    plain = Counter()
+    for model, check, interval, start, weekly in meters:
+        plain[origin, model, check] += start >= interval
+        for week, due in enumerate(np.diff((start + weekly * np.arange(14)) // interval)):
+            plain[origin + timedelta(weeks=week), model, check] += due
+    weeks = workshop_load_forecast(spark, folder).where("actual_checks is not null").collect()
+    expected, actual = np.array([row[3:] for row in weeks]).T
+    assert expected.sum() == pytest.approx(actual.sum(), rel=0.1)
+    assert abs(expected - actual).sum() < 0.9 * abs([plain[row[:3]] for row in weeks] - actual).sum()
+
+
+def test_a_backlog_counts_once_checks_repeat_and_nothing_after_the_origin_is_learned(spark):
+    def load(flights, checks):
+        tables = {
+            "aircraft": [("A", "M", 0.0)],
+            "flights": flights,
+            "maintenance_checks": checks,
+            "check_intervals": [("M", "line", 7.0), ("Absent", "line", 7.0)],
+        }
+        inputs = (frame(spark, *table) for table in tables.items())
+        weeks = workshop.forecast_load(*inputs, [date(2024, 4, 1)], YEAR_END, weeks=3)
+        return list(zip(*weeks.orderBy("model", "week_start").collect()))[3:]
+
+    expected, actual = load(steady_flights("A", range(366)), [(1, "A", "line", date(2024, 4, 1))])
+    assert actual == (0, 0, 0, 3, 2, 2)
+    assert expected == pytest.approx(actual, abs=0.2)
+    assert load(steady_flights("A", range(275)), []) == [expected, (0, 0, 0, 1, 0, 0)]

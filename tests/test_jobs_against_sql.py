@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tachbook.jobs import JOBS
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, run_job, settings, sql_of
 
 SETTINGS_FOR_TABLES = {
     "sample": {},
@@ -18,7 +18,7 @@ CASES = [(tables, job) for tables in SETTINGS_FOR_TABLES for job in JOBS if sql_
 
 def check(spark, tables: str, job: str, data_dir: str) -> None:
     with settings(spark, SETTINGS_FOR_TABLES[tables]):
-        result = JOBS[job](spark, data_dir)
+        result = run_job(job, spark, data_dir)
         if sql_of(job):
             rows = assert_matches_sql(result, sql_of(job), data_dir)
             assert rows or tables != "awkward", "the awkward rows must exercise the job"

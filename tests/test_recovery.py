@@ -5,7 +5,9 @@ import json
 from tachbook.operators.deliveries import recovered_completions
 from tachbook.operators.notifications import delivered_notifications
 from tachbook.operators.orphans import credit_orphans
-from tachbook.operators.salvage import salvaged_records
+from tachbook.operators.salvage import apply_salvage, salvaged_records
+from tachbook.schemas import FLIGHTS
+from tachbook.sources.csv import upload_records
 from tests.awkward import FINALIZED, FLIGHT_HEADER, START
 from tests.support import assert_rows, frame
 
@@ -24,9 +26,9 @@ def test_each_file_is_read_by_its_own_header(spark):
         "",
     )
     expected = [
-        (1, "F1", "A", "d", 1.5, "missing_header"),
-        (2, "F3", "A;B", "d,e", 3.5, "semicolons"),
-        (2, "F5", "A", "d", 4.5, "column_order"),
+        (1, "F1", "A", "d", 1.5, "missing_header", None, "insert"),
+        (2, "F3", "A;B", "d,e", 3.5, "semicolons", None, "replace"),
+        (2, "F5", "A", "d", 4.5, "column_order", None, "replace"),
     ]
     assert_rows(records, expected)
 
@@ -38,6 +40,15 @@ def test_durations_are_read_as_people_write_them_but_never_guessed(spark):
     assert_rows(records.select("flight_duration_hours", "repair"), expected)
 
 
+def test_a_load_with_the_salvage_applied_counts_each_line_once(spark):
+    uploads = frame(spark, "flight_files", [("f", START, 'F1,A,,1\nF2,A,,2,75\nF3,A,,"3,5"\nF4,A,,4')])
+    salvage = salvaged_records(uploads)
+    expected = [("F1", None, "insert"), ("F2", 2.0, "replace"), ("F3", None, "replace")]
+    assert_rows(salvage.select("flight_id", "loaded_hours", "action"), expected)
+    applied = apply_salvage(upload_records(uploads, FLIGHTS), salvage)
+    assert_rows(applied.select("line_no", "flight_duration_hours"), [(1, 1.0), (2, 2.75), (3, 3.5), (4, 4.0)])
+
+
 def test_a_fifth_column_in_the_header_is_not_taken_for_decimals(spark):
     assert_rows(salvaged(spark, f"{FLIGHT_HEADER},passengers\nF,A,d,2,150"), [])
 

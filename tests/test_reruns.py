@@ -5,8 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tachbook import outputs
+from tachbook import outputs, storage
 from tachbook.jobs import JOBS
+from tachbook.operators.status import update_status
+from tachbook.plans.corrections import aircraft_register_history, flight_log_period_close
 from tachbook.plans.events import replay_events
 from tachbook.plans.uploads import flight_csv_load, flight_line_quarantine
 from tachbook.plans.utilization import month_end_status_backfill
@@ -23,14 +25,16 @@ from tests.support import add_rows, assert_matches_sql, assert_rows, frame, sql_
     [
         ("flight_log_upsert", "flight_files"),
         ("status_incremental_merge", "flight_files"),
+        ("aircraft_register_history", "aircraft_files"),
         ("flight_csv_load", "flight_files"),
         ("flight_line_quarantine", "flight_files"),
         ("event_dead_letters", "event_deliveries"),
+        ("maintenance_log_validation", "maintenance_checks"),
     ],
 )
 def test_runs_over_a_growing_input_equal_one_run_over_all_of_it(spark, tmp_path, job, growing):
     tables = awkward.tables()
-    for name in ("aircraft", "flights"):
+    for name in ("aircraft", "flights", "check_intervals"):
         add_rows(tmp_path, name, tables[name])
     for arriving in (tables[growing][1::2], tables[growing][0::2], []):
         add_rows(tmp_path, growing, arriving)
@@ -52,7 +56,7 @@ def test_a_repeated_merge_writes_nothing_and_a_failed_one_keeps_the_log(spark, t
     add_rows(tmp_path, "flights", [("F", "A", "d", 9.0), ("G", "A", "d", 9.0)])
     add_rows(tmp_path, "flight_files", [("a.csv", START, "header\nF,A,,1")])
     merged = job(spark, str(tmp_path), out_dir).collect()
-    with patch.object(StoredTable, "replace", side_effect=OSError("stopped")):
+    with patch.object(StoredTable, "_write", side_effect=OSError("stopped")):
         assert_rows(job(spark, str(tmp_path), out_dir), merged)
         add_rows(tmp_path, "flight_files", [("b.csv", START, "header\nG,A,,2")])
         with pytest.raises(OSError):
@@ -69,6 +73,49 @@ def test_a_merge_that_stops_after_its_ledger_entry_is_completed_by_the_next(spar
     assert marker.exists()
 
 
+def test_a_late_export_is_fitted_into_the_history_and_a_failed_merge_keeps_it(spark, tmp_path):
+    day = [START + timedelta(days=number) for number in range(3)]
+
+    def merge(*exports):
+        add_rows(tmp_path, "aircraft_files", list(exports))
+        return aircraft_register_history(spark, str(tmp_path), f"{tmp_path}/out")
+
+    add_rows(tmp_path, "aircraft", [("A", "Old", 1.0), ("A", None, 2.0), ("B", None, None)])
+    before = merge(("last", day[2], "header\nA,Old,2\nB,,NaN\nC,New,0\n,New,5")).collect()
+    others = [("B", 1, None, None, None, None), ("C", 1, "New", 0.0, day[2], None)]
+    assert_rows(before, [("A", 1, "Old", 2.0, None, None), *others])
+    with patch.object(StoredTable, "replace", side_effect=OSError("stopped")), pytest.raises(OSError):
+        merge(("late", day[0], "\n \nX,header,1\nA,,2"), ("same", day[1], "header\nA,,1\nA,,2"))
+    assert_rows(outputs.REGISTER_HISTORY.at(spark, f"{tmp_path}/out").read(), before)
+    versions = [(1, "Old", 2.0, None, day[0]), (2, None, 2.0, day[0], day[2]), (3, "Old", 2.0, day[2], None)]
+    assert_rows(merge(), [*(("A", *version) for version in versions), *others])
+
+
+@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+def test_a_close_that_stops_midway_neither_loses_nor_doubles_hours(spark, tmp_path, finished_writes):
+    aircraft = [("A", "M", 100.0), ("A", "M", None), ("B", "M", None), (None, "M", 5.0)]
+    days = ["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-01", "31/01/2024"]
+    flights = [("F", "A", day, 2.0**number) for number, day in enumerate(days)]
+    flights += [("F", "A", days[0], None), ("F", "B", days[0], 1.0), ("F", None, days[0], 1.0)]
+    add_rows(tmp_path, "aircraft", aircraft)
+    add_rows(tmp_path, "flights", flights)
+    out_dir, writes = f"{tmp_path}/out", iter([storage.touch] * finished_writes)
+
+    def close(day):
+        return flight_log_period_close(spark, str(tmp_path), out_dir, date.fromisoformat(day))
+
+    close(days[0])
+    with patch.object(storage, "touch", lambda *flag: next(writes)(*flag)), pytest.raises(StopIteration):
+        close(days[1])
+    expected = [("A", "M", 107.0, 3, 3), ("A", "M", None, 3, 3), ("B", "M", None, 0, 1), (None, "M", 5.0, 0, 0)]
+    for day in (days[2], days[2], days[0]):
+        assert_rows(close(day), expected)
+    tables = (outputs.CLOSED_SNAPSHOT, outputs.OPEN_FLIGHTS, outputs.FLIGHT_ARCHIVE)
+    snapshot, log, archive = (table.at(spark, out_dir).read() for table in tables)
+    assert_rows(log.union(archive.drop("closed_through")), flights)
+    assert_rows(update_status(snapshot, log), [("A", "M", 131.0), *aircraft[1:]])
+
+
 def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
     days = [START, START + timedelta(days=1)]
     for version, wanted in (("old", []), ("new", [days[1].date()])):

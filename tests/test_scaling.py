@@ -2,15 +2,17 @@
 
 import random
 import statistics
-from collections import defaultdict
-from itertools import combinations, product
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations, product
+from math import comb
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tachbook.operators import overlaps
 from tachbook.operators.log_quality import oversized_ids
-from tachbook.operators.overlaps import overlapping_pairs
+from tachbook.operators.status import update_status
 from tachbook.plans.reconciliation import orphan_key_matches
 from tachbook.scaling.components import least_connected
 from tachbook.scaling.counting import Counted
@@ -140,7 +142,38 @@ def test_a_file_sent_many_times_is_paired_across_blocks(spark):
     names = [f"copy-{number:02d}" for number in range(25)]
     uploads = frame(spark, "flight_files", [(name, START, "header\nF1,A,,1\nF2,A,,1") for name in names])
     expected = [(a, b, 2, 2, 2, "same") for a, b in combinations(names, 2)]
-    assert_rows(overlapping_pairs(uploads, files_per_block=4), expected)
+    assert_rows(overlaps.overlapping_pairs(uploads, files_per_block=4), expected)
+
+
+def test_cumulative_uploads_meet_once_per_word_and_not_once_per_flight(spark):
+    counts = list(accumulate(1 + number % 5 for number in range(200)))
+    contents = ["\n".join(["header", *(f"F{flight},A,,1" for flight in range(count))]) for count in counts]
+    uploads = frame(spark, "flight_files", [(f"{at:03d}", START, text) for at, text in enumerate(contents)])
+    pairs = list(combinations(range(len(counts)), 2))
+    expected = [(f"{a:03d}", f"{b:03d}", counts[a], counts[a], counts[b], "contained") for a, b in pairs]
+    assert_rows(overlaps.overlapping_pairs(uploads, files_per_block=50), expected)
+    words = overlaps._file_words(overlaps._carried_flights(uploads)[0], 50).groupBy("word").count().collect()
+    assert 10 * sum(comb(files, 2) for _, files in words) < sum(a + 1 for a, _ in pairs)
+
+
+def test_the_status_is_lazy_at_any_size_and_a_hot_snapshot_id_is_split(spark):
+    name = F.expr("if(id % 3 = 0, 'hot', string(id))").alias("aircraft_id")
+    ids = spark.range(0, 90_000, numPartitions=32)
+    aircraft = ids.select(name, F.lit("M").alias("model"), F.rand(1).alias("initial_total_flight_hours"))
+    flights = ids.select(name, F.lit(1.0).alias("flight_duration_hours"))
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    scheduler = spark._jsc.sc().dagScheduler()
+    with settings(spark, AS_IF_LARGE | small_tasks):
+        jobs_before = scheduler.numTotalJobs()
+        status = update_status(aircraft, flights)
+        assert scheduler.numTotalJobs() == jobs_before
+        rows = status.withColumn("task", F.spark_partition_id()).collect()
+    assert sum(row.updated_total_flight_hours >= 30_000 for row in rows) == 30_000
+    assert max(Counter(row.task for row in rows).values()) < 9_000
 
 
 def test_no_id_within_one_edit_is_missed_in_a_dense_register(spark, tmp_path):

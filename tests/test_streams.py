@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from tachbook import outputs, storage
 from tachbook.cli import main
-from tachbook.jobs import JOBS
 from tachbook.operators.notifications import Route
 from tachbook.schemas import FLIGHTS
 from tachbook.sinks.messages import MessageSink
@@ -20,7 +19,7 @@ from tachbook.streaming.flights import start_flight_ingest, start_milestone_aler
 from tachbook.streaming.notifier import start_notifier
 from tests import awkward
 from tests.awkward import ARCHIVED, DELETED, FINALIZED, NAN, START
-from tests.support import add_rows, assert_matches_sql, assert_rows, settings, sql_of
+from tests.support import add_rows, assert_matches_sql, assert_rows, run_job, settings, sql_of
 
 STREAMED_TABLES = {
     "completion_notifier_stream": "event_deliveries",
@@ -36,7 +35,7 @@ STREAMED_TABLES = {
     "overdue_upload_stream": "object_events",
 }
 FILE_SINKS = ["completion_notifier_stream", "event_archive_stream"]
-KEYED_SINKS = [job for job, table in STREAMED_TABLES.items() if table in ("flights", "object_events")]
+TABLE_SINKS = [job for job in STREAMED_TABLES if job not in FILE_SINKS]
 ONE_FILE_PER_BATCH = {BATCH_BYTES_SETTING: "1", "spark.sql.shuffle.partitions": "2"}
 
 
@@ -47,7 +46,7 @@ def feed(spark, tmp_path):
 
     def run(job: str, rows: list[tuple], files: int = 1):
         add_rows(tmp_path, STREAMED_TABLES[job], rows, files)
-        return JOBS[job](spark, str(tmp_path), f"{tmp_path}/out")
+        return run_job(job, spark, tmp_path, tmp_path / "out")
 
     with settings(spark, ONE_FILE_PER_BATCH):
         yield run
@@ -65,7 +64,7 @@ def test_the_result_is_right_after_every_restart_in_any_order(feed, tmp_path, jo
         assert_matches_sql(feed(job, arriving, files), sql_of(job), tmp_path)
 
 
-@pytest.mark.parametrize("job", [job for job in STREAMED_TABLES if job not in FILE_SINKS])
+@pytest.mark.parametrize("job", TABLE_SINKS)
 def test_stops_just_before_and_after_a_commit_lose_and_repeat_nothing(feed, tmp_path, job):
     rows, commit = shuffled(job, seed=3), storage.touch
 
@@ -98,7 +97,7 @@ def test_a_file_sink_stopped_before_it_logged_a_batch_repeats_nothing(feed, tmp_
     assert_matches_sql(feed(job, rows[2::3]), sql_of(job), tmp_path)
 
 
-@pytest.mark.parametrize("job", KEYED_SINKS)
+@pytest.mark.parametrize("job", TABLE_SINKS)
 def test_folding_the_tables_after_every_batch_changes_nothing(feed, tmp_path, job):
     opened, open_table = [], outputs.Output.at
 

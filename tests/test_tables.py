@@ -41,11 +41,11 @@ def test_a_batch_is_stored_once(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_rows(table.read(), [(0,), (1,)])
-    assert_rows(table.read_batches([1]), [(1,)])
+    assert_rows(table.read_last_write(), [(1,)])
 
 
 def test_a_write_lists_only_the_newest_flags_however_long_the_history(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table = StoredTable(spark, str(tmp_path), "id bigint", max_changes=None)
     with patch.object(tables, "_FLAGS_PER_FOLDER", 2):
         for batch in range(5):
             table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
@@ -63,6 +63,44 @@ def test_folding_an_appended_table_keeps_its_rows_and_its_last_batch(spark, tmp_
     assert_rows(table.read(), [(0,)] * 3)
 
 
+def test_many_small_writes_are_merged_and_leave_a_large_table_and_old_flags_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", max_changes=4)
+    with patch.object(tables, "_FLAGS_PER_FOLDER", 2):
+        table.replace(spark.range(-50_000, 0, numPartitions=1))
+        [base] = table.folders()
+        for batch in range(20):
+            table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+            assert len(table.folders()) <= 4
+        with patch.object(storage, "child_names", wraps=storage.child_names) as listing:
+            assert table.folders()[0] == base
+        assert listing.call_count <= 5
+        assert table.last_batch() == 19
+        assert_rows(table.read().where("id >= -1"), [(number,) for number in range(-1, 20)])
+
+
+def test_merging_small_changes_keeps_their_removals(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], max_changes=2)
+    table.replace(spark.range(50_000, numPartitions=1))
+    [base] = table.folders()
+    for key in range(3):
+        table.merge(spark.range(key, key + 1, numPartitions=1).withColumn("removed", F.lit(True)))
+    assert table.folders()[0] == base
+    assert_rows(table.read().where("id < 4"), [(3,)])
+
+
+def test_the_slower_of_two_overlapping_writers_is_refused(spark, tmp_path):
+    slow, quick = (StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    write = slow._write
+
+    def overtaken(rows, commit):
+        write(rows, commit)
+        quick.append(rows, batch=0)
+
+    with patch.object(slow, "_write", overtaken), pytest.raises(RuntimeError, match="Another writer"):
+        slow.append(spark.range(3), batch=0)
+    assert slow.read().count() == 3
+
+
 def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     monday, tuesday = date(2024, 7, 1), date(2024, 7, 2)
     table = PartitionedTable(spark, str(tmp_path), "day date, note string", by="day")
