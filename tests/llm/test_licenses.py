@@ -17,7 +17,9 @@ NAMES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["ge
 
 def searched(doc_id: int, text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    places = [(at, label) for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name]
+    places = [
+        (at, label) for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name
+    ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

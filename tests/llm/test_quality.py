@@ -61,7 +61,8 @@ def test_each_rule_rejects_its_junk_alone_and_no_clean_text(name):
 
 
 def test_labelled_junk_goes_and_labelled_prose_stays(spark, sample_dir):
-    labelled = queries.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     outcomes = labelled.where("n_words >= 50 and toxic = 0").select("quality", "kept").distinct()
     assert_rows(outcomes, [(0, False), (1, True)])
 
