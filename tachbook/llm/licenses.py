@@ -7,10 +7,10 @@ The index is a literal of the plan, so the texts are scanned without a shuffle.
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from tachbook.functions.evaluation import evaluated_once
 from tachbook.llm.columns import ascii_lower, constant, let, text_of, whole_quotient, with_fields
 from tachbook.llm.license_templates import TEMPLATES, Template
 
-# Digits, small ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java matches named classes far sooner than ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _WORDS_PER_ANCHOR = 3
 _ENTRIES = (
     "array<struct<label: string, length: int, slack: int, key_phrases: array<string>, "
@@ -83,7 +83,7 @@ def _words(text: str) -> Column:
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.encode().lower().decode())
+    return regex.findall(_WORD, wording.encode().lower().decode())
 
 
 def _entry(template: Template, idf: Mapping[str, float], slack: int) -> dict:
