@@ -47,3 +47,8 @@ def date_in_form(text: Column, form: Column) -> Column:
 
 def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
+
+
+def month_number(day: Column) -> Column:
+    """A number that rises by one from each month to the next."""
+    return 12 * F.year(day) + F.month(day)

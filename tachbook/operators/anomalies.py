@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tachbook.functions.dates import month_start
+from tachbook.functions.dates import month_number, month_start
 from tachbook.functions.evaluation import evaluated_once
 from tachbook.functions.hours import is_positive, rounded
 from tachbook.operators.fleet import dated_flights, register
@@ -59,7 +59,7 @@ def _all_months(logged: DataFrame, end: date) -> DataFrame:
     fleet = dict(logged.groupBy(F.unix_date(month)).agg(F.sum("flight_count")).collect())
     least = _THIN_MONTH_SHARE * max(fleet.values(), default=0)
     is_thin = F.unix_date(month).isin([day for day, flights in fleet.items() if flights < least])
-    own = Window.partitionBy("aircraft_id").orderBy(12 * F.year(month) + F.month(month))
+    own = Window.partitionBy("aircraft_id").orderBy(month_number(month))
     is_alone = F.count("*").over(own.rangeBetween(-_NEARBY_MONTHS, _NEARBY_MONTHS)) == 1
     following = F.lead(month).over(Window.partitionBy("aircraft_id", "kind").orderBy(month))
     months_on = F.months_between(F.coalesce("following", F.lit(end)), month).cast("int")

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tachbook.functions.dates import month_number
 from tachbook.periods import add_months
 
 # Every earlier month is learned from. One of this age counts half as much as the latest.
@@ -101,6 +102,19 @@ def seasonal_factor(season: Season, month_start: Column) -> Column:
     return F.greatest(factor, F.lit(_OFF_SEASON_FLOOR))
 
 
+def staying_share(monthly: DataFrame, month: date, months_on: int) -> float:
+    """The share of flights before ``month`` whose aircraft had not retired or paused ``months_on`` later."""
+    start, flights = F.col("month_start"), F.col("flight_count") * _recency(month)
+    later = Window.partitionBy("aircraft_id").orderBy(month_number(start)).rangeBetween(months_on, months_on)
+    return (
+        monthly.where(start < month)
+        .withColumn("stays", F.count("*").over(later))
+        .where(start < add_months(month, -months_on))
+        .agg(F.round(F.coalesce(F.sum(flights * F.col("stays")) / F.sum(flights), F.lit(1.0)), 9))
+        .first()[0]
+    )
+
+
 def outlook(monthly: DataFrame, month: date) -> tuple[DataFrame, Season]:
     """The habits at the start of ``month``, learned from all earlier months and no others.
 

@@ -77,7 +77,7 @@ def upload_latency(events: DataFrame, route: Route = FLEET_ROUTE) -> DataFrame:
         .distinct()
     )
     answered = with_best_before(
-        steps,
+        materialize(steps, "uploads-and-markers"),
         keys=["table_name"],
         slot=-slot_number(time, SLOT),
         order=[F.desc(time), F.desc("is_marker")],

@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tachbook.functions.dates import month_start
 from tachbook.functions.hours import or_zero, rounded
 from tachbook.operators.fleet import daily_hours, register, usable_flights
 from tachbook.operators.forecasts import relative_variance
-from tachbook.operators.habits import Season, outlook, seasonal_factor
+from tachbook.operators.habits import Season, outlook, seasonal_factor, staying_share
 from tachbook.operators.maintenance import planned_checks
 from tachbook.periods import add_months
 from tachbook.scaling.skew import find_hot_keys, skew_join
@@ -86,12 +87,14 @@ def forecast_load(
 
 def _due_checks(planned: DataFrame, daily: DataFrame, checks: DataFrame, origin: date, weeks: int) -> DataFrame:
     """The ``expected`` and ``actual`` checks per model, type and week. What is overdue counts once, at once."""
-    monthly = daily.groupBy("aircraft_id", F.trunc("flown_on", "month").alias("month_start")).agg(
+    monthly = daily.groupBy("aircraft_id", month_start(F.col("flown_on")).alias("month_start")).agg(
         F.sum("flight_count").alias("flight_count"),
         F.sum("hours").alias("hours"),
         F.max("flown_on").alias("last_flown_on"),
     )
     habits, season = outlook(monthly, origin)
+    # The chance of being in service is taken for the month in which half the weeks are over.
+    in_service = F.col("in_service") * staying_share(monthly, origin, 1 + weeks // 9)
     interval, start, ahead = F.col("interval_hours"), F.col("start"), F.col("ahead")
 
     def multiples(hours: Column) -> Column:
@@ -108,7 +111,7 @@ def _due_checks(planned: DataFrame, daily: DataFrame, checks: DataFrame, origin:
         .withColumn("ahead", F.get("pace", "week"))
         .groupBy("model", "check_type", "week")
         .agg(
-            F.sum(backlog + or_zero(F.col("in_service") * coming)).alias("expected"),
+            F.sum(backlog + or_zero(in_service * coming)).alias("expected"),
             F.sum(backlog + multiples(F.col("meter")) - multiples(start)).alias("actual"),
         )
         .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(by_week) for name in ("expected", "actual")})

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from tachbook import outputs
 from tachbook.functions.dates import month_start
 from tachbook.operators import log_quality
+from tachbook.session import default_settings
 from tachbook.sources.tables import read_table
 
+# Each task writes a file for every month that it reads, so it should read a lot.
+_LARGE_SPLITS = {"spark.sql.files.maxPartitionBytes": "1g"}
+
 
 def flight_date_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the log's text dates into real ones and store it by month, undated rows included.
@@ -18,7 +22,8 @@ def flight_date_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     repaired = log_quality.repair_dates(read_table(spark, data_dir, "flights"))
     table = outputs.DATED_FLIGHTS.at(spark, out_dir)
-    table.replace(repaired.withColumn(table.by, month_start(F.col("flown_on"))))
+    with default_settings(spark, _LARGE_SPLITS):
+        table.replace(repaired.withColumn(table.by, month_start(F.col("flown_on"))))
     return table.read().drop(table.by)
 
 
