@@ -12,6 +12,7 @@ from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +156,11 @@ class Vocabulary:
         split_words = steps.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(special, key=len, reverse=True)
         split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        # Where ASCII letters make one word and only change case, they can skip the file's slower steps.
+        letters = normalize(ascii_letters)
+        plain_letters = letters.lower() == ascii_letters.lower() and not any(map(str.isalpha, special))
+        plain_letters &= [word for word, _ in split_words(letters * 2)] == [letters * 2]
+        change_case = bytes.maketrans(ascii_letters.encode(), letters.encode()) if plain_letters else None
 
         @_Memo
         def words(word: str) -> bytes:
@@ -164,6 +170,8 @@ class Vocabulary:
 
         @_Memo
         def chunks(chunk: bytes) -> bytes:
+            if plain_letters and chunk.isalpha():
+                return words[chunk.translate(change_case).decode()]
             packed = []
             for part in split_special(chunk.decode()):
                 if part in special:
