@@ -31,6 +31,7 @@ SMOOTHING = 0.1
 # The token after a text's last word. No word is empty, so none can be mistaken for it.
 _END_TOKEN = ""
 _PIECE_BYTES = 8 * 1024**2
+_LONGEST_LISTED_BYTES = 64
 _WEIGHTS_PER_ROW = 256
 _SCORED = pa.struct(
     {
@@ -75,10 +76,12 @@ def score_documents(
     - ``base_score``: the log10 probability under smoothed token counts alone;
     - ``score``: the log10 probability under the network, each token given all before it in its text.
 
-    The counts of at most ``listed_words`` words travel with the tasks, which keeps common words out of
-    the shuffle; the others are joined. A null or empty text is one end token, and a long one is scored
-    whole. Rows with null or repeated ids each count and each get a result. Without training documents
-    every token is unknown, and an empty table gives no rows.
+    The counts of at most ``listed_words`` short words travel with the tasks, which keeps common words out of
+    the shuffle; the others are joined. Only ``score`` depends, slightly, on how the input is partitioned.
+
+    A null or empty text is one end token, and a long one is scored whole. Rows with null or repeated ids each
+    count and each get a result. Without training documents every token is unknown, and an empty table gives
+    no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.struct(*keep).alias("kept"), is_held_out.alias("held_out"), text_of(text).alias("text"))
@@ -148,7 +151,8 @@ class _Lexicon:
         ends = sum(total for _, group, _, total in cells if group is None)
         bands, groups, sizes, totals = np.array([c for c in cells if c[1] is not None], np.int64).reshape(-1, 4).T
         words_from_band = np.cumsum(np.bincount(bands, sizes)[::-1])[::-1]
-        common = counts.where(~is_end & (band >= int((words_from_band > listed_words).sum()))).toArrow()
+        is_common = band >= int((words_from_band > listed_words).sum())
+        common = counts.where(is_common & F.octet_length("token").between(1, _LONGEST_LISTED_BYTES)).toArrow()
         common = common.sort_by([("count", "descending"), ("token", "ascending")])
         listed = pa.concat_arrays([pa.array([_END_TOKEN]), *common["token"].cast(pa.string()).chunks])
         listed_counts = np.append(ends, common["count"].to_numpy())
