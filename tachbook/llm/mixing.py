@@ -9,6 +9,7 @@ Only the ends of those stretches are looked up: the texts are never shuffled.
 import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from tachbook.workspace import materialize
 
 Weights = Mapping[Source, float]
 
-# A ring is cut into 16,384 arcs. Only an arc in which a stretch ends is ever sorted.
-_ARC_SHIFT = DRAW_BITS - 14
+# A place in a ring is narrowed down to one of 256 arcs, to one of 256 within that, and then to a draw.
+_ARC_SHIFTS = (DRAW_BITS, DRAW_BITS - 8, DRAW_BITS - 16, 0)
 _PLAN = {
     "pool": "string",
     "mix_source": "string",
@@ -135,27 +136,21 @@ def _plan(
 
 def _draws_at(ledger: DataFrame, marks: set[tuple[str, int]]) -> dict[tuple[str, int], int]:
     """For each ``(pool, words)``, the draw below which the pool's documents come closest to those words."""
-    arcs = ledger.withColumn("arc", F.shiftright("draw", _ARC_SHIFT))
-    size = F.sum("size").alias("size")
-    marked_arcs = (
-        arcs.groupBy("pool", "arc")
-        .agg(size)
-        .withColumn("start", F.sum("size").over(Window.partitionBy("pool").orderBy("arc")) - F.col("size"))
-        .join(F.broadcast(_small_frame(ledger, list(marks), {"pool": "string", "mark": "long"})), "pool")
-        .where((F.col("start") <= F.col("mark")) & (F.col("mark") < F.col("start") + F.col("size")))
-        .drop("size")
-    )
-    reached = F.col("start") + F.sum("size").over(Window.partitionBy("pool", "mark").orderBy("draw"))
-    first_beyond = F.min(F.when(F.col("middle") >= F.col("mark"), F.col("draw")))
-    found = (
-        arcs.join(F.broadcast(marked_arcs), ["pool", "arc"])
-        .groupBy("pool", "mark", "arc", "start", "draw")
-        .agg(size)
-        .withColumn("middle", reached - F.col("size") / 2)
-        .groupBy("pool", "mark")
-        .agg(F.coalesce(first_beyond, F.shiftleft(F.max("arc") + 1, _ARC_SHIFT)))
-    )
-    return {(pool, mark): draw for pool, mark, draw in found.collect()}
+    mark, start, size = F.col("mark"), F.col("start"), F.col("size")
+    in_order = Window.partitionBy("pool", mark).orderBy("arc")
+    found = _small_frame(ledger, list(marks), {"pool": "string", "mark": "long"})
+    found = found.withColumns(dict.fromkeys(("arc", "start"), F.lit(0).cast("long")))
+    for outer, inner in pairwise(_ARC_SHIFTS):
+        found = (
+            ledger.withColumn("arc", F.shiftright("draw", outer))
+            .join(F.broadcast(found.drop("size")), ["pool", "arc"])
+            .groupBy("pool", mark, start, F.shiftright("draw", inner).alias("arc"))
+            .agg(F.sum(size).alias("size"))
+            .withColumn("start", start + F.sum(size).over(in_order) - size)
+            .where((start <= mark) & (mark < start + size))
+        )
+    cuts = found.select("pool", mark, F.col("arc") + (2 * (mark - start) > size).cast("long"))
+    return {(pool, words): draw for pool, words, draw in cuts.collect()}
 
 
 def _small_frame(beside: DataFrame, rows: list[tuple], columns: Mapping[str, str]) -> DataFrame:
