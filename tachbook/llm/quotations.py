@@ -7,7 +7,8 @@ the one that it quotes most at its shallowest level. These links form the conver
 
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -62,19 +63,21 @@ def build_conversations(
     name = F.col("sent").withField(spare_name(messages.select(*order), "digest"), F.xxhash64("role", "text"))
     named = sent.select(name.alias("message"), range_block(sent, "sent").alias("block"), "role", "text")
 
-    own = in_pieces(lambda texts: pa.array(map(own_text, texts.to_pylist())), F.col("text"), pa.string())
-    turns = named.withColumn("text", own).groupBy(*named.columns).agg(F.count("*").alias("copies"))
-    threaded = turns.join(_ancestry(_parents(named)), "message", "left").withColumns(
-        {"conversation": F.coalesce("conversation", "message"), "depth": F.coalesce("depth", F.lit(0))}
+    found = in_pieces(partial(_each, passages, _PASSAGES), F.col("text"), _PASSAGES)
+    parsed = materialize(named.select("message", "block", found.alias("found")), "passages")
+    own = in_pieces(partial(_each, own_text, pa.string()), F.col("text"), pa.string())
+    # Texts are shuffled once: all linking is done on names and hashes.
+    turns = (
+        named.withColumn("text", own)
+        .groupBy("message")
+        .agg(F.first("role").alias("role"), F.first("text").alias("text"), F.count("*").alias("copies"))
     )
-    slot = F.struct("depth", "block")
-    counted = with_best_before(materialize(threaded, "turns"), ["conversation"], slot, ["message"], F.lit(1), F.sum)
-    return counted.select(
+    return turns.join(_threaded(parsed), "message").select(
         "message",
         "parent",
         "conversation",
         "depth",
-        F.coalesce("best_before", F.lit(0)).alias("position"),
+        "position",
         "role",
         "text",
         F.format_string(template, "role", "text").alias("chat"),
@@ -112,17 +115,28 @@ def passages(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _parents(named: DataFrame) -> DataFrame:
+def _each(function: Callable[[str], object], returns: pa.DataType, texts: pa.Array) -> pa.Array:
+    return pa.array(map(function, texts.to_pylist()), returns)
+
+
+def _threaded(parsed: DataFrame) -> DataFrame:
+    """Each message's ``parent``, ``conversation``, ``depth`` and ``position``."""
+    messages = parsed.groupBy("message").agg(F.max("block").alias("block"))
+    at_root = {"conversation": F.coalesce("conversation", "message"), "depth": F.zeroifnull("depth")}
+    linked = materialize(messages.join(_ancestry(_parents(parsed)), "message", "left").withColumns(at_root), "links")
+    counted = with_best_before(linked, ["conversation"], F.struct("depth", "block"), ["message"], F.lit(1), F.sum)
+    return counted.withColumn("position", F.zeroifnull("best_before"))
+
+
+def _parents(parsed: DataFrame) -> DataFrame:
     """The message that each one answers.
 
     Quotes meet originals in an as-of join, block by block of the order. A passage that a great many
     messages write and quote therefore costs one row for each, and is spread over many tasks.
     """
-    parsed = in_pieces(lambda texts: pa.array(map(passages, texts.to_pylist()), _PASSAGES), F.col("text"), _PASSAGES)
-    found = named.select("message", "block", parsed.alias("found")).select("message", "block", F.inline("found"))
     is_original = F.col("level") == 0
     traced = with_best_before(
-        materialize(found, "passages"),
+        parsed.select("message", "block", F.inline("found")),
         ["passage"],
         F.col("block"),
         ["message", is_original],
