@@ -87,10 +87,10 @@ def fit_tagger(
 
     A small corpus gives its passages several times. The same texts and seed give the same tagger.
     """
-    sample = sample_values(docs.select(text_of(text).alias("text")), "text", examples, seed)
-    start = seeded_draw(seed + 1, "text") % F.greatest(F.length("text") - passage_chars, F.lit(1)) + 1
-    rows = sample.select(F.substring("text", start.cast("int"), passage_chars)).collect()
-    passages = sorted(row[0] for row in rows) or [""]
+    whole = text_of(text)
+    start = seeded_draw(seed, text) % F.greatest(F.length(whole) - passage_chars, F.lit(1)) + 1
+    excerpts = docs.select(F.substring(whole, start.cast("int"), passage_chars).alias("passage"))
+    passages = sorted(row.passage for row in sample_values(excerpts, "passage", examples, seed).collect()) or [""]
     writer = ExampleWriter(seed)
     tokens, tags = _tagged([writer.example(passages[number % len(passages)]) for number in range(examples)])
     return Tagger.fit(tokens.features(), tags, FEATURE_COUNT, seed=seed)
