@@ -22,7 +22,7 @@ from tachbook.llm.secret_features import FEATURE_COUNT, Tokens
 
 
 class Pattern(NamedTuple):
-    """The secret is ``group`` of each match of ``regex``, if it has at least ``shortest`` characters."""
+    """A match of ``regex`` counts if its last part, ``group``, has at least ``shortest`` characters."""
 
     regex: str
     group: int
@@ -30,11 +30,12 @@ class Pattern(NamedTuple):
 
 
 class Span(NamedTuple):
-    """Code points of a text, the end excluded."""
+    """A finding in code points, the end excluded. Before ``value_start`` stands the name it is assigned to."""
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -48,7 +49,7 @@ PATTERNS = {
 TAGGED = "crf"
 MASK = "<SECRET>"
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
 _PIECE_BYTES = 512 * 1024
 
 
@@ -66,7 +67,7 @@ def find_secrets(docs: DataFrame, tagger: Tagger | None = None, *, text: str = "
 
 
 def mask_secrets(docs: DataFrame, tagger: Tagger | None = None, *, text: str = "text", mask: str = MASK) -> DataFrame:
-    """Replace what ``find_secrets`` finds in ``text`` by ``mask``, once for spans that overlap or touch.
+    """Replace the values that ``find_secrets`` finds in ``text`` by ``mask``, once for those that overlap or touch.
 
     All rows and other columns stay as they are, and a null text stays null.
     """
@@ -115,7 +116,7 @@ def scan(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
         at - np.searchsorted(continuations, at) for at in (tokens.text_starts[owners], tokens.starts[firsts], ends)
     )
     for owner, start, end in zip(owners.tolist(), (starts - origins).tolist(), (ends - origins).tolist()):
-        found[owner].append(Span(TAGGED, start, end))
+        found[owner].append(Span(TAGGED, start, end, start))
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
@@ -125,8 +126,8 @@ def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
         # Arrow tells much sooner than Python which texts have no match at all.
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.regex)).to_pylist():
             matches = re.finditer(pattern.regex, texts[number].as_py(), re.ASCII)
-            spans = (Span(kind, *match.span(pattern.group)) for match in matches)
-            found[number] += [span for span in spans if span.end - span.start >= pattern.shortest]
+            spans = (Span(kind, *match.span(), match.start(pattern.group)) for match in matches)
+            found[number] += [span for span in spans if span.end - span.value_start >= pattern.shortest]
     return found
 
 
@@ -142,7 +143,7 @@ def _tagged(examples: list[Example]) -> tuple[Tokens, np.ndarray]:
 
     for at, whole, example, spans in zip(tokens.text_starts, texts, examples, _pattern_spans(pa.array(texts))):
         for span in spans:
-            mark(at + len(whole[: span.start].encode()), at + len(whole[: span.end].encode()))
+            mark(at + len(whole[: span.value_start].encode()), at + len(whole[: span.end].encode()))
         for part, is_secret in example:
             start, at = at, at + len(part.encode())
             if is_secret:
@@ -152,8 +153,8 @@ def _tagged(examples: list[Example]) -> tuple[Tokens, np.ndarray]:
 
 def _masked(whole: str, spans: list[Span], mask: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span.start > done or not parts:
-            parts += [whole[done : span.start], mask]
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start > done or not parts:
+            parts += [whole[done:start], mask]
+        done = max(done, end)
     return "".join([*parts, whole[done:]])

@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, stored, word
 from tests.support import assert_rows
 
 CLEAN = prose(0, 200)
-# Deliberately spoiled text, one for each rule.
+# Spoiled text made up for the test, one for each rule.
 JUNK = {
     "too_short": prose(0, 49),
     "repeated_words": f"{CLEAN} {CLEAN}".replace("\n", " "),
