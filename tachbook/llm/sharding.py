@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tachbook.llm.columns import count_below, let, seeded_draw, spare_name, whole_quotient
 from tachbook.scaling.running import with_best_before
+from tachbook.scaling.skew import find_hot_keys
 from tachbook.workspace import materialize
 
 # The moves of one record are Poisson distributed with a mean below ln(rows). Even among 2**31 rows,
@@ -39,23 +40,23 @@ def shuffle_into_shards(
     """Add ``shard`` and ``slot``, each row's place in a seeded shuffle, in place of columns of those names.
 
     Row counts of shards are at most one apart and their slots run from 0 without gaps. There are enough
-    buckets for each to hold ``bucket_bytes`` of ``text`` and ``bucket_rows`` on average, at most. Places
-    depend on the seed and the rows, not on how they are partitioned. Every row is kept, also with a null
-    id or a null, empty or very long text. Copies of a text scatter like any other rows. Rows that agree
-    in all of ``identity`` get different places in one bucket, in no set order among themselves. An empty
-    table gives no rows.
+    buckets for each to hold ``bucket_bytes`` of ``text`` and ``bucket_rows`` on average, at most. Every row is
+    kept, also with a null id or a null, empty or very long text, and an empty table gives no rows.
+
+    Places depend on the seed and the rows, not on how they are partitioned. Copies of a text scatter like any
+    other rows. Rows that agree in all of ``identity`` get different places in one bucket, in no set order
+    among themselves. If they are so many as to be a hot key, they scatter by where they lie in the input.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    draw = seeded_draw(seed, *identity)
-    census = materialize(docs.select(draw.alias("draw"), record_bytes(text).alias("bytes")), "census")
+    draw, bucket, step, layout = (spare_name(docs, name) for name in ("_draw", "_bucket", "_step", "_layout"))
+    drawn, census = _with_census(docs.withColumn(draw, seeded_draw(seed, *identity)), draw, text)
     rows, total_bytes = census.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     buckets = max(shards, math.ceil(total_bytes / bucket_bytes), math.ceil(rows / bucket_rows))
 
-    bucket, step, layout = (spare_name(docs, name) for name in ("_bucket", "_step", "_layout"))
-    layouts = _bucket_layouts(census.select((F.col("draw") % buckets).alias("bucket")), seed)
+    layouts = _bucket_layouts(census.select((F.col(draw) % buckets).alias("bucket")), seed)
     placed = (
-        docs.withColumn(bucket, draw % buckets)
+        drawn.withColumn(bucket, F.col(draw) % buckets)
         .withColumn(step, F.row_number().over(Window.partitionBy(bucket).orderBy(draw)) - 1)
         # The layouts grow with the corpus, and a merge join reuses the order of the window.
         .join(layouts.toDF(bucket, layout).hint("merge"), bucket)
@@ -63,7 +64,7 @@ def shuffle_into_shards(
     position = F.col(layout).start + F.col(layout).places[F.col(step)]
     shard = whole_quotient(position * shards, max(rows, 1))
     slot = position - whole_quotient(shard * rows + shards - 1, shards)
-    return placed.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(bucket, step, layout)
+    return placed.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(draw, bucket, step, layout)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -116,6 +117,19 @@ def fisher_yates(count: Column, *seeds: Column) -> Column:
     )
 
 
+def _with_census(drawn: DataFrame, draw: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """The rows, with new draws for those that share a hot one, and a stored list of all draws and sizes."""
+    columns = draw, record_bytes(text).alias("bytes")
+    census = materialize(drawn.select(*columns), "census")
+    hot = find_hot_keys(census, [draw])
+    if not hot:
+        return drawn, census
+    # Written out, the new draws are the same in both passes and after a retry.
+    anew = seeded_draw(0, draw, F.monotonically_increasing_id())
+    parted = materialize(drawn.where(hot.is_hot()).withColumn(draw, anew), "repeated-rows")
+    return drawn.where(~hot.is_hot()).union(parted), census.where(~hot.is_hot()).union(parted.select(*columns))
+
+
 def _bucket_layouts(records: DataFrame, seed: int) -> DataFrame:
     """For each bucket, where it starts in the whole permutation and the places of its records."""
     counts = records.groupBy("bucket").agg(F.count("*").alias("rows"))

@@ -7,13 +7,14 @@ from tachbook.llm import bpe, fingerprints, licenses, lm_scoring, mixing, qualit
 from tachbook.llm.queries import cycling_weights
 from tachbook.llm.sharding import shuffle_into_shards
 from tachbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tachbook.scaling.skew import HOT_KEY_ROWS_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, tokenizer_file
 from tests.support import AS_IF_LARGE, settings
 
 ROWS = [*numbered(ODD_TEXTS), *[(50, prose(1, 80), None)] * 3, (None, prose(2, 80)), (None, None, None)]
 # Names that operators give to their results or use on the way, and two that need quoting.
 CLASHING = """
-    _bucket _identity _layout _number _plan _record _result _salt _slot _step _value arc block bucket copies copy
+    _bucket _draw _identity _layout _number _plan _record _result _salt _slot _step _value arc block bucket copies copy
     count decoded depth digest draw fingerprint found held_out id IDS kept key level licenses message n_tokens
     n_words node packed_ids part passage phrases pool position role root row score secrets sent Shard size slot
     start target token word a.b odd`name
@@ -41,9 +42,11 @@ OPERATORS = {
 def test_odd_rows_give_the_same_result_beside_clashing_columns(spark, name):
     operator, count = OPERATORS[name]
     docs = documents(spark, ROWS)
+    # Where rows that are repeated often enough to be a hot key are placed depends on the partitioning.
+    hot_keys = {HOT_KEY_ROWS_SETTING: "100"} if name == "shard" else {}
     plain = operator(docs)
     expected = sorted(map(repr, map(tuple, plain.collect())))
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | hot_keys):
         crowded = operator(docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
         found = crowded.select(*plain.columns).collect()
     assert len(expected) == count

@@ -56,11 +56,14 @@ def test_places_depend_on_the_seed_and_not_on_the_partitioning(spark):
     assert abs(np.corrcoef([first, order(1, seed=1), range(2000)])[0, 1:]).max() < 0.1
 
 
-def test_copies_of_a_text_spread_over_buckets_of_the_given_size_without_python(spark):
-    docs = documents(spark, numbered(["x" * 99] * 3000))
+@pytest.mark.parametrize("ids", [range(3000), [*range(2000), *[None] * 1000]], ids=["own ids", "repeated rows"])
+def test_copies_of_a_text_spread_over_buckets_of_the_given_size_without_python(spark, ids):
+    docs = documents(spark, [(doc_id, "x" * 99) for doc_id in ids])
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "50"}):
         placed = shuffle_into_shards(docs, 1, bucket_bytes=2000).withColumn("task", F.spark_partition_id())
-        assert max(Counter(row.task for row in placed.collect()).values()) < 300
+        rows = placed.collect()
+        assert sorted(row.slot for row in rows) == list(range(3000))
+        assert max(Counter(row.task for row in rows).values()) < 300
         assert not re.search("Python|Pandas|InArrow|Broadcast", final_plan(placed))
 
 
