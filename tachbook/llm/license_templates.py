@@ -68,8 +68,8 @@ NOTICES = (
     Template(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU GPL as published by the Free Software Foundation",
-        ("you can redistribute it", "GNU GPL"),
+        "GNU General Public License as published by the Free Software Foundation",
+        ("you can redistribute it", "Free Software Foundation"),
     ),
     Template(
         "isc",

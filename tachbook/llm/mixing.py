@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tachbook.llm.columns import DRAW_BITS, constant, seeded_draw, spare_name, with_fields, word_count
 from tachbook.llm.min_cost_flow import Pool, Source, route
-from tachbook.workspace import materialize
+from tachbook.workspace import materialize, scratch_space
 
 Weights = Mapping[Source, float]
 
@@ -64,12 +64,12 @@ def mix_sources(
     pool = F.to_json(F.array_sort(F.array_distinct(F.coalesce(names.cast("array<string>"), F.array()))))
     words = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     draw = seeded_draw(seed, *identity)
-    ledger = materialize(docs.select(pool.alias("pool"), draw.alias("draw"), words.alias("size")), "mix")
-
-    totals = ledger.groupBy("pool").agg(F.sum("size")).take(max_pools + 1)
-    if len(totals) > max_pools:
-        raise ValueError(f"The documents have over {max_pools} different sets of sources; raise max_pools")
-    plan = _plan(ledger, dict(sorted(totals)), weights, budget, max_repeats)
+    with scratch_space(docs.sparkSession):
+        ledger = materialize(docs.select(pool.alias("pool"), draw.alias("draw"), words.alias("size")), "mix")
+        totals = ledger.groupBy("pool").agg(F.sum("size")).take(max_pools + 1)
+        if len(totals) > max_pools:
+            raise ValueError(f"The documents have over {max_pools} different sets of sources; raise max_pools")
+        plan = _plan(ledger, dict(sorted(totals)), weights, budget, max_repeats)
 
     name = spare_name(docs, "_plan")
     stretch = F.col(name)

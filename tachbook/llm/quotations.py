@@ -1,13 +1,13 @@
 """Turning mail and forum messages into chats, by following what they quote.
 
-Each message is split by its levels of ``>`` marks. The passages of every level are normalised and
+Each message is split by its levels of quotation. The passages of every level are normalised and
 hashed, and a quoted passage is traced to the latest earlier message that wrote it. A message answers
 the one that it quotes most at its shallowest level. These links form the conversations.
 """
 
 import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -29,6 +29,8 @@ SHORTEST_SENTENCE_WORDS = 4
 _QUOTE_MARKS = re.compile(r"(?:(?:[ \t]*+>)++ ?)?")
 # The line that mail programs put above a quote, in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\Z")
+# The line below which some mail programs append the whole earlier message, without marks.
+_APPENDED = re.compile(r"-+ ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original) ?-+\s*")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n[ \t\r]*+\n")
 _WORD = re.compile(r"\w+")
 _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "passage": pa.int64(), "words": pa.int32()}))
@@ -87,14 +89,13 @@ def build_conversations(
 
 def quote_blocks(text: str) -> list[tuple[int, str]]:
     """The runs of lines at one quote level, 0 being the author's own, without marks and attributions."""
-    marked = ((_QUOTE_MARKS.match(line)[0], line) for line in text.split("\n"))
     blocks: list[tuple[int, str]] = []
-    for level, lines in groupby(marked, lambda pair: pair[0].count(">")):
+    for level, lines in groupby(_levelled_lines(text), lambda pair: pair[0]):
         if blocks and blocks[-1][0] < level:
             above, _, last_line = blocks[-1][1].rpartition("\n")
             if _ATTRIBUTION.search(last_line):
                 blocks[-1] = (blocks[-1][0], above.rstrip())
-        blocks.append((level, "\n".join(line[len(marks) :] for marks, line in lines).rstrip().lstrip("\r\n")))
+        blocks.append((level, "\n".join(line for _, line in lines).rstrip().lstrip("\r\n")))
     return [block for block in blocks if block[1]]
 
 
@@ -115,6 +116,20 @@ def passages(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
+    """Each line without its ``>`` marks, and its level: those marks plus the appended messages it is in."""
+    appended_at: list[int] = []
+    for line in text.split("\n"):
+        marks = _QUOTE_MARKS.match(line)[0]
+        level, rest = marks.count(">"), line[len(marks) :]
+        while appended_at and appended_at[-1] > level:
+            appended_at.pop()
+        if _APPENDED.fullmatch(rest):
+            appended_at.append(level)
+        else:
+            yield level + len(appended_at), rest
+
+
 def _each(function: Callable[[str], object], returns: pa.DataType, texts: pa.Array) -> pa.Array:
     return pa.array(map(function, texts.to_pylist()), returns)
 

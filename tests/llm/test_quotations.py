@@ -27,6 +27,12 @@ def test_levels_are_parsed_and_attributions_dropped():
     assert own_text("She wrote:\nnothing") == "She wrote:\nnothing"
 
 
+def test_a_message_that_is_appended_without_marks_is_one_level_deeper():
+    line = "-----Original Message-----"
+    assert quote_blocks(f"new\n{line}\r\nold\n> older\n{line}\ntoo") == [(0, "new"), (1, "old"), (2, "older\ntoo")]
+    assert quote_blocks(f"> old\n> {line}\n> older\nnew") == [(1, "old"), (2, "older"), (0, "new")]
+
+
 def test_quotes_are_traced_when_wrapped_cut_short_or_relayed(spark):
     question = "Where did the spare pump go? It was on the top shelf last week."
     texts = [
