@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachbook.functions.hours import add_hours, finite, is_finite, or_zero, rounded
-from tachbook.scaling.skew import skew_join
+from tachbook.scaling.skew import skew_join, splittable_join
 from tachbook.schemas import FLIGHTS, MERGED_LOG
 from tachbook.sources.csv import upload_records
 
@@ -34,7 +34,7 @@ def latest_per_flight(records: DataFrame) -> DataFrame:
 
 def upsert_flights(log: DataFrame, winners: DataFrame) -> DataFrame:
     """The log with each row of ``winners`` in place of all the rows that it had for that flight."""
-    kept = skew_join(log, winners.select("flight_id"), ["flight_id"], "left_anti")
+    kept = splittable_join(log, winners.select("flight_id"), "flight_id", "left_anti")
     return kept.unionByName(winners, allowMissingColumns=True)
 
 

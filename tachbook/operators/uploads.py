@@ -21,14 +21,14 @@ def is_plainly_good(line: Column) -> Column:
 
 
 def unlisted_files(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Name and time of the uploads that ``ledger`` does not have. No content is read."""
-    return uploads.select("file_name", "uploaded_at").join(ledger, "file_name", "left_anti")
+    """Name and time of the uploads that match no row of ``ledger`` in its columns. No content is read."""
+    return uploads.select("file_name", "uploaded_at").join(ledger, ledger.columns, "left_anti")
 
 
 def listed_uploads(uploads: DataFrame, files: DataFrame) -> DataFrame:
     """The uploads that ``files`` names. The bound on time lets the scan skip older contents."""
     recent = uploads.where(F.col("uploaded_at") >= files.agg(F.min("uploaded_at")).scalar())
-    return recent.join(files, "file_name", "left_semi")
+    return recent.join(files, ["file_name", "uploaded_at"], "left_semi")
 
 
 def _judged(lines: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def merge_new_uploads(aircraft: DataFrame, uploads: DataFrame, out_dir: str) ->
         ledger.replace(ledger.read().where(F.col("run") <= applied))
     run = listed + 1
     if status.exists():
-        ledger.append(unlisted_files(uploads, ledger.read()).withColumn("run", F.lit(run)), run)
+        new_files = unlisted_files(uploads, ledger.read().select("file_name"))
+        ledger.append(new_files.withColumn("run", F.lit(run)), run)
         before, uploads = status.read(), listed_uploads(uploads, ledger.read().where(F.col("run") == run))
     else:
         ledger.append(uploads.withColumn("run", F.lit(run)), run)

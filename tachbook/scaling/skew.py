@@ -1,8 +1,8 @@
 """Joins and windows that stay parallel when one key holds much of the data.
 
 Aggregations need none of this, because Spark combines rows before it shuffles them. Where single
-rows must pass through a shuffle, the hot keys are found in a sample and only those are salted. The
-sample decides how work is spread, never what the result is.
+rows must pass through a shuffle, either Spark splits the hot keys, or they are found in a sample and
+only those are salted. The sample decides how work is spread, never what the result is.
 """
 
 from collections.abc import Sequence
@@ -93,16 +93,16 @@ def skew_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def splittable_join(rows: DataFrame, sums: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` to an aggregation on ``key`` so that Spark itself splits a hot key as it runs.
+def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per ``key`` so that Spark splits a hot key as it runs.
 
     Nothing is sampled, so the result is lazy and ``rows`` are read once. Spark splits a join only if
-    both sides come straight from a shuffle. Wrapping the key has the sums shuffled once more.
+    both sides come straight from a shuffle. Wrapping the key has an aggregated lookup shuffled once more.
     """
     if fits_one_task(rows):
-        return rows.join(sums, key, "left")
-    wrapped = sums.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key)).drop(key)
-    return rows.withColumn("_key", F.struct(key)).join(wrapped, "_key", "left").drop("_key")
+        return rows.join(lookup, key, how)
+    wrapped = lookup.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key)).drop(key)
+    return rows.withColumn("_key", F.struct(key)).join(wrapped, "_key", how).drop("_key")
 
 
 def drop_small_groups(rows: DataFrame, keys: Sequence[str], size: Column, at_most: float) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyarrow import parquet as pq
 
 from tests.awkward import START
-from tests.support import add_rows, assert_rows, run_job
+from tests.support import AS_IF_LARGE, add_rows, assert_rows, run_job, settings
 
 FLEET = [(f"A{number}", "M", 990.0) for number in range(2000)]
 LOG = [(f"F{number}", f"A{number}", None, 5.0) for number in range(2000)]
@@ -36,7 +36,7 @@ def change(spark, tmp_path, job: str, table: str, first: list[tuple], row: tuple
     run_job(job, spark, tmp_path, out)
     before = stored_rows(out)
     add_rows(tmp_path, table, [row])
-    with unreadable(out / "merged_flights" if table == "flight_files" else out):
+    with unreadable(out / "merged_flights" if table == "flight_files" else out), settings(spark, AS_IF_LARGE):
         result = run_job(job, spark, tmp_path, out)
     return result, stored_rows(out) - before
 

@@ -51,6 +51,14 @@ def test_an_older_upload_merged_later_does_not_undo_a_correction(spark, tmp_path
     assert_rows(log, [("F", "A", None, 0.0, "new.csv")])
 
 
+def test_a_file_uploaded_anew_under_its_old_name_is_merged_again(spark, tmp_path):
+    for day in (1, 2):
+        add_rows(tmp_path / str(day), "flights", [])
+        add_rows(tmp_path / str(day), "flight_files", [("a.csv", START + timedelta(day), f"header\nF,A,,{day}")])
+        log = JOBS["flight_log_upsert"](spark, f"{tmp_path}/{day}", f"{tmp_path}/out")
+    assert_rows(log, [("F", "A", None, 2.0, "a.csv")])
+
+
 def test_a_repeated_merge_writes_nothing_and_a_failed_one_keeps_the_log(spark, tmp_path):
     job, out_dir = JOBS["flight_log_upsert"], f"{tmp_path}/out"
     add_rows(tmp_path, "flights", [("F", "A", "d", 9.0), ("G", "A", "d", 9.0)])
