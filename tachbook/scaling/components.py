@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
+LINKS_PER_TASK = 250_000
 
-def least_connected(links: DataFrame) -> DataFrame:
-    """For links ``(node, root)`` with ``root < node``, the least node that each ``node`` reaches.
+
+def least_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For stored links ``(node, root)`` with ``root < node``, the least node that each ``node`` reaches.
 
     The least node of a component gets no row. Chains shrink geometrically, the number of links
     never grows, and every step is written out, so a lost executor repeats one step at most.
     """
+    tasks = 1 + links.count() // links_per_task
     for step in cycle((_large_star, _small_star)):
-        links = materialize(_contract_batches(links.distinct()), "links")
-        if _only_stars(links):
+        gathered = links.select("node", "root").distinct().coalesce(tasks)
+        links = materialize(_contracted(gathered, links_per_task), "links")
+        if tasks == 1 or _only_stars(links):
             return links
         links = step(links)
 
@@ -50,11 +54,21 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("has_root") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
-    """A combiner: turn the links within each Arrow batch into stars, which saves whole steps."""
+def _contracted(links: DataFrame, at_once: int) -> DataFrame:
+    """A combiner: turn each run of about ``at_once`` links into stars, which saves whole steps."""
 
-    def contract(batches):
+    def runs(batches):
+        held = []
         for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
+
+    def contract(batches):
+        for batch in runs(batches):
             names = pc.unique(pa.concat_arrays(batch.columns)).sort()
             ends = np.array([pc.index_in(column, names) for column in batch.columns])
             least = np.arange(len(names))
@@ -66,5 +80,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             nodes = np.flatnonzero(least != np.arange(len(names)))
             yield pa.record_batch([names.take(nodes), names.take(least[nodes])], batch.schema)
 
-    links = links.select("node", "root")
     return links.mapInArrow(contract, links.schema)

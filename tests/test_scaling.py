@@ -122,7 +122,8 @@ def test_an_id_at_exactly_the_share_is_found_among_very_many_rare_ones(spark):
     assert_rows(oversized_ids(flights), expected)
 
 
-def test_components_are_found_when_no_batch_sees_a_whole_one(spark):
+@pytest.mark.parametrize("links_per_task", [2, 100, 5000])
+def test_components_are_found_however_few_links_a_task_sees(spark, links_per_task):
     rng = random.Random(0)
     names = rng.sample(range(600), 600)
     pairs = list(zip(names[:199], names[1:200]))
@@ -134,7 +135,7 @@ def test_components_are_found_when_no_batch_sees_a_whole_one(spark):
         reached.update(dict.fromkeys(united, united))
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs * 2], "node int, root int")
     with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        found = least_connected(links)
+        found = least_connected(links, links_per_task)
     assert_rows(found, [(node, min(group)) for node, group in reached.items() if node != min(group)])
 
 
