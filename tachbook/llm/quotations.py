@@ -68,10 +68,10 @@ def build_conversations(
     found = in_pieces(partial(_each, passages, _PASSAGES), F.col("text"), _PASSAGES)
     parsed = materialize(named.select("message", "block", found.alias("found")), "passages")
     own = in_pieces(partial(_each, own_text, pa.string()), F.col("text"), pa.string())
-    # Texts are shuffled once: all linking is done on names and hashes.
+    # Linking is done on names and hashes. With exactly the stored type of name, texts are shuffled only once.
     turns = (
         named.withColumn("text", own)
-        .groupBy("message")
+        .groupBy(F.col("message").cast(parsed.schema["message"].dataType).alias("message"))
         .agg(F.first("role").alias("role"), F.first("text").alias("text"), F.count("*").alias("copies"))
     )
     return turns.join(_threaded(parsed), "message").select(
