@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tachbook.llm.columns import count_below, let, seeded_draw, spare_name, whole_quotient
 from tachbook.scaling.running import with_best_before
+from tachbook.scaling.sizes import shuffle_width
 from tachbook.scaling.skew import find_hot_keys
 from tachbook.workspace import materialize
 
@@ -54,9 +55,10 @@ def shuffle_into_shards(
     rows, total_bytes = census.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     buckets = max(shards, math.ceil(total_bytes / bucket_bytes), math.ceil(rows / bucket_rows))
 
-    layouts = _bucket_layouts(census.select((F.col(draw) % buckets).alias("bucket")), seed)
+    bucket_of = (F.col(draw) % buckets).cast("int")
+    layouts = _bucket_layouts(census.select(bucket_of.alias("bucket")), seed)
     placed = (
-        drawn.withColumn(bucket, F.col(draw) % buckets)
+        _dealt(drawn.withColumn(bucket, bucket_of), bucket)
         .withColumn(step, F.row_number().over(Window.partitionBy(bucket).orderBy(draw)) - 1)
         # The layouts grow with the corpus, and a merge join reuses the order of the window.
         .join(layouts.toDF(bucket, layout).hint("merge"), bucket)
@@ -117,6 +119,11 @@ def fisher_yates(count: Column, *seeds: Column) -> Column:
     )
 
 
+def _dealt(rows: DataFrame, bucket: str) -> DataFrame:
+    """Give buckets to tasks in turn. Hashing would give some tasks several and others none."""
+    return rows.repartitionById(shuffle_width(rows), bucket)
+
+
 def _with_census(drawn: DataFrame, draw: str, text: str) -> tuple[DataFrame, DataFrame]:
     """The rows, with new draws for those that share a hot one, and a stored list of all draws and sizes."""
     columns = draw, record_bytes(text).alias("bytes")
@@ -134,7 +141,7 @@ def _bucket_layouts(records: DataFrame, seed: int) -> DataFrame:
     """For each bucket, where it starts in the whole permutation and the places of its records."""
     counts = records.groupBy("bucket").agg(F.count("*").alias("rows"))
     group = whole_quotient(F.col("bucket"), _BUCKETS_PER_SUM)
-    summed = with_best_before(counts, [], group, ["bucket"], F.col("rows"), F.sum).repartition("bucket")
+    summed = _dealt(with_best_before(counts, [], group, ["bucket"], F.col("rows"), F.sum), "bucket")
     start = F.coalesce("best_before", F.lit(0))
     places = fisher_yates(F.col("rows"), F.lit(seed), F.col("bucket"))
     return summed.select("bucket", F.struct(start.alias("start"), places.alias("places")))
