@@ -67,11 +67,15 @@ def drop_near_duplicates(
     hashed = materialize(docs.select(identity.alias("id"), _simhash_column(text, shingle_words)), "simhashes")
     name, number = spare_name(docs, "_identity"), spare_name(docs, "_number")
     leaders = _least_ids(hashed, max_distance).where("is_root").select(F.col("least").alias(name))
-    # Spark applies the limit of one row before the shuffle too, so repeated rows do not pile up.
-    numbered = docs.withColumn(name, identity).withColumn(
-        number, F.row_number().over(Window.partitionBy(name).orderBy(name))
+    # Spark applies the limit of one row before the shuffle too, so repeated rows do not pile up. An inner join
+    # on exactly the same type shares that shuffle, where a semi join would be pushed below it and need its own.
+    return (
+        docs.withColumn(name, identity.cast(leaders.schema[name].dataType))
+        .withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+        .where(F.col(number) == 1)
+        .join(leaders, name)
+        .drop(name, number)
     )
-    return numbered.where(F.col(number) == 1).join(leaders, name, "left_semi").drop(name, number)
 
 
 def simhash(utf8: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -129,7 +133,8 @@ def _simhash_column(text: str, shingle_words: int) -> Column:
 def _least_ids(hashed: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct fingerprint, the ``least`` id in its component. One per component ``is_root``."""
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprints")
-    roots = least_connected(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    links = materialize(hamming_links(distinct, max_distance), "near-links")
+    roots = least_connected(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted, "rooted")
     least = materialize(rooted.groupBy("root").agg(F.min("id").alias("least")), "least-ids")
