@@ -80,11 +80,9 @@ def sql_of(job: str) -> str | None:
 
 def run_sql(sql: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(sql)
 
 
