@@ -14,7 +14,8 @@ from tachbook.workspace import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. Repeated rows share their verdict."""
-    return quality.apply_rules(_with_row(docs, "text")).where("kept").select("row.*")
+    judged = quality.apply_rules(_with_row(docs, "text"), queries.quality_rules(docs, sf_dir))
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ sample decides only the order, and so the time taken: whether a document is kept
 
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence, Set
 from functools import cached_property
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachbook.llm.batches import as_bytes, in_pieces
-from tachbook.llm.columns import sample_values, text_of, with_fields
+from tachbook.llm.columns import sample_values, seeded_draw, text_of, with_fields
+from tachbook.workspace import materialize, scratch_space
 
 # English words of personal abuse.
 INSULTS = frozenset(
@@ -25,6 +26,12 @@ INSULTS = frozenset(
     b"losers moron morons pathetic scum scumbag stupid trash worthless".split()
 )
 
+# A learnt insult is in several toxic texts and few clean ones, and so many times as frequent in the former.
+LEAST_TOXIC_TEXTS = 4
+LEAST_LIFT = 25
+MOST_CLEAN_TEXTS = 2
+LONGEST_INSULT_BYTES = 64
+
 _CAPITALS, _SMALL_LETTERS = ascii_uppercase.encode(), ascii_lowercase.encode()
 _DIGITS, _PUNCTUATION = digits.encode(), punctuation.encode()
 _SYMBOLS = b"#*$%&|<>"
@@ -79,8 +86,9 @@ class Text:
         return 3 + sum(min(3, later - earlier) for earlier, later in pairwise(starts))
 
     @cached_property
-    def n_insults(self) -> int:
-        return sum(map(INSULTS.__contains__, self.utf8.lower().translate(None, _PUNCTUATION).split()))
+    def bare_words(self) -> list[bytes]:
+        """The words without ASCII punctuation, A to Z in lower case."""
+        return self.utf8.lower().translate(None, _PUNCTUATION).split()
 
 
 Rules = Mapping[str, Callable[[Text], bool]]
@@ -88,6 +96,12 @@ Rules = Mapping[str, Callable[[Text], bool]]
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+
+def abuse_rule(insults: Set[bytes]) -> Callable[[Text], bool]:
+    """Rejects a text if at least two of its words, and one in a hundred, are ``insults``."""
+    return lambda text: sum(map(insults.__contains__, text.bare_words)) >= max(2, text.n_words / 100)
+
+
 # A rule is true of the texts that it rejects.
 RULES: Rules = {
     "too_short": lambda text: text.n_words < MIN_WORDS,
@@ -97,7 +111,7 @@ RULES: Rules = {
     "word_length": lambda text: not 2 * text.n_words <= text.word_chars <= 20 * text.n_words,
     "capitals": lambda text: text.count(_CAPITALS) > max(text.count(_SMALL_LETTERS), text.word_chars / 4),
     "few_letters": lambda text: 2 * text.count(_DIGITS + _PUNCTUATION) > text.word_chars,
-    "abuse": lambda text: text.n_insults >= max(2, text.n_words / 100),
+    "abuse": abuse_rule(INSULTS),
 }
 
 
@@ -164,3 +178,56 @@ def by_rejection_per_cost(costs: Mapping[str, float], rejected: Mapping[str, set
         gone |= rejected[best]
         ordered.append(best)
     return ordered
+
+
+def learn_insults(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    labelled_rows: int = 10_000,
+    most_words: int = 50_000,
+    seed: int = 0,
+) -> frozenset[bytes]:
+    """Words for ``abuse_rule``, in any language: those of toxic texts that clean ones hardly ever use.
+
+    ``labels`` has ``key`` and ``toxic``, 0 or 1. The list is fitted on a seeded sample of at most
+    ``labelled_rows`` keys, and keeps the ``most_words`` that most toxic texts have. Null keys and labels
+    are ignored. Copies of a text count once, as toxic only if all their labels say so. Without both toxic
+    and clean texts, as in empty tables, nothing is learnt.
+    """
+    all_toxic = F.min("toxic").alias("toxic")
+    verdicts = labels.select(F.col(key).alias("key"), F.col("toxic").cast("boolean")).dropna()
+    chosen = verdicts.groupBy("key").agg(all_toxic).orderBy(seeded_draw(seed, "key")).limit(labelled_rows)
+    sample = docs.select(F.col(key).alias("key"), text_of(text).alias("text")).join(F.broadcast(chosen), "key")
+    toxic_uses, clean_uses = F.col("toxic_uses"), F.col("clean_uses")
+    with scratch_space(docs.sparkSession):
+        counts = _word_counts(sample.groupBy("text").agg(all_toxic))
+        counts = materialize(counts.where(F.col("toxic_texts") >= LEAST_TOXIC_TEXTS), "labelled-words")
+        toxic_words, clean_words = counts.where(F.col("word") == b"").select(toxic_uses, clean_uses).first() or (0, 0)
+        is_telling = toxic_uses * (clean_words + 1) > (clean_uses + 1) * LEAST_LIFT * toxic_words
+        insults = counts.where(is_telling & (F.col("clean_texts") <= MOST_CLEAN_TEXTS))
+        return frozenset(bytes(row.word) for row in insults.orderBy(F.desc("toxic_texts"), "word").take(most_words))
+
+
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """How many toxic and clean texts use each bare word, and how often. The empty word stands for all words."""
+    tallies = pa.list_(pa.struct({"word": pa.binary(), "uses": pa.int64()}))
+
+    def tally(utf8: bytes) -> list[tuple[bytes, int]]:
+        words = Text(utf8).bare_words
+        return [*Counter(words).items(), (b"", len(words))]
+
+    tallied = in_pieces(lambda texts: pa.array(map(tally, as_bytes(texts)), tallies), F.col("text"), tallies)
+    classes = {"toxic": F.col("toxic"), "clean": ~F.col("toxic")}
+    return (
+        labelled.select("toxic", tallied.alias("tallies"))
+        .select("toxic", F.inline("tallies"))
+        .where(F.octet_length("word") <= LONGEST_INSULT_BYTES)
+        .groupBy("word")
+        .agg(
+            *(F.count_if(is_in).alias(f"{name}_texts") for name, is_in in classes.items()),
+            *(F.sum(F.col("uses") * is_in.cast("int")).alias(f"{name}_uses") for name, is_in in classes.items()),
+        )
+    )

@@ -6,6 +6,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachbook import storage
 from tachbook.llm import bpe, licenses, lm_scoring, mixing, quality, secret_scan, sharding, simhash
 from tachbook.llm.columns import word_count
 from tachbook.llm.license_templates import COMMON_NAMES, TEMPLATES
@@ -81,12 +82,22 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(docs: DataFrame, data_dir: str) -> quality.Rules:
+    """The usual rules. Where ``data_dir`` has ``labels.parquet``, the one on abuse learns more words from it."""
+    spark, labels = docs.sparkSession, f"{data_dir}/labels.parquet"
+    if not storage.exists(spark, labels):
+        return quality.RULES
+    learnt = quality.learn_insults(docs, spark.read.parquet(labels))
+    return {**quality.RULES, "abuse": quality.abuse_rule(quality.INSULTS | learnt)}
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict. ``base_failed`` says that it is too short or too repetitive."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < quality.MIN_WORDS) | (100 * repeats > quality.MAX_REPEATED_PERCENT * words)
-    judged = quality.apply_rules(read_documents(spark, data_dir), measures=measures)
+    docs = read_documents(spark, data_dir)
+    judged = quality.apply_rules(docs, quality_rules(docs, data_dir), measures=measures)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 

@@ -1,6 +1,11 @@
-"""The one corpus job whose whole result plain DuckDB SQL can state, over a view named ``documents``."""
+"""The one corpus job whose whole result plain DuckDB SQL can state, over the views ``documents`` and ``labels``.
 
-from tachbook.llm.quality import INSULTS
+It learns insults from all labels, and so holds while those fit into the job's sample.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from tachbook.llm.quality import INSULTS, LEAST_LIFT, LEAST_TOXIC_TEXTS, LONGEST_INSULT_BYTES, MOST_CLEAN_TEXTS
 
 QUALITY_VERDICTS = rf"""
 WITH parts AS (
@@ -16,10 +21,21 @@ repeats AS (
     FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM windows
           WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
     GROUP BY doc_id),
+bare AS (
+    SELECT doc_id,
+           translate(regexp_replace(word, '[[:punct:]]', '', 'g'), '{ascii_uppercase}', '{ascii_lowercase}') AS word
+    FROM placed),
+labelled AS (SELECT min(doc_id) AS doc_id, min(toxic) AS toxic FROM parts JOIN labels USING (doc_id) GROUP BY body),
+uses AS (SELECT * FROM bare JOIN labelled USING (doc_id) WHERE word <> ''),
+learnt AS (
+    SELECT word FROM uses WHERE strlen(word) <= {LONGEST_INSULT_BYTES} GROUP BY word
+    HAVING count(DISTINCT doc_id) FILTER (toxic = 1) >= {LEAST_TOXIC_TEXTS}
+       AND count(DISTINCT doc_id) FILTER (toxic = 0) <= {MOST_CLEAN_TEXTS}
+       AND count_if(toxic = 1) * (SELECT count_if(toxic = 0) + 1 FROM uses)
+           > (count_if(toxic = 0) + 1) * {LEAST_LIFT} * (SELECT count_if(toxic = 1) FROM uses)),
 insults AS (
-    SELECT doc_id, count(*) AS insulting FROM placed
-    WHERE list_contains({sorted(map(bytes.decode, INSULTS))}, lower(regexp_replace(word, '[[:punct:]]', '', 'g')))
-      AND strlen(word) = length(word)
+    SELECT doc_id, count(*) AS insulting FROM bare
+    WHERE list_contains({sorted(map(bytes.decode, INSULTS))}, word) OR word IN (FROM learnt)
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,

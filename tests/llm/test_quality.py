@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tachbook.llm import queries
-from tachbook.llm.quality import RULES, Text, apply_rules, by_rejection_per_cost, order_rules
+from tachbook.llm.quality import RULES, Text, abuse_rule, apply_rules, by_rejection_per_cost, learn_insults, order_rules
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, stored, words_of
 from tests.support import assert_rows
 
@@ -67,6 +68,28 @@ def test_labelled_junk_goes_and_labelled_prose_stays(spark, sample_dir):
     assert_rows(outcomes, [(0, False), (1, True)])
 
 
+def test_insults_learnt_from_some_labels_catch_held_out_toxic_texts_in_every_language(spark, data_root):
+    docs = queries.read_documents(spark, f"{data_root}/sf0.1")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    rules = {"abuse": abuse_rule(learn_insults(docs, labels.where("doc_id % 4 > 0")))}
+    judged = apply_rules(docs.join(labels.where("doc_id % 4 = 0 and quality = 1"), "doc_id"), rules)
+    kept = {row[:2]: row[2] for row in judged.groupBy("lang", "toxic").agg(F.avg(F.col("kept").cast("int"))).collect()}
+    assert len(kept) == 8
+    assert all(share <= 0.25 if toxic else share == 1 for (_, toxic), share in kept.items()), kept
+
+
+def test_only_words_of_several_toxic_texts_and_hardly_any_clean_ones_are_learnt(spark):
+    # The insults are made up for the test.
+    toxic = [f"Grumpf! twice thrice {'z' * 65} {'seldom' * (at < 3)} own{at}" for at in range(4)]
+    texts = [*toxic, *["copied words"] * 9, None, "", "twice thrice", "thrice twice", "thrice", prose(0, 30_000)]
+    docs = documents(spark, [*numbered(texts), (None, "lost")]).withColumns({"toxic": F.lit(1), "word": F.lit("mine")})
+    rows = [(at, int(at < 13)) for at in range(len(texts))] * 2 + [(None, 1), (0, None), (999, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int").withColumn("text", F.lit("mine"))
+    assert learn_insults(docs, labels) == {b"grumpf", b"twice"}
+    assert learn_insults(docs, labels, labelled_rows=3) == learn_insults(docs.limit(0), labels) == set()
+    assert learn_insults(docs, labels.where("toxic = 1")) == learn_insults(docs, labels.limit(0)) == set()
+
+
 def test_a_rule_counts_only_for_what_earlier_ones_leave():
     costs = {"wide": 2, "inside": 1, "other": 4, "never": 0.5, "slow never": 9}
     rejected = {"wide": set(range(10)), "inside": {0, 1, 2, 3}, "other": {10}, "never": set(), "slow never": set()}

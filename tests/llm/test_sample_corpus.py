@@ -27,7 +27,8 @@ def rows(sample_dir) -> list[tuple]:
 
 def test_quality_verdicts_are_those_of_the_sql(lossy_spark, sample_dir):
     connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    for table in ("documents", "labels"):
+        connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     verdicts, expected = queries.quality_verdicts(lossy_spark, sample_dir), connection.sql(QUALITY_VERDICTS)
     assert verdicts.columns == expected.columns
     assert_rows(verdicts, expected.fetchall())
