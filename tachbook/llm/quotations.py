@@ -3,13 +3,15 @@
 Each message is split by its levels of quotation. The passages of every level are normalised and
 hashed, and a quoted passage is traced to the latest earlier message that wrote it. A message answers
 the one that it quotes most at its shallowest level. These links form the conversations.
+
+Most replies quote whole blocks, which takes one hash each to trace. Only where such a block is found
+nowhere are the reply's single sentences and deeper levels traced too.
 """
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tachbook.llm.batches import in_pieces
-from tachbook.llm.columns import range_block, spare_name, text_of
+from tachbook.llm.columns import range_block, spare_name, text_of, with_fields
 from tachbook.scaling.running import with_best_before
 from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
@@ -34,6 +36,7 @@ _APPENDED = re.compile(r"-+ ?(?:Original Message|Ursprüngliche Nachricht|Messag
 _SENTENCE_END = re.compile(r"[.!?]\s|\n[ \t\r]*+\n")
 _WORD = re.compile(r"\w+")
 _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "passage": pa.int64(), "words": pa.int32()}))
+_PARSED = pa.struct({"text": pa.string(), "outer": _PASSAGES, "inner": _PASSAGES})
 
 
 def build_conversations(
@@ -65,14 +68,11 @@ def build_conversations(
     name = F.col("sent").withField(spare_name(messages.select(*order), "digest"), F.xxhash64("role", "text"))
     named = sent.select(name.alias("message"), range_block(sent, "sent").alias("block"), "role", "text")
 
-    found = in_pieces(partial(_each, passages, _PASSAGES), F.col("text"), _PASSAGES)
-    parsed = materialize(named.select("message", "block", found.alias("found")), "passages")
-    own = in_pieces(partial(_each, own_text, pa.string()), F.col("text"), pa.string())
-    # Linking is done on names and hashes. With exactly the stored type of name, texts are shuffled only once.
-    turns = (
-        named.withColumn("text", own)
-        .groupBy(F.col("message").cast(parsed.schema["message"].dataType).alias("message"))
-        .agg(F.first("role").alias("role"), F.first("text").alias("text"), F.count("*").alias("copies"))
+    parse = in_pieces(lambda texts: pa.array(map(_parse, texts.to_pylist()), _PARSED), F.col("text"), _PARSED)
+    parsed = materialize(with_fields(named, parse), "messages")
+    # Linking is done on names and hashes, so the texts are shuffled once, and without their quotes.
+    turns = parsed.groupBy("message").agg(
+        F.first("role").alias("role"), F.first("text").alias("text"), F.count("*").alias("copies")
     )
     return turns.join(_threaded(parsed), "message").select(
         "message",
@@ -99,21 +99,30 @@ def quote_blocks(text: str) -> list[tuple[int, str]]:
     return [block for block in blocks if block[1]]
 
 
-def own_text(text: str) -> str:
-    return "\n\n".join(body for level, body in quote_blocks(text) if level == 0)
+def own_text(blocks: list[tuple[int, str]]) -> str:
+    return "\n\n".join(body for level, body in blocks if level == 0)
+
 
+def _parse(text: str) -> tuple[str, list[tuple], list[tuple]]:
+    """A message's own text, and the level, hash and word count of its passages.
 
-def passages(text: str) -> list[tuple[int, int, int]]:
-    """The level, hash and word count of each block as a whole and of its longer sentences."""
-    found = set()
-    for level, body in quote_blocks(text):
+    The outer ones are its own blocks and those of its shallowest quote. The inner ones are the deeper
+    blocks and all longer sentences.
+    """
+    blocks, wholes, parts = quote_blocks(text), set(), set()
+    for level, body in blocks:
         plain = unicodedata.normalize("NFKC", body).casefold()
         sentences = list(map(_WORD.findall, _SENTENCE_END.split(plain)))
-        whole = [word for words in sentences for word in words]
-        for words in (whole, *(words for words in sentences if len(words) >= SHORTEST_SENTENCE_WORDS)):
-            if words:
-                found.add((level, xxh3_64_intdigest(" ".join(words).encode()) - 2**63, len(words)))
-    return sorted(found)
+        parts.update(_passage(level, words) for words in sentences if len(words) >= SHORTEST_SENTENCE_WORDS)
+        if any(sentences):
+            wholes.add(_passage(level, list(chain.from_iterable(sentences))))
+    shallowest = min((level for level, _, _ in wholes if level), default=0)
+    outer = {whole for whole in wholes if whole[0] <= shallowest}
+    return own_text(blocks), sorted(outer), sorted((wholes | parts) - outer)
+
+
+def _passage(level: int, words: list[str]) -> tuple[int, int, int]:
+    return level, xxh3_64_intdigest(" ".join(words).encode()) - 2**63, len(words)
 
 
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -130,10 +139,6 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
             yield level + len(appended_at), rest
 
 
-def _each(function: Callable[[str], object], returns: pa.DataType, texts: pa.Array) -> pa.Array:
-    return pa.array(map(function, texts.to_pylist()), returns)
-
-
 def _threaded(parsed: DataFrame) -> DataFrame:
     """Each message's ``parent``, ``conversation``, ``depth`` and ``position``."""
     messages = parsed.groupBy("message").agg(F.max("block").alias("block"))
@@ -144,25 +149,33 @@ def _threaded(parsed: DataFrame) -> DataFrame:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The message that each one answers.
+    """The message that each one answers, by its outer passages if all are traced and else by all that it has."""
+    by_blocks = materialize(_most_quoted(parsed.select("message", "block", F.inline("outer"))), "parents")
+    parents, unsure = by_blocks.where("all_traced"), by_blocks.where(~F.col("all_traced"))
+    if not unsure.isEmpty():
+        every = "message", "block", F.inline(F.concat("outer", "inner"))
+        quoting = skew_join(parsed, materialize(unsure.select("message"), "unsure"), ["message"], "left_semi")
+        passages = parsed.select(*every).where("level = 0").unionByName(quoting.select(*every).where("level > 0"))
+        parents = parents.unionByName(_most_quoted(passages))
+    return parents.where(F.col("parent").isNotNull()).select("message", "parent")
+
+
+def _most_quoted(passages: DataFrame) -> DataFrame:
+    """For each message with quotes, whether they were ``all_traced``, and the ``parent`` that they point to.
 
     Quotes meet originals in an as-of join, block by block of the order. A passage that a great many
     messages write and quote therefore costs one row for each, and is spread over many tasks.
     """
-    is_original = F.col("level") == 0
-    traced = with_best_before(
-        parsed.select("message", "block", F.inline("found")),
-        ["passage"],
-        F.col("block"),
-        ["message", is_original],
-        F.when(is_original, F.col("message")),
-    )
+    is_original, is_traced = F.col("level") == 0, F.col("best_before").isNotNull()
+    author = F.when(is_original, F.col("message"))
+    claim = F.when(is_traced, F.struct(-F.col("level"), "words", "best_before"))
     return (
-        traced.where(~is_original & F.col("best_before").isNotNull())
+        with_best_before(passages, ["passage"], F.col("block"), ["message", is_original], author)
+        .where(~is_original)
         .groupBy("message", "level", "best_before")
         .agg(F.sum("words").alias("words"))
         .groupBy("message")
-        .agg(F.max(F.struct(-F.col("level"), "words", "best_before")).best_before.alias("parent"))
+        .agg(F.max(claim).best_before.alias("parent"), F.bool_and(is_traced).alias("all_traced"))
     )
 
 

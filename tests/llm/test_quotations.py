@@ -23,8 +23,8 @@ def quoted(text: str) -> str:
 def test_levels_are_parsed_and_attributions_dropped():
     text = "Agreed.\r\nOn Monday, Sam wrote:\r\n> Am Sonntag schrieb Kim:\n>> old\n> > er\n>\n> newer\n  x > y\n"
     assert quote_blocks(text) == [(0, "Agreed."), (2, "old\ner"), (1, "newer"), (0, "  x > y")]
-    assert own_text(text) == "Agreed.\n\n  x > y"
-    assert own_text("She wrote:\nnothing") == "She wrote:\nnothing"
+    assert own_text(quote_blocks(text)) == "Agreed.\n\n  x > y"
+    assert own_text(quote_blocks("She wrote:\nnothing")) == "She wrote:\nnothing"
 
 
 def test_a_message_that_is_appended_without_marks_is_one_level_deeper():
@@ -74,6 +74,17 @@ def test_a_passage_that_many_write_is_traced_to_its_latest_author(spark):
     assert_rows(links, [(at, at - 1 if at % 2 else None) for at in range(300)])
 
 
+def test_a_reply_is_traced_by_sentences_as_soon_as_one_of_its_blocks_is_not_found_whole(spark):
+    texts = [
+        "The pump is on the top shelf of the store. Bring it back by Friday.",
+        "Fine.",
+        "> Fine.\nGood.\n> The pump is on the top shelf of the store.\nFound it.",
+        "> ???\n> > Fine.\nA quote without words is skipped.",
+    ]
+    links = conversations(spark, texts).select("message.sent", "parent.sent")
+    assert_rows(links, [(0, None), (1, None), (2, 0), (3, 1)])
+
+
 def test_nulls_come_first_and_repeated_rows_are_one_message(spark):
     rows = [(None, None, "Undated."), (1, "assistant", "> Undated.\nStill answered.")] * 2 + [(1, "user", None)]
     turns = build_conversations(spark.createDataFrame(rows, "sent long, role string, text string"), ["sent"])
