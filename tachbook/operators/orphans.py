@@ -10,6 +10,9 @@ from tachbook.operators.fleet import register, registered_ids
 from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
+# A longer id has wider wildcards instead of more of them.
+_MOST_WILDCARDS = 32
+
 
 def orphan_ids(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     """Logged aircraft ids that the snapshot lacks, with the hours and dates that go missing."""
@@ -27,13 +30,27 @@ def orphan_ids(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def _edited(plain: Column, removed: int, inserted: str) -> Column:
-    """Hashes of ``plain`` with ``removed`` characters swapped for ``inserted`` at each position."""
-    length = F.length(plain)
-    return F.transform(
-        F.sequence(F.lit(1), length + 1 - removed),
-        lambda at: F.xxhash64(F.overlay(plain, F.lit(inserted), at, F.lit(removed))),
-    )
+def _patterns(plain: Column, length: Column) -> Column:
+    """The patterns that ``plain`` could share with a registered form of ``length``, none if that is 0.
+
+    Each is a hash of the ``head`` characters before a wildcard and the ``tail`` characters after it.
+    """
+    width = F.ceil(length / _MOST_WILDCARDS).cast("int")
+
+    def around(head: Column) -> Column:
+        tail = F.greatest(length - head - width, F.lit(0))
+        pattern = F.xxhash64(length, F.left(plain, head), F.right(plain, tail))
+        return F.struct(pattern.alias("pattern"), head.alias("head"), tail.alias("tail"))
+
+    return F.when(length > 0, F.transform(F.sequence(F.lit(0), length - 1, width), around)).otherwise(F.array())
+
+
+def _edits_in_wildcard(one: Column, other: Column) -> Column:
+    """0 or 1 if two forms with a pattern in common are so many edits apart, and else -1 or null."""
+    head, tail = F.col("head"), F.col("tail")
+    same_ends = (F.left(one, head) == F.left(other, head)) & (F.right(one, tail) == F.right(other, tail))
+    middles = (F.substring(form, head + 1, F.length(form) - head - tail) for form in (one, other))
+    return F.when(same_ends, F.levenshtein(*middles, 1))
 
 
 def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
@@ -41,41 +58,38 @@ def orphan_matches(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
 
     Both sides are joined on patterns with a wildcard for the edited character. Any two plain forms
     one edit apart share a pattern, and at most 36 registered forms fit a pattern, so the join finds
-    every match and grows only with the total length of the ids. Making an id's patterns takes the
-    square of its length, so it gets none unless the other side has an id of about that length.
+    every match and grows only with the total length of the ids. Beyond 32 characters a wildcard
+    stands for several, so more forms may fit it but an id's patterns cost no more than a fixed multiple of
+    its length. An id gets none unless the other side has one of about that length.
     """
-    plain = F.col("plain")
+    plain, length = F.col("plain"), F.length("plain")
     known = registered_ids(aircraft)
 
     def with_plain(ids: DataFrame) -> DataFrame:
         return ids.withColumn("plain", plain_id(F.col("aircraft_id"))).where(plain != "")
 
     def matchable(ids: DataFrame, others: DataFrame) -> DataFrame:
-        length = F.length(plain)
         lengths = others.agg(F.collect_set(length)).scalar()
         return ids.where(F.arrays_overlap(lengths, F.array(length - 1, length, length + 1)))
 
-    def patterns(*edits: Column) -> Column:
-        every = F.concat(F.array(F.xxhash64(plain)), _edited(plain, 1, "?"), *edits)
-        return F.explode(F.array_distinct(every)).alias("pattern")
-
     logged = flights.select("aircraft_id").dropna().distinct()
     orphans = with_plain(materialize(logged.join(known, "aircraft_id", "left_anti"), "orphans"))
     probes = matchable(orphans, with_plain(aircraft)).select(plain).distinct()
-    probes = probes.select(plain, patterns(_edited(plain, 0, "?"), _edited(plain, 1, "")))
+    probes = probes.select(plain, F.inline(F.concat(*(_patterns(plain, length + more) for more in (-1, 0, 1)))))
     targets = (
         matchable(with_plain(known), orphans)
         .groupBy(plain)
         .agg(F.min("aircraft_id").alias("suggested_id"), F.count("*").alias("spellings"))
-        .select(plain.alias("target"), "suggested_id", "spellings", patterns())
+        .select(plain.alias("target"), "suggested_id", "spellings", F.inline(_patterns(plain, length)))
+        .drop("head", "tail")
     )
     # Spark's size estimates ignore what an explode adds, so it must not broadcast either side.
     best = (
         probes.join(targets.hint("merge"), "pattern")
-        .drop("pattern")
-        .distinct()
-        .withColumn("edits", F.levenshtein(plain, "target", 1))
+        .withColumn("edits", _edits_in_wildcard(plain, F.col("target")))
         .where(F.col("edits") >= 0)
+        .select(plain, "suggested_id", "spellings", "edits")
+        .distinct()
         .groupBy(plain)
         .agg(F.min(F.struct("edits", "suggested_id")).alias("best"), F.sum("spellings").alias("candidates"))
     )
