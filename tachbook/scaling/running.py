@@ -28,6 +28,7 @@ def with_best_before(
         own.groupBy(*keys, "_slot")
         .agg(best("_value").alias("_value"))
         .withColumns({"_value": best("_value").over(earlier_slots), "_is_own": F.lit(False)})
+        .where(F.col("_value").isNotNull())
     )
     return (
         own.unionByName(carried, allowMissingColumns=True)
