@@ -13,8 +13,6 @@ from tachbook.scaling.sizes import shuffle_width
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS = 62
 
-_BLOCKS_PER_PARTITION = 16
-
 
 def text_of(column: str) -> Column:
     """A text with null read as empty and broken UTF-8 replaced."""
@@ -74,12 +72,12 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def range_block(rows: DataFrame, key: str) -> Column:
+def range_block(rows: DataFrame, key: str, blocks_per_partition: int = 16) -> Column:
     """A number that never falls as ``key`` rises and cuts ``rows`` into blocks of similar size.
 
     Unlike a range repartition, it gives the same blocks each time that it is evaluated.
     """
-    blocks = _BLOCKS_PER_PARTITION * shuffle_width(rows)
+    blocks = blocks_per_partition * shuffle_width(rows)
     bounds = sample_values(rows, key, blocks).agg(F.to_json(F.sort_array(F.collect_list(key)))).first()[0]
     return count_below(F.from_json(F.lit(bounds), ArrayType(rows.schema[key].dataType)), F.col(key), blocks)
 

@@ -28,6 +28,8 @@ CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 # Shorter sentences are too common to tell their author, unless they are all that a message says.
 SHORTEST_SENTENCE_WORDS = 4
 
+# Enough blocks of the order to spread a much-quoted passage over all tasks. One task sees a row of each.
+_BLOCKS_PER_PARTITION = 1
 _QUOTE_MARKS = re.compile(r"(?:(?:[ \t]*+>)++ ?)?")
 # The line that mail programs put above a quote, in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\Z")
@@ -66,7 +68,8 @@ def build_conversations(
     speaker = F.coalesce(F.col(role).cast("string"), F.lit(default_role))
     sent = messages.select(F.struct(*order).alias("sent"), speaker.alias("role"), text_of(text).alias("text"))
     name = F.col("sent").withField(spare_name(messages.select(*order), "digest"), F.xxhash64("role", "text"))
-    named = sent.select(name.alias("message"), range_block(sent, "sent").alias("block"), "role", "text")
+    block = range_block(sent, "sent", _BLOCKS_PER_PARTITION)
+    named = sent.select(name.alias("message"), block.alias("block"), "role", "text")
 
     parse = in_pieces(lambda texts: pa.array(map(_parse, texts.to_pylist()), _PARSED), F.col("text"), _PARSED)
     parsed = materialize(with_fields(named, parse), "messages")
