@@ -3,9 +3,6 @@
 Each message is split by its levels of quotation. The passages of every level are normalised and
 hashed, and a quoted passage is traced to the latest earlier message that wrote it. A message answers
 the one that it quotes most at its shallowest level. These links form the conversations.
-
-Most replies quote whole blocks, which takes one hash each to trace. Only where such a block is found
-nowhere are the reply's single sentences and deeper levels traced too.
 """
 
 import re
@@ -38,7 +35,7 @@ _APPENDED = re.compile(r"-+ ?(?:Original Message|Ursprüngliche Nachricht|Messag
 _SENTENCE_END = re.compile(r"[.!?]\s|\n[ \t\r]*+\n")
 _WORD = re.compile(r"\w+")
 _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "passage": pa.int64(), "words": pa.int32()}))
-_PARSED = pa.struct({"text": pa.string(), "outer": _PASSAGES, "inner": _PASSAGES})
+_PARSED = pa.struct({"text": pa.string(), "passages": _PASSAGES})
 
 
 def build_conversations(
@@ -106,22 +103,16 @@ def own_text(blocks: list[tuple[int, str]]) -> str:
     return "\n\n".join(body for level, body in blocks if level == 0)
 
 
-def _parse(text: str) -> tuple[str, list[tuple], list[tuple]]:
-    """A message's own text, and the level, hash and word count of its passages.
-
-    The outer ones are its own blocks and those of its shallowest quote. The inner ones are the deeper
-    blocks and all longer sentences.
-    """
-    blocks, wholes, parts = quote_blocks(text), set(), set()
+def _parse(text: str) -> tuple[str, list[tuple]]:
+    """A message's own text, and the level, hash and word count of each block and of its longer sentences."""
+    blocks, passages = quote_blocks(text), set()
     for level, body in blocks:
         plain = unicodedata.normalize("NFKC", body).casefold()
         sentences = list(map(_WORD.findall, _SENTENCE_END.split(plain)))
-        parts.update(_passage(level, words) for words in sentences if len(words) >= SHORTEST_SENTENCE_WORDS)
+        passages.update(_passage(level, words) for words in sentences if len(words) >= SHORTEST_SENTENCE_WORDS)
         if any(sentences):
-            wholes.add(_passage(level, list(chain.from_iterable(sentences))))
-    shallowest = min((level for level, _, _ in wholes if level), default=0)
-    outer = {whole for whole in wholes if whole[0] <= shallowest}
-    return own_text(blocks), sorted(outer), sorted((wholes | parts) - outer)
+            passages.add(_passage(level, list(chain.from_iterable(sentences))))
+    return own_text(blocks), sorted(passages)
 
 
 def _passage(level: int, words: list[str]) -> tuple[int, int, int]:
@@ -152,33 +143,25 @@ def _threaded(parsed: DataFrame) -> DataFrame:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The message that each one answers, by its outer passages if all are traced and else by all that it has."""
-    by_blocks = materialize(_most_quoted(parsed.select("message", "block", F.inline("outer"))), "parents")
-    parents, unsure = by_blocks.where("all_traced"), by_blocks.where(~F.col("all_traced"))
-    if not unsure.isEmpty():
-        every = "message", "block", F.inline(F.concat("outer", "inner"))
-        quoting = skew_join(parsed, materialize(unsure.select("message"), "unsure"), ["message"], "left_semi")
-        passages = parsed.select(*every).where("level = 0").unionByName(quoting.select(*every).where("level > 0"))
-        parents = parents.unionByName(_most_quoted(passages))
-    return parents.where(F.col("parent").isNotNull()).select("message", "parent")
+    """The message that each one answers."""
+    return _most_quoted(parsed.select("message", "block", F.inline("passages")))
 
 
 def _most_quoted(passages: DataFrame) -> DataFrame:
-    """For each message with quotes, whether they were ``all_traced``, and the ``parent`` that they point to.
+    """For each message with a quote that can be traced, the ``parent`` that its quotes point to.
 
     Quotes meet originals in an as-of join, block by block of the order. A passage that a great many
     messages write and quote therefore costs one row for each, and is spread over many tasks.
     """
-    is_original, is_traced = F.col("level") == 0, F.col("best_before").isNotNull()
+    is_original = F.col("level") == 0
     author = F.when(is_original, F.col("message"))
-    claim = F.when(is_traced, F.struct(-F.col("level"), "words", "best_before"))
     return (
         with_best_before(passages, ["passage"], F.col("block"), ["message", is_original], author)
-        .where(~is_original)
+        .where(~is_original & F.col("best_before").isNotNull())
         .groupBy("message", "level", "best_before")
         .agg(F.sum("words").alias("words"))
         .groupBy("message")
-        .agg(F.max(claim).best_before.alias("parent"), F.bool_and(is_traced).alias("all_traced"))
+        .agg(F.max(F.struct(-F.col("level"), "words", "best_before")).best_before.alias("parent"))
     )
 
 

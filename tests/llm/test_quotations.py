@@ -85,6 +85,15 @@ def test_a_reply_is_traced_by_sentences_as_soon_as_one_of_its_blocks_is_not_foun
     assert_rows(links, [(0, None), (1, None), (2, 0), (3, 1)])
 
 
+def test_a_later_author_of_a_sentence_goes_before_an_older_message_that_says_nothing_else(spark):
+    texts = [
+        "Please send me the report.",
+        "The pump failed again today. Please send me the report.",
+        "> Please send me the report.\nSent.",
+    ]
+    assert_rows(conversations(spark, texts).select(*LINKS), [(0, None, 0, 0, 0), (1, None, 1, 0, 0), (2, 1, 1, 1, 1)])
+
+
 def test_nulls_come_first_and_repeated_rows_are_one_message(spark):
     rows = [(None, None, "Undated."), (1, "assistant", "> Undated.\nStill answered.")] * 2 + [(1, "user", None)]
     turns = build_conversations(spark.createDataFrame(rows, "sent long, role string, text string"), ["sent"])
