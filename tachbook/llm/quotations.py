@@ -1,8 +1,9 @@
 """Turning mail and forum messages into chats, by following what they quote.
 
-Each message is split by its levels of quotation. The passages of every level are normalised and
-hashed, and a quoted passage is traced to the latest earlier message that wrote it. A message answers
-the one that it quotes most at its shallowest level. These links form the conversations.
+Each message is split by its levels of quotation. Quoted blocks and their sentences are normalised and
+hashed, and each is traced to the latest earlier message that wrote those words in a row, wherever they
+stand in it. A message answers the one that it quotes most at its shallowest level. These links form the
+conversations.
 """
 
 import re
@@ -11,18 +12,18 @@ from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh64_intdigest
 
 from tachbook.llm.batches import in_pieces
-from tachbook.llm.columns import range_block, spare_name, text_of, with_fields
+from tachbook.llm.columns import let, range_block, spare_name, text_of, with_fields
 from tachbook.scaling.running import with_best_before
 from tachbook.scaling.skew import skew_join
 from tachbook.workspace import materialize
 
 CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
-# Shorter sentences are too common to tell their author, unless they are all that a message says.
+# Shorter sentences are too common to tell their author, unless they are all that a quoted block says.
 SHORTEST_SENTENCE_WORDS = 4
 
 # Enough blocks of the order to spread a much-quoted passage over all tasks. One task sees a row of each.
@@ -32,10 +33,14 @@ _QUOTE_MARKS = re.compile(r"(?:(?:[ \t]*+>)++ ?)?")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\Z")
 # The line below which some mail programs append the whole earlier message, without marks.
 _APPENDED = re.compile(r"-+ ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original) ?-+\s*")
-_SENTENCE_END = re.compile(r"[.!?]\s|\n[ \t\r]*+\n")
+_SENTENCE_END = re.compile(r"[.!?]\s|\.\.\.|\n[ \t\r]*+\n")
 _WORD = re.compile(r"\w+")
-_PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "passage": pa.int64(), "words": pa.int32()}))
-_PARSED = pa.struct({"text": pa.string(), "passages": _PASSAGES})
+# The seed of Spark's xxhash64, so that a run of words has the same hash in Python and in a column.
+_HASH_SEED = 42
+_PASSAGE = pa.struct(
+    {"level": pa.int32(), "passage": pa.int64(), "words": pa.int32(), "opening": pa.int64(), "closing": pa.int64()}
+)
+_PARSED = pa.struct({"text": pa.string(), "wording": pa.string(), "passages": pa.list_(_PASSAGE)})
 
 
 def build_conversations(
@@ -61,6 +66,10 @@ def build_conversations(
     its own. Quotes may be wrapped anew, shortened or in another case; if a quoted message is missing,
     its own quotes lead further up. A null text counts as empty, a null role as ``default_role``, and long
     texts are read whole. Other columns are ignored, and an empty table gives no rows.
+
+    A quote may begin and end at any word, and leave out whole sentences or words marked by ``...``. One of
+    under four words can occur by chance, so it goes to a message that has it as a sentence or block. It is
+    traced to the inside of a sentence only if no other quote of the reply leads anywhere.
     """
     speaker = F.coalesce(F.col(role).cast("string"), F.lit(default_role))
     sent = messages.select(F.struct(*order).alias("sent"), speaker.alias("role"), text_of(text).alias("text"))
@@ -103,20 +112,33 @@ def own_text(blocks: list[tuple[int, str]]) -> str:
     return "\n\n".join(body for level, body in blocks if level == 0)
 
 
-def _parse(text: str) -> tuple[str, list[tuple]]:
-    """A message's own text, and the level, hash and word count of each block and of its longer sentences."""
-    blocks, passages = quote_blocks(text), set()
+def _parse(text: str) -> tuple[str, str, list[tuple]]:
+    """A message's own text, the normalised words of that text, and its passages.
+
+    These are its quoted blocks and their longer sentences, and its own short blocks and sentences.
+    Whatever else it wrote is found by searching its words.
+    """
+    blocks, wording, passages = quote_blocks(text), [], set()
     for level, body in blocks:
         plain = unicodedata.normalize("NFKC", body).casefold()
         sentences = list(map(_WORD.findall, _SENTENCE_END.split(plain)))
-        passages.update(_passage(level, words) for words in sentences if len(words) >= SHORTEST_SENTENCE_WORDS)
-        if any(sentences):
-            passages.add(_passage(level, list(chain.from_iterable(sentences))))
-    return own_text(blocks), sorted(passages)
+        whole = list(chain.from_iterable(sentences))
+        if level:
+            runs = [whole, *(words for words in sentences if len(words) >= SHORTEST_SENTENCE_WORDS)]
+        else:
+            runs = [words for words in (whole, *sentences) if len(words) < SHORTEST_SENTENCE_WORDS]
+            wording += whole
+        passages.update(_passage(level, words) for words in runs if words)
+    return own_text(blocks), " ".join(wording), sorted(passages)
+
+
+def _passage(level: int, words: list[str]) -> tuple[int, ...]:
+    opening, closing = words[:SHORTEST_SENTENCE_WORDS], words[-SHORTEST_SENTENCE_WORDS:]
+    return level, _hash(words), len(words), _hash(opening), _hash(closing)
 
 
-def _passage(level: int, words: list[str]) -> tuple[int, int, int]:
-    return level, xxh3_64_intdigest(" ".join(words).encode()) - 2**63, len(words)
+def _hash(words: list[str]) -> int:
+    return (xxh64_intdigest(" ".join(words).encode(), _HASH_SEED) ^ 2**63) - 2**63
 
 
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -143,11 +165,77 @@ def _threaded(parsed: DataFrame) -> DataFrame:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The message that each one answers."""
-    return _most_quoted(parsed.select("message", "block", F.inline("passages")))
+    """The message that each one answers. A few words from inside a sentence are the weakest sign of it."""
+    passages = parsed.select("message", "block", F.inline("passages"))
+    is_short = F.col("words") < SHORTEST_SENTENCE_WORDS
+    originals = _originals(parsed, passages.where(~is_short), [SHORTEST_SENTENCE_WORDS])
+    parents = materialize(_most_quoted(passages, originals), "parents")
+
+    short_quotes = passages.where(is_short & (F.col("level") > 0)).distinct()
+    scraps = materialize(short_quotes.join(parents, "message", "left_anti"), "scraps")
+    if widths := [row.words for row in scraps.select("words").distinct().collect()]:
+        return parents.unionByName(_most_quoted(scraps, _originals(parsed, scraps, widths)))
+    return parents
+
+
+def _originals(parsed: DataFrame, quotes: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """As passages of level 0, all runs of a message's own words that have a quote's anchor and length.
+
+    ``widths`` are the word counts of the quotes' anchors. A window of each slides over every message.
+    """
+
+    def windows(words: Column) -> Column:
+        def at(_: Column, start: Column) -> Column:
+            runs = (F.concat_ws(" ", *(F.get(words, start + step) for step in range(width))) for width in widths)
+            return F.array(*map(F.xxhash64, runs))
+
+        return F.transform(words, at)
+
+    def span_hashes(words: Column) -> Column:
+        def hashed(span: Column) -> Column:
+            run = F.transform(F.sequence(span.start, span.start + span.words - 1), lambda at: F.get(words, at))
+            return F.xxhash64(F.concat_ws(" ", run))
+
+        fitting = F.filter("spans", lambda span: span.start + span.words <= F.size(words))
+        return F.array_distinct(F.transform(fitting, hashed))
+
+    own_words = F.split("wording", " ")
+    spans = (
+        parsed.select("message", F.posexplode(let(own_words, windows)).alias("at", "windows"))
+        .select("message", "at", F.explode("windows").alias("anchor"))
+        .join(_anchors(quotes), "anchor")
+        .withColumn("start", F.col("at") - F.col("offset"))
+        .where(F.col("start") >= 0)
+        .groupBy("message")
+        .agg(F.collect_set(F.struct("start", "words")).alias("spans"))
+    )
+    authors = parsed.groupBy("message").agg(F.max("block").alias("block"), F.first("wording").alias("wording"))
+    found = F.explode(let(own_words, span_hashes)).alias("passage")
+    originals = authors.join(spans, "message").select("message", "block", F.lit(0).alias("level"), found)
+    return materialize(originals, "originals")
+
+
+def _anchors(quotes: DataFrame) -> DataFrame:
+    """The ``anchor`` that each quote is searched by, its ``offset`` in the quote, and the quote's ``words``.
+
+    It is the end that fewer quotes share, so a stock greeting or signature is not tried at every length.
+    """
+    last = F.greatest(F.col("words") - SHORTEST_SENTENCE_WORDS, F.lit(0))
+    either = F.stack(F.lit(2), "opening", F.lit(0), "closing", last).alias("anchor", "offset")
+    different = materialize(quotes.select("words", "opening", "closing").distinct(), "quotes")
+    ends = different.select("*", either)
+    shared = materialize(ends.groupBy("anchor").count().where(F.col("count") > 1), "shared")
+    rarer = (
+        ends.join(shared, "anchor", "left")
+        .groupBy(*different.columns)
+        .agg(F.min_by("offset", F.zeroifnull("count")).alias("offset"))
+        .withColumn("anchor", F.when(F.col("offset") == 0, F.col("opening")).otherwise(F.col("closing")))
+    )
+    # Spark splits a common anchor over tasks only if neither side of a join comes from an aggregation.
+    return materialize(rarer.select("anchor", "offset", "words").distinct(), "anchors")
 
 
-def _most_quoted(passages: DataFrame) -> DataFrame:
+def _most_quoted(passages: DataFrame, originals: DataFrame) -> DataFrame:
     """For each message with a quote that can be traced, the ``parent`` that its quotes point to.
 
     Quotes meet originals in an as-of join, block by block of the order. A passage that a great many
@@ -155,8 +243,9 @@ def _most_quoted(passages: DataFrame) -> DataFrame:
     """
     is_original = F.col("level") == 0
     author = F.when(is_original, F.col("message"))
+    both = passages.drop("opening", "closing").unionByName(originals, allowMissingColumns=True)
     return (
-        with_best_before(passages, ["passage"], F.col("block"), ["message", is_original], author)
+        with_best_before(both, ["passage"], F.col("block"), ["message", is_original], author)
         .where(~is_original & F.col("best_before").isNotNull())
         .groupBy("message", "level", "best_before")
         .agg(F.sum("words").alias("words"))

@@ -94,6 +94,47 @@ def test_a_later_author_of_a_sentence_goes_before_an_older_message_that_says_not
     assert_rows(conversations(spark, texts).select(*LINKS), [(0, None, 0, 0, 0), (1, None, 1, 0, 0), (2, 1, 1, 1, 1)])
 
 
+def test_parts_of_sentences_and_short_sentences_are_traced(spark):
+    texts_and_parents = [
+        ("Is Friday fine?", None),
+        ("The seal that we ordered.", None),
+        ("The pump failed because the seal that we ordered in May never came. Is Friday fine? Call the depot.", None),
+        ("I wonder, is Friday fine for the party? We ate early because the seal that we saw was asleep.", None),
+        ("> because the seal that we ordered in\nIt came today.", 2),
+        ("> the seal that we ordered\nWhich one?", 2),
+        ("> Is Friday fine?\nIt is.", 2),
+        ("> never came. Is Friday\nSorry.", 2),
+        ("> The pump failed because [...] in May never came.\nAgain?", 2),
+        ("> in May\nIn June.", 2),
+        ("> depot\nThey are closed.", 2),
+        ("> the seal that we lost\nNobody wrote that.", None),
+        ("> in Ma\nNor that.", None),
+        ("> > The pump failed because\n> Asleep.\nThe message between is missing.", 2),
+    ]
+    texts, parents = zip(*texts_and_parents)
+    assert_rows(conversations(spark, texts).select("message.sent", "parent.sent"), list(enumerate(parents)))
+
+
+def test_any_run_of_words_is_traced_to_the_latest_message_that_has_it(spark):
+    rng = random.Random(0)
+    own = [rng.choices(["ba", "che", "jé", "mü", "漢字"], k=30) for _ in range(120)]
+    texts, expected = [" ".join(own[0])], [(0, None)]
+    for at in range(1, len(own)):
+        start = rng.randrange(30)
+        run = " ".join(rng.choice(own[:at])[start : start + rng.randint(1, 12)])
+        texts.append(f"> {run}\n{' '.join(own[at])}")
+        expected.append((at, max(earlier for earlier in range(at) if run in " ".join(own[earlier]))))
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(conversations(spark, texts).select("message.sent", "parent.sent"), expected)
+
+
+def test_quotes_that_share_a_greeting_or_a_signature_are_told_apart(spark):
+    frames = ["Thank you for writing {}", "{} sent from my phone", "Thank you for writing {} sent from my phone"]
+    own = [frames[at % 3].format(" ".join([f"part{at}"] * (at + 1))) for at in range(30)]
+    links = conversations(spark, own + list(map(quoted, own))).select("message.sent", "parent.sent")
+    assert_rows(links, [(at, at - 30 if at >= 30 else None) for at in range(60)])
+
+
 def test_nulls_come_first_and_repeated_rows_are_one_message(spark):
     rows = [(None, None, "Undated."), (1, "assistant", "> Undated.\nStill answered.")] * 2 + [(1, "user", None)]
     turns = build_conversations(spark.createDataFrame(rows, "sent long, role string, text string"), ["sent"])
