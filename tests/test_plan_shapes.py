@@ -5,12 +5,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tachbook.jobs import JOBS
 from tachbook.operators.notifications import delivered_notifications
 from tachbook.sources.tables import read_table
 from tachbook.workspace import SHARED_FOLDER_SETTING, materialize, scratch_space, shared_root
-from tests.support import AS_IF_LARGE, final_plan, settings
+from tests.support import AS_IF_LARGE, add_rows, final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -21,10 +22,29 @@ def plan_of(spark, sample_dir):
         yield lambda job: final_plan(JOBS[job](spark, sample_dir))
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The final plan, with the sizes of its shuffles, of each frame that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.collect()
+        writer._df.explain("formatted")
+        plans.append(re.sub(r"\n\+- == Initial Plan ==(\n.+)*", "", capsys.readouterr().out))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
+def shuffled_rows(plan: str) -> float:
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan)))
+
+
 def test_the_status_reads_two_log_columns_once_and_shuffles_twice(plan_of):
     plan = plan_of("updated_aircraft_status")
     assert (plan.count("FileScan"), shuffles(plan)) == (2, 2)
@@ -61,6 +81,17 @@ def test_a_log_without_hot_keys_is_shuffled_once(plan_of, job):
     assert shuffles(plan_of(job)) == 1
 
 
+@pytest.mark.parametrize("days", [1, 28])
+def test_flight_numbers_are_shuffled_in_sets_whatever_their_order(spark, tmp_path, written_plans, days):
+    numbers = [at * 7919 % 10_000 for at in range(10_000) if at != 1] + [5] * 2500
+    log = [(f"F{number}", "A", f"2024-02-{at % days + 1:02d}", 1.0) for at, number in enumerate(numbers)]
+    add_rows(tmp_path, "flights", log, files=3)
+    add_rows(tmp_path, "flight_files", [])
+    [gap] = JOBS["flight_number_gaps"](spark, str(tmp_path)).collect()
+    assert (gap.first_missing, gap.last_missing) == (7919, 7919)
+    assert 0 < sum(map(shuffled_rows, written_plans)) < len(log) / 10
+
+
 @pytest.mark.parametrize(
     "job", ["checks_due", "check_overruns", "minimal_check_schedule", "ground_spells", "status_restatement"]
 )
