@@ -23,18 +23,29 @@ def mark_closed(aircraft: DataFrame, flights: DataFrame, last_day: date) -> Data
     return joined.select(*flights.columns, is_closed.alias("is_closed"))
 
 
-def carry_forward(aircraft: DataFrame, closed: DataFrame) -> DataFrame:
-    """The snapshot with the hours of the ``closed`` flights added to each finite total."""
+def tally_flights(archive: DataFrame, others: DataFrame, last_day: date) -> DataFrame:
+    """What the snapshot and its counts need to know of each id's flights, from one pass over them.
+
+    Returns ``archived_flights``, ``open_flights`` and the ``recent_flight_hours`` that the close of
+    ``last_day`` took, null if it took none. ``others`` are open unless they have a ``closed_through``.
+    """
+    flights, closed_through = archive.unionByName(others, allowMissingColumns=True), F.col("closed_through")
+    taken = F.when(closed_through == last_day, F.col("flight_duration_hours"))
+    return sum_recent_hours(
+        flights.withColumn("flight_duration_hours", taken),
+        F.count(closed_through).alias("archived_flights"),
+        F.count_if(closed_through.isNull()).alias("open_flights"),
+    )
+
+
+def carry_forward(aircraft: DataFrame, tally: DataFrame) -> DataFrame:
+    """The snapshot with the closed hours from ``tally_flights`` added to each finite total."""
     hours = F.col(_HOURS)
     carried = F.when(is_finite(hours), add_hours(hours, F.col("recent_flight_hours"))).otherwise(hours)
-    joined = join_recent_hours(aircraft, sum_recent_hours(closed))
-    return joined.withColumn(_HOURS, carried).select(*aircraft.columns)
+    return join_recent_hours(aircraft, tally).withColumn(_HOURS, carried).select(*aircraft.columns)
 
 
-def with_flight_counts(aircraft: DataFrame, archived: DataFrame, still_open: DataFrame) -> DataFrame:
+def with_flight_counts(aircraft: DataFrame, tally: DataFrame) -> DataFrame:
     """Add each snapshot row's ``archived_flights`` and ``open_flights``; a row without an id has none."""
-    logs = {"archived_flights": archived, "open_flights": still_open}
-    first, second = (log.select("aircraft_id", F.lit(name).alias("log")) for name, log in logs.items())
-    counts = (F.count_if(F.col("log") == name).alias(name) for name in logs)
-    counted = first.union(second).groupBy("aircraft_id").agg(*counts)
-    return splittable_join(aircraft, counted, "aircraft_id").fillna(0, list(logs))
+    counts = ["archived_flights", "open_flights"]
+    return splittable_join(aircraft, tally.select("aircraft_id", *counts), "aircraft_id").fillna(0, counts)

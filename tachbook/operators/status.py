@@ -7,17 +7,20 @@ part, and negative, NaN and infinite hours flow through.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachbook.functions.hours import add_hours
 from tachbook.scaling.skew import splittable_join
 
 
-def sum_recent_hours(flights: DataFrame) -> DataFrame:
-    """Hours per id in the log, null ids included; null where an id has no duration at all."""
+def sum_recent_hours(flights: DataFrame, *also: Column) -> DataFrame:
+    """Hours per id in the log, null ids included; null where an id has no duration at all.
+
+    ``also`` are further aggregates to take in the same pass.
+    """
     return flights.groupBy("aircraft_id").agg(
-        F.sum("flight_duration_hours").alias("recent_flight_hours")
+        F.sum("flight_duration_hours").alias("recent_flight_hours"), *also
     )
 
 

@@ -150,23 +150,29 @@ def aircraft_register_history(spark: SparkSession, data_dir: str, out_dir: str |
 def close_period(aircraft: DataFrame, flights: DataFrame, last_day: date, out_dir: str | None) -> DataFrame:
     """Close the flights up to ``last_day``. ``aircraft`` and ``flights`` are read by the first close only.
 
-    Archive, open log and snapshot are written in that order, each under the number of the closing day,
-    and the snapshot takes its hours from the archive. A close that stopped midway is thereby known, and
-    is finished before any other begins.
+    Archive, open log and snapshot are written in that order, each under the number of the closing day. A
+    close that stopped midway is thereby known, and is finished from its archived rows before any other
+    begins. One that runs through tallies its rows while it holds them, and reads none of them back.
     """
     spark = aircraft.sparkSession
     tables = (outputs.FLIGHT_ARCHIVE, outputs.OPEN_FLIGHTS, outputs.CLOSED_SNAPSHOT)
     archive, log, snapshot = (table.at(spark, out_dir) for table in tables)
+    tally = None
     for number in (archive.last_batch(), last_day.toordinal()):
         if number <= snapshot.last_batch():
             continue
         day, fleet = date.fromordinal(number), snapshot.read() if snapshot.exists() else aircraft
+        archived_before, is_resumed = archive.read(), number == archive.last_batch()
         with cached(closing.mark_closed(fleet, log.read() if log.exists() else flights, day)) as marked:
-            archive.append(marked.where("is_closed").withColumn("closed_through", F.lit(day)), number)
-            log.replace(marked.where(~F.col("is_closed")), number)
-        closed = archive.read().where(F.col("closed_through") == day)
-        snapshot.replace(closing.carry_forward(fleet, closed), number)
-    return closing.with_flight_counts(snapshot.read(), archive.read(), log.read())
+            rows = marked.withColumn("closed_through", F.when(F.col("is_closed"), F.lit(day)))
+            archive.append(rows.where("is_closed"), number)
+            log.replace(rows.where(~F.col("is_closed")), number)
+            others = log.read() if is_resumed else rows
+            tally = materialize(closing.tally_flights(archived_before, others, day), "flight-tally")
+        snapshot.replace(closing.carry_forward(fleet, tally), number)
+    if tally is None:
+        tally = closing.tally_flights(archive.read(), log.read(), last_day)
+    return closing.with_flight_counts(snapshot.read(), tally)
 
 
 def flight_log_period_close(

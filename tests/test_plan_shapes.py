@@ -92,6 +92,14 @@ def test_flight_numbers_are_shuffled_in_sets_whatever_their_order(spark, tmp_pat
     assert 0 < sum(map(shuffled_rows, written_plans)) < len(log) / 10
 
 
+def test_a_close_reads_back_none_of_the_flights_that_it_wrote(spark, sample_dir, tmp_path, written_plans):
+    with settings(spark, NO_BROADCAST):
+        result = final_plan(JOBS["flight_log_period_close"](spark, sample_dir, str(tmp_path)))
+    assert "/closed_snapshot/" in result and "/flights.parquet" not in result
+    assert not re.findall("/flight_archive/|/open_flights/", "".join([*written_plans, result]))
+    assert all("InMemoryRelation" in plan for plan in written_plans if "/flights.parquet" in plan)
+
+
 @pytest.mark.parametrize(
     "job", ["checks_due", "check_overruns", "minimal_check_schedule", "ground_spells", "status_restatement"]
 )

@@ -16,7 +16,7 @@ from tachbook.sinks.messages import MessageSink
 from tachbook.sinks.tables import StoredTable
 from tachbook.sources.events import flatten_events
 from tests import awkward
-from tests.awkward import FINALIZED, START
+from tests.awkward import FINALIZED, INF, NAN, START
 from tests.support import add_rows, assert_matches_sql, assert_rows, frame, sql_of
 
 
@@ -124,6 +124,22 @@ def test_a_close_that_stops_midway_neither_loses_nor_doubles_hours(spark, tmp_pa
     assert_rows(update_status(snapshot, log), [("A", "M", 131.0), *aircraft[1:]])
 
 
+@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+def test_a_first_close_counts_odd_rows_alike_when_unbroken_resumed_or_repeated(spark, tmp_path, finished_writes):
+    aircraft = [("A", "M", 1.0), ("A", "M", 1.0), ("A", None, INF), ("B", "M", NAN), ("", "M", 0.0)]
+    flights = [("F", aircraft_id, "2024-03-31", 2.0) for aircraft_id in ("A", "A", "B", "", "unknown", None)]
+    flights += [(None, "A", "2024-01-01", -0.5), ("F", "A", None, 8.0), ("F", "C", "2024-01-01", NAN), (None,) * 4]
+    add_rows(tmp_path, "aircraft", [*aircraft, ("C", "M", 3.0), ("idle", "M", 4.0), (None, "M", 5.0)])
+    add_rows(tmp_path, "flights", flights, files=2)
+    folders, writes = (str(tmp_path), f"{tmp_path}/out"), iter([storage.touch] * finished_writes)
+    with patch.object(storage, "touch", lambda *flag: next(writes)(*flag)), pytest.raises(StopIteration):
+        flight_log_period_close(spark, *folders)
+    expected = [("A", "M", 4.5, 3, 1), ("A", "M", 4.5, 3, 1), ("A", None, INF, 3, 1), ("B", "M", NAN, 0, 1)]
+    expected += [("", "M", 2.0, 1, 0), ("C", "M", 3.0, 0, 1), ("idle", "M", 4.0, 0, 0), (None, "M", 5.0, 0, 0)]
+    for _ in range(2):
+        assert_rows(flight_log_period_close(spark, *folders), expected)
+
+
 def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
     days = [START, START + timedelta(days=1)]
     for version, wanted in (("old", []), ("new", [days[1].date()])):
