@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tachbook.jobs import JOBS
 from tachbook.operators.notifications import delivered_notifications
+from tachbook.schemas import FLIGHTS
 from tachbook.sources.tables import read_table
 from tachbook.workspace import SHARED_FOLDER_SETTING, materialize, scratch_space, shared_root
 from tests.support import AS_IF_LARGE, add_rows, final_plan, settings
@@ -30,7 +31,9 @@ def written_plans(monkeypatch, capsys):
     def explain_and_write(writer, path):
         writer._df.collect()
         writer._df.explain("formatted")
-        plans.append(re.sub(r"\n\+- == Initial Plan ==(\n.+)*", "", capsys.readouterr().out))
+        trees, *nodes = capsys.readouterr().out.strip().split("\n\n")
+        final = trees.split("\n+- == Initial Plan ==")[0]
+        plans.append("\n".join([final, *(node for node in nodes if node.split()[0] in final)]))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
@@ -100,6 +103,14 @@ def test_a_close_reads_back_none_of_the_flights_that_it_wrote(spark, sample_dir,
     assert all("InMemoryRelation" in plan for plan in written_plans if "/flights.parquet" in plan)
 
 
+@pytest.mark.parametrize(("size", "added"), [({}, []), (AS_IF_LARGE, ["salt"])], ids=["plain", "salted"])
+def test_validation_shuffles_the_log_once_and_without_its_verdicts(spark, awkward_dir, written_plans, size, added):
+    with settings(spark, size):
+        JOBS["validated_aircraft_status"](spark, awkward_dir)
+    [columns] = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(flight_id", written_plans[0])
+    assert re.findall(r"(\w+)#", columns) == [*FLIGHTS.names, *added]
+
+
 @pytest.mark.parametrize(
     "job", ["checks_due", "check_overruns", "minimal_check_schedule", "ground_spells", "status_restatement"]
 )

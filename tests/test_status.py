@@ -8,6 +8,7 @@ from tachbook import outputs
 from tachbook.operators.status import apply_recent_hours, preview_run, sum_recent_hours, update_status
 from tachbook.plans.status import validated_aircraft_status
 from tachbook.schemas import AIRCRAFT
+from tests import support
 from tests.awkward import INF, NAN
 from tests.support import add_rows, assert_rows, frame
 
@@ -94,3 +95,16 @@ def test_validation_quarantines_each_uncounted_row_with_its_reason(spark, tmp_pa
     assert_rows(status, [("A", "M", 1, 12, 13.0), ("B", "M", 0, 2, None)])
     quarantine = outputs.REJECTED_FLIGHTS.at(spark, f"{tmp_path}/out")
     assert_rows(quarantine.read(), [(*row, 2) for row in rejected])
+
+
+@pytest.mark.parametrize("size", [{}, support.AS_IF_LARGE], ids=["plain", "salted"])
+def test_validation_takes_empty_ids_as_ids_and_adds_up_copies_from_all_files(spark, tmp_path, size):
+    log = [("", "", None, 24.0), ("F", "A", None, 1.5), ("F", "A", "d", 1.5), ("F", "A", "d", INF), (None,) * 4]
+    add_rows(tmp_path, "aircraft", [("A", "M", 10.0), ("A", None, NAN), ("", "M", 0.0), (None, "M", 1.0)])
+    add_rows(tmp_path, "flights", log * 3, files=3)
+    with support.settings(spark, size):
+        status = validated_aircraft_status(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_rows(status, [("A", "M", 1, 8, 11.5), ("", "M", 1, 2, 24.0)])
+    verdicts = [("repeat", 2), ("repeat", 2), ("repeat", 3), ("implausible_duration", 3), ("missing_flight_id", 3)]
+    quarantine = outputs.REJECTED_FLIGHTS.at(spark, f"{tmp_path}/out")
+    assert_rows(quarantine.read(), [row + verdict for row, verdict in zip(log, verdicts)])
